@@ -10,6 +10,7 @@ from starkeep.functions.money import as_total
 from starkeep.locations import sales_tables
 from starkeep.models.sales import SALES
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
+from starkeep.operators.idsets import duplicate_ids
 from starkeep.operators.intervals import overlapping_pairs
 from starkeep.operators.versions import MEMBER, all_versions
 from starkeep.runtime.frames import aggregate, stack
@@ -107,9 +108,9 @@ def audit_orphans(spark: SparkSession, location: str) -> DataFrame:
 def audit_duplicate_facts(spark: SparkSession, location: str) -> DataFrame:
     """Order lines that were loaded more than once, and the sales that the later facts overstate."""
     excess = as_total("sum(sales_amount) - min_by(sales_amount, fact_sales_key)")
-    return duplicates(
+    return duplicate_ids(
         sales_tables(spark, location)[SALES.fact.name],
-        ["order_line_id"],
+        "order_line_id",
         "min(fact_sales_key) AS first_key",
         f"{excess} AS excess_sales",
         count_as="fact_count",

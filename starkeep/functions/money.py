@@ -3,12 +3,21 @@
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
+# Even the largest int times this price stays below the 10^16 that a money column holds.
+_SAFE_PRICE = 4_000_000
+
 
 def line_amount(quantity: str, unit_price: str) -> str:
     """Quantity times price; null if either is null or the product does not fit a money column."""
     return f"try_cast({quantity} * {unit_price} AS {MONEY})"
 
 
+def amount_overflows(quantity: str, unit_price: str) -> str:
+    """Whether an int quantity times a price is too large for a money column. Ordinary prices skip the product."""
+    unusual = f"({unit_price} > {_SAFE_PRICE}.00 OR {unit_price} < -{_SAFE_PRICE}.00)"
+    return f"({unusual} AND {quantity} IS NOT NULL AND {line_amount(quantity, unit_price)} IS NULL)"
+
+
 def as_total(amount: str) -> str:
     """An amount in the wide type that reports use for sums."""
     return f"cast({amount} AS {MONEY_TOTAL})"

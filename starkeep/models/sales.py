@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starkeep.functions.money import MONEY, line_amount
+from starkeep.functions.money import MONEY, amount_overflows, line_amount
 from starkeep.functions.text import last_name
 from starkeep.schema.star import Dimension, Fact, Frames, StarModel
 from starkeep.schema.tables import Field, Rule, Table
@@ -71,7 +71,7 @@ ORDER_LINES = Table(
         Field("unit_price", MONEY),
         _ENTERED_AT,
     ),
-    checks=(Rule("amount", "overflow", f"quantity IS NOT NULL AND unit_price IS NOT NULL AND {AMOUNT} IS NULL"),),
+    checks=(Rule("amount", "overflow", amount_overflows("quantity", "unit_price")),),
 )
 
 ORDER_SOURCES = (SALES_ORDERS.name, ORDER_LINES.name)
@@ -157,5 +157,6 @@ SALES = StarModel(
         rows=order_line_grain,
         days=lambda source: source["sales_orders"],
         checks=(Rule("sales_amount", "amount", "sales_amount <> quantity * unit_price"),),
+        grain_source=ORDER_LINES.name,
     ),
 )

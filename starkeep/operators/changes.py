@@ -1,11 +1,13 @@
-"""Change detection: what a snapshot means for each business id of a dimension."""
+"""Change detection: what a snapshot means for each business id."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from starkeep.schema.star import Dimension, Frames
 from starkeep.runtime.frames import aggregate, stack
+from starkeep.schema.star import LEDGER, Dimension, Frames
 
 _CHANGE_KIND = """CASE
     WHEN row_hash IS NULL THEN IF(has_current, 'deleted', 'absent')
@@ -27,37 +29,31 @@ ACTIONS = {
 }
 
 
-def hashed_members(dimension: Dimension, source: Frames) -> DataFrame:
-    """The dimension's members in the source, each with the `row_hash` of its tracked attributes."""
-    return dimension.members(source).selectExpr("*", f"{dimension.row_hash} AS row_hash")
-
+def detect_changes(dimensions: Sequence[Dimension], snapshot: Frames, tables: Frames, ledger_only: bool = False) -> DataFrame:
+    """Give a `change_kind` to every `dim_id` and `business_key` that is a member, logged or versioned.
 
-def detect_changes(
-    dimension: Dimension, members: DataFrame, ledger: DataFrame, versions: DataFrame | None = None
-) -> DataFrame:
-    """Label every id that is a member, has a ledger row or has a version with its `change_kind`.
+    The snapshot must be complete, because absence means deletion. Change is measured against the
+    ledger, never against a version's attributes. With `ledger_only`, the versions are not read and
+    count as missing. `changed_members` turns result rows back into members.
 
-    `members` must be one complete, hashed snapshot, because absence means deletion. Change is measured
-    against the ledger, never against a version's attributes. Without `versions`, only what concerns
-    the ledger is meaningful.
-
-    The three inputs are stacked and aggregated rather than joined. That is one shuffle, repeats on
-    any side are combined before it, and they cannot multiply each other.
+    The inputs are stacked and aggregated rather than joined. That is one shuffle for all dimensions,
+    repeats on any side are combined before it, and they cannot multiply each other.
     """
-    business_key = dimension.business_key
-    logged = ledger.where(f"dim_id = {dimension.dim_id}")
-    evidence = [
-        members.selectExpr(business_key, *dimension.tracked, "row_hash AS member_hash", "boolean(NULL) AS is_current"),
-        logged.selectExpr(f"business_key AS {business_key}", "row_hash AS logged_hash"),
-    ]
-    if versions is not None:
-        evidence.append(versions.selectExpr(business_key, "is_current"))
+    dim_ids = ", ".join(str(dimension.dim_id) for dimension in dimensions)
+    logged = tables[LEDGER].where(f"dim_id IN ({dim_ids})")
+    evidence = [logged.selectExpr("dim_id", "business_key", "row_hash AS logged_hash", "boolean(NULL) AS is_current")]
+    for dimension in dimensions:
+        member = (f"tinyint({dimension.dim_id}) AS dim_id", f"{dimension.business_key} AS business_key")
+        tracked = (f"{name} AS {slot}" for name, slot in _slots(dimension).items())
+        evidence.append(dimension.members(snapshot).selectExpr(*member, *tracked, f"{dimension.row_hash} AS member_hash"))
+        if not ledger_only:
+            evidence.append(tables[dimension.table.name].selectExpr(*member, "is_current"))
 
-    conflict = f"raise_error(concat('different {dimension.name} members share the id ', {business_key}))"
+    conflict = "raise_error(concat('different members of dimension ', dim_id, ' share the id ', business_key))"
     per_id = aggregate(
         stack(evidence),
-        [business_key],
-        *(f"max({attribute}) AS {attribute}" for attribute in dimension.tracked),
+        ["dim_id", "business_key"],
+        *(f"max({slot}) AS {slot}" for dimension in dimensions for slot in _slots(dimension).values()),
         f"IF(min(member_hash) <> max(member_hash), {conflict}, max(member_hash)) AS row_hash",
         "max(is_current) IS NOT NULL AS has_version",
         "max(is_current) IS TRUE AS has_current",
@@ -65,3 +61,13 @@ def detect_changes(
         "(min(logged_hash) <> max(member_hash) OR max(logged_hash) <> max(member_hash)) IS TRUE AS hash_differs",
     )
     return per_id.selectExpr("*", f"{_CHANGE_KIND} AS change_kind")
+
+
+def changed_members(dimension: Dimension, changes: DataFrame) -> DataFrame:
+    """The detected rows of one dimension, under its own names for the id and the tracked attributes."""
+    tracked = (f"{slot} AS {name}" for name, slot in _slots(dimension).items())
+    return changes.where(f"dim_id = {dimension.dim_id}").selectExpr(f"business_key AS {dimension.business_key}", *tracked)
+
+
+def _slots(dimension: Dimension) -> dict[str, str]:
+    return {name: f"{dimension.name}__{name}" for name in dimension.tracked}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from starkeep.functions.dates import date_key
 from starkeep.schema.star import CALENDAR, Frames, StarModel
+from starkeep.operators.idsets import unseen_ids
 from starkeep.operators.joins import lookup, unseen
 from starkeep.operators.versions import current_key_map
 
@@ -27,13 +28,20 @@ def resolve_keys(model: StarModel, rows: DataFrame, tables: Frames, how: str = "
     return rows.selectExpr("*", f"{date_key(model.fact.day)} AS {CALENDAR.key}", *computed)
 
 
-def new_facts(model: StarModel, source: Frames, tables: Frames) -> DataFrame:
-    """Facts, without their own key, for the source rows that resolve and are not loaded yet.
+def unloaded_rows(model: StarModel, source: Frames, tables: Frames) -> DataFrame:
+    """The source's rows at the fact's grain that have no fact yet.
 
     There is no high-water mark: a row that was skipped is tried again by every later load.
     """
-    unloaded = unseen(model.fact.rows(source), tables[model.fact.name], model.fact.grain_columns)
-    return resolve_keys(model, unloaded, tables).selectExpr(*model.fact_table.columns[1:])
+    fact, stored = model.fact, tables[model.fact.name]
+    if fact.grain_source is None:
+        return unseen(fact.rows(source), stored, fact.grain_columns)
+    return fact.rows({**source, fact.grain_source: unseen_ids(source[fact.grain_source], stored, *fact.grain_columns)})
+
+
+def as_facts(model: StarModel, rows: DataFrame, tables: Frames) -> DataFrame:
+    """Facts, without their own key, for those of the rows whose members all have a current version."""
+    return resolve_keys(model, rows, tables).selectExpr(*model.fact_table.columns[1:])
 
 
 def triage(rows: DataFrame, obstacles: Mapping[str, str]) -> DataFrame:

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 from starkeep.runtime.frames import aggregate
 
+# Half a million rows of a few fixed-width columns make a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow, fixed-width rows for broadcast if they have been counted and are few."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
 
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with Spark made to forget that they may already be partitioned by the keys.

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from starkeep.operators.idsets import word_of
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin
 
 KeyAssigner = Callable[[DataFrame, str, int, Sequence[str]], DataFrame]
 
-# Several lanes per shuffle partition even out the chance of two lanes meeting in one.
-_LANES_PER_PARTITION = 4
+# Many lanes per shuffle partition even out the chance of several meeting in one.
+_LANES_PER_PARTITION = 32
+_KEYS_PER_TURN = 64
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -21,15 +23,20 @@ _ROW_BITS = 33
 def interleaved_keys(rows: DataFrame, key: str, after: int, identity: Sequence[str]) -> DataFrame:
     """Add a unique `key` above `after`, in a single pass.
 
-    Rows are hashed on their `identity` columns into lanes, and each lane takes every n-th number.
-    Lanes differ a little in length, so a few numbers at the top stay unused. A key depends only on
-    the set of rows and the number of shuffle partitions, so a retried task gives the same ones.
+    Rows are hashed on their `identity` columns into lanes, and the lanes take turns at blocks of keys.
+    Lanes differ a little in length, so some numbers at the top stay unused. A key depends only on the
+    set of rows and the number of shuffle partitions, so a retried task gives the same ones.
+
+    Neighbouring integer ids share a lane and so a file, which keeps their id sets small for later loads.
     """
     lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = ", ".join(identity)
-    place = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns})"
-    in_lanes = rows.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) AS _lane")
-    return in_lanes.selectExpr(f"{after} + ({place} - 1L) * {lanes} + _lane + 1 AS {key}", "* EXCEPT (_lane)")
+    *leading, last = identity
+    spread = ", ".join([*leading, word_of(last) if dict(rows.dtypes)[last] == "bigint" else last])
+    placed = rows.selectExpr("*", f"pmod(xxhash64({spread}), {lanes}) AS _lane").selectExpr(
+        "*", f"row_number() OVER (PARTITION BY _lane ORDER BY {', '.join(identity)}) - 1L AS _place"
+    )
+    number = f"(_place div {_KEYS_PER_TURN} * {lanes} + _lane) * {_KEYS_PER_TURN} + _place % {_KEYS_PER_TURN}"
+    return placed.selectExpr(f"{after + 1} + {number} AS {key}", "* EXCEPT (_lane, _place)")
 
 
 def consecutive_keys(rows: DataFrame, key: str, after: int, identity: Sequence[str]) -> DataFrame:
@@ -39,10 +46,19 @@ def consecutive_keys(rows: DataFrame, key: str, after: int, identity: Sequence[s
     ranges come from a sample, so they are checkpointed before they are counted: one pass more than
     `interleaved_keys` takes.
     """
-    ordered = rows.repartitionByRange(*identity).sortWithinPartitions(*identity)
-    numbered = pin(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    range_number = f"int(shiftright(_place, {_ROW_BITS}))"
-    sizes = dict(aggregate(numbered, [range_number], "count(*)").collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
-    start = f"array({', '.join(f'{start}L' for start in starts)})[{range_number}]"
-    return numbered.selectExpr(f"{start} + (_place & {2**_ROW_BITS - 1}) AS {key}", "* EXCEPT (_place)")
+    ordered = pin(rows.repartitionByRange(*identity).sortWithinPartitions(*identity))
+    sizes = dict(aggregate(ordered, ["spark_partition_id()"], "count(*)").collect())
+    return keys_by_position(ordered, key, after, sizes)
+
+
+def keys_by_position(rows: DataFrame, key: str, after: int, sizes: Mapping[int, int]) -> DataFrame:
+    """Add a gap-free `key` above `after` to rows whose partitions have been counted, without a shuffle.
+
+    The rows must come from a checkpoint through filters and projections only. Their positions are
+    then fixed by files, and a retried task gives the same keys.
+    """
+    earlier = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
+    number = f"array({starts})[int(shiftright(_place, {_ROW_BITS}))] + (_place & {2**_ROW_BITS - 1})"
+    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+    return placed.selectExpr(f"{number} AS {key}", "* EXCEPT (_place)")

@@ -12,14 +12,9 @@ from starkeep.schema.star import Dimension
 from starkeep.operators.joins import lookup
 
 
-def ledger_entries(dimension: Dimension, members: DataFrame, moment: datetime) -> DataFrame:
-    """Hashed members as ledger rows that have no key yet."""
-    return members.selectExpr(
-        f"tinyint({dimension.dim_id}) AS dim_id",
-        f"{dimension.business_key} AS business_key",
-        "row_hash",
-        f"{timestamp(moment)} AS logged_at",
-    )
+def ledger_entries(changes: DataFrame, moment: datetime) -> DataFrame:
+    """Detected members as ledger rows that have no key yet."""
+    return changes.selectExpr("dim_id", "business_key", "row_hash", f"{timestamp(moment)} AS logged_at")
 
 
 def overwrite_hashes(ledger: DataFrame, entries: DataFrame) -> DataFrame:

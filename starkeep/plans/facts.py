@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from starkeep.models.sales import SALES, order_details, order_headers
 from starkeep.operators.facts import READY, resolve_keys, triage
-from starkeep.operators.joins import lookup, unseen
+from starkeep.operators.idsets import unseen_ids
+from starkeep.operators.joins import lookup
 from starkeep.plans.load import append_missing_days, with_new_keys
 from starkeep.plans.phases import PhaseReport, run_phase
 from starkeep.plans.quarantine import quarantine
@@ -40,7 +41,7 @@ def triage_lines(lines: DataFrame, orders: DataFrame, tables: Frames) -> DataFra
 
 def triage_unloaded_lines(source: Frames, tables: Frames) -> DataFrame:
     """`triage_lines` for every source line that has no fact."""
-    unloaded = unseen(order_details(source["order_lines"]), tables[FACTS], ["order_line_id"])
+    unloaded = order_details(unseen_ids(source["order_lines"], tables[FACTS], "order_line_id"))
     return triage_lines(unloaded, source["sales_orders"], tables)
 
 

@@ -2,85 +2,105 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import Future
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starkeep.operators.calendar import missing_days
-from starkeep.operators.changes import ACTIONS, detect_changes, hashed_members
-from starkeep.operators.facts import new_facts
-from starkeep.operators.keys import KeyAssigner, interleaved_keys
+from starkeep.operators.changes import ACTIONS, changed_members, detect_changes
+from starkeep.operators.facts import as_facts, unloaded_rows
+from starkeep.operators.joins import broadcast_if_few
+from starkeep.operators.keys import KeyAssigner, interleaved_keys, keys_by_position
 from starkeep.operators.ledger import ledger_entries, overwrite_hashes
 from starkeep.operators.versions import close_versions, open_versions
-from starkeep.plans.phases import SUCCESS, PhaseReport, StepListener, run_phase
-from starkeep.runtime.frames import stack
-from starkeep.runtime.parallel import run_together
-from starkeep.runtime.scratch import pin_and_measure
+from starkeep.plans.phases import SUCCESS, PhaseReport, StepListener, ignore_step, run_phase
+from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.parallel import JobPool, run_together
+from starkeep.runtime.scratch import pin
 from starkeep.schema.star import CALENDAR, CURRENT_PARTITION, LEDGER, Dimension, Frames, StarModel
-from starkeep.warehouse.releases import Draft, Release, Warehouse
+from starkeep.warehouse.releases import Draft, Warehouse
 
 
-@dataclass(frozen=True)
 class Changes:
-    """The ids of a dimension that need any action, and how many need each."""
+    """The checkpointed ids that need any action, and how many of them need each."""
+
+    def __init__(self, dimensions: Sequence[Dimension], detected: DataFrame):
+        self.dimensions = dimensions
+        self._rows = pin(detected.where("change_kind NOT IN ('unchanged', 'absent')"))
+        counters = (f"count_if({condition}) AS {action}" for action, condition in ACTIONS.items())
+        self._counts = aggregate(self._rows, ["spark_partition_id() AS part", "dim_id"], *counters).collect()
+
+    def needing(self, action: str, dimension: Dimension | None = None) -> DataFrame:
+        """The members of one dimension that need an action, or the detected rows of all."""
+        rows = self._rows.where(ACTIONS[action])
+        return changed_members(dimension, rows) if dimension else rows
 
-    dimension: Dimension
-    rows: DataFrame
-    counts: Mapping[str, int]
+    def sizes(self, action: str, dimension: Dimension | None = None) -> Counter[int]:
+        """How many rows of `needing` each partition holds."""
+        sizes = Counter()
+        for row in self._counts:
+            if dimension is None or row.dim_id == dimension.dim_id:
+                sizes[row.part] += row[action]
+        return sizes
 
-    def needing(self, action: str) -> DataFrame:
-        return self.rows.where(ACTIONS[action])
+    def count(self, action: str, dimension: Dimension | None = None) -> int:
+        return self.sizes(action, dimension).total()
 
 
 @dataclass(frozen=True)
 class Load:
     """One snapshot on its way into a warehouse. All versions and hashes it writes carry `load_time`.
 
-    The snapshot is compared with the warehouse once. Every write follows from that checkpointed
-    comparison, and a table that needs no change is not written.
+    The snapshot is compared with the warehouse once. Every write follows from that comparison, and
+    a table that needs no change is not written. Versions and ledger rows get gap-free keys; facts
+    get theirs from `fact_keys`.
     """
 
     model: StarModel
     source: Frames
     warehouse: Warehouse
     load_time: datetime
-    assign_keys: KeyAssigner = interleaved_keys
-    on_step: StepListener = field(default=lambda step: None)
+    fact_keys: KeyAssigner = interleaved_keys
+    on_step: StepListener = ignore_step
 
     def update(self) -> PhaseReport:
         """Version changed and restored members, expire vanished ones and overwrite differing hashes."""
-        return self._run("update", lambda draft: self._update(draft, self._detect(draft.base)))
+        return self._run("update", lambda draft: self._update(draft, self._detect(draft)))
 
     def populate(self) -> PhaseReport:
         """Only insert: first versions, missing ledger rows, missing days and new facts."""
-        return self._run("populate", lambda draft: self._populate(draft, self._detect(draft.base), "open_unversioned"))
+        with JobPool(self.warehouse.spark) as pool:
+            unloaded = pool.start(self._find_unloaded)
+            return self._run("populate", lambda draft: self._populate(draft, self._detect(draft), "open_unversioned", unloaded))
 
     def update_then_populate(self) -> tuple[PhaseReport, PhaseReport | None]:
         """Both phases, published one by one. Populate is skipped if the update fails."""
-        changes: list[Changes] = []
+        changes = None
 
         def update(draft: Draft) -> dict[str, int]:
-            changes.extend(self._detect(draft.base))
+            nonlocal changes
+            changes = self._detect(draft)
             return self._update(draft, changes)
 
-        updated = self._run("update", update)
-        if updated.code != SUCCESS:
-            return updated, None
-        # The update has opened every logged member, so only those that were new still lack a version.
-        return updated, self._run("populate", lambda draft: self._populate(draft, changes, "open_new"))
+        with JobPool(self.warehouse.spark) as pool:
+            unloaded = pool.start(self._find_unloaded)
+            updated = self._run("update", update)
+            if updated.code != SUCCESS:
+                return updated, None
+            # The update has opened every logged member, so only those that were new still lack a version.
+            return updated, self._run("populate", lambda draft: self._populate(draft, changes, "open_new", unloaded))
 
     def merge(self, dimension: Dimension) -> PhaseReport:
         """Do the work of both phases for one dimension and its ledger rows, in a single publication."""
 
         def write(draft: Draft) -> dict[str, int]:
-            changes = self._detect(draft.base, [dimension])
-            return self._together(
-                self._version_jobs(draft, changes, "open_any", close=True),
-                {LEDGER: partial(self._write_ledger, draft, changes, overwrite=True, insert=True)},
-            )
+            changes = self._detect(draft, [dimension])
+            return self._together(self._member_jobs(draft, changes, "open_any", edit=True, log=True))
 
         return self._run(f"{dimension.name} merge", write)
 
@@ -88,85 +108,83 @@ class Load:
         """Bring only the ledger up to date. Changes that it absorbs will not start versions later."""
 
         def write(draft: Draft) -> dict[str, int]:
-            changes = self._detect(draft.base, with_versions=False)
-            return {LEDGER: self._write_ledger(draft, changes, overwrite=True, insert=True)}
+            return {LEDGER: self._write_ledger(draft, self._detect(draft, ledger_only=True), edit=True, log=True)}
 
         return self._run("ledger upsert", write)
 
     def _run(self, phase: str, write: Callable[[Draft], Mapping[str, int]]) -> PhaseReport:
         return run_phase(phase, self.warehouse.latest(), write, self.load_time, self.on_step)
 
-    def _together(self, *groups: Mapping[str, Callable]) -> dict:
-        return run_together(self.warehouse.spark, {name: job for jobs in groups for name, job in jobs.items()})
-
-    def _update(self, draft: Draft, changes: Sequence[Changes]) -> dict[str, int]:
-        return self._together(
-            self._version_jobs(draft, changes, "reopen", close=True),
-            {LEDGER: partial(self._write_ledger, draft, changes, overwrite=True, insert=False)},
-        )
-
-    def _populate(self, draft: Draft, changes: Sequence[Changes], opening: str) -> dict[str, int]:
-        inserted = self._together(
-            self._version_jobs(draft, changes, opening, close=False),
-            {LEDGER: partial(self._write_ledger, draft, changes, overwrite=False, insert=True)},
-            {CALENDAR.name: partial(append_missing_days, draft, self.model, self.model.fact.days(self.source))},
-        )
-        facts = new_facts(self.model, self.source, draft)
+    def _together(self, jobs: Mapping[str, Callable]) -> dict:
+        return run_together(self.warehouse.spark, jobs)
+
+    def _detect(self, draft: Draft, dimensions: Sequence[Dimension] = (), ledger_only: bool = False) -> Changes:
+        dimensions = dimensions or self.model.dimensions
+        jobs = {
+            "keys": partial(draft.find_highest_keys, [table.name for table in self.model.tables if table.name in draft]),
+            "changes": lambda: Changes(dimensions, detect_changes(dimensions, self.source, draft, ledger_only)),
+        }
+        return self._together(jobs)["changes"]
+
+    def _update(self, draft: Draft, changes: Changes) -> dict[str, int]:
+        return self._together(self._member_jobs(draft, changes, "reopen", edit=True, log=False))
+
+    def _find_unloaded(self) -> DataFrame:
+        """Comparing source and facts needs no dimension, so it runs while those are written.
+
+        What is left is usually a sliver of the source and worth a checkpoint. In a first load it is everything.
+        """
+        tables = self.warehouse.latest()
+        if tables.is_empty(self.model.fact.name):
+            return self.model.fact.rows(self.source)
+        return pin(unloaded_rows(self.model, self.source, tables))
+
+    def _populate(self, draft: Draft, changes: Changes, opening: str, unloaded: Future[DataFrame]) -> dict[str, int]:
         name = self.model.fact.name
-        return {**inserted, name: draft.append(name, with_new_keys(draft, name, facts, self.assign_keys))}
-
-    def _detect(
-        self, release: Release, dimensions: Sequence[Dimension] | None = None, with_versions: bool = True
-    ) -> list[Changes]:
-        def detect(dimension: Dimension) -> Changes:
-            versions = release[dimension.table.name] if with_versions else None
-            found = detect_changes(dimension, hashed_members(dimension, self.source), release[LEDGER], versions)
-            counters = {action: f"count_if({condition})" for action, condition in ACTIONS.items()}
-            pending = found.where("change_kind NOT IN ('unchanged', 'absent')")
-            return Changes(dimension, *pin_and_measure(pending, **counters))
-
-        jobs = {dimension.name: partial(detect, dimension) for dimension in dimensions or self.model.dimensions}
-        return list(self._together(jobs).values())
-
-    def _version_jobs(self, draft: Draft, changes: Sequence[Changes], opening: str, close: bool) -> dict:
-        return {one.dimension.table.name: partial(self._write_versions, draft, one, opening, close) for one in changes}
-
-    def _write_versions(self, draft: Draft, changes: Changes, opening: str, close: bool) -> int:
-        dimension, name = changes.dimension, changes.dimension.table.name
-        opened = []
-        if changes.counts[opening]:
-            versions = open_versions(dimension, changes.needing(opening), self.load_time)
-            opened.append(with_new_keys(draft, name, versions, self.assign_keys))
-        if close and changes.counts["close"]:
-            ids = changes.needing("close")
+        with JobPool(self.warehouse.spark) as pool:
+            days = pool.start(append_missing_days, draft, self.model, self.model.fact.days(self.source))
+            inserted = self._together(self._member_jobs(draft, changes, opening, edit=False, log=True))
+            facts = with_new_keys(draft, name, as_facts(self.model, unloaded.result(), draft), self.fact_keys)
+            loaded = draft.append(name, facts)
+            return {**inserted, CALENDAR.name: days.result(), name: loaded}
+
+    def _member_jobs(self, draft: Draft, changes: Changes, opening: str, edit: bool, log: bool) -> dict[str, Callable]:
+        """The writes that open versions and, on request, edit stored rows and log unseen members."""
+        jobs = {one.table.name: partial(self._write_versions, draft, changes, one, opening, edit) for one in changes.dimensions}
+        return {**jobs, LEDGER: partial(self._write_ledger, draft, changes, edit, log)}
+
+    def _write_versions(self, draft: Draft, changes: Changes, dimension: Dimension, opening: str, edit: bool) -> int:
+        name, sizes = dimension.table.name, changes.sizes(opening, dimension)
+        versions = open_versions(dimension, changes.needing(opening, dimension), self.load_time)
+        opened = keys_by_position(versions, dimension.key, draft.highest_key(name), sizes)
+        if edit and (closing := changes.count("close", dimension)):
+            ids = broadcast_if_few(changes.needing("close", dimension), closing)
             draft.rewrite(
                 name,
                 [CURRENT_PARTITION],
-                lambda current: stack([close_versions(dimension, current, ids, self.load_time), *opened]),
+                lambda current: close_versions(dimension, current, ids, self.load_time).unionByName(opened),
             )
-        elif opened:
-            draft.append(name, *opened)
-        return changes.counts[opening]
-
-    def _write_ledger(self, draft: Draft, changes: Sequence[Changes], overwrite: bool, insert: bool) -> int:
-        def count(action: str) -> int:
-            return sum(one.counts[action] for one in changes)
-
-        def entries(action: str) -> DataFrame:
-            return stack(ledger_entries(one.dimension, one.needing(action), self.load_time) for one in changes)
-
-        added = [with_new_keys(draft, LEDGER, entries("log"), self.assign_keys)] if insert and count("log") else []
-        if overwrite and count("rehash"):
-            draft.overwrite(LEDGER, stack([overwrite_hashes(draft[LEDGER], entries("rehash")), *added]))
+        elif sizes.total():
+            draft.append(name, opened)
+        return sizes.total()
+
+    def _write_ledger(self, draft: Draft, changes: Changes, edit: bool, log: bool) -> int:
+        added = []
+        if log and changes.count("log"):
+            entries = ledger_entries(changes.needing("log"), self.load_time)
+            added.append(keys_by_position(entries, "ledger_key", draft.highest_key(LEDGER), changes.sizes("log")))
+        if edit and (differing := changes.count("rehash")):
+            fresh = broadcast_if_few(ledger_entries(changes.needing("rehash"), self.load_time), differing)
+            draft.overwrite(LEDGER, stack([overwrite_hashes(draft[LEDGER], fresh), *added]))
         elif added:
             draft.append(LEDGER, *added)
-        return count("log") if added else 0
+        return changes.count("log") if added else 0
 
 
 def with_new_keys(draft: Draft, name: str, rows: DataFrame, assign_keys: KeyAssigner = interleaved_keys) -> DataFrame:
     """Give rows that are meant for a table surrogate keys above all that it has used."""
     table = draft.warehouse.tables[name]
-    return assign_keys(rows, table.key, draft.highest_key(name), table.unique)
+    return assign_keys(rows, table.key, draft.highest_key(name), table.identity)
 
 
 def append_missing_days(draft: Draft, model: StarModel, dated: DataFrame) -> int:

@@ -11,7 +11,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from starkeep.operators.constraints import new_row_faults
+from starkeep.operators.gate import insert_faults
 from starkeep.runtime.parallel import run_together
 from starkeep.warehouse.releases import Draft, Release
 
@@ -45,12 +45,16 @@ class PhaseReport:
             raise PhaseFailed(f"{self.phase} saved nothing: {self.cause}")
 
 
+def ignore_step(step: str) -> None:
+    """The listener of a run that nobody watches."""
+
+
 def run_phase(
     phase: str,
     release: Release,
     write: Callable[[Draft], Mapping[str, int]],
     load_time: datetime | None = None,
-    on_step: StepListener = lambda step: None,
+    on_step: StepListener = ignore_step,
 ) -> PhaseReport:
     """Let `write` change a draft and say how many rows it inserted into each table, then publish it.
 
@@ -76,7 +80,7 @@ def run_phase(
 
 
 def check_inserted_rows(draft: Draft, names: list[str]) -> None:
-    """Read the inserted rows back and test nulls, lengths, row rules, unique keys and foreign keys."""
+    """Read the rows inserted into some tables back, and test row rules, unique keys and foreign keys."""
     found = run_together(draft.warehouse.spark, {name: partial(_faults, draft, name) for name in names})
     if faults := [fault for faults in found.values() for fault in faults]:
         raise ConstraintViolation("; ".join(faults))
@@ -85,12 +89,11 @@ def check_inserted_rows(draft: Draft, names: list[str]) -> None:
 def _faults(draft: Draft, name: str) -> list[str]:
     table = draft.warehouse.tables[name]
     added, kept = draft.written_since(draft.base, name), draft.base[name]
-    if not draft.base.stored[name].folders.keys() <= draft.stored[name].folders.keys():
-        # A rewrite mixes stored rows with the new ones, which have the higher keys.
+    if name in draft.rewritten:
+        # Stored rows were written again along with the new ones, which have the higher keys.
         is_new = f"{table.key} > {draft.base.highest_key(name)}"
         added, kept = added.where(is_new), draft[name].where(f"NOT {is_new}")
-    faults = new_row_faults(table, added, kept, draft).collect()
-    return sorted(f"{name}: {row.fault} ({row.cases} in all, such as {row.example})" for row in faults)
+    return insert_faults(table, added, kept, draft)
 
 
 def _cause(error: Exception) -> str:

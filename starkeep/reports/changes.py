@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import CUSTOMER, PRODUCT, SALES, SALESPERSON
-from starkeep.operators.changes import detect_changes, hashed_members
+from starkeep.operators.changes import detect_changes
 from starkeep.operators.history import state_changes
 from starkeep.operators.ledger import unlogged_fingerprints
 from starkeep.operators.versions import MEMBER, common_columns
@@ -33,13 +33,9 @@ def product_hash_changes(spark: SparkSession, location: str, source_location: st
 def member_change_detection(spark: SparkSession, location: str, source_location: str | None = None) -> DataFrame:
     """Preview a refresh: what the latest snapshot means for every id that source or warehouse knows."""
     snapshot = sales_source(spark, source_location or location, SALES.member_sources).latest().screened()
-    tables = sales_tables(spark, location)
-    return stack(
-        detect_changes(one, hashed_members(one, snapshot), tables[LEDGER], tables[one.table.name]).selectExpr(
-            f"'{one.name}' AS dimension", f"{one.business_key} AS business_id", "change_kind"
-        )
-        for one in SALES.dimensions
-    )
+    names = ", ".join(f"{one.dim_id}, '{one.name}'" for one in SALES.dimensions)
+    changes = detect_changes(SALES.dimensions, snapshot, sales_tables(spark, location))
+    return changes.selectExpr(f"map({names})[dim_id] AS dimension", "business_key AS business_id", "change_kind")
 
 
 def snapshot_change_feed(spark: SparkSession, location: str) -> DataFrame:

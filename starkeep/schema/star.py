@@ -106,7 +106,8 @@ class Fact:
 
     `rows` turns the source into one row per `grain`, with every dimension's business key, the `day`
     column and whatever the `measures` need. `days` gives the `day` values that the calendar must
-    cover, which may include days that have no fact yet.
+    cover, which may include days that have no fact yet. If the grain is the integer key of one source
+    table, naming it as `grain_source` lets a load drop the loaded rows before any other work.
     """
 
     name: str
@@ -116,6 +117,7 @@ class Fact:
     rows: Callable[[Frames], DataFrame]
     days: Callable[[Frames], DataFrame]
     checks: tuple[Rule, ...] = ()
+    grain_source: str | None = None
 
     @property
     def key(self) -> str:

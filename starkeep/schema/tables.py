@@ -68,6 +68,11 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns by which the source knows a row."""
+        return self.unique or (self.key,)
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starkeep.functions.hashing import hex_text
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import CUSTOMER, ORDER_SOURCES, PRODUCT, SALES, SALESPERSON
-from starkeep.operators.joins import unseen
+from starkeep.operators.idsets import unseen_ids
 from starkeep.operators.keys import consecutive_keys
 from starkeep.operators.versions import VALIDITY_AS_TEXT, common_columns
 from starkeep.plans.facts import FACTS, load_facts
@@ -109,10 +109,10 @@ def fact_incremental_load(spark: SparkSession, location: str) -> DataFrame:
 def surrogate_key_assignment(spark: SparkSession, location: str) -> DataFrame:
     """The gap-free fact keys that the unloaded lines would get, in order of their ids, after the stored ones."""
     tables = sales_tables(spark, location)
-    line = SALES.fact.grain_columns
-    lines = sales_source(spark, location, ["order_lines"])["order_lines"].selectExpr(*line).distinct()
-    keyed = consecutive_keys(unseen(lines, tables[FACTS], line), SALES.fact.key, tables.highest_key(FACTS), line)
-    return keyed.selectExpr(*line, SALES.fact.key)
+    lines = sales_source(spark, location, ["order_lines"])["order_lines"].select("order_line_id")
+    unloaded = unseen_ids(lines, tables[FACTS], "order_line_id").distinct()
+    keyed = consecutive_keys(unloaded, "fact_sales_key", tables.highest_key(FACTS), ["order_line_id"])
+    return keyed.select("order_line_id", "fact_sales_key")
 
 
 def _run_step(

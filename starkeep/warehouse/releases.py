@@ -14,16 +14,18 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.runtime.files import Folder
-from starkeep.runtime.frames import small_frame
+from starkeep.runtime.frames import aggregate, small_frame, stack
 from starkeep.schema.tables import Table
 
 _MARKERS = "_releases"
 _PART = "part"
+_NO_ROWS = "empty"
 
 
 class MissingTables(Exception):
@@ -46,6 +48,8 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.location = self.folder.location
         self.tables = {table.name: table for table in tables}
+        # Written folders never change, so their listings can be reused.
+        self.read = lru_cache(maxsize=64)(self._read)
 
     def release_numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self.folder.names(_MARKERS) if name.endswith(".json")]
@@ -64,6 +68,11 @@ class Warehouse:
         load_time = marker["load_time"] and datetime.fromisoformat(marker["load_time"])
         return Release(self, stored, number, marker["label"], load_time, marker["notes"])
 
+    def _read(self, name: str, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.tables[name].ddl)
+        return self.spark.read.schema(self.tables[name].ddl).parquet(*map(self.folder.path, folders))
+
 
 class TableSet(Mapping[str, DataFrame]):
     """Tables by name, read with their declared schemas."""
@@ -71,7 +80,6 @@ class TableSet(Mapping[str, DataFrame]):
     def __init__(self, warehouse: Warehouse, stored: Mapping[str, StoredTable]):
         self.warehouse = warehouse
         self.stored = dict(stored)
-        self._frames: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self._entry(name).folders)
@@ -85,6 +93,10 @@ class TableSet(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
+    def is_empty(self, name: str) -> bool:
+        """Whether a table is known, without reading it, to have no rows."""
+        return all(part == _NO_ROWS for part in self._entry(name).folders.values())
+
     def partitions(self, name: str, wanted: Collection[str]) -> DataFrame:
         """The folders of a table that may hold rows of the wanted partitions."""
         return self._read(name, self._folders_holding(name, wanted))
@@ -95,12 +107,18 @@ class TableSet(Mapping[str, DataFrame]):
         return self._read(name, [folder for folder in self._entry(name).folders if folder not in known])
 
     def highest_key(self, name: str) -> int:
-        """The highest key ever used, 0 if none. Only a table that was written elsewhere must be scanned for it."""
-        if self._entry(name).highest_key is None:
-            highest = self[name].selectExpr(f"max({self.warehouse.tables[name].key})").collect()[0][0]
-            self.stored[name] = replace(self.stored[name], highest_key=highest or 0)
+        """The highest key that a table has ever used, 0 if none."""
+        self.find_highest_keys([name])
         return self.stored[name].highest_key
 
+    def find_highest_keys(self, names: Collection[str]) -> None:
+        """Scan for the highest keys of tables that were written elsewhere; markers record all others."""
+        unknown = [name for name in names if self._entry(name).highest_key is None]
+        if unknown:
+            keys = (self[name].selectExpr(f"'{name}' AS name", f"{self.warehouse.tables[name].key} AS key") for name in unknown)
+            found = dict(aggregate(stack(keys), ["name"], "max(key)").collect())
+            self.stored |= {name: replace(self.stored[name], highest_key=found.get(name, 0)) for name in unknown}
+
     def _entry(self, name: str) -> StoredTable:
         if name not in self.stored:
             raise MissingTables(f"{self.warehouse.location} has no table {name}")
@@ -110,12 +128,8 @@ class TableSet(Mapping[str, DataFrame]):
         return [folder for folder, part in self._entry(name).folders.items() if part is None or part in wanted]
 
     def _read(self, name: str, folders: Collection[str]) -> DataFrame:
-        spark, ddl = self.warehouse.spark, self.warehouse.tables[name].ddl
-        listing = (name, *folders)
-        if listing not in self._frames:
-            paths = [self.warehouse.folder.path(folder) for folder in folders]
-            self._frames[listing] = spark.read.schema(ddl).parquet(*paths) if paths else small_frame(spark, [], ddl)
-        return self._frames[listing]
+        parts = self._entry(name).folders
+        return self.warehouse.read(name, tuple(folder for folder in folders if parts[folder] != _NO_ROWS))
 
 
 class Release(TableSet):
@@ -166,13 +180,14 @@ class Draft(TableSet):
         super().__init__(base.warehouse, base.stored)
         self.base = base
         self.notes = dict(base.notes)
-        self._frames = base._frames
+        self.rewritten: set[str] = set()
         self._own_folders: list[str] = []
 
-    def highest_key(self, name: str) -> int:
-        if name in self.base and self.stored[name].folders == self.base.stored[name].folders:
-            self.stored[name] = replace(self.stored[name], highest_key=self.base.highest_key(name))
-        return super().highest_key(name)
+    def find_highest_keys(self, names: Collection[str]) -> None:
+        untouched = [name for name in names if name in self.base and self.stored[name] == self.base.stored[name]]
+        self.base.find_highest_keys(untouched)
+        self.stored |= {name: self.base.stored[name] for name in untouched}
+        super().find_highest_keys(names)
 
     def ensure(self, *names: str) -> None:
         """Start those of the tables that do not exist yet, without rows or files."""
@@ -184,7 +199,7 @@ class Draft(TableSet):
         self.ensure(name)
         folder = self._new_folder(name)
         self[name].write.parquet(self.warehouse.folder.path(folder))
-        self.stored[name] = StoredTable({folder: None}, highest_key=0)
+        self.stored[name] = StoredTable({folder: _NO_ROWS}, highest_key=0)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, and return their number."""
@@ -192,6 +207,7 @@ class Draft(TableSet):
 
     def overwrite(self, name: str, rows: DataFrame) -> int:
         """Replace all rows of a table, and return the new number."""
+        self.rewritten.add(name)
         return self._write(name, rows, {})
 
     def rewrite(self, name: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> int:
@@ -199,6 +215,7 @@ class Draft(TableSet):
 
         `change` must pass on rows of other partitions, which it meets in tables written elsewhere.
         """
+        self.rewritten.add(name)
         replaced = set(self._folders_holding(name, partitions))
         kept = {folder: part for folder, part in self.stored[name].folders.items() if folder not in replaced}
         return self._write(name, change(self.partitions(name, partitions)), kept)
