@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.dates import timestamp
 from starkeep.locations import sales_source
 from starkeep.models.sales import CUSTOMER_CATEGORIES, CUSTOMERS, ORDER_LINES, PEOPLE, SALES, SALES_ORDERS, STOCK_ITEMS
-from starkeep.operators.constraints import duplicates, rule_violations
-from starkeep.operators.joins import unseen
+from starkeep.operators.constraints import rule_violations
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.schema.tables import Table
 from starkeep.sources.extracts import SNAPSHOT_AT
@@ -28,47 +27,54 @@ _FOREIGN_KEYS = (
 def source_column_check(spark: SparkSession, location: str) -> DataFrame:
     """Source values, in any snapshot, that break the warehouse's null, length or precision rules."""
     source = sales_source(spark, location)
-    return stack(
-        rule_violations(
-            table, source[table.name], f"'{table.name}' AS table_name", f"{table.key} AS row_id", _snapshot_column(table)
-        )
-        for table in SALES.sources
-    ).distinct()
+    found = []
+    for table in SALES.sources:
+        row = (f"'{table.name}' AS table_name", f"{table.key} AS row_id", f"{_snapshot_time(table)} AS {SNAPSHOT_AT}")
+        found.append(rule_violations(table, source[table.name], *row))
+    return stack(found).distinct()
 
 
 def source_key_check(spark: SparkSession, location: str) -> DataFrame:
     """Ids that are `repeated`, and foreign keys that are `missing` or `unknown`, with their row counts.
 
     A snapshot row's parent is sought in the same snapshot, and that of any other row in the latest.
+    Each table is read and de-duplicated once. Its rows then state which keys they ask for and which
+    they offer, and one aggregation finds those that are asked for in vain.
     """
     source = sales_source(spark, location)
-    latest = source.latest()
-    findings = [
-        _finding(duplicates(source[table.name], _per_snapshot(table, table.key)), table, table.key, "'repeated'")
-        for table in SALES.sources
-    ]
-    for table, column, parent in _FOREIGN_KEYS:
-        key = _per_snapshot(table, column)
-        uses = aggregate(source[table.name].selectExpr(table.key, *key).distinct(), key, "count(*) AS row_count")
-        known = (source if SNAPSHOT_AT in key else latest)[parent.name].withColumnRenamed(parent.key, column)
-        findings.append(_finding(unseen(uses, known, key), table, column, f"IF({column} IS NULL, 'missing', 'unknown')"))
-    return stack(findings)
-
-
-def _per_snapshot(table: Table, column: str) -> Sequence[str]:
-    return [column, SNAPSHOT_AT] if SNAPSHOT_AT in table.columns else [column]
+    latest = source.latest_snapshot()
+    stated = stack(_stated_keys(table, source[table.name], latest) for table in SALES.sources)
+    columns = [*((child, column) for child, column, _ in _FOREIGN_KEYS), *((table, table.key) for table in SALES.sources)]
+    found = aggregate(
+        stated.where("test IS NOT NULL"), ["test", SNAPSHOT_AT, "key_value"], "sum(asking) AS row_count", "min(asking) AS least"
+    )
+    return found.where("least > 0").selectExpr(
+        f"array({', '.join(repr(table.name) for table, _ in columns)})[test] AS table_name",
+        f"array({', '.join(repr(column) for _, column in columns)})[test] AS column_name",
+        f"IF(test >= {len(_FOREIGN_KEYS)}, 'repeated', IF(key_value IS NULL, 'missing', 'unknown')) AS problem",
+        SNAPSHOT_AT,
+        "key_value",
+        "row_count",
+    )
 
 
-def _snapshot_column(table: Table) -> str:
-    return SNAPSHOT_AT if SNAPSHOT_AT in table.columns else f"{timestamp(None)} AS {SNAPSHOT_AT}"
+def _stated_keys(table: Table, rows: DataFrame, latest: datetime | None) -> DataFrame:
+    """A table's keys by `test`: first one per foreign key, then one per table. An offered key has no `asking` rows."""
+    own_time = _snapshot_time(table)
+    grouping = [table.key, *([SNAPSHOT_AT] if SNAPSHOT_AT in table.columns else [])]
+    entries = [f"IF(copies > 1, {len(_FOREIGN_KEYS) + SALES.sources.index(table)}, NULL), {own_time}, {table.key}, copies"]
+    for test, (child, column, parent) in enumerate(_FOREIGN_KEYS):
+        if child is table:
+            grouping.append(column)
+            entries.append(f"{test}, {own_time}, {column}, 1L")
+        elif parent is table and _snapshot_time(child) == own_time:
+            entries.append(f"{test}, {own_time}, {table.key}, 0L")
+        elif parent is table:
+            entries.append(f"IF({own_time} = {timestamp(latest)}, {test}, NULL), {timestamp(None)}, {table.key}, 0L")
+    return aggregate(rows, grouping, "count(*) AS copies").selectExpr(
+        f"stack({len(entries)}, {', '.join(entries)}) AS (test, {SNAPSHOT_AT}, key_value, asking)"
+    )
 
 
-def _finding(rows: DataFrame, table: Table, column: str, problem: str) -> DataFrame:
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"'{column}' AS column_name",
-        f"{problem} AS problem",
-        _snapshot_column(table),
-        f"{column} AS key_value",
-        "row_count",
-    )
+def _snapshot_time(table: Table) -> str:
+    return SNAPSHOT_AT if SNAPSHOT_AT in table.columns else timestamp(None)

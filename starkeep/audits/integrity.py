@@ -9,12 +9,13 @@ from starkeep.functions.dates import OPEN_END, timestamp_text
 from starkeep.functions.money import as_total
 from starkeep.locations import sales_tables
 from starkeep.models.sales import SALES
+from starkeep.operators.calendar import calendar_bounds, generate_calendar
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
 from starkeep.operators.idsets import duplicate_ids
 from starkeep.operators.intervals import overlapping_pairs
 from starkeep.operators.versions import MEMBER, all_versions
-from starkeep.runtime.frames import aggregate, stack
-from starkeep.schema.star import LEDGER, Dimension, Frames, StarModel
+from starkeep.runtime.frames import aggregate, row_counts, stack
+from starkeep.schema.star import CALENDAR, LEDGER, Dimension, Frames, StarModel
 
 
 def duplicate_current_versions(model: StarModel, tables: Frames) -> DataFrame:
@@ -26,6 +27,15 @@ def duplicate_current_versions(model: StarModel, tables: Frames) -> DataFrame:
     )
 
 
+def repeated_facts(model: StarModel, facts: DataFrame, *details: str) -> DataFrame:
+    """Grain values with several facts: their `fact_count`, their `first_key` and any further aggregates."""
+    fact = model.fact
+    details = (f"min({fact.key}) AS first_key", *details)
+    if fact.grain_source:
+        return duplicate_ids(facts, *fact.grain_columns, *details, count_as="fact_count")
+    return duplicates(facts, fact.grain_columns, *details, count_as="fact_count")
+
+
 def invalid_intervals(model: StarModel, tables: Frames) -> DataFrame:
     """Versions that start after they end, or are current without an open end."""
     flagged = all_versions(model.dimensions, tables).selectExpr(
@@ -108,13 +118,7 @@ def audit_orphans(spark: SparkSession, location: str) -> DataFrame:
 def audit_duplicate_facts(spark: SparkSession, location: str) -> DataFrame:
     """Order lines that were loaded more than once, and the sales that the later facts overstate."""
     excess = as_total("sum(sales_amount) - min_by(sales_amount, fact_sales_key)")
-    return duplicate_ids(
-        sales_tables(spark, location)[SALES.fact.name],
-        "order_line_id",
-        "min(fact_sales_key) AS first_key",
-        f"{excess} AS excess_sales",
-        count_as="fact_count",
-    )
+    return repeated_facts(SALES, sales_tables(spark, location)[SALES.fact.name], f"{excess} AS excess_sales")
 
 
 def audit_duplicate_ledger(spark: SparkSession, location: str) -> DataFrame:
@@ -137,3 +141,19 @@ def ledger_drift(spark: SparkSession, location: str) -> DataFrame:
     """Ids on which ledger and dimension disagree, which would make a refresh miss a change or invent one."""
     tables = sales_tables(spark, location)
     return stack(ledger_disagreements(one, tables[one.table.name], tables[LEDGER]) for one in SALES.dimensions)
+
+
+def calendar_check(spark: SparkSession, location: str) -> DataFrame:
+    """Days between the calendar's first and last that are `missing`, `repeated` or `wrong` in an attribute."""
+    calendar = sales_tables(spark, location)[CALENDAR.name]
+    row = f"struct({', '.join(CALENDAR.columns)})"
+    expected = generate_calendar(calendar_bounds(calendar, "calendar_date", months_ahead=0), SALES.date_names)
+    stored = aggregate(calendar, ["calendar_date"], "count(*) AS copies", f"max({row}) AS stored")
+    compared = expected.selectExpr("calendar_date", f"{row} AS expected").join(stored, "calendar_date", "left")
+    problem = "CASE WHEN copies IS NULL THEN 'missing' WHEN copies > 1 THEN 'repeated' WHEN stored <> expected THEN 'wrong' END"
+    return compared.selectExpr("calendar_date", f"{problem} AS problem").where("problem IS NOT NULL")
+
+
+def table_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The number of rows in each warehouse table that exists, all as of one moment."""
+    return row_counts(sales_tables(spark, location))

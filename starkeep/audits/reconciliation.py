@@ -12,7 +12,7 @@ from starkeep.audits import codes
 from starkeep.functions.dates import month_key
 from starkeep.functions.money import as_total, total
 from starkeep.locations import sales_source, sales_tables
-from starkeep.models.sales import AMOUNT, CUSTOMER, ORDER_SOURCES, PRODUCT, order_line_grain, product_members
+from starkeep.models.sales import AMOUNT, CUSTOMER, ORDER_SOURCES, PRODUCT, lines_with_headers, product_members
 from starkeep.operators.joins import lookup, one_per_key
 from starkeep.plans.facts import FACTS, triage_unloaded_lines
 from starkeep.runtime.frames import aggregate, stack
@@ -95,7 +95,7 @@ def fact_source_reconciliation(spark: SparkSession, location: str, source_locati
 def monthly_control_totals(spark: SparkSession, location: str, source_location: str | None = None) -> DataFrame:
     """Line counts and sales of source and warehouse per order month. Facts of unknown days go under month 0."""
     tables = sales_tables(spark, location)
-    sound = order_line_grain(sales_source(spark, source_location or location, ORDER_SOURCES).screened())
+    sound = lines_with_headers(sales_source(spark, source_location or location, ORDER_SOURCES).screened())
     per_day = aggregate(tables[FACTS], ["date_key"], "count(*) AS facts", "sum(sales_amount) AS loaded")
     dated = lookup(per_day, tables["dim_date"], ["date_key"], "left")
     sides = [

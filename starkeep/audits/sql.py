@@ -1,6 +1,19 @@
 """What each audit must find, in DuckDB SQL. The tests compare the audits with these statements."""
 
-from starkeep.models.sales_sql import END, HASH, LATEST, LINES, SNAPSHOT_TABLES, UNLOADED, VERSIONS, text, times, total, units
+from starkeep.models.sales_sql import (
+    CALENDAR_COLUMNS,
+    END,
+    HASH,
+    LATEST,
+    LINES,
+    SNAPSHOT_TABLES,
+    UNLOADED,
+    VERSIONS,
+    text,
+    times,
+    total,
+    units,
+)
 
 AUDIT_DUPLICATE_CURRENT = f"""
 WITH {VERSIONS}
@@ -131,6 +144,22 @@ SELECT ['customer', 'salesperson', 'product'][dim_id] AS dimension, business_id,
 FROM stored s FULL JOIN logged l USING (dim_id, business_id) WHERE problem IS NOT NULL
 """
 
+CALENDAR_CHECK = f"""
+WITH days AS (
+    SELECT unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY))::DATE AS day FROM dim_date
+), wrong AS (
+    SELECT * FROM dim_date EXCEPT SELECT {CALENDAR_COLUMNS} FROM days
+)
+SELECT day AS calendar_date,
+       CASE count(date_key) WHEN 0 THEN 'missing' WHEN 1 THEN 'wrong' ELSE 'repeated' END AS problem
+FROM days LEFT JOIN dim_date d ON d.calendar_date = day
+GROUP BY day HAVING count(date_key) <> 1 OR day IN (SELECT calendar_date FROM wrong)
+"""
+
+TABLE_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in _STORED_KEYS
+)
+
 SOURCE_COLUMN_CHECK = f"""
 WITH names(table_name, row_id, snapshot_at, column_name, value, longest, required) AS (
     SELECT 'customers', customer_id, snapshot_at, 'customer_name', customer_name, 100, true FROM customers

@@ -13,8 +13,7 @@ from starkeep.models.sales import SALES
 from starkeep.operators.constraints import duplicates
 from starkeep.runtime.frames import aggregate, small_frame
 from starkeep.runtime.parallel import run_together
-from starkeep.schema.star import Frames
-from starkeep.schema.tables import Table
+from starkeep.schema.star import LEDGER, Frames
 from starkeep.warehouse.releases import Release
 
 Audit = Callable[[], DataFrame]
@@ -60,14 +59,11 @@ def _audits(snapshot: Frames, tables: Frames) -> dict[range, Audit]:
     def run(first: int, length: int = 1) -> range:
         return range(first, first + length)
 
-    def repeated(table: Table) -> DataFrame:
-        return duplicates(tables[table.name], table.unique)
-
     dimensions = len(SALES.dimensions)
     return {
         run(codes.DUPLICATE_CURRENT, dimensions): partial(integrity.duplicate_current_versions, SALES, tables),
-        run(codes.DUPLICATE_FACT): partial(repeated, SALES.fact_table),
-        run(codes.DUPLICATE_LEDGER_ROW): partial(repeated, SALES.ledger_table),
+        run(codes.DUPLICATE_FACT): lambda: integrity.repeated_facts(SALES, tables[SALES.fact.name]),
+        run(codes.DUPLICATE_LEDGER_ROW): lambda: duplicates(tables[LEDGER], SALES.ledger_table.unique),
         run(codes.INVALID_INTERVAL, dimensions): partial(integrity.invalid_intervals, SALES, tables),
         run(codes.OVERLAP, dimensions): partial(integrity.overlapping_versions, SALES, tables),
         run(codes.ORPHAN, dimensions + 1): partial(integrity.orphaned_facts, SALES, tables),

@@ -107,7 +107,7 @@ def order_details(lines: DataFrame) -> DataFrame:
     return one_per_key(details, ["order_line_id"])
 
 
-def order_line_grain(source: Frames) -> DataFrame:
+def lines_with_headers(source: Frames) -> DataFrame:
     """One row per line whose order exists, with the order's customer, salesperson and date."""
     return lookup(order_details(source["order_lines"]), order_headers(source["sales_orders"]), ["order_id"])
 
@@ -154,7 +154,7 @@ SALES = StarModel(
         grain=(Field("order_line_id", "bigint"),),
         measures=(Field("quantity", "int"), Field("unit_price", MONEY), Field("sales_amount", MONEY, formula=AMOUNT)),
         day="order_date",
-        rows=order_line_grain,
+        rows=lines_with_headers,
         days=lambda source: source["sales_orders"],
         checks=(Rule("sales_amount", "amount", "sales_amount <> quantity * unit_price"),),
         grain_source=ORDER_LINES.name,

@@ -72,6 +72,16 @@ LINES = """lines AS (
     SELECT * FROM lines WHERE order_date IS NOT NULL AND amount IS NOT NULL
 )"""
 
+# The calendar row of a `day`, with the Swedish month and weekday names.
+CALENDAR_COLUMNS = """strftime(day, '%Y%m%d')::BIGINT AS date_key, day AS calendar_date, year(day)::SMALLINT AS year_number,
+       month(day)::TINYINT AS month_number,
+       ['januari', 'februari', 'mars', 'april', 'maj', 'juni', 'juli', 'augusti', 'september', 'oktober', 'november',
+        'december'][month(day)] AS month_name,
+       isodow(day)::TINYINT AS weekday_number,
+       ['måndag', 'tisdag', 'onsdag', 'torsdag', 'fredag', 'lördag', 'söndag'][isodow(day)] AS weekday_name,
+       (1 + date_diff('day', date_trunc('week', date_trunc('year', day)), day) // 7)::TINYINT AS week_number,
+       day(day)::TINYINT AS day_number, quarter(day)::TINYINT AS quarter_number, 'Q' || quarter(day) AS quarter_name"""
+
 UNLOADED = "order_line_id NOT IN (SELECT order_line_id FROM fact_sales)"
 LATEST = "(SELECT max(snapshot_at) FROM times)"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starkeep.operators.joins import lookup
+from starkeep.operators.joins import broadcast_if_few, lookup
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin, pin_and_measure
 
@@ -22,9 +22,13 @@ def recurring_pairs(rows: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     held-out baskets can hold both items, and one lookup settles whether it does.
     """
     entries = pin(rows.where("basket IS NOT NULL AND item IS NOT NULL").select("basket", "item").distinct())
-    sizes, seen = pin_and_measure(aggregate(entries, ["basket"], "count(*) AS size"), baskets="count(*)")
-    large = sizes.where(f"size > {tile_size}")
-    in_large = lookup(entries, large, ["basket"])
+    sizes, seen = pin_and_measure(
+        aggregate(entries, ["basket"], "count(*) AS size"),
+        baskets="count(*)",
+        large_entries=f"coalesce(sum(IF(size > {tile_size}, size, 0)), 0)",
+    )
+    large = broadcast_if_few(sizes.where(f"size > {tile_size}"), seen["large_entries"] // tile_size)
+    in_large = pin(lookup(entries, large, ["basket"]))
     held_out = aggregate(in_large, ["item"], "max(struct(size, basket)) AS held")
 
     searched = lookup(lookup(entries, large, ["basket"], "left"), held_out, ["item"], "left")

@@ -46,7 +46,7 @@ def overlapping_pairs(versions: DataFrame, member: Sequence[str], key: str) -> D
     return met.selectExpr(*member, f"least({key}, later_key) AS lower_key", f"greatest({key}, later_key) AS higher_key")
 
 
-def daily_timeline(versions: DataFrame, member: Sequence[str], key: str, columns: Sequence[str]) -> DataFrame:
+def daily_timeline(versions: DataFrame, member: Sequence[str], key: str, columns: Sequence[str] = ()) -> DataFrame:
     """Disjoint spans of days, `from_day` up to `until_day`, each with the version in force at their midnights.
 
     Where versions overlap, the highest key wins. Versions are reduced to whole days first, so a
@@ -55,28 +55,26 @@ def daily_timeline(versions: DataFrame, member: Sequence[str], key: str, columns
     spans = aggregate(
         versions,
         [*member, f"{first_midnight('valid_from')} AS first_day", f"{first_midnight('valid_to')} AS end_day"],
-        f"max(struct({', '.join([key, *columns])})) AS version",
+        f"max({key}) AS {key}",
     ).where("first_day < end_day")
     cuts = spans.selectExpr(*member, "explode(array(first_day, end_day)) AS from_day").distinct()
-    pieces = cuts.selectExpr("*", f"lead(from_day) OVER (PARTITION BY {', '.join(member)} ORDER BY from_day) AS until_day")
-    covered = spans.join(splittable(pieces, member), list(member)).where("first_day <= from_day AND from_day < end_day")
-    winners = aggregate(covered, [*member, "from_day", "until_day"], "max(version) AS version")
-    return winners.selectExpr(*member, "from_day", "until_day", "version.*")
+    following = f"lead(from_day) OVER (PARTITION BY {', '.join(member)} ORDER BY from_day)"
+    pieces = splittable(cuts.selectExpr("*", f"{following} AS until_day"), member)
+    covered = splittable(spans.join(pieces, list(member)).where("first_day <= from_day AND from_day < end_day"), member)
+    winners = aggregate(covered, [*member, "from_day", "until_day"], f"max({key}) AS {key}")
+    return winners.join(versions.selectExpr(*member, key, *columns), [*member, key]) if columns else winners
 
 
-def join_as_of(
-    rows: DataFrame, day: str, versions: DataFrame, member: Sequence[str], key: str, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add the `key` and `columns` of the member's version in force at the start of each row's `day`.
+def join_as_of(rows: DataFrame, day: str, timeline: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Add the columns of the `daily_timeline` span that holds each row's member and `day`, or nulls.
 
-    They are null where none is. Overlaps are resolved on the side of the versions, so every row meets
-    at most one span and the large side is joined once and never regrouped.
+    Overlaps were resolved in the timeline, so every row meets at most one span: the large side is
+    joined once and never regrouped.
     """
-    timeline = splittable(daily_timeline(versions, member, key, columns), member)
-    timeline = timeline.withColumnsRenamed({column: f"_{column}" for column in member})
+    spans = splittable(timeline, member).withColumnsRenamed({column: f"_{column}" for column in member})
     same_member = " AND ".join(f"{column} = _{column}" for column in member)
-    joined = rows.join(timeline, F.expr(f"{same_member} AND from_day <= {day} AND {day} < until_day"), "left")
-    return joined.selectExpr(*rows.columns, key, *columns)
+    joined = rows.join(spans, F.expr(f"{same_member} AND from_day <= {day} AND {day} < until_day"), "left")
+    return joined.drop("from_day", "until_day", *(f"_{column}" for column in member))
 
 
 def repair_timeline(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starkeep.operators.idsets import word_of
 from starkeep.runtime.frames import aggregate
-from starkeep.runtime.scratch import pin
+from starkeep.runtime.scratch import checkpoint
 
 KeyAssigner = Callable[[DataFrame, str, int, Sequence[str]], DataFrame]
 
@@ -46,7 +46,7 @@ def consecutive_keys(rows: DataFrame, key: str, after: int, identity: Sequence[s
     ranges come from a sample, so they are checkpointed before they are counted: one pass more than
     `interleaved_keys` takes.
     """
-    ordered = pin(rows.repartitionByRange(*identity).sortWithinPartitions(*identity))
+    ordered = checkpoint(rows.repartitionByRange(*identity).sortWithinPartitions(*identity))
     sizes = dict(aggregate(ordered, ["spark_partition_id()"], "count(*)").collect())
     return keys_by_position(ordered, key, after, sizes)
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from starkeep.functions.dates import timestamp
 from starkeep.functions.hashing import hex_digest
-from starkeep.schema.star import Dimension
 from starkeep.operators.joins import lookup
+from starkeep.runtime.frames import aggregate
+from starkeep.schema.star import Dimension
 
 
 def ledger_entries(changes: DataFrame, moment: datetime) -> DataFrame:
@@ -17,6 +18,19 @@ def ledger_entries(changes: DataFrame, moment: datetime) -> DataFrame:
     return changes.selectExpr("dim_id", "business_key", "row_hash", f"{timestamp(moment)} AS logged_at")
 
 
+def entries_from_versions(dimension: Dimension, versions: DataFrame) -> DataFrame:
+    """A ledger row, without a key, for each id's highest current version, or its last if none is current."""
+    rank = f"struct(is_current, IF(is_current, NULL, valid_from), {dimension.key})"
+    state = f"struct({', '.join(dimension.tracked)}, valid_from)"
+    newest = aggregate(versions, [dimension.business_key], f"max_by({state}, {rank}) AS state")
+    return newest.selectExpr(dimension.business_key, "state.*").selectExpr(
+        f"tinyint({dimension.dim_id}) AS dim_id",
+        f"{dimension.business_key} AS business_key",
+        f"{dimension.row_hash} AS row_hash",
+        "valid_from AS logged_at",
+    )
+
+
 def overwrite_hashes(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The ledger, with each row whose hash differs from its member's entry taking that hash and time."""
     fresh = entries.selectExpr("dim_id", "business_key", "row_hash AS new_hash", "logged_at AS new_time")

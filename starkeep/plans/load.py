@@ -21,7 +21,7 @@ from starkeep.operators.versions import close_versions, open_versions
 from starkeep.plans.phases import SUCCESS, PhaseReport, StepListener, ignore_step, run_phase
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.runtime.parallel import JobPool, run_together
-from starkeep.runtime.scratch import pin
+from starkeep.runtime.scratch import checkpoint, pin
 from starkeep.schema.star import CALENDAR, CURRENT_PARTITION, LEDGER, Dimension, Frames, StarModel
 from starkeep.warehouse.releases import Draft, Warehouse
 
@@ -31,7 +31,7 @@ class Changes:
 
     def __init__(self, dimensions: Sequence[Dimension], detected: DataFrame):
         self.dimensions = dimensions
-        self._rows = pin(detected.where("change_kind NOT IN ('unchanged', 'absent')"))
+        self._rows = checkpoint(detected.where("change_kind NOT IN ('unchanged', 'absent')"))
         counters = (f"count_if({condition}) AS {action}" for action, condition in ACTIONS.items())
         self._counts = aggregate(self._rows, ["spark_partition_id() AS part", "dim_id"], *counters).collect()
 
@@ -132,7 +132,7 @@ class Load:
     def _find_unloaded(self) -> DataFrame:
         """Comparing source and facts needs no dimension, so it runs while those are written.
 
-        What is left is usually a sliver of the source and worth a checkpoint. In a first load it is everything.
+        What is left is usually a sliver of the source and worth writing down. In a first load it is everything.
         """
         tables = self.warehouse.latest()
         if tables.is_empty(self.model.fact.name):

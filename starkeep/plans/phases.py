@@ -88,8 +88,8 @@ def check_inserted_rows(draft: Draft, names: list[str]) -> None:
 
 def _faults(draft: Draft, name: str) -> list[str]:
     table = draft.warehouse.tables[name]
-    added, kept = draft.written_since(draft.base, name), draft.base[name]
-    if name in draft.rewritten:
+    added, kept = draft.written_since(draft.base, name), draft.shared_with(draft.base, name)
+    if name in draft.rewritten and name in draft.base:
         # Stored rows were written again along with the new ones, which have the higher keys.
         is_new = f"{table.key} > {draft.base.highest_key(name)}"
         added, kept = added.where(is_new), draft[name].where(f"NOT {is_new}")

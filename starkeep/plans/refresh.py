@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -73,6 +73,18 @@ def refresh(
     return RefreshReport(load_time, *phases, quarantine_run)
 
 
+def run_step(
+    model: StarModel, source: Extracts, warehouse: Warehouse, step: Callable[[Load], PhaseReport]
+) -> PhaseReport:
+    """Run a single step of a refresh, such as `Load.update`, on the storable rows of the latest snapshot."""
+    moment = source.latest_snapshot()
+
+    def run(storable: Extracts) -> PhaseReport:
+        return step(Load(model, storable, warehouse, moment or now()))
+
+    return with_screening(warehouse, source.snapshot(moment), run)[0]
+
+
 def catch_up(model: StarModel, archive: Extracts, warehouse: Warehouse, **options) -> Iterator[RefreshReport]:
     """Refresh once per snapshot, oldest first, each time seeing only what had been entered by then.
 

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.audits import integrity
-from starkeep.operators.constraints import duplicates
 from starkeep.operators.intervals import repair_timeline
 from starkeep.operators.joins import lookup
+from starkeep.operators.ledger import entries_from_versions
+from starkeep.plans.load import with_new_keys
 from starkeep.plans.phases import ConstraintViolation, PhaseReport, run_phase
 from starkeep.plans.quarantine import quarantine, read_quarantine
 from starkeep.runtime.frames import stack
@@ -46,7 +47,7 @@ def repair_facts(model: StarModel, warehouse: Warehouse) -> PhaseReport:
         removed = read_quarantine(warehouse).where(f"run = '{run}'").selectExpr(f"row_id AS {table.key}")
         draft.overwrite(table.name, draft[table.name].join(removed, table.key, "left_anti"))
         audits = {
-            "repeated facts": lambda: duplicates(draft[table.name], table.unique),
+            "repeated facts": lambda: integrity.repeated_facts(model, draft[table.name]),
             "orphaned facts": lambda: integrity.orphaned_facts(model, draft),
         }
         _require_no_findings(warehouse.spark, audits)
@@ -55,12 +56,40 @@ def repair_facts(model: StarModel, warehouse: Warehouse) -> PhaseReport:
     return run_phase("fact repair", warehouse.latest(), write)
 
 
+def rebuild_ledger(model: StarModel, warehouse: Warehouse) -> PhaseReport:
+    """Replace the ledger by the hashes of what the dimensions hold, so that the next refresh sees true changes.
+
+    Each id gets one row, from its current version or else its last. This also restores a lost ledger table.
+    """
+    table = model.ledger_table
+
+    def write(draft: Draft) -> dict[str, int]:
+        draft.ensure(table.name)
+        entries = stack(entries_from_versions(one, draft[one.table.name]) for one in model.dimensions)
+        return {table.name: draft.overwrite(table.name, with_new_keys(draft, table.name, entries))}
+
+    return run_phase("ledger rebuild", warehouse.latest(), write)
+
+
+def compact(warehouse: Warehouse, name: str) -> PhaseReport:
+    """Rewrite a table that many small loads have scattered over folders, clustered by its natural key.
+
+    The old folders stay on disk for readers and copies of earlier releases.
+    """
+
+    def write(draft: Draft) -> dict[str, int]:
+        draft.overwrite(name, draft[name].repartitionByRange(*warehouse.tables[name].identity))
+        return {}
+
+    return run_phase(f"{name} compaction", warehouse.latest(), write)
+
+
 def faulty_facts(model: StarModel, tables: Frames) -> DataFrame:
     """The facts to remove, with their `fault`: orphan, or duplicate of a sound fact with a lower key."""
     facts, key, grain = tables[model.fact.name], model.fact.key, model.fact.grain_columns
     orphaned = pin(integrity.orphaned_facts(model, tables).select(key).distinct())
     sound = facts.join(orphaned, key, "left_anti")
-    repeated = lookup(sound, duplicates(sound, grain, f"min({key}) AS first_key"), grain)
+    repeated = lookup(sound, pin(integrity.repeated_facts(model, sound)), grain)
     return stack(
         [
             facts.join(orphaned, key, "left_semi").selectExpr("*", "'orphan' AS fault"),

@@ -8,7 +8,7 @@ from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
 from starkeep.models.sales import SALES
 from starkeep.operators.facts import star_join
-from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin_and_measure
 from starkeep.schema.tables import Field, Table
 from starkeep.warehouse.releases import Draft, Release, Warehouse
@@ -26,7 +26,7 @@ MONTHLY_PRODUCT_SALES = Table(
         Field("last_load", "bigint", formula="max(last_load)"),
     ),
     unique=("month_key", "sku_number"),
-    partition_by="month_key div 100",
+    partition_by="month_key",
     sort_by=("month_key", "sku_number"),
 )
 
@@ -36,12 +36,17 @@ _LAST_LOAD = "last_summarised_load"
 def add_to_totals(draft: Draft, table: Table, rows: DataFrame) -> None:
     """Combine rows with a table of totals, rewriting only the partitions that they fall into."""
 
-    def combine(*frames: DataFrame) -> DataFrame:
-        return aggregate(stack(frames), table.unique, *(field.expression for field in table.fields if field.formula))
+    def combine(parts: DataFrame) -> DataFrame:
+        return aggregate(parts, table.unique, *(field.expression for field in table.fields if field.formula))
 
     additions, seen = pin_and_measure(combine(rows), partitions=f"collect_set(string({table.partition_by}))")
     draft.ensure(table.name)
-    draft.rewrite(table.name, seen["partitions"], lambda stored: combine(stored, additions))
+    # Both sides have one row per key by now. Ranges of keys serve the aggregation and give each partition few files.
+    draft.rewrite(
+        table.name,
+        seen["partitions"],
+        lambda stored: combine(stored.unionByName(additions).repartitionByRange(*table.unique)),
+    )
 
 
 def merge_load(store: Warehouse, sales: DataFrame, load_number: int) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.functions.hashing import hex_digest
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import CUSTOMER, PRODUCT, SALES, SALESPERSON
 from starkeep.operators.changes import detect_changes
@@ -30,6 +31,15 @@ def product_hash_changes(spark: SparkSession, location: str, source_location: st
     return _hash_changes(PRODUCT, spark, location, source_location)
 
 
+def dimension_members(spark: SparkSession, location: str) -> DataFrame:
+    """The members that the latest snapshot offers to the three dimensions, with their fingerprints."""
+    snapshot = sales_source(spark, location, SALES.member_sources).latest().screened()
+    return stack(
+        one.members(snapshot).selectExpr(*common_columns(one), f"{hex_digest(one.payload)} AS row_hash")
+        for one in SALES.dimensions
+    ).distinct()
+
+
 def member_change_detection(spark: SparkSession, location: str, source_location: str | None = None) -> DataFrame:
     """Preview a refresh: what the latest snapshot means for every id that source or warehouse knows."""
     snapshot = sales_source(spark, source_location or location, SALES.member_sources).latest().screened()

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.dates import first_midnight, whole_seconds
 from starkeep.locations import sales_source, sales_tables, sales_versions, sales_with
 from starkeep.models.sales import CUSTOMER, SALES, SALESPERSON, order_headers
-from starkeep.operators.intervals import join_as_of
-from starkeep.operators.joins import lookup
+from starkeep.operators.intervals import daily_timeline, join_as_of
 from starkeep.operators.ordered import scan
 from starkeep.operators.versions import MEMBER, VALIDITY_AS_TEXT, all_versions, current_key_map, current_members
 from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.scratch import pin
+from starkeep.schema.star import Dimension, Frames
 
 
 def current_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -103,27 +106,45 @@ def order_versions_as_of(spark: SparkSession, location: str, source_location: st
     """Each order with the customer and salesperson versions that were in force as its day began."""
     tables = sales_tables(spark, location)
     orders = order_headers(sales_source(spark, source_location or location, ["sales_orders"])["sales_orders"])
-    for one in (CUSTOMER, SALESPERSON):
-        orders = join_as_of(orders, "order_date", tables[one.table.name], [one.business_key], one.key, one.tracked)
-    return orders.drop(CUSTOMER.business_key, SALESPERSON.business_key)
+    dimensions = (CUSTOMER, SALESPERSON)
+    for one, timeline in _timelines(tables, dimensions).items():
+        orders = join_as_of(orders, "order_date", timeline, [one.business_key])
+    return orders.drop(*(one.business_key for one in dimensions))
 
 
 def fact_binding_drift(spark: SparkSession, location: str) -> DataFrame:
     """Facts whose stored version, bound at load time, is not the one that was in force on the order date."""
     tables = sales_tables(spark, location)
-    versions = all_versions(SALES.dimensions, tables)
-    keys = ", ".join(f"'{one.name}', {one.key}" for one in SALES.dimensions)
-    bindings = sales_with(tables, dim_date=["calendar_date"]).selectExpr(
-        "fact_sales_key", "calendar_date", f"stack({len(SALES.dimensions)}, {keys}) AS (dimension, stored_key)"
-    )
-    stored = versions.selectExpr(*MEMBER, "surrogate_key AS stored_key", "member_name AS stored_name")
-    bound = lookup(bindings, stored, ["dimension", "stored_key"])
-    compared = join_as_of(bound, "calendar_date", versions, MEMBER, "surrogate_key", ["member_name"])
-    return compared.where("NOT surrogate_key <=> stored_key").selectExpr(
-        "fact_sales_key",
-        *MEMBER,
-        "calendar_date",
-        "stored_key",
-        "surrogate_key AS as_of_key",
-        "member_name <> stored_name AS name_differs",
-    )
+    drifted = []
+    for one, timeline in _timelines(tables, SALES.dimensions).items():
+        name = one.tracked[0]
+        stored = {one.table.name: [one.business_key, f"{name} AS stored_name"]}
+        bound = sales_with(tables, dim_date=["calendar_date"], **stored).withColumnRenamed(one.key, "stored_key")
+        compared = join_as_of(bound, "calendar_date", timeline, [one.business_key])
+        drifted.append(
+            compared.where(f"NOT {one.key} <=> stored_key").selectExpr(
+                "fact_sales_key",
+                f"'{one.name}' AS dimension",
+                f"{one.business_key} AS business_id",
+                "calendar_date",
+                "stored_key",
+                f"{one.key} AS as_of_key",
+                f"{name} <> stored_name AS name_differs",
+            )
+        )
+    return stack(drifted)
+
+
+def _timelines(tables: Frames, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+    """Each dimension's daily timeline with its tracked attributes, all worked out in one job."""
+    spans = pin(daily_timeline(all_versions(dimensions, tables), MEMBER, "surrogate_key", ["member_name", "category_name"]))
+    return {
+        one: spans.where(f"dimension = '{one.name}'").selectExpr(
+            f"business_id AS {one.business_key}",
+            "from_day",
+            "until_day",
+            f"surrogate_key AS {one.key}",
+            *(f"{common} AS {own}" for common, own in zip(("member_name", "category_name"), one.tracked, strict=False)),
+        )
+        for one in dimensions
+    }

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.functions.dates import date_key
 from starkeep.functions.money import as_total, ratio, total
-from starkeep.locations import sales_tables, sales_with
-from starkeep.models.sales import SALES
+from starkeep.locations import sales_source, sales_tables, sales_with
+from starkeep.models.sales import ORDER_SOURCES, SALES, lines_with_headers
 from starkeep.operators.facts import star_join
 from starkeep.operators.joins import lookup
 from starkeep.operators.ordered import scan
@@ -43,6 +44,17 @@ def sales_star(spark: SparkSession, location: str) -> DataFrame:
     return named_sales(sales_tables(spark, location))
 
 
+def order_line_grain(spark: SparkSession, location: str) -> DataFrame:
+    """The source as a load sees it: each line once, with its order's customer, salesperson and date key."""
+    return lines_with_headers(sales_source(spark, location, ORDER_SOURCES)).selectExpr(
+        "order_line_id",
+        "order_id",
+        *(one.business_key for one in SALES.dimensions),
+        f"{date_key('order_date')} AS date_key",
+        *(measure.expression for measure in SALES.fact.measures),
+    )
+
+
 def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Sales per month, quarter and year and in all. Facts are summed per day before anything else."""
     tables = sales_tables(spark, location)

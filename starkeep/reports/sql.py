@@ -1,6 +1,17 @@
 """What each exact report must return, in DuckDB SQL. The tests compare the reports with these statements."""
 
-from starkeep.models.sales_sql import CANDIDATES, HASH, PAYLOAD, VERSIONS, compared_members, last_name, members, text, total
+from starkeep.models.sales_sql import (
+    CANDIDATES,
+    HASH,
+    LINES,
+    PAYLOAD,
+    VERSIONS,
+    compared_members,
+    last_name,
+    members,
+    text,
+    total,
+)
 
 _UNLOGGED = f"""{CANDIDATES}, hashed AS (
     SELECT *, {PAYLOAD} AS payload, {HASH} AS row_hash FROM candidates
@@ -28,6 +39,11 @@ WITH {_UNLOGGED}
 SELECT snapshot_at, business_id AS sku_number, name AS product_name, payload, row_hash FROM unlogged WHERE dim_id = 3
 """
 
+DIMENSION_MEMBERS = f"""
+WITH {members()}
+SELECT dimension, business_id, name AS member_name, category AS category_name, hash AS row_hash FROM latest_members
+"""
+
 MEMBER_CHANGE_DETECTION = f"""
 WITH {compared_members()}, ids AS (
     SELECT dim_id, business_id FROM compared
@@ -132,6 +148,13 @@ FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_customer USING (customer
 JOIN dim_salesperson USING (salesperson_key) JOIN dim_product USING (product_key)
 """
 
+ORDER_LINE_GRAIN = f"""
+WITH {LINES}
+SELECT order_line_id, order_id, customer_id, salesperson_person_id AS salesperson_id, stock_item_id AS sku_number,
+       date_key, quantity, unit_price, amount AS sales_amount
+FROM lines WHERE has_order
+"""
+
 SALES_CALENDAR_ROLLUP = f"""
 SELECT CASE WHEN month_number IS NOT NULL THEN 'month' WHEN quarter_number IS NOT NULL THEN 'quarter'
             WHEN year_number IS NOT NULL THEN 'year' ELSE 'total' END AS grain,

@@ -34,13 +34,29 @@ def new_location(spark: SparkSession, label: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and cut their lineage."""
+    """Compute rows once into a Parquet table in the shared folder, and read them from there.
+
+    Spark then knows their true size when it plans joins, and reads only the columns in use.
+    """
+    spark = rows.sparkSession
+    location = new_location(spark, "pinned")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder. Unlike `pin`, this fixes their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """Have named SQL aggregates evaluated over the rows during the first action on them."""
+    seen = Observation()
+    return rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), seen
+
+
 def pin_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """Like `pin`, and evaluate named SQL aggregates over the rows in the same pass."""
-    seen = Observation()
-    pinned = pin(rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
-    return pinned, seen.get
+    watched, seen = observed(rows, **measures)
+    return pin(watched), seen.get

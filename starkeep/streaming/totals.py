@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
 from starkeep.models.sales import AMOUNT
 from starkeep.operators.joins import lookup, one_per_key
@@ -31,7 +32,7 @@ DAILY_PRODUCT_SALES = Table(
         Field("late_lines", "bigint", formula="sum(late_lines)"),
     ),
     unique=("order_date", "stock_item_id"),
-    partition_by="year(order_date)",
+    partition_by=month_key("order_date"),
     sort_by=("order_date", "stock_item_id"),
 )
 

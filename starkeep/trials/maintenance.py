@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.functions.hashing import hex_text
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import ORDER_SOURCES, SALES
 from starkeep.operators.facts import READY
 from starkeep.operators.versions import MEMBER, VALIDITY_AS_TEXT, all_versions
 from starkeep.plans.backfill import backfill_history
 from starkeep.plans.facts import FACTS, triage_unloaded_lines
-from starkeep.plans.repair import repair_dimensions, repair_facts
+from starkeep.plans.repair import rebuild_ledger, repair_dimensions, repair_facts
 from starkeep.plans.summary import MONTHLY_PRODUCT_SALES, merge_load, summarise_new_facts
+from starkeep.schema.star import LEDGER
 from starkeep.sources.extracts import read_verified_extracts
 from starkeep.trials.workspace import copied_warehouse, empty_warehouse
 
@@ -43,6 +45,13 @@ def fact_table_repair(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.latest()[FACTS]
 
 
+def ledger_rebuild(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild the hash ledger from the stored dimensions; return its rows."""
+    warehouse, _ = copied_warehouse(spark, location)
+    rebuild_ledger(SALES, warehouse).raise_on_failure()
+    return warehouse.latest()[LEDGER].selectExpr("dim_id", "business_key", f"{hex_text('row_hash')} AS row_hash", "logged_at")
+
+
 def sales_summary_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Summarise the stored facts, then merge in the lines that would load next; return the summary."""
     tables, store = sales_tables(spark, location), empty_warehouse(spark, [MONTHLY_PRODUCT_SALES])

@@ -4,7 +4,9 @@ New surrogate keys have no fixed values, so the statements leave those columns o
 """
 
 from starkeep.models.sales_sql import (
+    CALENDAR_COLUMNS,
     END,
+    HASH,
     LATEST,
     LINES,
     UNLOADED,
@@ -223,15 +225,7 @@ FROM (SELECT DISTINCT order_line_id FROM order_lines WHERE {UNLOADED})
 
 CALENDAR_EXTEND = f"""
 WITH {_MISSING_DAYS}
-SELECT strftime(day, '%Y%m%d')::BIGINT AS date_key, day AS calendar_date, year(day)::SMALLINT AS year_number,
-       month(day)::TINYINT AS month_number,
-       ['januari', 'februari', 'mars', 'april', 'maj', 'juni', 'juli', 'augusti', 'september', 'oktober', 'november',
-        'december'][month(day)] AS month_name,
-       isodow(day)::TINYINT AS weekday_number,
-       ['måndag', 'tisdag', 'onsdag', 'torsdag', 'fredag', 'lördag', 'söndag'][isodow(day)] AS weekday_name,
-       (1 + date_diff('day', date_trunc('week', date_trunc('year', day)), day) // 7)::TINYINT AS week_number,
-       day(day)::TINYINT AS day_number, quarter(day)::TINYINT AS quarter_number, 'Q' || quarter(day) AS quarter_name
-FROM missing_days
+SELECT {CALENDAR_COLUMNS} FROM missing_days
 """
 
 FACT_INCREMENTAL_LOAD = f"""
@@ -261,6 +255,13 @@ JOIN dim_product USING (product_key) JOIN dim_date USING (date_key)
 QUALIFY fact_sales_key = min(fact_sales_key) OVER (PARTITION BY order_line_id)
 """
 
+LEDGER_REBUILD = f"""
+WITH {VERSIONS}
+SELECT dim_id::TINYINT AS dim_id, business_id AS business_key, {HASH} AS row_hash, valid_from AS logged_at
+FROM versions LEFT JOIN (SELECT dim_id, surrogate_key, true AS is_bound FROM current_keys) USING (dim_id, surrogate_key)
+QUALIFY row_number() OVER (PARTITION BY dim_id, business_id ORDER BY is_bound, valid_from DESC, surrogate_key DESC) = 1
+"""
+
 SALES_SUMMARY_UPSERT = f"""
 WITH {VERSIONS}, {LINES}, sales AS (
     SELECT calendar_date, sku_number, quantity, sales_amount, false AS is_new

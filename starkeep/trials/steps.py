@@ -15,8 +15,7 @@ from starkeep.operators.versions import VALIDITY_AS_TEXT, common_columns
 from starkeep.plans.facts import FACTS, load_facts
 from starkeep.plans.load import Load, extend_calendar
 from starkeep.plans.phases import PhaseReport
-from starkeep.plans.quarantine import with_screening
-from starkeep.plans.refresh import now
+from starkeep.plans.refresh import run_step
 from starkeep.runtime.frames import stack
 from starkeep.runtime.scratch import new_location
 from starkeep.schema.star import CALENDAR, LEDGER, Dimension
@@ -35,7 +34,7 @@ def source_staging(spark: SparkSession, location: str) -> DataFrame:
 
 def update_phase(spark: SparkSession, location: str) -> DataFrame:
     """Run the update alone; return every version of the three dimensions as closed, opened or kept."""
-    before, after = _run_step(spark, location, SALES.member_sources, [*DIMENSION_TABLES, LEDGER], Load.update)
+    before, after = _try_step(spark, location, SALES.member_sources, [*DIMENSION_TABLES, LEDGER], Load.update)
     return stack(
         _versions(one, before, after).selectExpr(*common_columns(one), f"{one.key} AS surrogate_key", "*")
         for one in SALES.dimensions
@@ -54,7 +53,7 @@ def update_phase(spark: SparkSession, location: str) -> DataFrame:
 
 def populate_phase(spark: SparkSession, location: str) -> DataFrame:
     """Run populate with no update before it; return every added row by its natural id and one detail."""
-    before, after = _run_step(spark, location, None, None, Load.populate)
+    before, after = _try_step(spark, location, None, None, Load.populate)
     shown = {one.table.name: ("0", one.business_key, one.tracked[0]) for one in SALES.dimensions} | {
         LEDGER: ("dim_id", "business_key", hex_text("row_hash")),
         CALENDAR.name: ("0", "date_key", "string(calendar_date)"),
@@ -85,7 +84,7 @@ def product_scd2_merge(spark: SparkSession, location: str) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Merge the latest members' hashes into the ledger; return every row as inserted, updated or kept."""
-    before, after = _run_step(spark, location, SALES.member_sources, [LEDGER], Load.upsert_ledger)
+    before, after = _try_step(spark, location, SALES.member_sources, [LEDGER], Load.upsert_ledger)
     return with_row_state(before, after, LEDGER, "row_hash", added="inserted", changed="updated").selectExpr(
         "ledger_key", "dim_id", "business_key", f"{hex_text('row_hash')} AS row_hash", "logged_at", "row_state"
     )
@@ -115,7 +114,7 @@ def surrogate_key_assignment(spark: SparkSession, location: str) -> DataFrame:
     return keyed.select("order_line_id", "fact_sales_key")
 
 
-def _run_step(
+def _try_step(
     spark: SparkSession,
     location: str,
     sources: Iterable[str] | None,
@@ -124,18 +123,13 @@ def _run_step(
 ) -> tuple[Release, Release]:
     """Apply the latest snapshot to a copy of some tables, and return the states before and after."""
     warehouse, before = copied_warehouse(spark, location, tables)
-    source = read_verified_extracts(spark, location, SALES.sources, sources)
-    moment = source.latest_snapshot()
-    report, _ = with_screening(
-        warehouse, source.snapshot(moment), lambda storable: step(Load(SALES, storable, warehouse, moment or now()))
-    )
-    report.raise_on_failure()
+    run_step(SALES, read_verified_extracts(spark, location, SALES.sources, sources), warehouse, step).raise_on_failure()
     return before, warehouse.latest()
 
 
 def _merged(dimension: Dimension, spark: SparkSession, location: str) -> DataFrame:
     tables = [dimension.table.name, LEDGER]
-    before, after = _run_step(spark, location, dimension.sources, tables, lambda load: load.merge(dimension))
+    before, after = _try_step(spark, location, dimension.sources, tables, lambda load: load.merge(dimension))
     return _versions(dimension, before, after)
 
 

@@ -16,11 +16,11 @@ from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.runtime.files import Folder
 from starkeep.runtime.frames import aggregate, small_frame, stack
+from starkeep.runtime.scratch import observed
 from starkeep.schema.tables import Table
 
 _MARKERS = "_releases"
@@ -106,6 +106,11 @@ class TableSet(Mapping[str, DataFrame]):
         known = earlier.stored[name].folders if name in earlier else {}
         return self._read(name, [folder for folder in self._entry(name).folders if folder not in known])
 
+    def shared_with(self, earlier: TableSet, name: str) -> DataFrame:
+        """The rows in the folders that an earlier state has too."""
+        known = earlier.stored[name].folders if name in earlier else {}
+        return self._read(name, [folder for folder in self._entry(name).folders if folder in known])
+
     def highest_key(self, name: str) -> int:
         """The highest key that a table has ever used, 0 if none."""
         self.find_highest_keys([name])
@@ -248,13 +253,13 @@ class Draft(TableSet):
 
     def _write(self, name: str, rows: DataFrame, kept: Mapping[str, str | None]) -> int:
         table, root = self.warehouse.tables[name], self.warehouse.folder
-        folder, seen = self._new_folder(name), Observation()
+        folder = self._new_folder(name)
         parts = [_PART] if table.partition_by else []
         rows = rows.selectExpr(*table.typed_columns, *(f"string({table.partition_by}) AS {part}" for part in parts))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*parts, *table.sort_by)
         key = table.key if table.fields[0].type == "bigint" else "0"
-        rows = rows.observe(seen, F.expr("count(*) AS count"), F.expr(f"max({key}) AS highest"))
+        rows, seen = observed(rows, count="count(*)", highest=f"max({key})")
         rows.write.partitionBy(*parts).parquet(root.path(folder))
 
         measured, written = seen.get, {}
