@@ -25,6 +25,9 @@ from starkeep.runtime.scratch import checkpoint, pin
 from starkeep.schema.star import CALENDAR, CURRENT_PARTITION, LEDGER, Dimension, Frames, StarModel
 from starkeep.warehouse.releases import Draft, Warehouse
 
+# The note in which a warehouse keeps the load time of the last refresh that finished both phases.
+REFRESHED_AT = "refreshed_at"
+
 
 class Changes:
     """The checkpointed ids that need any action, and how many of them need each."""
@@ -74,9 +77,13 @@ class Load:
 
     def populate(self) -> PhaseReport:
         """Only insert: first versions, missing ledger rows, missing days and new facts."""
+
+        def populate(draft: Draft) -> dict[str, int]:
+            return self._populate(draft, self._detect(draft), "open_unversioned", unloaded)
+
         with JobPool(self.warehouse.spark) as pool:
             unloaded = pool.start(self._find_unloaded)
-            return self._run("populate", lambda draft: self._populate(draft, self._detect(draft), "open_unversioned", unloaded))
+            return self._run("populate", populate)
 
     def update_then_populate(self) -> tuple[PhaseReport, PhaseReport | None]:
         """Both phases, published one by one. Populate is skipped if the update fails."""
@@ -87,13 +94,15 @@ class Load:
             changes = self._detect(draft)
             return self._update(draft, changes)
 
+        def populate(draft: Draft) -> dict[str, int]:
+            draft.notes[REFRESHED_AT] = self.load_time.isoformat()
+            # The update has opened every logged member, so only those that were new still lack a version.
+            return self._populate(draft, changes, "open_new", unloaded)
+
         with JobPool(self.warehouse.spark) as pool:
             unloaded = pool.start(self._find_unloaded)
             updated = self._run("update", update)
-            if updated.code != SUCCESS:
-                return updated, None
-            # The update has opened every logged member, so only those that were new still lack a version.
-            return updated, self._run("populate", lambda draft: self._populate(draft, changes, "open_new", unloaded))
+            return updated, self._run("populate", populate) if updated.code == SUCCESS else None
 
     def merge(self, dimension: Dimension) -> PhaseReport:
         """Do the work of both phases for one dimension and its ledger rows, in a single publication."""

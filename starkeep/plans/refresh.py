@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from starkeep.functions.dates import timestamp
 from starkeep.models.sales import SALES
-from starkeep.plans.load import Load
+from starkeep.plans.load import REFRESHED_AT, Load
 from starkeep.plans.phases import PhaseReport
 from starkeep.plans.quarantine import with_screening
 from starkeep.plans.setup import set_up
@@ -93,7 +93,7 @@ def catch_up(model: StarModel, archive: Extracts, warehouse: Warehouse, **option
     """
     last = warehouse.latest()
     for moment in archive.snapshot_times():
-        if last.load_time is None or moment > last.load_time or (moment == last.load_time and last.label != "populate"):
+        if moment >= (last.load_time or moment) and moment.isoformat() != last.notes.get(REFRESHED_AT):
             yield refresh(model, archive.as_seen_at(moment), warehouse, moment, **options)
 
 

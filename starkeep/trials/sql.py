@@ -16,7 +16,6 @@ from starkeep.models.sales_sql import (
     last_name,
     members,
     text,
-    times,
     total,
     units,
 )

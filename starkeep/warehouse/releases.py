@@ -75,7 +75,7 @@ class Warehouse:
 
 
 class TableSet(Mapping[str, DataFrame]):
-    """Tables by name, read with their declared schemas."""
+    """The declared tables that exist, by name. Tables that only other jobs declare are carried along unread."""
 
     def __init__(self, warehouse: Warehouse, stored: Mapping[str, StoredTable]):
         self.warehouse = warehouse
@@ -85,13 +85,13 @@ class TableSet(Mapping[str, DataFrame]):
         return self._read(name, self._entry(name).folders)
 
     def __contains__(self, name: object) -> bool:
-        return name in self.stored
+        return name in self.stored and name in self.warehouse.tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.stored)
+        return (name for name in self.warehouse.tables if name in self.stored)
 
     def __len__(self) -> int:
-        return len(self.stored)
+        return sum(1 for _ in self)
 
     def is_empty(self, name: str) -> bool:
         """Whether a table is known, without reading it, to have no rows."""
@@ -212,7 +212,7 @@ class Draft(TableSet):
 
     def overwrite(self, name: str, rows: DataFrame) -> int:
         """Replace all rows of a table, and return the new number."""
-        self.rewritten.add(name)
+        self._begin_rewrite(name)
         return self._write(name, rows, {})
 
     def rewrite(self, name: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> int:
@@ -220,7 +220,7 @@ class Draft(TableSet):
 
         `change` must pass on rows of other partitions, which it meets in tables written elsewhere.
         """
-        self.rewritten.add(name)
+        self._begin_rewrite(name)
         replaced = set(self._folders_holding(name, partitions))
         kept = {folder: part for folder, part in self.stored[name].folders.items() if folder not in replaced}
         return self._write(name, change(self.partitions(name, partitions)), kept)
@@ -246,6 +246,11 @@ class Draft(TableSet):
         while self._own_folders:
             self.warehouse.folder.remove(self._own_folders.pop())
 
+    def _begin_rewrite(self, name: str) -> None:
+        # The highest key must be on record before its row can disappear, or it would be used again.
+        self.find_highest_keys([name])
+        self.rewritten.add(name)
+
     def _new_folder(self, name: str) -> str:
         folder = f"{name}/{self.base.number + 1:06d}-{uuid.uuid4().hex[:12]}"
         self._own_folders.append(folder)

@@ -10,8 +10,8 @@ from decimal import Decimal
 from starkeep.functions.dates import END_OF_TIME
 from starkeep.schema.star import SWEDISH
 
-NAMES = ["Ada Lind", "Ada Lind ", "ada lind", " Ada", "Solo", "", " ", "a|1:b", "Tab\tName", "No Break", "O'Neil\n"]
-NAMES += ["André", "André", "\U0001f600" * 25]
+NAMES = ["Ada Lind", "Ada Lind ", "ada lind", " Ada", "Solo", "", " ", "a|1:b", "Tab\tName", "No\u00a0Break", "O'Neil\n"]
+NAMES += ["Andr\u00e9", "Andre\u0301", "\U0001f600" * 25]
 UNSTORABLE_NAMES = [None, "\U0001f600" * 25 + "x", "y" * 101, "z" * 256]
 IDS = [-70, -1, 0, 1, 2, 3, 5, 8, 63, 64, 123, 2**40]
 CATEGORIES = [None, "", "Kiosk", "Kiosk", "Depot"]
