@@ -12,7 +12,7 @@ from starkeep.models.sales import SALES
 from starkeep.operators.calendar import calendar_bounds, generate_calendar
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
 from starkeep.operators.idsets import duplicate_ids
-from starkeep.operators.intervals import overlapping_pairs
+from starkeep.operators.intervals import overlap_counts, overlapping_pairs
 from starkeep.operators.versions import MEMBER, all_versions
 from starkeep.runtime.frames import aggregate, row_counts, stack
 from starkeep.schema.star import CALENDAR, LEDGER, Dimension, Frames, StarModel
@@ -57,6 +57,12 @@ def overlapping_versions(model: StarModel, tables: Frames) -> DataFrame:
     return pairs.selectExpr("dimension", "lower_key", "higher_key", "business_id", dimension_code(model, codes.OVERLAP))
 
 
+def members_with_overlaps(model: StarModel, tables: Frames) -> DataFrame:
+    """Business ids whose versions overlap, with the number of `pairs`. Cheap even if there are very many."""
+    counts = overlap_counts(all_versions(model.dimensions, tables), MEMBER, "surrogate_key")
+    return counts.selectExpr("*", dimension_code(model, codes.OVERLAP))
+
+
 def orphaned_facts(model: StarModel, tables: Frames) -> DataFrame:
     """One row per fact and foreign key that its table does not know. Closed versions are known."""
     fact = model.fact

@@ -13,6 +13,7 @@ from starkeep.models.sales import SALES
 from starkeep.operators.constraints import duplicates
 from starkeep.runtime.frames import aggregate, small_frame
 from starkeep.runtime.parallel import run_together
+from starkeep.runtime.scratch import temporary_pins
 from starkeep.schema.star import LEDGER, Frames
 from starkeep.warehouse.releases import Release
 
@@ -65,7 +66,7 @@ def _audits(snapshot: Frames, tables: Frames) -> dict[range, Audit]:
         run(codes.DUPLICATE_FACT): lambda: integrity.repeated_facts(SALES, tables[SALES.fact.name]),
         run(codes.DUPLICATE_LEDGER_ROW): lambda: duplicates(tables[LEDGER], SALES.ledger_table.unique),
         run(codes.INVALID_INTERVAL, dimensions): partial(integrity.invalid_intervals, SALES, tables),
-        run(codes.OVERLAP, dimensions): partial(integrity.overlapping_versions, SALES, tables),
+        run(codes.OVERLAP, dimensions): partial(integrity.members_with_overlaps, SALES, tables),
         run(codes.ORPHAN, dimensions + 1): partial(integrity.orphaned_facts, SALES, tables),
         run(codes.INELIGIBLE_SALESPERSON): partial(reconciliation.ineligible_salespeople, snapshot, tables),
         run(codes.UNCOVERED_CUSTOMER, 2): partial(reconciliation.uncovered_members, snapshot, tables),
@@ -73,6 +74,9 @@ def _audits(snapshot: Frames, tables: Frames) -> dict[range, Audit]:
 
 
 def _count(run: range, audit: Audit) -> dict[int, int]:
-    if len(run) == 1:
-        return {run.start: audit().count()}
-    return dict.fromkeys(run, 0) | dict(aggregate(audit(), ["code"], "count(*)").collect())
+    """Violations per code. A finding is one violation unless it counts `pairs`."""
+    with temporary_pins():
+        findings = audit()
+        code = "code" if len(run) > 1 else f"int({run.start})"
+        counts = aggregate(findings, [code], "sum(pairs)" if "pairs" in findings.columns else "count(*)")
+        return dict.fromkeys(run, 0) | dict(counts.collect())

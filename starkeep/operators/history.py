@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starkeep.functions.dates import END_OF_TIME, OPEN_END, timestamp
 from starkeep.operators.intervals import join_touching
-from starkeep.operators.joins import lookup
+from starkeep.operators.joins import broadcast_if_few, lookup
 from starkeep.runtime.frames import small_frame
 from starkeep.schema.star import Dimension
 
@@ -19,7 +19,8 @@ def until_next_snapshot(rows: DataFrame, times: Sequence[datetime]) -> DataFrame
     """Make each row valid from its snapshot to the next of the ascending `times`; the last stays open."""
     steps = pairwise([*times, END_OF_TIME])
     following = small_frame(rows.sparkSession, steps, "snapshot_at timestamp_ntz, valid_to timestamp_ntz")
-    return lookup(rows, following, ["snapshot_at"]).withColumnRenamed("snapshot_at", "valid_from")
+    timed = lookup(rows, broadcast_if_few(following, len(times)), ["snapshot_at"])
+    return timed.withColumnRenamed("snapshot_at", "valid_from")
 
 
 def versions_from_snapshots(dimension: Dimension, members: DataFrame, times: Sequence[datetime]) -> DataFrame:

@@ -25,25 +25,47 @@ def overlapping_pairs(versions: DataFrame, member: Sequence[str], key: str) -> D
     reaches. A version then meets only the ranks in between, so the work follows the number of
     overlaps instead of the square of the history's length.
     """
+    swept = _sweep(versions, member, key)
+    met = _meet(swept, swept.where("is_start = 1 AND started > 1"), member, key)
+    return met.selectExpr(*member, f"least({key}, later_key) AS lower_key", f"greatest({key}, later_key) AS higher_key")
+
+
+def overlap_counts(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:
+    """The number of overlapping `pairs` of each member that has any, found without listing them.
+
+    A version overlaps every upright version that starts while it lasts, and their number is the
+    difference of a running count. Only reversed versions have to be looked at one by one.
+    """
+    swept = _sweep(versions, member, key)
+    upright = swept.where("valid_from < valid_to").selectExpr(*member, "IF(is_start = 1, -upright, upright) AS pairs")
+    reversed_starts = swept.where("is_start = 1 AND valid_from > valid_to")
+    others = _meet(swept, reversed_starts, member, key).selectExpr(*member, "1L AS pairs")
+    return aggregate(upright.union(others), member, "sum(pairs) AS pairs").where("pairs > 0")
+
+
+def _sweep(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:
+    """A row per start and per end, with how many versions have `started` by then and how many are `upright`."""
     bounds = versions.selectExpr(
         *member, key, "valid_from", "valid_to", "stack(2, valid_from, 1, valid_to, 0) AS (moment, is_start)"
     )
-    swept = scan(bounds, within=member, order_by=["moment", "is_start", "valid_to", key], sums={"started": "is_start"})
+    counts = {"started": "is_start", "upright": "IF(valid_from <= valid_to, is_start, 0)"}
+    return scan(bounds, within=member, order_by=["moment", "is_start", "valid_to", key], sums=counts)
+
+
+def _meet(swept: DataFrame, starts: DataFrame, member: Sequence[str], key: str) -> DataFrame:
+    """Join each version to those of the later `starts` that it overlaps, as `later_key`."""
     ranked = aggregate(
         swept,
-        [*member, key, "valid_from", "valid_to"],
+        [*member, key, "valid_from"],
         "max(IF(is_start = 1, started, NULL)) AS rank",
         "max(IF(is_start = 0, started, NULL)) AS reach",
     )
-    earlier = ranked.where("reach > rank").selectExpr(
-        "* EXCEPT (valid_to)",
-        f"explode(sequence((rank + 1) div {_RANKS_PER_BLOCK}, reach div {_RANKS_PER_BLOCK})) AS block",
-    )
-    later = swept.where("is_start = 1 AND started > 1").selectExpr(
+    blocks = f"explode(sequence((rank + 1) div {_RANKS_PER_BLOCK}, reach div {_RANKS_PER_BLOCK})) AS block"
+    later = starts.selectExpr(
         *member, f"started div {_RANKS_PER_BLOCK} AS block", "started", f"{key} AS later_key", "valid_to AS later_end"
     )
-    met = earlier.join(later, [*member, "block"]).where("started > rank AND started <= reach AND valid_from < later_end")
-    return met.selectExpr(*member, f"least({key}, later_key) AS lower_key", f"greatest({key}, later_key) AS higher_key")
+    met = ranked.where("reach > rank").selectExpr("*", blocks).join(later, [*member, "block"])
+    return met.where("started > rank AND started <= reach AND valid_from < later_end")
 
 
 def daily_timeline(versions: DataFrame, member: Sequence[str], key: str, columns: Sequence[str] = ()) -> DataFrame:

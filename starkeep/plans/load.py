@@ -21,7 +21,7 @@ from starkeep.operators.versions import close_versions, open_versions
 from starkeep.plans.phases import SUCCESS, PhaseReport, StepListener, ignore_step, run_phase
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.runtime.parallel import JobPool, run_together
-from starkeep.runtime.scratch import checkpoint, pin
+from starkeep.runtime.scratch import checkpoint, pin, temporary_pins
 from starkeep.schema.star import CALENDAR, CURRENT_PARTITION, LEDGER, Dimension, Frames, StarModel
 from starkeep.warehouse.releases import Draft, Warehouse
 
@@ -34,7 +34,10 @@ class Changes:
 
     def __init__(self, dimensions: Sequence[Dimension], detected: DataFrame):
         self.dimensions = dimensions
-        self._rows = checkpoint(detected.where("change_kind NOT IN ('unchanged', 'absent')"))
+        member = ("dim_id", "business_key")
+        # Partitions, and so the written files, are sized for the changes and not for the whole snapshot.
+        pending = detected.where("change_kind NOT IN ('unchanged', 'absent')").hint("rebalance", *member)
+        self._rows = checkpoint(pending.sortWithinPartitions(*member))
         counters = (f"count_if({condition}) AS {action}" for action, condition in ACTIONS.items())
         self._counts = aggregate(self._rows, ["spark_partition_id() AS part", "dim_id"], *counters).collect()
 
@@ -81,7 +84,7 @@ class Load:
         def populate(draft: Draft) -> dict[str, int]:
             return self._populate(draft, self._detect(draft), "open_unversioned", unloaded)
 
-        with JobPool(self.warehouse.spark) as pool:
+        with temporary_pins(), JobPool(self.warehouse.spark) as pool:
             unloaded = pool.start(self._find_unloaded)
             return self._run("populate", populate)
 
@@ -99,7 +102,7 @@ class Load:
             # The update has opened every logged member, so only those that were new still lack a version.
             return self._populate(draft, changes, "open_new", unloaded)
 
-        with JobPool(self.warehouse.spark) as pool:
+        with temporary_pins(), JobPool(self.warehouse.spark) as pool:
             unloaded = pool.start(self._find_unloaded)
             updated = self._run("update", update)
             return updated, self._run("populate", populate) if updated.code == SUCCESS else None

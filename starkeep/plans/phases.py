@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from starkeep.operators.gate import insert_faults
 from starkeep.runtime.parallel import run_together
+from starkeep.runtime.scratch import temporary_pins
 from starkeep.warehouse.releases import Draft, Release
 
 SUCCESS, FAILURE = 0, 1
@@ -65,7 +66,8 @@ def run_phase(
     try:
         if load_time and release.load_time and load_time < release.load_time:
             raise ConstraintViolation(f"the load time {load_time} precedes the last one, {release.load_time}")
-        inserted = write(draft)
+        with temporary_pins():
+            inserted = write(draft)
         check_inserted_rows(draft, [name for name, count in inserted.items() if count])
     except (ConstraintViolation, PySparkException, Py4JJavaError) as error:
         draft.discard()

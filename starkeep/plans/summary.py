@@ -9,7 +9,7 @@ from starkeep.functions.money import MONEY_TOTAL
 from starkeep.models.sales import SALES
 from starkeep.operators.facts import star_join
 from starkeep.runtime.frames import aggregate
-from starkeep.runtime.scratch import pin_and_measure
+from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Field, Table
 from starkeep.warehouse.releases import Draft, Release, Warehouse
 
@@ -68,7 +68,8 @@ def merge_load(store: Warehouse, sales: DataFrame, load_number: int) -> bool:
         f"{load_number} AS last_load",
     )
     draft = Draft(release)
-    add_to_totals(draft, MONTHLY_PRODUCT_SALES, rows)
+    with temporary_pins():
+        add_to_totals(draft, MONTHLY_PRODUCT_SALES, rows)
     draft.notes[_LAST_LOAD] = load_number
     draft.publish("summary")
     return True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +24,7 @@ class JobPool(ThreadPoolExecutor):
         self._spark = spark
 
     def start(self, job: Callable[..., Result], *args) -> Future[Result]:
-        return self.submit(inheritable_thread_target(self._spark)(job), *args)
+        return self.submit(copy_context().run, inheritable_thread_target(self._spark)(job), *args)
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

@@ -5,12 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.runtime.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_pins", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,10 +46,26 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_location(spark, "pinned")
+    if (temporary := _temporary.get()) is not None:
+        temporary.append((spark, location))
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that `pin` wrote in it. Other pins stay, as results may be lazy."""
+    written: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, location in written:
+            parent, _, name = location.rpartition("/")
+            Folder(spark, parent).remove(name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder. Unlike `pin`, this fixes their partitions and order."""
     shared_folder(rows.sparkSession)

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.operators.joins import unseen
-from starkeep.runtime.scratch import pin_and_measure
+from starkeep.operators.joins import lookup, unseen
+from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Table
 from starkeep.warehouse.releases import Draft, Warehouse
 
@@ -30,7 +30,8 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(warehouse.latest())
-        apply(draft, batch)
+        with temporary_pins():
+            apply(draft, batch)
         draft.publish(f"{name} batch {batch_id}")
 
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
@@ -39,7 +40,7 @@ def publish_batches(
 
 @dataclass(frozen=True)
 class Batch:
-    """Checkpointed rows that are few beside the tables they meet, with the range of their integer keys."""
+    """Pinned rows that are few beside the tables they meet, with the range of their integer keys."""
 
     rows: DataFrame
     ranges: Mapping[str, list[int]]
@@ -56,7 +57,8 @@ class Batch:
         table is then not shuffled at all.
         """
         lowest, highest = self.ranges[key]
-        return table.where(f"{key} BETWEEN {lowest} AND {highest}").join(self.rows.select(key), key, "left_semi")
+        nearby = table.where(f"{key} BETWEEN {lowest} AND {highest}")
+        return lookup(nearby, self.rows.select(key).distinct(), [key], "left_semi")
 
     def unseen_in(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of the batch whose key the table lacks."""

@@ -39,7 +39,9 @@ def replay(
         size = Folder(spark, location).size(f"{table.name}.parquet")
         files = batches * min(_MAX_FILES_PER_BATCH, math.ceil((size + 1) / batches / _FILE_BYTES))
         arrival = SNAPSHOT_AT if SNAPSHOT_AT in table.columns else ENTERED_AT
-        source[table.name].repartitionByRange(files, arrival, table.key).write.parquet(folder.path(f"queue/{table.name}"))
+        # A row's place in its file lets even a flood of identical rows spread over several ranges.
+        ordered = source[table.name].repartitionByRange(files, arrival, table.key, "_metadata.row_index")
+        ordered.write.parquet(folder.path(f"queue/{table.name}"))
         folder.create(f"landing/{table.name}")
         return [name for name in folder.names(f"queue/{table.name}") if name.endswith(".parquet")]
 

@@ -20,7 +20,7 @@ from starkeep.plans.setup import set_up
 from starkeep.reports.sales import named_sales
 from starkeep.runtime.frames import aggregate, row_counts, small_frame, stack
 from starkeep.runtime.parallel import JobPool
-from starkeep.runtime.scratch import pin
+from starkeep.runtime.scratch import checkpoint
 from starkeep.schema.star import CALENDAR, LEDGER
 from starkeep.sources.extracts import read_verified_extracts
 from starkeep.trials.workspace import copied_warehouse, empty_warehouse
@@ -167,4 +167,4 @@ def _star_totals(tables: Release, reader: int, step: str) -> DataFrame:
         "count(sales_amount) AS star_rows",
         f"{total('sales_amount')} AS star_sales",
     )
-    return pin(totals)
+    return checkpoint(totals)

@@ -74,7 +74,9 @@ def test_scan_without_groups_with_fewer_rows_than_partitions(spark):
 def test_overlapping_pairs(spark):
     versions = damaged_versions()
     expected = [(a[1], a[0], b[0]) for a, b in combinations(versions, 2) if a[1] == b[1] and a[2] < b[3] and b[2] < a[3]]
-    assert rows_of(intervals.overlapping_pairs(small_frame(spark, versions, VERSIONS), ["id"], "key")) == sorted(expected)
+    frame = small_frame(spark, versions, VERSIONS)
+    assert rows_of(intervals.overlapping_pairs(frame, ["id"], "key")) == sorted(expected)
+    assert dict(rows_of(intervals.overlap_counts(frame, ["id"], "key"))) == Counter(pair[0] for pair in expected)
 
 
 @pytest.mark.usefixtures("any_scan")
