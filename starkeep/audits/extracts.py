@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,23 @@ from starkeep.runtime.frames import aggregate, stack
 from starkeep.schema.tables import Table
 from starkeep.sources.extracts import SNAPSHOT_AT
 
-# Each source table, a column of it and the table that the column points to.
+
+class _KeyTest(NamedTuple):
+    """A column whose values must be keys of the `parent`, or without one must not repeat."""
+
+    table: Table
+    column: str
+    parent: Table | None = None
+
+
 _FOREIGN_KEYS = (
-    (CUSTOMERS, "customer_category_id", CUSTOMER_CATEGORIES),
-    (SALES_ORDERS, "customer_id", CUSTOMERS),
-    (SALES_ORDERS, "salesperson_person_id", PEOPLE),
-    (ORDER_LINES, "order_id", SALES_ORDERS),
-    (ORDER_LINES, "stock_item_id", STOCK_ITEMS),
+    _KeyTest(CUSTOMERS, "customer_category_id", CUSTOMER_CATEGORIES),
+    _KeyTest(SALES_ORDERS, "customer_id", CUSTOMERS),
+    _KeyTest(SALES_ORDERS, "salesperson_person_id", PEOPLE),
+    _KeyTest(ORDER_LINES, "order_id", SALES_ORDERS),
+    _KeyTest(ORDER_LINES, "stock_item_id", STOCK_ITEMS),
 )
+_TESTS = (*_FOREIGN_KEYS, *(_KeyTest(table, table.key) for table in SALES.sources))
 
 
 def source_column_check(spark: SparkSession, location: str) -> DataFrame:
@@ -38,19 +48,20 @@ def source_key_check(spark: SparkSession, location: str) -> DataFrame:
     """Ids that are `repeated`, and foreign keys that are `missing` or `unknown`, with their row counts.
 
     A snapshot row's parent is sought in the same snapshot, and that of any other row in the latest.
-    Each table is read and de-duplicated once. Its rows then state which keys they ask for and which
-    they offer, and one aggregation finds those that are asked for in vain.
+    Each table is read and de-duplicated once. Its rows then state which keys they use and which they
+    offer, and one aggregation finds those that are used but not offered.
     """
     source = sales_source(spark, location)
     latest = source.latest_snapshot()
-    stated = stack(_stated_keys(table, source[table.name], latest) for table in SALES.sources)
-    columns = [*((child, column) for child, column, _ in _FOREIGN_KEYS), *((table, table.key) for table in SALES.sources)]
     found = aggregate(
-        stated.where("test IS NOT NULL"), ["test", SNAPSHOT_AT, "key_value"], "sum(asking) AS row_count", "min(asking) AS least"
+        stack(_stated_keys(table, source[table.name], latest) for table in SALES.sources),
+        ["test", SNAPSHOT_AT, "key_value"],
+        "sum(uses) AS row_count",
+        "any(uses = 0) AS is_offered",
     )
-    return found.where("least > 0").selectExpr(
-        f"array({', '.join(repr(table.name) for table, _ in columns)})[test] AS table_name",
-        f"array({', '.join(repr(column) for _, column in columns)})[test] AS column_name",
+    return found.where("NOT is_offered").selectExpr(
+        f"array({', '.join(repr(test.table.name) for test in _TESTS)})[test] AS table_name",
+        f"array({', '.join(repr(test.column) for test in _TESTS)})[test] AS column_name",
         f"IF(test >= {len(_FOREIGN_KEYS)}, 'repeated', IF(key_value IS NULL, 'missing', 'unknown')) AS problem",
         SNAPSHOT_AT,
         "key_value",
@@ -59,21 +70,23 @@ def source_key_check(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _stated_keys(table: Table, rows: DataFrame, latest: datetime | None) -> DataFrame:
-    """A table's keys by `test`: first one per foreign key, then one per table. An offered key has no `asking` rows."""
+    """What a table's distinct rows contribute to each numbered `test`. A key on offer has no `uses`."""
     own_time = _snapshot_time(table)
-    grouping = [table.key, *([SNAPSHOT_AT] if SNAPSHOT_AT in table.columns else [])]
-    entries = [f"IF(copies > 1, {len(_FOREIGN_KEYS) + SALES.sources.index(table)}, NULL), {own_time}, {table.key}, copies"]
-    for test, (child, column, parent) in enumerate(_FOREIGN_KEYS):
-        if child is table:
-            grouping.append(column)
-            entries.append(f"{test}, {own_time}, {column}, 1L")
-        elif parent is table and _snapshot_time(child) == own_time:
-            entries.append(f"{test}, {own_time}, {table.key}, 0L")
-        elif parent is table:
-            entries.append(f"IF({own_time} = {timestamp(latest)}, {test}, NULL), {timestamp(None)}, {table.key}, 0L")
-    return aggregate(rows, grouping, "count(*) AS copies").selectExpr(
-        f"stack({len(entries)}, {', '.join(entries)}) AS (test, {SNAPSHOT_AT}, key_value, asking)"
-    )
+    columns = [table.key, *([SNAPSHOT_AT] if SNAPSHOT_AT in table.columns else [])]
+    entries = []
+    for number, test in enumerate(_TESTS):
+        if test.table is table and test.parent is None:
+            entries.append(f"IF(copies > 1, {number}, NULL), {own_time}, {table.key}, copies")
+        elif test.table is table:
+            columns.append(test.column)
+            entries.append(f"{number}, {own_time}, {test.column}, 1L")
+        elif test.parent is table and _snapshot_time(test.table) == own_time:
+            entries.append(f"{number}, {own_time}, {table.key}, 0L")
+        elif test.parent is table:
+            if_latest = f"IF({own_time} = {timestamp(latest)}, {number}, NULL)"
+            entries.append(f"{if_latest}, {timestamp(None)}, {table.key}, 0L")
+    stated = f"stack({len(entries)}, {', '.join(entries)}) AS (test, {SNAPSHOT_AT}, key_value, uses)"
+    return aggregate(rows, columns, "count(*) AS copies").selectExpr(stated).where("test IS NOT NULL")
 
 
 def _snapshot_time(table: Table) -> str:

@@ -68,7 +68,11 @@ def orphaned_facts(model: StarModel, tables: Frames) -> DataFrame:
     fact = model.fact
     return stack(
         orphans(tables[fact.name], tables[parent.name], parent.key).selectExpr(
-            fact.key, f"'{parent.key}' AS key_column", f"{code} AS code", f"{parent.key} AS key_value", *fact.grain_columns
+            fact.key,
+            f"'{parent.key}' AS key_column",
+            f"{code} AS code",
+            f"{parent.key} AS key_value",
+            *fact.grain_columns,
         )
         for code, parent in enumerate(model.fact_table.parents, codes.ORPHAN)
     )
@@ -156,7 +160,9 @@ def calendar_check(spark: SparkSession, location: str) -> DataFrame:
     expected = generate_calendar(calendar_bounds(calendar, "calendar_date", months_ahead=0), SALES.date_names)
     stored = aggregate(calendar, ["calendar_date"], "count(*) AS copies", f"max({row}) AS stored")
     compared = expected.selectExpr("calendar_date", f"{row} AS expected").join(stored, "calendar_date", "left")
-    problem = "CASE WHEN copies IS NULL THEN 'missing' WHEN copies > 1 THEN 'repeated' WHEN stored <> expected THEN 'wrong' END"
+    problem = """CASE WHEN copies IS NULL THEN 'missing'
+                      WHEN copies > 1 THEN 'repeated'
+                      WHEN stored <> expected THEN 'wrong' END"""
     return compared.selectExpr("calendar_date", f"{problem} AS problem").where("problem IS NOT NULL")
 
 

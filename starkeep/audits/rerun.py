@@ -31,7 +31,9 @@ class RerunPass:
         return 0 if self.before == self.after else codes.UNSTABLE_RERUN
 
 
-def rerun(model: StarModel, snapshot: Extracts, tables: Release, load_time: datetime, passes: int) -> Iterator[RerunPass]:
+def rerun(
+    model: StarModel, snapshot: Extracts, tables: Release, load_time: datetime, passes: int
+) -> Iterator[RerunPass]:
     """Refresh a copy of a warehouse several times. A pass that fails raises, so it cannot pass as stable."""
     copy = tables.copy_to(new_location(tables.warehouse.spark, "rerun"))
     names = [model.fact.name, *(dimension.table.name for dimension in model.dimensions)]

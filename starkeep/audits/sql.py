@@ -60,7 +60,8 @@ SELECT salesperson_key, salesperson_id, employee_full_name,
        CASE WHEN salesperson_id IN (SELECT person_id FROM people WHERE snapshot_at = {LATEST})
             THEN 'not_salesperson' ELSE 'missing' END AS reason
 FROM dim_salesperson
-WHERE is_current AND salesperson_id NOT IN (SELECT person_id FROM people WHERE snapshot_at = {LATEST} AND is_salesperson)
+WHERE is_current
+  AND salesperson_id NOT IN (SELECT person_id FROM people WHERE snapshot_at = {LATEST} AND is_salesperson)
 """
 
 AUDIT_ELIGIBILITY = f"WITH {times('people')} {_INELIGIBLE}"
@@ -68,10 +69,12 @@ AUDIT_ELIGIBILITY = f"WITH {times('people')} {_INELIGIBLE}"
 _UNCOVERED = f"""
 SELECT 'customer' AS dimension, customer_id AS business_id, 51041 AS code, customer_name AS source_name,
        customer_id IN (SELECT customer_id FROM dim_customer) AS has_history
-FROM customers WHERE snapshot_at = {LATEST} AND customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE is_current)
+FROM customers
+WHERE snapshot_at = {LATEST} AND customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE is_current)
 UNION
 SELECT 'product', stock_item_id, 51042, stock_item_name, stock_item_id IN (SELECT sku_number FROM dim_product)
-FROM stock_items WHERE snapshot_at = {LATEST} AND stock_item_id NOT IN (SELECT sku_number FROM dim_product WHERE is_current)
+FROM stock_items
+WHERE snapshot_at = {LATEST} AND stock_item_id NOT IN (SELECT sku_number FROM dim_product WHERE is_current)
 """
 
 AUDIT_COVERAGE = f"WITH {times('customers', 'stock_items')} {_UNCOVERED}"
@@ -166,14 +169,16 @@ WITH names(table_name, row_id, snapshot_at, column_name, value, longest, require
     UNION SELECT 'customer_categories', customer_category_id, snapshot_at, 'customer_category_name',
                  customer_category_name, 50, false FROM customer_categories
     UNION SELECT 'people', person_id, snapshot_at, 'full_name', full_name, 50, true FROM people WHERE is_salesperson
-    UNION SELECT 'stock_items', stock_item_id, snapshot_at, 'stock_item_name', stock_item_name, 255, true FROM stock_items
+    UNION SELECT 'stock_items', stock_item_id, snapshot_at, 'stock_item_name', stock_item_name, 255, true
+          FROM stock_items
 )
 SELECT table_name, row_id, snapshot_at, column_name, 'max_length' AS rule_name, {units('value')} AS observed_length
 FROM names WHERE observed_length > longest
 UNION SELECT table_name, row_id, snapshot_at, column_name, 'not_null', NULL FROM names WHERE required AND value IS NULL
 UNION SELECT 'sales_orders', order_id, NULL, 'order_date', 'not_null', NULL FROM sales_orders WHERE order_date IS NULL
 UNION SELECT 'order_lines', order_line_id, NULL, 'quantity', 'not_null', NULL FROM order_lines WHERE quantity IS NULL
-UNION SELECT 'order_lines', order_line_id, NULL, 'unit_price', 'not_null', NULL FROM order_lines WHERE unit_price IS NULL
+UNION SELECT 'order_lines', order_line_id, NULL, 'unit_price', 'not_null', NULL FROM order_lines
+      WHERE unit_price IS NULL
 UNION SELECT 'order_lines', order_line_id, NULL, 'amount', 'overflow', NULL FROM order_lines
       WHERE abs(quantity * unit_price::DECIMAL(28,2)) >= 10000000000000000
 """

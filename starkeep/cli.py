@@ -64,12 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("refresh", "catch-up"):
         loads[name].add_argument("--no-screen", action="store_true", help="fail on bad rows instead of quarantining")
     command("stage", "write the extracts without repeats and unstorable rows", _stage, "source", "target")
-    command("repair", "mend one part of a damaged warehouse", _repair, "warehouse").add_argument("part", choices=REPAIRS)
+    repair = command("repair", "mend one part of a damaged warehouse", _repair, "warehouse")
+    repair.add_argument("part", choices=REPAIRS)
     command("compact", "rewrite a table into few, clustered files", _compact, "warehouse", "table")
-    command("validate", "run the integrity audits of the sales warehouse", _validate, "source", "warehouse", has_model=False)
+    command("validate", "audit the sales warehouse", _validate, "source", "warehouse", has_model=False)
     query = command("query", "run a report, audit or trial", _query, "name", "location", has_model=False)
     query.epilog = "Example: starkeep query reports.sales.sales_star /data/warehouse"
-    query.add_argument("--source", help="where the extracts are, if the job needs them and they are not in the location")
+    query.add_argument("--source", help="where the extracts are, for a job that compares them with the warehouse")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser
 
@@ -86,7 +87,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         return _exit_code(phase for run in runs for phase in run.phases)
     if options.command == "backfill":
         return _exit_code([backfill_history(model, source, warehouse)])
-    return _exit_code([run_step(model, source, warehouse, Load.update if options.command == "update" else Load.populate)])
+    step = Load.update if options.command == "update" else Load.populate
+    return _exit_code([run_step(model, source, warehouse, step)])
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -1,4 +1,4 @@
-"""Opening the sales warehouse and its source by location."""
+"""Opening the sales warehouse and its source by location, and the usual views of them."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.models.sales import SALES
-from starkeep.operators.facts import star_join
+from starkeep.operators.facts import star_join, star_join_sums
 from starkeep.operators.versions import all_versions
+from starkeep.schema.star import Frames
 from starkeep.sources.extracts import Extracts, read_extracts
 from starkeep.warehouse.releases import Release, Warehouse
 
@@ -28,6 +29,12 @@ def sales_versions(spark: SparkSession, location: str) -> DataFrame:
     return all_versions(SALES.dimensions, sales_tables(spark, location))
 
 
-def sales_with(tables: Release, **columns: list[str]) -> DataFrame:
+def sales_with(tables: Frames, **columns: list[str]) -> DataFrame:
     """The stored facts that the named dimension tables know, with the given columns of those tables."""
     return star_join(SALES, tables[SALES.fact.name], tables, **columns)
+
+
+def sales_sums_with(tables: Frames, **columns: list[str]) -> DataFrame:
+    """Like `sales_with`, but with only a `fact_count`, `quantity` and `sales_amount` that remain to be summed."""
+    sums = {"fact_count": "1L", "quantity": "quantity", "sales_amount": "sales_amount"}
+    return star_join_sums(SALES, tables[SALES.fact.name], tables, sums, **columns)

@@ -73,8 +73,8 @@ LINES = """lines AS (
 )"""
 
 # The calendar row of a `day`, with the Swedish month and weekday names.
-CALENDAR_COLUMNS = """strftime(day, '%Y%m%d')::BIGINT AS date_key, day AS calendar_date, year(day)::SMALLINT AS year_number,
-       month(day)::TINYINT AS month_number,
+CALENDAR_COLUMNS = """strftime(day, '%Y%m%d')::BIGINT AS date_key, day AS calendar_date,
+       year(day)::SMALLINT AS year_number, month(day)::TINYINT AS month_number,
        ['januari', 'februari', 'mars', 'april', 'maj', 'juni', 'juli', 'augusti', 'september', 'oktober', 'november',
         'december'][month(day)] AS month_name,
        isodow(day)::TINYINT AS weekday_number,

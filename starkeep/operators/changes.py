@@ -29,7 +29,9 @@ ACTIONS = {
 }
 
 
-def detect_changes(dimensions: Sequence[Dimension], snapshot: Frames, tables: Frames, ledger_only: bool = False) -> DataFrame:
+def detect_changes(
+    dimensions: Sequence[Dimension], snapshot: Frames, tables: Frames, ledger_only: bool = False
+) -> DataFrame:
     """Give a `change_kind` to every `dim_id` and `business_key` that is a member, logged or versioned.
 
     The snapshot must be complete, because absence means deletion. Change is measured against the
@@ -45,7 +47,8 @@ def detect_changes(dimensions: Sequence[Dimension], snapshot: Frames, tables: Fr
     for dimension in dimensions:
         member = (f"tinyint({dimension.dim_id}) AS dim_id", f"{dimension.business_key} AS business_key")
         tracked = (f"{name} AS {slot}" for name, slot in _slots(dimension).items())
-        evidence.append(dimension.members(snapshot).selectExpr(*member, *tracked, f"{dimension.row_hash} AS member_hash"))
+        member_hash = f"{dimension.row_hash} AS member_hash"
+        evidence.append(dimension.members(snapshot).selectExpr(*member, *tracked, member_hash))
         if not ledger_only:
             evidence.append(tables[dimension.table.name].selectExpr(*member, "is_current"))
 
@@ -66,7 +69,8 @@ def detect_changes(dimensions: Sequence[Dimension], snapshot: Frames, tables: Fr
 def changed_members(dimension: Dimension, changes: DataFrame) -> DataFrame:
     """The detected rows of one dimension, under its own names for the id and the tracked attributes."""
     tracked = (f"{slot} AS {name}" for name, slot in _slots(dimension).items())
-    return changes.where(f"dim_id = {dimension.dim_id}").selectExpr(f"business_key AS {dimension.business_key}", *tracked)
+    own = changes.where(f"dim_id = {dimension.dim_id}")
+    return own.selectExpr(f"business_key AS {dimension.business_key}", *tracked)
 
 
 def _slots(dimension: Dimension) -> dict[str, str]:

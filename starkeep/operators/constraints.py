@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starkeep.operators.joins import lookup
+from starkeep.operators.joins import is_large, lookup
 from starkeep.runtime.frames import aggregate
+from starkeep.runtime.scratch import pin
 from starkeep.schema.tables import Table
 
 
 def breaks_a_rule(table: Table) -> str:
-    """A condition, never null, that holds for the rows that break any of the table's row rules."""
+    """A condition that holds for the rows that break any of the table's row rules."""
     broken = " OR ".join(f"({rule.broken_when})" for rule in table.rules) or "false"
-    return f"((({table.checked_where}) AND ({broken})) IS TRUE)"
+    return f"(({table.checked_where}) AND ({broken}))"
 
 
 def broken_rules(table: Table) -> str:
@@ -38,5 +39,11 @@ def duplicates(rows: DataFrame, key: Sequence[str], *details: str, count_as: str
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose foreign key is no key of the parent table."""
-    return lookup(rows, parent.selectExpr(key), [key], "left_anti")
+    """The rows whose foreign key, which must not be null, is no key of the parent table.
+
+    Against a large parent only the distinct key values are shuffled. The few unknown ones then pick out their rows.
+    """
+    if not is_large(parent):
+        return lookup(rows, parent.selectExpr(key), [key], "left_anti")
+    unknown = rows.selectExpr(key).distinct().join(parent.selectExpr(key), key, "left_anti")
+    return lookup(rows, pin(unknown), [key], "left_semi")

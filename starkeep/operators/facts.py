@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from starkeep.functions.dates import date_key
 from starkeep.operators.idsets import unseen_ids
-from starkeep.operators.joins import lookup, unseen
+from starkeep.operators.joins import is_large, lookup, unseen
 from starkeep.operators.versions import current_key_map
+from starkeep.runtime.frames import aggregate
 from starkeep.schema.star import CALENDAR, Frames, StarModel
 
 READY = "ready"
@@ -61,3 +62,22 @@ def star_join(model: StarModel, facts: DataFrame, tables: Frames, **columns: Seq
         key = parents[name].key
         facts = lookup(facts, tables[name].selectExpr(key, *wanted), [key])
     return facts
+
+
+def star_join_sums(
+    model: StarModel, facts: DataFrame, tables: Frames, sums: Mapping[str, str], **columns: Sequence[str]
+) -> DataFrame:
+    """`star_join` for callers that go on to add up the `sums`. A result row may stand for many facts.
+
+    If the table named last is too large to broadcast, facts are added up before they are shuffled to
+    it. A hot member then takes part with one row per combination of the other columns.
+    """
+    *earlier, last = columns
+    keys = {parent.name: parent.key for parent in model.fact_table.parents}
+    narrow = facts.selectExpr(*(keys[name] for name in columns), *(f"{sql} AS {name}" for name, sql in sums.items()))
+    joined = star_join(model, narrow, tables, **{name: columns[name] for name in earlier})
+    if is_large(tables[last]):
+        spent = {*sums, *(keys[name] for name in earlier)}
+        grouping = [column for column in joined.columns if column not in spent]
+        joined = aggregate(joined, grouping, *(f"sum({name}) AS {name}" for name in sums))
+    return star_join(model, joined, tables, **{last: columns[last]})

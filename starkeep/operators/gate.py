@@ -60,7 +60,8 @@ def _claims(table: Table, added: DataFrame, kept: DataFrame, tables: Frames) ->
         return len(tests) - 1
 
     rules = " ".join(
-        f"WHEN {rule.broken_when} THEN {numbered(f'{rule.column} breaks {rule.name}', identity)}" for rule in table.rules
+        f"WHEN {rule.broken_when} THEN {numbered(f'{rule.column} breaks {rule.name}', identity)}"
+        for rule in table.rules
     )
     asked = [_Claim(f"IF({table.unique_where}, {_UNIQUE_KEY}, NULL)", identity), _Claim(f"CASE {rules} END", identity)]
     if identity != (table.key,):

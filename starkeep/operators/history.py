@@ -46,7 +46,9 @@ def last_hashes(dimension: Dimension, versions: DataFrame) -> DataFrame:
     return last.selectExpr(f"tinyint({dimension.dim_id}) AS dim_id", "business_key", "row_hash", "logged_at")
 
 
-def state_changes(members: DataFrame, member: Sequence[str], state: Sequence[str], times: Sequence[datetime]) -> DataFrame:
+def state_changes(
+    members: DataFrame, member: Sequence[str], state: Sequence[str], times: Sequence[datetime]
+) -> DataFrame:
     """One row per member and `snapshot_at` whose `state` differs from the snapshot before.
 
     The structs `old` and `new` hold the two states; one is null where the member is missing.

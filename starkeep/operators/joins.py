@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.runtime.files import Folder
 from starkeep.runtime.frames import aggregate
 
 # Half a million rows of a few fixed-width columns make a hash table of some tens of megabytes.
@@ -18,6 +22,16 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether a table's files exceed the session's broadcast limit, so that joining it means a shuffle."""
+    spark = table.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
+    limit = int(number) * 1024 ** " kmgt".index(unit)
+    sizes = (Folder(spark, unquote(path)).size() for path in table.inputFiles())
+    return any(size > limit for size in accumulate(sizes))
+
+
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with Spark made to forget that they may already be partitioned by the keys.
 

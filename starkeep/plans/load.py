@@ -133,7 +133,7 @@ class Load:
     def _detect(self, draft: Draft, dimensions: Sequence[Dimension] = (), ledger_only: bool = False) -> Changes:
         dimensions = dimensions or self.model.dimensions
         jobs = {
-            "keys": partial(draft.find_highest_keys, [table.name for table in self.model.tables if table.name in draft]),
+            "keys": partial(draft.find_highest_keys, list(draft)),
             "changes": lambda: Changes(dimensions, detect_changes(dimensions, self.source, draft, ledger_only)),
         }
         return self._together(jobs)["changes"]
@@ -162,7 +162,8 @@ class Load:
 
     def _member_jobs(self, draft: Draft, changes: Changes, opening: str, edit: bool, log: bool) -> dict[str, Callable]:
         """The writes that open versions and, on request, edit stored rows and log unseen members."""
-        jobs = {one.table.name: partial(self._write_versions, draft, changes, one, opening, edit) for one in changes.dimensions}
+        write = partial(self._write_versions, draft, changes)
+        jobs = {one.table.name: partial(write, one, opening, edit) for one in changes.dimensions}
         return {**jobs, LEDGER: partial(self._write_ledger, draft, changes, edit, log)}
 
     def _write_versions(self, draft: Draft, changes: Changes, dimension: Dimension, opening: str, edit: bool) -> int:

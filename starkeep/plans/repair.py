@@ -30,6 +30,7 @@ def repair_dimensions(model: StarModel, warehouse: Warehouse) -> PhaseReport:
         return draft.overwrite(name, repair_timeline(draft[name], [dimension.business_key], dimension.key))
 
     def write(draft: Draft) -> dict[str, int]:
+        draft.find_highest_keys([one.table.name for one in model.dimensions])
         run_together(warehouse.spark, {one.name: partial(rewrite, draft, one) for one in model.dimensions})
         audits = (integrity.duplicate_current_versions, integrity.invalid_intervals, integrity.overlapping_versions)
         _require_no_findings(warehouse.spark, {audit.__name__: partial(audit, model, draft) for audit in audits})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 
 from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
+from starkeep.locations import sales_sums_with
 from starkeep.models.sales import SALES
-from starkeep.operators.facts import star_join
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Field, Table
@@ -52,16 +54,16 @@ def add_to_totals(draft: Draft, table: Table, rows: DataFrame) -> None:
 def merge_load(store: Warehouse, sales: DataFrame, load_number: int) -> bool:
     """Add one load to the summary, unless it is there already. Returns whether anything was published.
 
-    `sales` has a `calendar_date`, `sku_number`, `quantity` and `sales_amount` per fact. Load numbers
-    must rise; the last one is published together with the totals, so no load can count twice.
+    `sales` has a `month_key` and `sku_number`, and a `fact_count`, `quantity` and `sales_amount` to add.
+    Load numbers must rise; the last one is published together with the totals, so no load can count twice.
     """
     release = store.latest()
     if _LAST_LOAD in release.notes and load_number <= release.notes[_LAST_LOAD]:
         return False
     rows = sales.selectExpr(
-        f"{month_key('calendar_date')} AS month_key",
+        "month_key",
         "sku_number",
-        "1 AS fact_count",
+        "fact_count",
         "quantity AS total_quantity",
         "sales_amount AS total_sales",
         f"{load_number} AS first_load",
@@ -82,6 +84,7 @@ def summarise_new_facts(store: Warehouse, tables: Release) -> int:
     """
     name, last = SALES.fact.name, store.latest().notes.get(_LAST_LOAD)
     facts = tables[name] if last is None else tables[name].where(f"{SALES.fact.key} > {last}")
-    sales = star_join(SALES, facts, tables, dim_date=["calendar_date"], dim_product=["sku_number"])
+    month = f"{month_key('calendar_date')} AS month_key"
+    sales = sales_sums_with(ChainMap({name: facts}, tables), dim_date=[month], dim_product=["sku_number"])
     merge_load(store, sales, tables.highest_key(name))
     return tables.highest_key(name)

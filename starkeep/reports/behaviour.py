@@ -5,15 +5,13 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.money import total
 from starkeep.locations import sales_tables
 from starkeep.reports.customers import dated_purchases
-from starkeep.runtime.frames import aggregate
+from starkeep.runtime.frames import aggregate, feature_vector
 from starkeep.runtime.scratch import pin_and_measure
 
 _SEED = 7
@@ -25,7 +23,7 @@ def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
         purchases,
         ["customer_id"],
         "max(calendar_date) AS last_day",
-        "count(*) AS fact_count",
+        "sum(fact_count) AS fact_count",
         f"{total('sales_amount')} AS total_sales",
     )
     per_customer, seen = pin_and_measure(per_customer, customers="count(*)", today="max(last_day)")
@@ -42,7 +40,7 @@ def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
         f"({axis} - {mean}D) / {deviation}D" if varies else "0D"
         for axis, (mean, deviation, varies) in zip(axes, spreads, strict=True)
     ]
-    points = profiles.withColumn("features", _vector(coordinates))
+    points = profiles.withColumn("features", feature_vector(coordinates))
     model = KMeans(k=segments, seed=_SEED, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
@@ -53,10 +51,11 @@ def score_repeat_purchases(purchases: DataFrame, horizon_days: int = 90) -> Data
     A logistic regression learns from the horizon before that cutoff, so `bought_again` is a fair test
     of the `score`. Without both outcomes to learn from, everybody gets the smoothed rate of that period.
     """
-    per_day = aggregate(purchases, ["customer_id", "calendar_date"], "count(*) AS facts")
+    per_day = aggregate(purchases, ["customer_id", "calendar_date"], "sum(fact_count) AS facts")
     per_day, seen = pin_and_measure(per_day, today="max(calendar_date)")
     cutoff = (seen["today"] or date.max) - timedelta(horizon_days)
-    origins = f"stack(2, true, DATE '{cutoff - timedelta(horizon_days)}', false, DATE '{cutoff}') AS (for_training, origin)"
+    training_cutoff = cutoff - timedelta(horizon_days)
+    origins = f"stack(2, true, DATE '{training_cutoff}', false, DATE '{cutoff}') AS (for_training, origin)"
     aged = per_day.selectExpr("*", origins).selectExpr("*", "datediff(origin, calendar_date) AS age")
     profiles = aggregate(
         aged,
@@ -77,7 +76,7 @@ def score_repeat_purchases(purchases: DataFrame, horizon_days: int = 90) -> Data
         rate = (seen["buyers"] + 1) / (seen["examples"] + 2)
         return profiles.where("NOT for_training").selectExpr(*shown, f"{rate}D AS score")
     signals = ("prior_facts", "prior_days", "recent_days", "recency", "tenure")
-    described = profiles.withColumn("features", _vector([f"log1p({signal})" for signal in signals]))
+    described = profiles.withColumn("features", feature_vector([f"log1p({signal})" for signal in signals]))
     examples = described.where("for_training").selectExpr("features", "double(bought_again) AS label")
     regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="score")
     return regression.fit(examples).transform(described.where("NOT for_training")).selectExpr(*shown, "score")
@@ -91,7 +90,3 @@ def customer_segments(spark: SparkSession, location: str) -> DataFrame:
 def repeat_purchase_scores(spark: SparkSession, location: str) -> DataFrame:
     """How likely each customer was, 90 days before the last sale, to buy again, and whether it did."""
     return score_repeat_purchases(dated_purchases(sales_tables(spark, location)))
-
-
-def _vector(values: list[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))

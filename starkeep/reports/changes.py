@@ -23,7 +23,8 @@ def customer_hash_changes(spark: SparkSession, location: str, source_location: s
 def salesperson_hash_changes(spark: SparkSession, location: str, source_location: str | None = None) -> DataFrame:
     """Salespeople of any snapshot whose fingerprint the ledger lacks, with their derived last names."""
     rows = _hash_changes(SALESPERSON, spark, location, source_location)
-    return rows.select("snapshot_at", "salesperson_id", "employee_full_name", "employee_last_name", "payload", "row_hash")
+    names = ("employee_full_name", "employee_last_name")
+    return rows.select("snapshot_at", "salesperson_id", *names, "payload", "row_hash")
 
 
 def product_hash_changes(spark: SparkSession, location: str, source_location: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.dates import month_index
 from starkeep.functions.money import as_total
-from starkeep.locations import sales_source, sales_tables, sales_with
+from starkeep.locations import sales_source, sales_sums_with, sales_tables
 from starkeep.operators.components import lowest_connected
 from starkeep.operators.joins import lookup
 from starkeep.runtime.frames import aggregate, stack
@@ -15,8 +15,8 @@ from starkeep.warehouse.releases import Release
 
 
 def dated_purchases(tables: Release) -> DataFrame:
-    """The facts with their `customer_id` and `calendar_date`."""
-    return sales_with(tables, dim_date=["calendar_date"], dim_customer=["customer_id"])
+    """Fact counts and amounts that remain to be summed, with their `customer_id` and `calendar_date`."""
+    return sales_sums_with(tables, dim_date=["calendar_date"], dim_customer=["customer_id"])
 
 
 def customer_trailing_sales(spark: SparkSession, location: str, days: int = 90) -> DataFrame:
@@ -46,8 +46,9 @@ def customer_trailing_sales(spark: SparkSession, location: str, days: int = 90)
 
 def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in each later month."""
-    purchases = dated_purchases(sales_tables(spark, location))
-    active = purchases.selectExpr("customer_id", "trunc(calendar_date, 'month') AS month").distinct()
+    tables = sales_tables(spark, location)
+    sales = sales_sums_with(tables, dim_date=["trunc(calendar_date, 'month') AS month"], dim_customer=["customer_id"])
+    active = sales.select("customer_id", "month").distinct()
     counted = aggregate(
         active.selectExpr("month", "min(month) OVER (PARTITION BY customer_id) AS cohort_month"),
         ["cohort_month", f"{month_index('month')} - {month_index('cohort_month')} AS months_since"],

@@ -29,7 +29,10 @@ def approx_active_customers(spark: SparkSession, location: str) -> DataFrame:
     Facts are sketched once, per product and year. The coarser grains merge those sketches.
     """
     sales = sales_with(
-        sales_tables(spark, location), dim_date=["year_number"], dim_customer=["customer_id"], dim_product=["sku_number"]
+        sales_tables(spark, location),
+        dim_date=["year_number"],
+        dim_customer=["customer_id"],
+        dim_product=["sku_number"],
     )
     grain = ["sku_number", "year_number"]
     sketches = aggregate(sales, grain, "count(*) AS facts", f"hll_sketch_agg(customer_id, {_REGISTER_BITS}) AS buyers")
@@ -88,7 +91,9 @@ def hot_keys(values: DataFrame, share: float) -> DataFrame:
         partial, ["column_name"], "sum(total_rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
     )
     leaders = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (key_value, estimated_rows)"
-    return merged.selectExpr("column_name", leaders, "total_rows").where(f"estimated_rows >= {0.75 * share} * total_rows")
+    estimates = merged.selectExpr("column_name", leaders, "total_rows")
+    # Midway between the two bounds, which leaves more room than the sketch's error needs.
+    return estimates.where(f"estimated_rows >= {0.75 * share} * total_rows")
 
 
 def approx_hot_keys(spark: SparkSession, location: str, share: float = 0.01) -> DataFrame:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.locations import sales_tables, sales_with
+from starkeep.locations import sales_sums_with, sales_tables
 from starkeep.operators.joins import lookup
-from starkeep.runtime.frames import aggregate
+from starkeep.runtime.frames import aggregate, feature_vector
 from starkeep.runtime.scratch import pin_and_measure
 
 HOLDOUT_DAYS = 56
@@ -59,8 +58,8 @@ def forecast_volume(daily: DataFrame, days: DataFrame, holdout_days: int = HOLDO
 def daily_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Order lines per customer category and day, predicted for the last eight known weeks and beyond."""
     tables = sales_tables(spark, location)
-    sales = sales_with(tables, dim_date=["calendar_date"], dim_customer=["customer_category_name"])
-    daily = aggregate(sales, ["customer_category_name", "calendar_date"], "count(*) AS lines")
+    sales = sales_sums_with(tables, dim_date=["calendar_date"], dim_customer=["customer_category_name"])
+    daily = aggregate(sales, ["customer_category_name", "calendar_date"], "sum(fact_count) AS lines")
     # Inside a struct, the null category joins like any other.
     series = daily.selectExpr("struct(customer_category_name) AS series", "calendar_date", "lines")
     return forecast_volume(series, tables["dim_date"]).selectExpr("series.*", "* EXCEPT (series)")
@@ -75,7 +74,7 @@ def _shared_curve(training: DataFrame, days: DataFrame, history: int) -> DataFra
     if history >= _DAYS_FOR_SEASONS:
         turns = [f"2 * pi() * {harmonic} * ahead / 365.25" for harmonic in range(1, _YEARLY_HARMONICS + 1)]
         terms += [f"{wave}({turn})" for turn in turns for wave in ("sin", "cos")]
-    described = days.selectExpr("*", f"array({', '.join(terms)}) AS terms").withColumn("features", array_to_vector("terms"))
+    described = days.withColumn("features", feature_vector(terms))
 
     totals = aggregate(training, ["calendar_date"], "sum(lines) AS lines")
     observed = described.where(f"ahead BETWEEN {-history} AND 0").join(totals, "calendar_date", "left")

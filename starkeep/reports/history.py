@@ -137,14 +137,15 @@ def fact_binding_drift(spark: SparkSession, location: str) -> DataFrame:
 
 def _timelines(tables: Frames, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
     """Each dimension's daily timeline with its tracked attributes, all worked out in one job."""
-    spans = pin(daily_timeline(all_versions(dimensions, tables), MEMBER, "surrogate_key", ["member_name", "category_name"]))
+    names = ["member_name", "category_name"]
+    spans = pin(daily_timeline(all_versions(dimensions, tables), MEMBER, "surrogate_key", names))
     return {
         one: spans.where(f"dimension = '{one.name}'").selectExpr(
             f"business_id AS {one.business_key}",
             "from_day",
             "until_day",
             f"surrogate_key AS {one.key}",
-            *(f"{common} AS {own}" for common, own in zip(("member_name", "category_name"), one.tracked, strict=False)),
+            *(f"{common} AS {own}" for common, own in zip(names, one.tracked, strict=False)),
         )
         for one in dimensions
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import as_total, ratio, total
-from starkeep.locations import sales_source, sales_tables, sales_with
+from starkeep.locations import sales_source, sales_sums_with, sales_tables
 from starkeep.operators.baskets import recurring_pairs
 from starkeep.operators.ordered import scan
 from starkeep.runtime.frames import aggregate
@@ -18,11 +18,11 @@ def top_products_by_category(spark: SparkSession, location: str, top: int = 10)
 
     Spark applies the rank limit in every task before the shuffle, so no category arrives whole.
     """
-    sales = sales_with(
+    sales = sales_sums_with(
         sales_tables(spark, location),
         dim_date=["year_number"],
-        dim_product=["sku_number"],
         dim_customer=["customer_category_name"],
+        dim_product=["sku_number"],
     )
     group = ["year_number", "customer_category_name"]
     totals = aggregate(sales, [*group, "sku_number"], "sum(sales_amount) AS sales", "sum(quantity) AS total_quantity")
@@ -36,7 +36,8 @@ def product_year_over_year(spark: SparkSession, location: str) -> DataFrame:
 
     The windows run over monthly totals, so a best seller has no more rows than any other product.
     """
-    sales = sales_with(sales_tables(spark, location), dim_product=["sku_number"], dim_date=["year_number", "month_number"])
+    tables = sales_tables(spark, location)
+    sales = sales_sums_with(tables, dim_date=["year_number", "month_number"], dim_product=["sku_number"])
     month = ["sku_number", "year_number", "month_number"]
     by_month = "PARTITION BY sku_number ORDER BY year_number * 12 + month_number"
     compared = aggregate(sales, month, "sum(sales_amount) AS sales").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key
 from starkeep.functions.money import as_total, ratio, total
-from starkeep.locations import sales_source, sales_tables, sales_with
+from starkeep.locations import sales_source, sales_sums_with, sales_tables, sales_with
 from starkeep.models.sales import ORDER_SOURCES, SALES, lines_with_headers
 from starkeep.operators.facts import star_join
 from starkeep.operators.joins import lookup
@@ -60,7 +60,11 @@ def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
     tables = sales_tables(spark, location)
     levels = ["year_number", "quarter_number", "month_number"]
     per_day = aggregate(
-        tables["fact_sales"], ["date_key"], "count(*) AS facts", "sum(quantity) AS quantity", "sum(sales_amount) AS sales"
+        tables["fact_sales"],
+        ["date_key"],
+        "count(*) AS facts",
+        "sum(quantity) AS quantity",
+        "sum(sales_amount) AS sales",
     )
     measures = [
         "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END AS grain",
@@ -75,10 +79,10 @@ def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def weekly_category_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each customer category's sales per calendar week, with a column for each weekday."""
-    sales = sales_with(
+    sales = sales_sums_with(
         sales_tables(spark, location),
-        dim_customer=["customer_category_name"],
         dim_date=["year_number", "week_number", "weekday_number"],
+        dim_customer=["customer_category_name"],
     )
     return aggregate(
         sales,
@@ -123,10 +127,9 @@ def salesperson_quarter_ranking(spark: SparkSession, location: str) -> DataFrame
     """
     tables = sales_tables(spark, location)
     quarter = ["year_number", "quarter_number"]
-    sales = sales_with(tables, dim_salesperson=["salesperson_id"], dim_date=quarter)
-    totals = pin(
-        aggregate(sales, [*quarter, "salesperson_id"], "count(*) AS fact_count", "sum(sales_amount) AS total_sales")
-    )
+    sales = sales_sums_with(tables, dim_date=quarter, dim_salesperson=["salesperson_id"])
+    measures = ("sum(fact_count) AS fact_count", "sum(sales_amount) AS total_sales")
+    totals = pin(aggregate(sales, [*quarter, "salesperson_id"], *measures))
     levels = aggregate(totals, [*quarter, "total_sales"], "count(*) AS tied")
     ranks = scan(levels, within=quarter, order_by=[F.desc("total_sales")], sums={"as_good": "tied"})
     names = aggregate(

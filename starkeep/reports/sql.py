@@ -143,7 +143,8 @@ WHERE as_of_key IS DISTINCT FROM j.surrogate_key
 """
 
 SALES_STAR = """
-SELECT fact_sales_key, calendar_date, customer_name, employee_full_name, product_name, quantity, unit_price, sales_amount
+SELECT fact_sales_key, calendar_date, customer_name, employee_full_name, product_name,
+       quantity, unit_price, sales_amount
 FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_customer USING (customer_key)
 JOIN dim_salesperson USING (salesperson_key) JOIN dim_product USING (product_key)
 """
@@ -185,7 +186,8 @@ WITH present AS (
 SELECT customer_category_name, {total('sales_amount', 'as_loaded')} AS sales_as_loaded,
        {total('sales_amount', 'NOT as_loaded')} AS sales_restated,
        {total('sales_amount', 'as_loaded AND is_current')} AS sales_current_only
-FROM (SELECT *, loaded AS customer_category_name, true AS as_loaded FROM sales UNION ALL SELECT *, restated, false FROM sales)
+FROM (SELECT *, loaded AS customer_category_name, true AS as_loaded FROM sales
+      UNION ALL SELECT *, restated, false FROM sales)
 GROUP BY ALL
 """
 
@@ -243,7 +245,8 @@ FROM products WINDOW w AS (ORDER BY total_sales DESC, sku_number)
 PRODUCTS_ORDERED_TOGETHER = """
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY item) AS orders
-    FROM (SELECT DISTINCT order_id, stock_item_id AS item FROM order_lines WHERE order_id IS NOT NULL AND item IS NOT NULL)
+    FROM (SELECT DISTINCT order_id, stock_item_id AS item FROM order_lines
+          WHERE order_id IS NOT NULL AND item IS NOT NULL)
 )
 SELECT a.item AS item_a, b.item AS item_b, count(*) AS orders_together, a.orders AS orders_a, b.orders AS orders_b,
        count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.orders::DOUBLE * b.orders) AS lift

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def feature_vector(values: Sequence[str]) -> Column:
+    """Numeric SQL expressions as the vector that Spark ML takes."""
+    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A `table_name` and `row_count` for each table, empty ones included."""
     return stack(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())

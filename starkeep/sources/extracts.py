@@ -74,7 +74,7 @@ class Extracts(Mapping[str, DataFrame]):
 
     def screened(self) -> Extracts:
         """Only the rows that the warehouse can store."""
-        return self._where(lambda table: f"NOT {breaks_a_rule(table)}")
+        return self._where(lambda table: f"{breaks_a_rule(table)} IS NOT TRUE")
 
     def rejected(self) -> DataFrame:
         """The distinct rows that screening removes, as quarantine rows."""

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.runtime.files import Folder
@@ -24,7 +24,7 @@ def replay(
     spark: SparkSession,
     location: str,
     tables: Sequence[Table],
-    start: Callable[[Mapping[str, DataFrame]], StreamingQuery],
+    start: Callable[..., StreamingQuery],
     runs: Sequence[int] = (2, 1),
 ) -> None:
     """Deliver all rows of some extracts, unchanged and in the order in which they reached the source.
@@ -52,8 +52,5 @@ def replay(
             for name in files[: count * per_batch[table]]:
                 folder.move(f"queue/{table.name}/{name}", f"landing/{table.name}/{name}")
             del files[: count * per_batch[table]]
-        streams = {
-            table.name: read_arrivals(spark, folder.path(f"landing/{table.name}"), table, per_batch[table])
-            for table in tables
-        }
-        start(streams).awaitTermination()
+        streams = (read_arrivals(spark, folder.path(f"landing/{one.name}"), one, per_batch[one]) for one in tables)
+        start(*streams).awaitTermination()

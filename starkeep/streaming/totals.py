@@ -44,7 +44,12 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """Add each sound line to `daily_product_sales` once. A late line corrects the day of its order."""
     usable = lines.selectExpr(
-        "order_line_id", "order_id", "stock_item_id", "quantity", f"{AMOUNT} AS amount", "date(entered_at) AS entry_date"
+        "order_line_id",
+        "order_id",
+        "stock_item_id",
+        "quantity",
+        f"{AMOUNT} AS amount",
+        "date(entered_at) AS entry_date",
     ).where("stock_item_id IS NOT NULL AND amount IS NOT NULL")
     dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date")
 

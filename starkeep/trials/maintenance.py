@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.functions.dates import month_key
 from starkeep.functions.hashing import hex_text
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import ORDER_SOURCES, SALES
@@ -35,7 +36,8 @@ def dimension_timeline_repair(spark: SparkSession, location: str) -> DataFrame:
     version, validity = ["dimension", "surrogate_key"], "struct(valid_from, valid_to, is_current)"
     stored = all_versions(SALES.dimensions, before).selectExpr(*version, f"{validity} AS stored")
     compared = all_versions(SALES.dimensions, warehouse.latest()).join(stored, version)
-    return compared.selectExpr(*version, "business_id", *VALIDITY_AS_TEXT, "is_current", f"{validity} <> stored AS repaired")
+    repaired = f"{validity} <> stored AS repaired"
+    return compared.selectExpr(*version, "business_id", *VALIDITY_AS_TEXT, "is_current", repaired)
 
 
 def fact_table_repair(spark: SparkSession, location: str) -> DataFrame:
@@ -49,15 +51,18 @@ def ledger_rebuild(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the hash ledger from the stored dimensions; return its rows."""
     warehouse, _ = copied_warehouse(spark, location)
     rebuild_ledger(SALES, warehouse).raise_on_failure()
-    return warehouse.latest()[LEDGER].selectExpr("dim_id", "business_key", f"{hex_text('row_hash')} AS row_hash", "logged_at")
+    ledger = warehouse.latest()[LEDGER]
+    return ledger.selectExpr("dim_id", "business_key", f"{hex_text('row_hash')} AS row_hash", "logged_at")
 
 
 def sales_summary_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Summarise the stored facts, then merge in the lines that would load next; return the summary."""
     tables, store = sales_tables(spark, location), empty_warehouse(spark, [MONTHLY_PRODUCT_SALES])
     stored_load = summarise_new_facts(store, tables)
-    ready = triage_unloaded_lines(sales_source(spark, location, ORDER_SOURCES), tables).where(f"reason = '{READY}'")
-    merge_load(store, ready.withColumnRenamed("order_date", "calendar_date"), stored_load + 1)
+    lines = triage_unloaded_lines(sales_source(spark, location, ORDER_SOURCES), tables)
+    ready = lines.where(f"reason = '{READY}'")
+    new_load = ready.selectExpr("*", f"{month_key('order_date')} AS month_key", "1L AS fact_count")
+    merge_load(store, new_load, stored_load + 1)
     return store.latest()[MONTHLY_PRODUCT_SALES.name].selectExpr(
         "* EXCEPT (first_load, last_load)",
         f"""CASE WHEN last_load = {stored_load} THEN 'kept' WHEN first_load > {stored_load} THEN 'inserted'

@@ -54,7 +54,9 @@ def refresh_load_metrics(spark: SparkSession, location: str) -> DataFrame:
     warehouse, _ = copied_warehouse(spark, location)
     report = refresh_warehouse(spark, location, warehouse.location)
     report.raise_on_failure()
-    counts = [(one.phase, name, count) for one in report.phases for name, count in one.inserted.items() if name != LEDGER]
+    counts = [
+        (one.phase, name, count) for one in report.phases for name, count in one.inserted.items() if name != LEDGER
+    ]
     return small_frame(spark, counts, "phase string, table_name string, row_count bigint")
 
 

@@ -36,7 +36,8 @@ _HISTORY = """history AS (
 )"""
 
 _SCHEDULED_FACTS = f"""scheduled AS (
-    SELECT l.*, t.snapshot_at, c.valid_from AS customer_from, s.valid_from AS salesperson_from, p.valid_from AS product_from
+    SELECT l.*, t.snapshot_at,
+           c.valid_from AS customer_from, s.valid_from AS salesperson_from, p.valid_from AS product_from
     FROM sound_lines l JOIN times t ON greatest(l.entered_at, l.order_entered_at) <= t.snapshot_at
     {all_three('history', '{d}.valid_from <= t.snapshot_at AND t.snapshot_at < {d}.valid_to')}
     QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY t.snapshot_at) = 1
@@ -151,7 +152,8 @@ WITH {compared_members()}, {LINES}, ready AS (
     SELECT 'dim_' || dimension, 0 FROM versions
     UNION ALL SELECT 'fact_sales', 0 FROM fact_sales
     UNION ALL SELECT 'dim_' || dimension, pass FROM ready WHERE differs OR NOT has_current
-    UNION ALL SELECT 'fact_sales', greatest(c.pass, s.pass, p.pass) FROM sound_lines l {all_three('ready')} WHERE {UNLOADED}
+    UNION ALL SELECT 'fact_sales', greatest(c.pass, s.pass, p.pass)
+              FROM sound_lines l {all_three('ready')} WHERE {UNLOADED}
 ), cells AS (
     SELECT *, unnest(['fact_sales', 'dim_customer', 'dim_salesperson', 'dim_product']) AS table_name
     FROM (SELECT unnest([1, 2, 3]) AS pass_number)
@@ -194,8 +196,8 @@ WITH stored(table_name, size) AS (
     UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
 )
 SELECT 'absent' AS scenario, table_name, 'created' AS outcome, true AS present, 0::BIGINT AS row_count FROM stored
-UNION ALL SELECT 'partial', table_name, 'refused', table_name <> 'hash_ledger', if(table_name <> 'hash_ledger', size, NULL)
-          FROM stored
+UNION ALL SELECT 'partial', table_name, 'refused', table_name <> 'hash_ledger',
+                 if(table_name <> 'hash_ledger', size, NULL) FROM stored
 UNION ALL SELECT 'complete', table_name, 'kept', true, size FROM stored
 """
 
@@ -266,7 +268,8 @@ WITH {VERSIONS}, {LINES}, sales AS (
     SELECT calendar_date, sku_number, quantity, sales_amount, false AS is_new
     FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_product USING (product_key)
     UNION ALL
-    SELECT order_date, stock_item_id, quantity, amount, true FROM sound_lines l {all_three('current_keys')} WHERE {UNLOADED}
+    SELECT order_date, stock_item_id, quantity, amount, true
+    FROM sound_lines l {all_three('current_keys')} WHERE {UNLOADED}
 )
 SELECT strftime(calendar_date, '%Y%m')::INT AS month_key, sku_number, count(*) AS fact_count,
        sum(quantity)::BIGINT AS total_quantity, {total('sales_amount')} AS total_sales,

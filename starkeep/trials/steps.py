@@ -61,7 +61,10 @@ def populate_phase(spark: SparkSession, location: str) -> DataFrame:
     }
     return stack(
         after.written_since(before, name).selectExpr(
-            f"'{name}' AS table_name", f"tinyint({dim_id}) AS dim_id", f"{natural_id} AS natural_id", f"{detail} AS detail"
+            f"'{name}' AS table_name",
+            f"tinyint({dim_id}) AS dim_id",
+            f"{natural_id} AS natural_id",
+            f"{detail} AS detail",
         )
         for name, (dim_id, natural_id, detail) in shown.items()
     )

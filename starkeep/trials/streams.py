@@ -20,14 +20,14 @@ def stream_fact_load(spark: SparkSession, location: str) -> DataFrame:
     """Stream the order lines into the stored fact table; return the appended facts."""
     copy, before = copied_warehouse(spark, location, [*DIMENSION_TABLES, FACTS])
     warehouse, orders = Warehouse(spark, copy.location, facts.TABLES), _orders(spark, location)
-    replay(spark, location, [ORDER_LINES], lambda feed: facts.start_fact_stream(feed["order_lines"], orders, warehouse))
+    replay(spark, location, [ORDER_LINES], lambda lines: facts.start_fact_stream(lines, orders, warehouse))
     return warehouse.latest().written_since(before, FACTS).selectExpr("order_line_id", "* EXCEPT (order_line_id)")
 
 
 def stream_order_line_match(spark: SparkSession, location: str) -> DataFrame:
     """Stream order headers and lines side by side; return the lines that met their header."""
     store, tables = empty_warehouse(spark, matching.TABLES), [SALES_ORDERS, ORDER_LINES]
-    replay(spark, location, tables, lambda feed: matching.start_matching(feed["sales_orders"], feed["order_lines"], store))
+    replay(spark, location, tables, lambda orders, lines: matching.start_matching(orders, lines, store))
     return store.latest()[matching.MATCHED_LINES.name]
 
 
@@ -35,15 +35,16 @@ def stream_snapshot_history(spark: SparkSession, location: str) -> DataFrame:
     """Stream the stock item snapshots; return the product history that they build."""
     products = SnapshotHistory(PRODUCT, STOCK_ITEMS)
     store = empty_warehouse(spark, products.tables)
-    replay(spark, location, [STOCK_ITEMS], lambda feed: products.start(feed["stock_items"], store))
+    replay(spark, location, [STOCK_ITEMS], lambda items: products.start(items, store))
     products.seal(store)
-    return store.latest()[products.history.name].selectExpr("sku_number", *VALIDITY_AS_TEXT, "is_current", "product_name")
+    history = store.latest()[products.history.name]
+    return history.selectExpr("sku_number", *VALIDITY_AS_TEXT, "is_current", "product_name")
 
 
 def stream_daily_product_sales(spark: SparkSession, location: str) -> DataFrame:
     """Stream the order lines into totals per order day and product; return those totals."""
     store, orders = empty_warehouse(spark, totals.TABLES), _orders(spark, location)
-    replay(spark, location, [ORDER_LINES], lambda feed: totals.start_daily_totals(feed["order_lines"], orders, store))
+    replay(spark, location, [ORDER_LINES], lambda lines: totals.start_daily_totals(lines, orders, store))
     return store.latest()[totals.DAILY_PRODUCT_SALES.name]
 
 

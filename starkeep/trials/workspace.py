@@ -18,7 +18,9 @@ def empty_warehouse(spark: SparkSession, tables: Iterable[Table] = SALES.tables)
     return Warehouse(spark, new_location(spark, "trial"), tables)
 
 
-def copied_warehouse(spark: SparkSession, location: str, names: Iterable[str] | None = None) -> tuple[Warehouse, Release]:
+def copied_warehouse(
+    spark: SparkSession, location: str, names: Iterable[str] | None = None
+) -> tuple[Warehouse, Release]:
     """A writable copy of all sales tables or the named ones, and its state before any job."""
     copy = sales_tables(spark, location).copy_to(new_location(spark, "trial"), names)
     return copy, copy.latest()

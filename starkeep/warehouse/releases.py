@@ -118,9 +118,9 @@ class TableSet(Mapping[str, DataFrame]):
 
     def find_highest_keys(self, names: Collection[str]) -> None:
         """Scan for the highest keys of tables that were written elsewhere; markers record all others."""
-        unknown = [name for name in names if self._entry(name).highest_key is None]
+        unknown = {name: self.warehouse.tables[name].key for name in names if self._entry(name).highest_key is None}
         if unknown:
-            keys = (self[name].selectExpr(f"'{name}' AS name", f"{self.warehouse.tables[name].key} AS key") for name in unknown)
+            keys = (self[name].selectExpr(f"'{name}' AS name", f"{key} AS key") for name, key in unknown.items())
             found = dict(aggregate(stack(keys), ["name"], "max(key)").collect())
             self.stored |= {name: replace(self.stored[name], highest_key=found.get(name, 0)) for name in unknown}
 
@@ -174,6 +174,7 @@ class Release(TableSet):
             entry = self._entry(name)
             shared = {self.warehouse.folder.path(folder): part for folder, part in entry.folders.items()}
             draft.stored[name] = replace(entry, folders=shared)
+        draft.notes = dict(self.notes)
         draft.publish("copy", self.load_time)
         return copy
 
@@ -257,25 +258,24 @@ class Draft(TableSet):
         return folder
 
     def _write(self, name: str, rows: DataFrame, kept: Mapping[str, str | None]) -> int:
-        table, root = self.warehouse.tables[name], self.warehouse.folder
-        folder = self._new_folder(name)
+        table, folder = self.warehouse.tables[name], self._new_folder(name)
         parts = [_PART] if table.partition_by else []
-        rows = rows.selectExpr(*table.typed_columns, *(f"string({table.partition_by}) AS {part}" for part in parts))
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*parts, *table.sort_by)
+        typed = rows.selectExpr(*table.typed_columns, *(f"string({table.partition_by}) AS {part}" for part in parts))
         key = table.key if table.fields[0].type == "bigint" else "0"
-        rows, seen = observed(rows, count="count(*)", highest=f"max({key})")
-        rows.write.partitionBy(*parts).parquet(root.path(folder))
-
-        measured, written = seen.get, {}
-        highest = self._entry(name).highest_key
-        if measured["count"]:
-            found = [child.partition("=") for child in root.names(folder)] if parts else []
-            written = {f"{folder}/{_PART}={value}": value for part, _, value in found if part == _PART} or {folder: None}
-            highest = None if highest is None else max(highest, measured["highest"] or 0)
+        counted, seen = observed(typed, count="count(*)", highest=f"coalesce(max({key}), 0)")
+        ordered = counted.sortWithinPartitions(*parts, *table.sort_by) if table.sort_by else counted
+        ordered.write.partitionBy(*parts).parquet(self.warehouse.folder.path(folder))
+
+        measured, highest = seen.get, self._entry(name).highest_key
+        written = self._leaves(folder) if measured["count"] else {}
+        highest = None if highest is None else max(highest, measured["highest"])
         self.stored[name] = StoredTable({**kept, **written}, highest)
         return measured["count"]
 
+    def _leaves(self, folder: str) -> dict[str, str | None]:
+        children = (child for child in self.warehouse.folder.names(folder) if child.startswith(f"{_PART}="))
+        return {f"{folder}/{child}": child.partition("=")[2] for child in children} or {folder: None}
+
 
 def _marker_name(number: int) -> str:
     return f"{_MARKERS}/{number:06d}.json"

@@ -10,7 +10,8 @@ from decimal import Decimal
 from starkeep.functions.dates import END_OF_TIME
 from starkeep.schema.star import SWEDISH
 
-NAMES = ["Ada Lind", "Ada Lind ", "ada lind", " Ada", "Solo", "", " ", "a|1:b", "Tab\tName", "No\u00a0Break", "O'Neil\n"]
+NAMES = ["Ada Lind", "Ada Lind ", "ada lind", " Ada", "Solo", "", " "]
+NAMES += ["a|1:b", "Tab\tName", "No Break", "O'Neil\n"]
 NAMES += ["Andr\u00e9", "Andre\u0301", "\U0001f600" * 25]
 UNSTORABLE_NAMES = [None, "\U0001f600" * 25 + "x", "y" * 101, "z" * 256]
 IDS = [-70, -1, 0, 1, 2, 3, 5, 8, 63, 64, 123, 2**40]
@@ -67,22 +68,25 @@ def _source(chance: random.Random) -> dict[str, list[tuple]]:
         return rows
 
     entries = [*MOMENTS, *SNAPSHOTS, datetime(2024, 1, 15), datetime(2025, 1, 1)]
+    unknown = [None, 99]
+
+    def order(order_id: int) -> tuple:
+        entered_at, people = chance.choice(entries), (mostly(IDS, unknown), mostly(IDS, unknown))
+        return order_id, *people, mostly(DAYS, [None, date(2024, 2, 29)]), entered_at
+
+    def line(line_id: int) -> tuple:
+        order_id, price = mostly([7] * 20 + [*range(-2, 50)], unknown), mostly(PRICES, [None, LARGEST_PRICE])
+        item, quantity = mostly(IDS, unknown), mostly([-1, 0, 1, 3], [None, 2**31 - 1])
+        return line_id, order_id, item, quantity, price, chance.choice(entries)
+
     tables = {
         "customers": history(([1, 2, 3], [None, 9])),
         "customer_categories": [(one, mostly(CATEGORIES, ["c" * 51]), at) for one in (1, 2, 3) for at in SNAPSHOTS],
         "people": history(([True], [False, None])),
         # One table has no rows in the middle snapshot.
         "stock_items": [row for row in history() if row[-1] != SNAPSHOTS[1]],
-        "sales_orders": [
-            (one, mostly(IDS, [None, 99]), mostly(IDS, [None, 99]), mostly(DAYS, [None, date(2024, 2, 29)]), at)
-            for one in range(-2, 50)
-            for at in [chance.choice(entries)]
-        ],
-        "order_lines": [
-            (one, order, mostly(IDS, [None, 99]), mostly([-1, 0, 1, 3], [None, 2**31 - 1]), price, chance.choice(entries))
-            for one in [*range(-70, 200), 2**62]
-            for order, price in [(mostly([7] * 20 + [*range(-2, 50)], [None, 99]), mostly(PRICES, [None, LARGEST_PRICE]))]
-        ],
+        "sales_orders": [order(one) for one in range(-2, 50)],
+        "order_lines": [line(one) for one in [*range(-70, 200), 2**62]],
     }
     return {name: rows + chance.choices(rows, k=len(rows) // 3) for name, rows in tables.items()}
 
@@ -112,7 +116,10 @@ def _warehouse(chance: random.Random, source: dict[str, list[tuple]]) -> dict[st
         *((2, row[0], fingerprint(*row[:2])) for row in latest["people"]),
         *((3, row[0], fingerprint(*row[:2])) for row in latest["stock_items"]),
         *((3, row[1], fingerprint(*row[1:3])) for row in dimensions["dim_product"][-5:]),
-        *((chance.randrange(5), chance.choice([*IDS, 55]), chance.randbytes(chance.choice([0, 32, 33]))) for _ in range(25)),
+        *(
+            (chance.randrange(5), chance.choice([*IDS, 55]), chance.randbytes(chance.choice([0, 32, 33])))
+            for _ in range(25)
+        ),
     ]
     ledger = [(3 * key, *row, MOMENTS[0]) for key, row in enumerate(hashes) if chance.random() < 0.7]
 
@@ -124,7 +131,8 @@ def _warehouse(chance: random.Random, source: dict[str, list[tuple]]) -> dict[st
         stored = [chance.choice([*(row[0] for row in rows), 999]) for rows in dimensions.values()]
         quantity, price = chance.choice([-1, 0, 1, 3]), chance.choice(PRICES)
         amount = quantity * price if chance.random() < 0.9 else LARGEST_PRICE
-        facts.append((key, *stored, calendar_row(chance.choice(DAYS))[0], chance.randrange(-90, 100), quantity, price, amount))
+        date_key, line_id = calendar_row(chance.choice(DAYS))[0], chance.randrange(-90, 100)
+        facts.append((key, *stored, date_key, line_id, quantity, price, amount))
     return dimensions | {"hash_ledger": ledger, "dim_date": calendar, "fact_sales": facts}
 
 

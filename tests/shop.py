@@ -36,7 +36,8 @@ def shop_rows(moment: datetime, customers: Mapping[int, str | None], lines: Sequ
 
 
 def extracts(spark: SparkSession, rows: Mapping[str, Sequence[tuple]]) -> Extracts:
-    return Extracts(SALES.sources, {table.name: small_frame(spark, rows[table.name], table.ddl) for table in SALES.sources})
+    frames = {table.name: small_frame(spark, rows[table.name], table.ddl) for table in SALES.sources}
+    return Extracts(SALES.sources, frames)
 
 
 def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:

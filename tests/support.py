@@ -63,7 +63,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, location: str) -> None:
     connection = database(location)
     connection.register("actual", frame.toArrow())
     statements = ("SELECT * FROM actual", sql)
-    actual_types, expected_types = ([row[:2] for row in connection.sql(f"DESCRIBE {one}").fetchall()] for one in statements)
+    described = (connection.sql(f"DESCRIBE {one}").fetchall() for one in statements)
+    actual_types, expected_types = ([column[:2] for column in columns] for columns in described)
     assert actual_types == expected_types
     actual, expected = (Counter(map(_comparable, connection.sql(one).fetchall())) for one in statements)
     assert actual == expected

@@ -14,7 +14,6 @@ from starkeep.runtime.frames import small_frame
 from tests.support import database, rows_of
 
 SALES = "fact_sales JOIN dim_date USING (date_key) JOIN dim_customer USING (customer_key)"
-PURCHASES = "customer_id bigint, calendar_date date, sales_amount decimal(18,2)"
 
 
 @pytest.fixture(params=["odd", "sf0.001", "sf0.01", "sf0.1"])
@@ -22,6 +21,11 @@ def location(request, data_root, odd_location) -> str:
     return odd_location if request.param == "odd" else str(data_root / request.param)
 
 
+def one_fact_each(spark, purchases: list[tuple]):
+    frame = small_frame(spark, purchases, "customer_id bigint, calendar_date date, sales_amount decimal(18,2)")
+    return frame.selectExpr("*", "1L AS fact_count")
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
@@ -67,7 +71,8 @@ def test_hot_keys(spark, location):
 
 def test_forecast_beats_the_mean(spark, location):
     means = f"""WITH sales AS (SELECT * FROM {SALES}), cutoff AS (SELECT max(calendar_date) - 56 FROM sales)
-                SELECT customer_category_name, count(*) / (SELECT count(*) FROM dim_date WHERE calendar_date <= (FROM cutoff)),
+                SELECT customer_category_name,
+                       count(*) / (SELECT count(*) FROM dim_date WHERE calendar_date <= (FROM cutoff)),
                        (SELECT count(*) FROM dim_date WHERE calendar_date > (FROM cutoff)), (SELECT count(*) FROM sales)
                 FROM sales WHERE calendar_date <= (FROM cutoff) GROUP BY 1"""
     categories = {row[0]: row[1:] for row in database(location).sql(means).fetchall()}
@@ -85,7 +90,8 @@ def test_forecast_follows_weekdays_and_never_sees_the_holdout(spark):
     calendar = small_frame(spark, [(day,) for day in days], "calendar_date date")
 
     def predictions(boost: int) -> list[tuple]:
-        lines = [("a", day, (40 if day.weekday() < 5 else 4) * (boost if n >= 144 else 1)) for n, day in enumerate(days[:200])]
+        volumes = [(40 if day.weekday() < 5 else 4) * (boost if day >= days[144] else 1) for day in days[:200]]
+        lines = [("a", day, volume) for day, volume in zip(days, volumes, strict=False)]
         daily = small_frame(spark, lines, "series string, calendar_date date, lines bigint")
         return rows_of(forecast.forecast_volume(daily, calendar), "calendar_date", "predicted_lines")
 
@@ -95,7 +101,8 @@ def test_forecast_follows_weekdays_and_never_sees_the_holdout(spark):
 
 
 def test_segments_are_compact_and_stable(spark, location):
-    exact = f"""SELECT customer_id, (SELECT max(calendar_date) FROM {SALES}) - max(calendar_date), count(*), sum(sales_amount)
+    exact = f"""SELECT customer_id, (SELECT max(calendar_date) FROM {SALES}) - max(calendar_date),
+                       count(*), sum(sales_amount)
                 FROM {SALES} GROUP BY 1 ORDER BY 1"""
     rows = rows_of(behaviour.customer_segments(spark, location))
     assert [row[:4] for row in rows] == database(location).sql(exact).fetchall()
@@ -115,13 +122,14 @@ def test_segments_are_compact_and_stable(spark, location):
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_segments_when_nearly_all_customers_are_alike(spark, distinct):
     purchases = [(one, date(2024, 1, 1), Decimal(10 ** one if one < distinct else 1)) for one in range(300)]
-    found = behaviour.segment_customers(small_frame(spark, purchases, PURCHASES))
+    found = behaviour.segment_customers(one_fact_each(spark, purchases))
     assert found.select("segment").distinct().count() == distinct
 
 
 def test_repeat_scores_rank_and_are_calibrated(spark, location):
     exact = f"""WITH cutoff AS (SELECT max(calendar_date) - 90 FROM {SALES})
-                SELECT customer_id, count(*) FILTER (calendar_date <= (FROM cutoff)) AS n, max(calendar_date) > (FROM cutoff)
+                SELECT customer_id, count(*) FILTER (calendar_date <= (FROM cutoff)) AS n,
+                       max(calendar_date) > (FROM cutoff)
                 FROM {SALES} GROUP BY 1 HAVING n > 0 ORDER BY 1"""
     rows = rows_of(behaviour.repeat_purchase_scores(spark, location))
     assert [row[:3] for row in rows] == database(location).sql(exact).fetchall()
@@ -137,7 +145,7 @@ def test_repeat_scores_never_see_their_outcome(spark):
     earlier = [(one, today - timedelta(90 + one * step % 300), Decimal(1)) for one in range(60) for step in (7, 11)]
 
     def scores(buyers: range) -> list[float]:
-        purchases = small_frame(spark, earlier + [(one, today, Decimal(1)) for one in buyers], PURCHASES)
+        purchases = one_fact_each(spark, earlier + [(one, today, Decimal(1)) for one in buyers])
         return [row[1] for row in rows_of(behaviour.score_repeat_purchases(purchases), "customer_id", "score")]
 
     assert scores(range(5)) == pytest.approx(scores(range(20, 70)))

@@ -32,7 +32,8 @@ def test_hash_is_sha256_of_utf16(spark):
 
 
 def test_separators_inside_values_do_not_confuse_the_hash(spark):
-    first, second = evaluate(spark, hashing.row_hash("1", "x", "y"), [("a|1:b", "c"), ("a", "b|1:c")], "x string, y string")
+    values = [("a|1:b", "c"), ("a", "b|1:c")]
+    first, second = evaluate(spark, hashing.row_hash("1", "x", "y"), values, "x string, y string")
     assert first != second
 
 
@@ -51,7 +52,8 @@ def test_amounts_at_the_edge_of_the_money_type(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     lines = [(-1, LARGEST_PRICE), (2, LARGEST_PRICE), (-(2**31), Decimal(4_000_000)), (2**31 - 1, Decimal(4_700_000))]
     ddl = "q int, p decimal(18,2)"
-    assert evaluate(spark, money.line_amount("q", "p"), lines, ddl) == [-LARGEST_PRICE, None, -(2**31) * 4_000_000, None]
+    amounts = [-LARGEST_PRICE, None, -(2**31) * 4_000_000, None]
+    assert evaluate(spark, money.line_amount("q", "p"), lines, ddl) == amounts
     assert evaluate(spark, money.amount_overflows("q", "p"), lines, ddl) == [False, True, False, True]
 
 

@@ -54,9 +54,14 @@ def damaged_versions() -> list[tuple]:
     return versions
 
 
+def overlap(a: tuple, b: tuple) -> bool:
+    return a[1] == b[1] and a[2] < b[3] and b[2] < a[3]
+
+
 def test_scan_within_groups(spark, any_scan):
     chance = random.Random(1)
-    rows = [(chance.choice([None, 1, 5, 5, 5, 5, 9]), n, chance.randrange(-9, 9), chance.choice([None, "a", "b"])) for n in range(300)]
+    groups, labels = [None, 1, 5, 5, 5, 5, 9], [None, "a", "b"]
+    rows = [(chance.choice(groups), n, chance.randrange(-9, 9), chance.choice(labels)) for n in range(300)]
     expected = {}
     for _, group in groupby(sorted(rows, key=lambda row: (row[0] or 0, -row[1])), key=lambda row: row[0]):
         _, numbers, values, labels = zip(*group, strict=True)
@@ -73,7 +78,7 @@ def test_scan_without_groups_with_fewer_rows_than_partitions(spark):
 @pytest.mark.usefixtures("any_scan")
 def test_overlapping_pairs(spark):
     versions = damaged_versions()
-    expected = [(a[1], a[0], b[0]) for a, b in combinations(versions, 2) if a[1] == b[1] and a[2] < b[3] and b[2] < a[3]]
+    expected = [(a[1], a[0], b[0]) for a, b in combinations(versions, 2) if overlap(a, b)]
     frame = small_frame(spark, versions, VERSIONS)
     assert rows_of(intervals.overlapping_pairs(frame, ["id"], "key")) == sorted(expected)
     assert dict(rows_of(intervals.overlap_counts(frame, ["id"], "key"))) == Counter(pair[0] for pair in expected)
@@ -85,7 +90,8 @@ def test_repaired_timeline_is_sound_and_stays_so(spark):
     rows = rows_of(repaired)
     assert [row[:2] for row in rows] == [row[:2] for row in damaged_versions()]
     assert all(begins <= ends and (ends == END_OF_TIME or not current) for _, _, begins, ends, current in rows)
-    assert not any(a[1] == b[1] and (a[2] < b[3] and b[2] < a[3] or a[4] and b[4]) for a, b in combinations(rows, 2))
+    assert not any(overlap(a, b) for a, b in combinations(rows, 2))
+    assert set(Counter(owner for _, owner, _, _, current in rows if current).values()) == {1}
     assert rows_of(intervals.repair_timeline(repaired, ["id"], "key")) == rows
 
 
@@ -97,7 +103,8 @@ def test_as_of_join_picks_the_highest_key_in_force(spark):
 
     def in_force(member, day):
         at = day and datetime.combine(day, datetime.min.time())
-        return max((key for key, owner, begins, ends, _ in versions if day and owner == member and begins <= at < ends), default=None)
+        keys = [key for key, owner, begins, ends, _ in versions if day and owner == member and begins <= at < ends]
+        return max(keys, default=None)
 
     timeline = intervals.daily_timeline(small_frame(spark, versions, VERSIONS), ["id"], "key")
     joined = intervals.join_as_of(small_frame(spark, probes, "id bigint, day date"), "day", timeline, ["id"])
@@ -148,7 +155,8 @@ def test_alias_groups(spark):
     names += [(one, "Cash") for one in range(100, 150)]
     expected = [(one, 2, 4) for one in (2, 4, 7, 9)] + [(one, one, 1) for one in (3, 5, 6, 8)]
     expected += [(one, 100, 50) for one in range(100, 150)]
-    assert rows_of(alias_groups(small_frame(spark, names, "customer_id bigint, customer_name string"))) == sorted(expected)
+    frame = small_frame(spark, names, "customer_id bigint, customer_name string")
+    assert rows_of(alias_groups(frame)) == sorted(expected)
 
 
 @pytest.mark.parametrize("tile_size", [1, 8, 1000])
@@ -158,7 +166,11 @@ def test_recurring_pairs(spark, tile_size):
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
     alone = Counter(item for _, item in rows)
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    expected = [(a, b, n, alone[a], alone[b], n * len(baskets) / (alone[a] * alone[b])) for (a, b), n in together.items() if n > 1]
+    expected = [
+        (a, b, count, alone[a], alone[b], count * len(baskets) / (alone[a] * alone[b]))
+        for (a, b), count in together.items()
+        if count > 1
+    ]
     frame = small_frame(spark, [*rows, *rows[:50], (None, 1), (999, None)], "basket bigint, item bigint")
     assert rows_of(recurring_pairs(frame, tile_size)) == sorted(expected)
 

@@ -41,7 +41,8 @@ def test_a_hot_key_is_split_between_aggregates_on_the_same_key(spark, configure,
 
 def test_broadcast_is_forced_only_below_the_row_limit(spark, configure, plan_of):
     configure(SHUFFLES_ONLY)
-    for count, join in ((joins.MAX_BROADCAST_ROWS, "BroadcastHashJoin"), (joins.MAX_BROADCAST_ROWS + 1, "SortMergeJoin")):
+    limit = joins.MAX_BROADCAST_ROWS
+    for count, join in ((limit, "BroadcastHashJoin"), (limit + 1, "SortMergeJoin")):
         assert join in plan_of(joins.lookup(spark.range(9), joins.broadcast_if_few(spark.range(9), count), ["id"]))
 
 
@@ -50,6 +51,15 @@ def test_the_star_query_forces_no_broadcast(spark, configure, plan_of, sample_lo
     assert "Broadcast" not in plan_of(sales.sales_star(spark, sample_location))
 
 
+@pytest.mark.parametrize(("limit", "is_summed_first"), [("10MB", False), ("1k", True), ("-1", True)])
+def test_facts_are_summed_before_they_meet_a_large_dimension(
+    spark, configure, plan_of, sample_location, limit, is_summed_first
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    plan = plan_of(products.product_year_over_year(spark, sample_location))
+    assert bool(re.search(r"Keys \[3\]: \[product_key", plan)) == is_summed_first
+
+
 def test_filters_and_columns_reach_the_scan(spark, plan_of, sample_location):
     assert "EqualTo(customer_id,123)" in plan_of(history.customer_history(spark, sample_location))
     assert "EqualTo(is_current,true)" in plan_of(history.current_customers(spark, sample_location))

@@ -146,12 +146,14 @@ def test_a_partial_warehouse_is_neither_loaded_nor_audited(spark, january, tmp_p
     assert results[0] == (codes.MISSING_TABLE, 1, False, True)
     assert {row[1:] for row in results[1:]} == {(None, None, False)}
     rebuild_ledger(SALES, partial).raise_on_failure()
-    assert rows_of(partial.latest()["hash_ledger"].drop("ledger_key")) == rows_of(january["hash_ledger"].drop("ledger_key"))
+    rebuilt, original = (tables["hash_ledger"].drop("ledger_key") for tables in (partial.latest(), january))
+    assert rows_of(rebuilt) == rows_of(original)
 
 
 @pytest.mark.parametrize("step", ["update written", "update published", "populate written"])
 def test_an_interrupted_series_resumes_where_it_stopped(spark, warehouse, step):
-    source = extracts(spark, archive(shop_rows(JANUARY, FIRST_CUSTOMERS), shop_rows(FEBRUARY, {0: "Dune", 1: "A"}, [line(11, 0)])))
+    february = shop_rows(FEBRUARY, {0: "Dune", 1: "A"}, [line(11, 0)])
+    source = extracts(spark, archive(shop_rows(JANUARY, FIRST_CUSTOMERS), february))
     with pytest.raises(Interrupted):
         list(catch_up(SALES, source, warehouse, on_step=stop_after(step)))
     assert warehouse.latest()["fact_sales"].count() == 1
@@ -160,7 +162,8 @@ def test_an_interrupted_series_resumes_where_it_stopped(spark, warehouse, step):
     assert [report.load_time for report in catch_up(SALES, source, restarted)] == [FEBRUARY]
     assert list(catch_up(SALES, source, restarted)) == []
     tables = restarted.latest()
-    assert rows_of(tables["dim_customer"].where("customer_key > 4"), "customer_key", "customer_name") == [(5, "A"), (6, "Dune")]
+    opened = tables["dim_customer"].where("customer_key > 4")
+    assert rows_of(opened, "customer_key", "customer_name") == [(5, "A"), (6, "Dune")]
     assert rows_of(tables["fact_sales"], "order_line_id", "customer_key") == [(10, 2), (11, 6)]
 
 
@@ -185,7 +188,9 @@ def test_readers_never_see_half_a_phase(spark, sample_location):
     assert seen["not started"] == seen["update written"] != seen["update published"]
     assert seen["update published"] == seen["populate written"] != seen["populate published"]
     # Every new fact finds its versions and its day at once; only damaged old ones stay outside the star.
-    damaged = f"SELECT count(DISTINCT fact_sales_key) FROM ({AUDIT_ORPHANS}) WHERE code <> 51033 OR key_value < 20210701"
+    # Holes in the calendar are filled by the refresh, unlike date keys that name no day.
+    damaged = f"""SELECT count(DISTINCT fact_sales_key) FROM ({AUDIT_ORPHANS})
+                  WHERE key_column <> 'date_key' OR try_strptime(key_value::VARCHAR, '%Y%m%d') IS NULL"""
     *_, facts, star_rows, _ = seen["populate published"]
     assert [(facts - star_rows,)] == database(sample_location).sql(damaged).fetchall()
 
@@ -215,7 +220,8 @@ def test_a_backfill_equals_one_refresh_per_snapshot(spark, odd_location, tmp_pat
         report.raise_on_failure()
     backfill_history(SALES, source, at_once).raise_on_failure()
     for table in (*(one.table for one in SALES.dimensions), SALES.ledger_table):
-        assert rows_of(at_once.latest()[table.name].drop(table.key)) == rows_of(stepwise.latest()[table.name].drop(table.key))
+        backfilled, refreshed = (one.latest()[table.name].drop(table.key) for one in (at_once, stepwise))
+        assert rows_of(backfilled) == rows_of(refreshed)
     assert "already has rows" in backfill_history(SALES, source, at_once).cause
 
 

@@ -7,8 +7,10 @@ import pytest
 
 from starkeep.plans.repair import compact
 from starkeep.plans.setup import set_up
+from starkeep.runtime.files import Folder
 from starkeep.runtime.frames import small_frame
-from starkeep.runtime.scratch import new_location, pin, shared_folder
+from starkeep.runtime.parallel import run_together
+from starkeep.runtime.scratch import new_location, pin, shared_folder, temporary_pins
 from starkeep.schema.tables import Field, Table
 from starkeep.warehouse.releases import Draft, MissingTables, Warehouse
 from tests.support import rows_of, write_file
@@ -85,7 +87,8 @@ def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
 
 
 def test_setup_keeps_empty_tables_and_refuses_when_one_is_lost(spark, warehouse, tmp_path):
-    assert spark.read.option("recursiveFileLookup", True).parquet(f"{warehouse.location}/sales").columns == SALES.columns
+    as_other_tools_see_it = spark.read.parquet(f"{warehouse.location}/sales", recursiveFileLookup=True)
+    assert as_other_tools_see_it.columns == SALES.columns
     assert set_up(warehouse).outcome == "kept"
     shutil.copytree(tmp_path / "warehouse", tmp_path / "damaged", ignore=shutil.ignore_patterns("notes"))
     damaged = Warehouse(spark, str(tmp_path / "damaged"), [SALES, NOTES])
@@ -107,6 +110,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pin(spark.range(3)).inputFiles())
 
 
+def test_only_pins_made_inside_the_block_are_removed(spark):
+    lasting = pin(spark.range(3))
+    with temporary_pins():
+        files = run_together(spark, {"in a thread": lambda: pin(lasting).inputFiles()})["in a thread"]
+    assert files
+    assert not any(Folder(spark, path).exists() for path in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starkeep.audits import extracts, integrity, reconciliation, suite
@@ -97,7 +99,10 @@ def cases(entries: list[tuple]) -> list:
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
-def location(request) -> str:
+def location(request, configure) -> str:
+    if request.param == "odd":
+        # No table counts as small, so the jobs take the paths that they take on a cluster.
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     return request.getfixturevalue(f"{request.param}_location")
 
 
@@ -107,8 +112,11 @@ def assert_unique_above(keys: list[tuple], highest: int) -> None:
 
 
 @pytest.mark.parametrize(("job", "sql"), cases(EXACT))
-def test_exact_result(spark, location, job, sql):
-    assert_matches_sql(job(spark, location), sql, location)
+def test_exact_result(spark, location, capsys, job, sql):
+    result = job(spark, location)
+    assert_matches_sql(result, sql, location)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(("job", "sql"), cases(NEW_FACTS))

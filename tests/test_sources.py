@@ -35,7 +35,8 @@ def test_all_schema_problems_are_reported_before_anything_is_staged(spark, tmp_p
 
 def test_staged_tables_can_serve_as_a_source(spark, odd_location, tmp_path):
     stage_source(spark, odd_location, str(tmp_path), SALES.sources)
-    staged, storable = read_verified_extracts(spark, str(tmp_path), SALES.sources), sales_source(spark, odd_location).screened()
+    staged = read_verified_extracts(spark, str(tmp_path), SALES.sources)
+    storable = sales_source(spark, odd_location).screened()
     for name, rows in storable.items():
         assert rows_of(staged[name]) == rows_of(rows.distinct())
     one_snapshot = staged.snapshot(SNAPSHOTS[1])["people"]

@@ -78,7 +78,8 @@ def test_each_line_becomes_one_fact_or_waits(spark, odd_location, tmp_path, run_
     run_roughly(lambda lines: facts.start_fact_stream(lines, source["sales_orders"], warehouse), ORDER_LINES)
 
     after = warehouse.latest()
-    added = after.written_since(before, "fact_sales").selectExpr("order_line_id", "* EXCEPT (order_line_id, fact_sales_key)")
+    added = after.written_since(before, "fact_sales").drop("fact_sales_key")
+    added = added.selectExpr("order_line_id", "* EXCEPT (order_line_id)")
     assert_matches_sql(added, sql.FACT_INCREMENTAL_LOAD, odd_location)
     assert after["fact_sales"].select("fact_sales_key").distinct().count() == after["fact_sales"].count()
     assert added.join(after["dim_date"], "date_key", "left_anti").isEmpty()
@@ -109,7 +110,8 @@ def test_lines_meet_their_headers_once(spark, odd_location, tmp_path, run_roughl
 
 
 def test_daily_totals_count_each_line_once(spark, odd_location, tmp_path, run_roughly):
-    store, orders = Warehouse(spark, str(tmp_path / "store"), totals.TABLES), sales_source(spark, odd_location)["sales_orders"]
+    store = Warehouse(spark, str(tmp_path / "store"), totals.TABLES)
+    orders = sales_source(spark, odd_location)["sales_orders"]
     run_roughly(lambda lines: totals.start_daily_totals(lines, orders, store), ORDER_LINES)
     assert_matches_sql(store.latest()["daily_product_sales"], sql.STREAM_DAILY_PRODUCT_SALES, odd_location)
 
@@ -118,7 +120,8 @@ def test_history_does_not_depend_on_the_order_of_arrival(spark, odd_location, tm
     store = Warehouse(spark, str(tmp_path / "store"), PRODUCTS.tables)
     run_roughly(lambda items: PRODUCTS.start(items, store), STOCK_ITEMS)
     PRODUCTS.seal(store)
-    history = store.latest()["product_history"].selectExpr("sku_number", *VALIDITY_AS_TEXT, "is_current", "product_name")
+    history = store.latest()["product_history"]
+    history = history.selectExpr("sku_number", *VALIDITY_AS_TEXT, "is_current", "product_name")
     assert_matches_sql(history, sql.STREAM_SNAPSHOT_HISTORY, odd_location)
 
 
