@@ -8,7 +8,7 @@ from starkeep.audits import codes
 from starkeep.functions.dates import OPEN_END, timestamp_text
 from starkeep.functions.money import as_total
 from starkeep.locations import sales_tables
-from starkeep.models.sales import SALES
+from starkeep.models.sales import FACTS, SALES
 from starkeep.operators.calendar import calendar_bounds, generate_calendar
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
 from starkeep.operators.idsets import duplicate_ids
@@ -128,7 +128,7 @@ def audit_orphans(spark: SparkSession, location: str) -> DataFrame:
 def audit_duplicate_facts(spark: SparkSession, location: str) -> DataFrame:
     """Order lines that were loaded more than once, and the sales that the later facts overstate."""
     excess = as_total("sum(sales_amount) - min_by(sales_amount, fact_sales_key)")
-    return repeated_facts(SALES, sales_tables(spark, location)[SALES.fact.name], f"{excess} AS excess_sales")
+    return repeated_facts(SALES, sales_tables(spark, location)[FACTS], f"{excess} AS excess_sales")
 
 
 def audit_duplicate_ledger(spark: SparkSession, location: str) -> DataFrame:

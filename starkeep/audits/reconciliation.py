@@ -12,9 +12,9 @@ from starkeep.audits import codes
 from starkeep.functions.dates import month_key
 from starkeep.functions.money import as_total, total
 from starkeep.locations import sales_source, sales_tables
-from starkeep.models.sales import AMOUNT, CUSTOMER, ORDER_SOURCES, PRODUCT, lines_with_headers, product_members
+from starkeep.models.sales import AMOUNT, CUSTOMER, FACTS, ORDER_SOURCES, PRODUCT, lines_with_headers, product_members
 from starkeep.operators.joins import lookup, one_per_key
-from starkeep.plans.facts import FACTS, triage_unloaded_lines
+from starkeep.plans.facts import triage_unloaded_lines
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.schema.star import Dimension, Frames
 

@@ -7,12 +7,16 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from starkeep.audits import codes
-from starkeep.plans.refresh import refresh
+from starkeep.locations import sales_tables
+from starkeep.models.sales import SALES
+from starkeep.plans.refresh import now, refresh
 from starkeep.runtime.frames import row_counts
 from starkeep.runtime.scratch import new_location
 from starkeep.schema.star import StarModel
-from starkeep.sources.extracts import Extracts
+from starkeep.sources.extracts import Extracts, read_verified_extracts
 from starkeep.warehouse.releases import Release
 
 log = logging.getLogger(__name__)
@@ -50,3 +54,11 @@ def rerun(
             log.warning("%s: pass %s changed the row counts from %s to %s", result.code, number, before, result.after)
         yield result
         before = result.after
+
+
+def rerun_latest(spark: SparkSession, location: str, source_location: str, passes: int) -> Iterator[RerunPass]:
+    """`rerun` for a sales warehouse and the latest snapshot of its source."""
+    source, tables = read_verified_extracts(spark, source_location, SALES.sources), sales_tables(spark, location)
+    moment = source.latest_snapshot()
+    load_time = max(filter(None, (moment, tables.load_time)), default=now())
+    return rerun(SALES, source.snapshot(moment), tables, load_time, passes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.audits import codes, integrity, reconciliation
 from starkeep.locations import sales_source, sales_tables
-from starkeep.models.sales import SALES
+from starkeep.models.sales import FACTS, SALES
 from starkeep.operators.constraints import duplicates
 from starkeep.runtime.frames import aggregate, small_frame
 from starkeep.runtime.parallel import run_together
@@ -63,7 +63,7 @@ def _audits(snapshot: Frames, tables: Frames) -> dict[range, Audit]:
     dimensions = len(SALES.dimensions)
     return {
         run(codes.DUPLICATE_CURRENT, dimensions): partial(integrity.duplicate_current_versions, SALES, tables),
-        run(codes.DUPLICATE_FACT): lambda: integrity.repeated_facts(SALES, tables[SALES.fact.name]),
+        run(codes.DUPLICATE_FACT): lambda: integrity.repeated_facts(SALES, tables[FACTS]),
         run(codes.DUPLICATE_LEDGER_ROW): lambda: duplicates(tables[LEDGER], SALES.ledger_table.unique),
         run(codes.INVALID_INTERVAL, dimensions): partial(integrity.invalid_intervals, SALES, tables),
         run(codes.OVERLAP, dimensions): partial(integrity.members_with_overlaps, SALES, tables),

@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from starkeep.audits.rerun import rerun_latest
 from starkeep.audits.suite import validation_suite
 from starkeep.models.sales import SALES
 from starkeep.models.supply import SUPPLY
@@ -67,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     repair = command("repair", "mend one part of a damaged warehouse", _repair, "warehouse")
     repair.add_argument("part", choices=REPAIRS)
     command("compact", "rewrite a table into few, clustered files", _compact, "warehouse", "table")
-    command("validate", "audit the sales warehouse", _validate, "source", "warehouse", has_model=False)
+    validate = command("validate", "audit the sales warehouse", _validate, "source", "warehouse", has_model=False)
+    validate.add_argument("--rerun", action="store_true", help="also check, on a copy, that a refresh adds no rows")
     query = command("query", "run a report, audit or trial", _query, "name", "location", has_model=False)
     query.epilog = "Example: starkeep query reports.sales.sales_star /data/warehouse"
     query.add_argument("--source", help="where the extracts are, for a job that compares them with the warehouse")
@@ -107,7 +109,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     results = validation_suite(spark, options.warehouse, options.source)
     results.show()
-    return SUCCESS if results.where("first_failure").isEmpty() else FAILURE
+    codes = [row.code for row in results.where("NOT passed").collect()]
+    if options.rerun and not codes:
+        codes = [one.code for one in rerun_latest(spark, options.warehouse, options.source, passes=1) if one.code]
+    print(f"failed: {codes}" if codes else "all checks passed")
+    return FAILURE if codes else SUCCESS
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.models.sales import SALES
+from starkeep.models.sales import FACTS, SALES
 from starkeep.operators.facts import star_join, star_join_sums
 from starkeep.operators.versions import all_versions
 from starkeep.schema.star import Frames
@@ -31,10 +31,10 @@ def sales_versions(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_with(tables: Frames, **columns: list[str]) -> DataFrame:
     """The stored facts that the named dimension tables know, with the given columns of those tables."""
-    return star_join(SALES, tables[SALES.fact.name], tables, **columns)
+    return star_join(SALES, tables[FACTS], tables, **columns)
 
 
 def sales_sums_with(tables: Frames, **columns: list[str]) -> DataFrame:
     """Like `sales_with`, but with only a `fact_count`, `quantity` and `sales_amount` that remain to be summed."""
     sums = {"fact_count": "1L", "quantity": "quantity", "sales_amount": "sales_amount"}
-    return star_join_sums(SALES, tables[SALES.fact.name], tables, sums, **columns)
+    return star_join_sums(SALES, tables[FACTS], tables, sums, **columns)

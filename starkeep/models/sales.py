@@ -160,3 +160,6 @@ SALES = StarModel(
         grain_source=ORDER_LINES.name,
     ),
 )
+
+FACTS = SALES.fact.name
+DIMENSION_TABLES = tuple(dimension.table.name for dimension in SALES.dimensions)

@@ -55,15 +55,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Collapse the copies of each row, and fail if two rows with the same key are not copies.
 
-    Copies are combined before the shuffle, and the result is partitioned by the key, so that a
-    following `unseen` needs no second shuffle.
+    Copies are combined before the shuffle, so any number of them is harmless.
     """
     others = [column for column in rows.columns if column not in key]
     if not others:
         return rows.distinct()
     digest = f"hash({', '.join(others)})"
-    firsts = [f"first({column}) AS {column}" for column in others]
-    merged = aggregate(rows, key, *firsts, f"min({digest}) = max({digest}) AS _alike")
+    values = [f"max({column}) AS {column}" for column in others]
+    merged = aggregate(rows, key, *values, f"min({digest}) = max({digest}) AS _alike")
     message = f"concat_ws(' ', 'different rows share {', '.join(key)}', {', '.join(f'string({k})' for k in key)})"
     return merged.where(f"IF(_alike, true, raise_error({message}))").drop("_alike")
 

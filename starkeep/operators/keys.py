@@ -32,9 +32,9 @@ def interleaved_keys(rows: DataFrame, key: str, after: int, identity: Sequence[s
     lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     *leading, last = identity
     spread = ", ".join([*leading, word_of(last) if dict(rows.dtypes)[last] == "bigint" else last])
-    placed = rows.selectExpr("*", f"pmod(xxhash64({spread}), {lanes}) AS _lane").selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _lane ORDER BY {', '.join(identity)}) - 1L AS _place"
-    )
+    order = ", ".join(dict.fromkeys([*identity, *rows.columns]))
+    in_lanes = rows.selectExpr("*", f"pmod(xxhash64({spread}), {lanes}) AS _lane")
+    placed = in_lanes.selectExpr("*", f"row_number() OVER (PARTITION BY _lane ORDER BY {order}) - 1L AS _place")
     number = f"(_place div {_KEYS_PER_TURN} * {lanes} + _lane) * {_KEYS_PER_TURN} + _place % {_KEYS_PER_TURN}"
     return placed.selectExpr(f"{after + 1} + {number} AS {key}", "* EXCEPT (_lane, _place)")
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starkeep.models.sales import SALES, order_details, order_headers
+from starkeep.models.sales import FACTS, SALES, order_details, order_headers
 from starkeep.operators.facts import READY, resolve_keys, triage
 from starkeep.operators.idsets import unseen_ids
 from starkeep.operators.joins import lookup
@@ -19,7 +19,6 @@ from starkeep.schema.star import CALENDAR, Frames
 from starkeep.sources.extracts import quarantine_rows
 from starkeep.warehouse.releases import Draft, Warehouse
 
-FACTS = SALES.fact.name
 LINE_COLUMNS = ("order_line_id", "order_id", "sku_number", "quantity", "unit_price")
 
 # What can keep a line out of the fact table, in the order in which it is reported.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
 from starkeep.locations import sales_sums_with
-from starkeep.models.sales import SALES
+from starkeep.models.sales import FACTS, SALES
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Field, Table
@@ -82,7 +82,7 @@ def summarise_new_facts(store: Warehouse, tables: Release) -> int:
 
     Fact keys only ever rise, so the highest serves as load number and older files are skipped unread.
     """
-    name, last = SALES.fact.name, store.latest().notes.get(_LAST_LOAD)
+    name, last = FACTS, store.latest().notes.get(_LAST_LOAD)
     facts = tables[name] if last is None else tables[name].where(f"{SALES.fact.key} > {last}")
     month = f"{month_key('calendar_date')} AS month_key"
     sales = sales_sums_with(ChainMap({name: facts}, tables), dim_date=[month], dim_product=["sku_number"])

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.money import MONEY
-from starkeep.models.sales import SALES, order_details
+from starkeep.models.sales import FACTS, SALES, order_details
 from starkeep.operators.facts import READY
 from starkeep.operators.joins import unseen
-from starkeep.plans.facts import FACTS, LINE_COLUMNS, append_ready_lines, triage_lines
+from starkeep.plans.facts import LINE_COLUMNS, append_ready_lines, triage_lines
 from starkeep.plans.phases import PhaseReport, run_phase
 from starkeep.runtime.frames import stack
 from starkeep.runtime.parallel import run_together

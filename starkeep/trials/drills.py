@@ -7,15 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.audits.rerun import rerun
+from starkeep.audits.rerun import rerun_latest
 from starkeep.functions.dates import timestamp
 from starkeep.functions.money import total
-from starkeep.locations import sales_tables
-from starkeep.models.sales import SALES
+from starkeep.models.sales import FACTS, SALES
 from starkeep.operators.versions import all_versions
-from starkeep.plans.facts import FACTS
 from starkeep.plans.phases import StepListener
-from starkeep.plans.refresh import catch_up, fact_load_times, now, refresh, refresh_warehouse
+from starkeep.plans.refresh import catch_up, fact_load_times, refresh, refresh_warehouse
 from starkeep.plans.setup import set_up
 from starkeep.reports.sales import named_sales
 from starkeep.runtime.frames import aggregate, row_counts, small_frame, stack
@@ -114,12 +112,9 @@ def refresh_rerun_check(spark: SparkSession, location: str, passes: int = 3) ->
 
     The first pass catches up with the source and the second with lost ledger rows; the third adds nothing.
     """
-    source = read_verified_extracts(spark, location, SALES.sources)
-    moment = source.latest_snapshot()
-    results = rerun(SALES, source.snapshot(moment), sales_tables(spark, location), moment or now(), passes)
     rows = [
         (result.number, name, count, result.after[name], count == result.after[name])
-        for result in results
+        for result in rerun_latest(spark, location, location, passes)
         for name, count in result.before.items()
     ]
     ddl = "pass_number int, table_name string, rows_before bigint, rows_after bigint, stable boolean"

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starkeep.functions.dates import month_key
 from starkeep.functions.hashing import hex_text
 from starkeep.locations import sales_source, sales_tables
-from starkeep.models.sales import ORDER_SOURCES, SALES
+from starkeep.models.sales import FACTS, ORDER_SOURCES, SALES
 from starkeep.operators.facts import READY
 from starkeep.operators.versions import MEMBER, VALIDITY_AS_TEXT, all_versions
 from starkeep.plans.backfill import backfill_history
-from starkeep.plans.facts import FACTS, triage_unloaded_lines
+from starkeep.plans.facts import triage_unloaded_lines
 from starkeep.plans.repair import rebuild_ledger, repair_dimensions, repair_facts
 from starkeep.plans.summary import MONTHLY_PRODUCT_SALES, merge_load, summarise_new_facts
 from starkeep.schema.star import LEDGER

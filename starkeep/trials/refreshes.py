@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.dates import timestamp_text
 from starkeep.locations import sales_with
-from starkeep.models.sales import SALES
+from starkeep.models.sales import FACTS, SALES
 from starkeep.models.supply import SUPPLY
 from starkeep.operators.facts import star_join
-from starkeep.plans.facts import FACTS
 from starkeep.plans.refresh import catch_up, fact_load_times, refresh_warehouse
 from starkeep.plans.setup import set_up
 from starkeep.runtime.frames import small_frame

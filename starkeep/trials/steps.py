@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.hashing import hex_text
 from starkeep.locations import sales_source, sales_tables
-from starkeep.models.sales import CUSTOMER, ORDER_SOURCES, PRODUCT, SALES, SALESPERSON
+from starkeep.models.sales import CUSTOMER, DIMENSION_TABLES, FACTS, ORDER_SOURCES, PRODUCT, SALES, SALESPERSON
 from starkeep.operators.idsets import unseen_ids
 from starkeep.operators.keys import consecutive_keys
 from starkeep.operators.versions import VALIDITY_AS_TEXT, common_columns
-from starkeep.plans.facts import FACTS, load_facts
+from starkeep.plans.facts import load_facts
 from starkeep.plans.load import Load, extend_calendar
 from starkeep.plans.phases import PhaseReport
 from starkeep.plans.refresh import run_step
@@ -24,8 +24,6 @@ from starkeep.sources.staging import stage_source
 from starkeep.trials.workspace import copied_warehouse, with_row_state
 from starkeep.warehouse.releases import Release
 
-DIMENSION_TABLES = [one.table.name for one in SALES.dimensions]
-
 
 def source_staging(spark: SparkSession, location: str) -> DataFrame:
     """Stage the six extracts; return per table how many rows were read, repeated, rejected and staged."""

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.locations import sales_source
-from starkeep.models.sales import ORDER_LINES, PRODUCT, SALES_ORDERS, STOCK_ITEMS
+from starkeep.models.sales import DIMENSION_TABLES, FACTS, ORDER_LINES, PRODUCT, SALES_ORDERS, STOCK_ITEMS
 from starkeep.operators.versions import VALIDITY_AS_TEXT
-from starkeep.plans.facts import FACTS
 from starkeep.streaming import facts, matching, totals
 from starkeep.streaming.replay import replay
 from starkeep.streaming.snapshots import SnapshotHistory
-from starkeep.trials.steps import DIMENSION_TABLES
 from starkeep.trials.workspace import copied_warehouse, empty_warehouse
 from starkeep.warehouse.releases import Warehouse
 

@@ -12,7 +12,7 @@ def test_refresh_validate_and_query(spark, tmp_path, capsys):
 
     assert main(["refresh", january, warehouse], spark) == 0
     assert "fact_sales +1" in capsys.readouterr().out
-    assert main(["validate", january, warehouse], spark) == 0
+    assert main(["validate", january, warehouse, "--rerun"], spark) == 0
     assert main(["query", "reports.sales.sales_star", warehouse, "--output", output], spark) == 0
     assert rows_of(spark.read.parquet(output), "customer_name", "product_name") == [("Acme", "Rope")]
 

@@ -15,6 +15,7 @@ from starkeep.audits.suite import ValidationFailed, validate
 from starkeep.functions.dates import END_OF_TIME
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import SALES
+from starkeep.models.sales_sql import CANDIDATES, LINES, SNAPSHOT_TABLES, times, units
 from starkeep.operators.keys import consecutive_keys
 from starkeep.plans.backfill import backfill_history
 from starkeep.plans.load import Load
@@ -183,6 +184,33 @@ def test_rollback_drill_goes_on_from_the_last_published_state(spark, tmp_path):
     ]
 
 
+def test_rollback_drill_equals_a_row_by_row_replay(spark, sample_location):
+    sql = database(sample_location).sql
+    current, known, loaded, versions, expected = {}, set(), set(), 0, []
+    for (moment,) in sql(f"WITH {times(*SNAPSHOT_TABLES)} SELECT snapshot_at FROM times ORDER BY 1").fetchall():
+        fits = f"{units('name')} <= name_limit AND coalesce({units('category')}, 0) <= 50"
+        found = f"SELECT dim_id, business_id, name, category, {fits} FROM candidates WHERE snapshot_at = '{moment}'"
+        members = {row[:2]: row[2:] for row in sql(f"WITH {CANDIDATES} {found}").fetchall()}
+        seen = f"""WITH {LINES} SELECT order_line_id, order_date IS NOT NULL AND amount IS NOT NULL,
+                                       customer_id, salesperson_person_id, stock_item_id
+                   FROM lines WHERE entered_at <= '{moment}' AND order_entered_at <= '{moment}'"""
+        outcome = (1, None)
+        reopened = [one for one in members if one in known and members[one] != current.get(one)]
+        if all(members[one][-1] for one in reopened):
+            current, outcome = {one: state for one, state in members.items() if one in known}, (0, 1)
+            versions += len(reopened)
+            lines = {
+                line_id: is_sound
+                for line_id, is_sound, *ids in sql(seen).fetchall()
+                if line_id not in loaded and all(one in members for one in enumerate(ids, 1))
+            }
+            if all(lines.values()) and all(members[one][-1] for one in members.keys() - known):
+                versions += len(members.keys() - known)
+                current, known, loaded, outcome = members, known | members.keys(), loaded | lines.keys(), (0, 0)
+        expected.append((moment, *outcome, versions, len(current), len(loaded)))
+    assert rows_of(refresh_rollback(spark, sample_location)) == expected
+
+
 def test_readers_never_see_half_a_phase(spark, sample_location):
     seen = {row[1]: row[2:] for row in rows_of(read_during_refresh(spark, sample_location))}
     assert seen["not started"] == seen["update written"] != seen["update published"]
