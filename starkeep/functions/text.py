@@ -2,12 +2,16 @@
 
 
 def utf16_length(text: str) -> str:
-    """Length in UTF-16 code units, the unit of the warehouse's limits: an emoji counts twice."""
-    return f"(octet_length(encode({text}, 'UTF-16LE')) div 2)"
+    """Length in UTF-16 code units, the unit of the warehouse's limits.
+
+    Only characters of four bytes, such as emoji, count twice. Text with no room for one is not encoded.
+    """
+    encoded = f"octet_length(encode({text}, 'UTF-16LE')) div 2"
+    return f"IF(octet_length({text}) - length({text}) < 3, length({text}), {encoded})"
 
 
 def longer_than(text: str, limit: int) -> str:
-    """Whether text exceeds a limit. No text has more units than bytes, so short values skip the encoding."""
+    """Whether text exceeds a limit. No text has more units than bytes, so short values are not measured."""
     return f"(octet_length({text}) > {limit} AND {utf16_length(text)} > {limit})"
 
 

@@ -75,6 +75,7 @@ ORDER_LINES = Table(
 )
 
 ORDER_SOURCES = (SALES_ORDERS.name, ORDER_LINES.name)
+LINE_DETAILS = ("order_line_id", "order_id", "stock_item_id AS sku_number", "quantity", "unit_price")
 
 
 def customer_members(source: Frames) -> DataFrame:
@@ -103,8 +104,7 @@ def order_headers(orders: DataFrame) -> DataFrame:
 
 def order_details(lines: DataFrame) -> DataFrame:
     """Each order line once."""
-    details = lines.selectExpr("order_line_id", "order_id", "stock_item_id AS sku_number", "quantity", "unit_price")
-    return one_per_key(details, ["order_line_id"])
+    return one_per_key(lines.selectExpr(*LINE_DETAILS), ["order_line_id"])
 
 
 def lines_with_headers(source: Frames) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starkeep.operators.joins import lookup
 from starkeep.runtime.frames import aggregate
-from starkeep.runtime.scratch import pin_and_measure
+from starkeep.runtime.scratch import checkpoint, observed
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -19,10 +19,13 @@ def lowest_connected(links: DataFrame) -> DataFrame:
 
     `links` has the columns `high` and `low`, the greater and the lesser of two connected nodes.
     """
-    links, seen = pin_and_measure(links.selectExpr("high", "low"), moved="count(*)")
-    while seen["moved"]:
-        links, seen = pin_and_measure(_small_star(_large_star(links)), moved="count_if(moved)")
-    return links.selectExpr("high AS node", "low AS root")
+    links = links.selectExpr("high", "low", "true AS moved")
+    while True:
+        links, seen = observed(links, moved="count_if(moved)")
+        links = checkpoint(links)
+        if not seen.get["moved"]:
+            return links.selectExpr("high AS node", "low AS root")
+        links = _small_star(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     join key would share its shuffle with the join and switch that off. `greatest(k, k)` is `k`, but
     the planner cannot tell; a broadcast join pays nothing for it.
     """
-    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+    for key in keys:
+        rows = rows.withColumn(key, F.expr(f"greatest({key}, {key})"))
+    return rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -35,20 +36,29 @@ MONTHLY_PRODUCT_SALES = Table(
 _LAST_LOAD = "last_summarised_load"
 
 
-def add_to_totals(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Combine rows with a table of totals, rewriting only the partitions that they fall into."""
+def totals_of(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows combined, by the formulas of a table of totals, into one per key."""
+    return aggregate(rows, table.unique, *(field.expression for field in table.fields if field.formula))
 
-    def combine(parts: DataFrame) -> DataFrame:
-        return aggregate(parts, table.unique, *(field.expression for field in table.fields if field.formula))
 
-    additions, seen = pin_and_measure(combine(rows), partitions=f"collect_set(string({table.partition_by}))")
+def pin_with_partitions(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Pin rows that are meant for a table, and name the partitions that they fall into."""
+    pinned, seen = pin_and_measure(rows, partitions=f"collect_set(string({table.partition_by}))")
+    return pinned, seen["partitions"]
+
+
+def add_totals(draft: Draft, table: Table, totals: DataFrame, partitions: Collection[str]) -> None:
+    """Merge new totals into stored ones, rewriting only the partitions that they fall into.
+
+    Both sides have one row per key, so ranges of keys are balanced. They serve the aggregation and
+    also leave each partition with few files.
+    """
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return totals_of(table, stored.unionByName(totals).repartitionByRange(*table.unique))
+
     draft.ensure(table.name)
-    # Both sides have one row per key by now. Ranges of keys serve the aggregation and give each partition few files.
-    draft.rewrite(
-        table.name,
-        seen["partitions"],
-        lambda stored: combine(stored.unionByName(additions).repartitionByRange(*table.unique)),
-    )
+    draft.rewrite(table.name, partitions, merge)
 
 
 def merge_load(store: Warehouse, sales: DataFrame, load_number: int) -> bool:
@@ -69,9 +79,9 @@ def merge_load(store: Warehouse, sales: DataFrame, load_number: int) -> bool:
         f"{load_number} AS first_load",
         f"{load_number} AS last_load",
     )
-    draft = Draft(release)
+    draft, table = Draft(release), MONTHLY_PRODUCT_SALES
     with temporary_pins():
-        add_to_totals(draft, MONTHLY_PRODUCT_SALES, rows)
+        add_totals(draft, table, *pin_with_partitions(table, totals_of(table, rows)))
     draft.notes[_LAST_LOAD] = load_number
     draft.publish("summary")
     return True

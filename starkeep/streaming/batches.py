@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.operators.joins import lookup, unseen
-from starkeep.runtime.scratch import pin_and_measure, temporary_pins
+from starkeep.operators.joins import lookup, one_per_key, unseen
+from starkeep.runtime.scratch import temporary_pins
 from starkeep.schema.tables import Table
 from starkeep.warehouse.releases import Draft, Warehouse
 
@@ -40,15 +40,16 @@ def publish_batches(
 
 @dataclass(frozen=True)
 class Batch:
-    """Pinned rows that are few beside the tables they meet, with the range of their integer keys."""
+    """Rows that are few beside the tables they meet, with the ranges of their integer keys."""
 
     rows: DataFrame
     ranges: Mapping[str, list[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Batch:
-        ranges = {key: f"array(coalesce(min({key}), 1), coalesce(max({key}), 0))" for key in keys}
-        return cls(*pin_and_measure(rows, **ranges))
+        """Measure a batch. A key without values gets a range that holds nothing."""
+        ranges = (f"array(coalesce(min({key}), 1), coalesce(max({key}), 0)) AS {key}" for key in keys)
+        return cls(rows, rows.selectExpr(*ranges).collect()[0].asDict())
 
     def matches_in(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of a table whose key occurs in the batch.
@@ -61,5 +62,5 @@ class Batch:
         return lookup(nearby, self.rows.select(key).distinct(), [key], "left_semi")
 
     def unseen_in(self, table: DataFrame, key: str) -> DataFrame:
-        """The rows of the batch whose key the table lacks."""
-        return unseen(self.rows, self.matches_in(table, key), [key])
+        """The rows of the batch whose key the table lacks, each once."""
+        return unseen(one_per_key(self.rows, [key]), self.matches_in(table, key), [key])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.money import MONEY
-from starkeep.models.sales import FACTS, SALES, order_details
+from starkeep.models.sales import FACTS, LINE_DETAILS, SALES
 from starkeep.operators.facts import READY
 from starkeep.operators.joins import unseen
 from starkeep.plans.facts import LINE_COLUMNS, append_ready_lines, triage_lines
@@ -47,7 +47,7 @@ def start_fact_stream(
 
     def apply(draft: Draft, arrived: DataFrame) -> None:
         draft.ensure(WAITING_LINES.name)
-        batch = Batch.of(order_details(arrived), "order_line_id", "order_id")
+        batch = Batch.of(arrived.selectExpr(*LINE_DETAILS), "order_line_id", "order_id")
         known = stack(draft[name].select("order_line_id") for name in (FACTS, WAITING_LINES.name))
         fresh = batch.unseen_in(known, "order_line_id")
         _load_or_keep(draft, triage_lines(fresh, batch.matches_in(orders, "order_id"), draft), draft.append)

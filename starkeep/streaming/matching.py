@@ -63,8 +63,7 @@ def _match(draft: Draft, arrived: DataFrame) -> None:
 
     def gather_lines() -> Batch:
         lines = arrived.where("NOT is_header AND order_id IS NOT NULL").selectExpr(*ORDER_LINES.columns)
-        candidates = one_per_key(lines.union(draft[EARLY_LINES.name]), ["order_line_id"])
-        return Batch.of(candidates, "order_line_id", "order_id")
+        return Batch.of(lines.union(draft[EARLY_LINES.name]), "order_line_id", "order_id")
 
     batch = run_together(spark, {"headers": remember_headers, "lines": gather_lines})["lines"]
     headers = one_per_key(batch.matches_in(draft[KNOWN_HEADERS.name], "order_id"), ["order_id"])

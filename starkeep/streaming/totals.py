@@ -11,9 +11,8 @@ from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
 from starkeep.models.sales import AMOUNT
 from starkeep.operators.joins import lookup, one_per_key
-from starkeep.plans.summary import add_to_totals
+from starkeep.plans.summary import add_totals, pin_with_partitions, totals_of
 from starkeep.runtime.parallel import run_together
-from starkeep.runtime.scratch import pin
 from starkeep.schema.tables import Field, Table
 from starkeep.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, publish_batches
 from starkeep.warehouse.releases import Draft, Warehouse
@@ -55,9 +54,10 @@ def start_daily_totals(
 
     def apply(draft: Draft, arrived: DataFrame) -> None:
         draft.ensure(COUNTED_LINES.name)
-        batch = Batch.of(one_per_key(arrived, ["order_line_id"]), "order_line_id", "order_id")
+        batch = Batch.of(arrived, "order_line_id", "order_id")
         fresh = batch.unseen_in(draft[COUNTED_LINES.name], "order_line_id")
-        counted = pin(lookup(fresh, one_per_key(batch.matches_in(dated, "order_id"), ["order_id"]), ["order_id"]))
+        headers = one_per_key(batch.matches_in(dated, "order_id"), ["order_id"])
+        counted, months = pin_with_partitions(DAILY_PRODUCT_SALES, lookup(fresh, headers, ["order_id"]))
         additions = counted.selectExpr(
             "order_date",
             "stock_item_id",
@@ -68,7 +68,7 @@ def start_daily_totals(
         )
         jobs = {
             "remember": partial(draft.append, COUNTED_LINES.name, counted),
-            "add": partial(add_to_totals, draft, DAILY_PRODUCT_SALES, additions),
+            "add": partial(add_totals, draft, DAILY_PRODUCT_SALES, totals_of(DAILY_PRODUCT_SALES, additions), months),
         }
         run_together(store.spark, jobs)
 
