@@ -142,13 +142,13 @@ def _chosen(tables: Iterable[Table], names: Iterable[str] | None) -> list[Table]
 
 def _file_problems(spark: SparkSession, folder: Folder, table: Table) -> list[str]:
     name = f"{table.name}.parquet"
-    entries = folder.names(name)
-    if not entries:
+    if not folder.exists(name):
         return [f"{table.name} is missing"]
     found = dict(spark.read.parquet(folder.path(name)).dtypes)
-    # A column that is kept in folder names has no stored type to contradict the declared one.
-    in_folder_names = {entry.partition("=")[0] for entry in entries}
-    return _column_problems(table, found | {f.name: f.type for f in table.fields if f.name in in_folder_names})
+    # Snapshot times that are kept in folder names have no stored type, and Spark guesses one with a zone.
+    if found.get(SNAPSHOT_AT) == "timestamp" and any(one.startswith(f"{SNAPSHOT_AT}=") for one in folder.names(name)):
+        found[SNAPSHOT_AT] = "timestamp_ntz"
+    return _column_problems(table, found)
 
 
 def _column_problems(table: Table, found: Mapping[str, str]) -> list[str]:

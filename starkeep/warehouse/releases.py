@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -51,13 +52,21 @@ class Warehouse:
         # Written folders never change, so their listings can be reused.
         self.read = lru_cache(maxsize=64)(self._read)
 
-    def release_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self.folder.names(_MARKERS) if name.endswith(".json")]
+    def release_numbers(self) -> range:
+        """The numbers of all publications. They run from 1 without gaps, so a few probes find the last."""
+
+        def is_unused(number: int) -> bool:
+            return not self.folder.exists(_marker_name(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return range(1, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused))
 
     def latest(self) -> Release:
         """The published state. It stays as it is, whatever is published afterwards."""
         if numbers := self.release_numbers():
-            return self.release(max(numbers))
+            return self.release(numbers[-1])
         plain = {name: f"{name}.parquet" for name in self.tables}
         return Release(self, {name: StoredTable({at: None}) for name, at in plain.items() if self.folder.exists(at)})
 
@@ -267,14 +276,15 @@ class Draft(TableSet):
         ordered.write.partitionBy(*parts).parquet(self.warehouse.folder.path(folder))
 
         measured, highest = seen.get, self._entry(name).highest_key
-        written = self._leaves(folder) if measured["count"] else {}
-        highest = None if highest is None else max(highest, measured["highest"])
-        self.stored[name] = StoredTable({**kept, **written}, highest)
+        folders = dict(kept)
+        if measured["count"]:
+            folders |= self._partition_folders(folder) if parts else {folder: None}
+        self.stored[name] = StoredTable(folders, None if highest is None else max(highest, measured["highest"]))
         return measured["count"]
 
-    def _leaves(self, folder: str) -> dict[str, str | None]:
+    def _partition_folders(self, folder: str) -> dict[str, str | None]:
         children = (child for child in self.warehouse.folder.names(folder) if child.startswith(f"{_PART}="))
-        return {f"{folder}/{child}": child.partition("=")[2] for child in children} or {folder: None}
+        return {f"{folder}/{child}": child.partition("=")[2] for child in children}
 
 
 def _marker_name(number: int) -> str:

@@ -45,7 +45,7 @@ def test_a_summary_that_follows_loads_equals_one_made_at_once(spark, odd_locatio
         return rows_of(store.latest()[MONTHLY_PRODUCT_SALES.name].drop("first_load", "last_load"))
 
     assert totals(following) == totals(at_once)
-    assert following.release_numbers() == [1, 2]
+    assert following.latest().number == 2
 
 
 def test_another_star_loads_once_through_the_same_entry_point(spark, odd_location, tmp_path):

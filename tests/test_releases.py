@@ -40,6 +40,12 @@ def test_readers_see_only_what_was_published_when_they_started(warehouse):
     assert rows_of(warehouse.latest()["sales"]) == [(1, 1)]
 
 
+def test_the_latest_of_any_number_of_releases_is_found(warehouse):
+    for number in range(2, 19):
+        Draft(warehouse.latest()).publish("unchanged")
+        assert warehouse.latest().number == number
+
+
 def test_a_second_writer_cannot_overwrite_the_first(warehouse):
     first, second = draft_with(warehouse, (1, 1)), draft_with(warehouse, (2, 1))
     first.publish("first")
@@ -94,7 +100,7 @@ def test_setup_keeps_empty_tables_and_refuses_when_one_is_lost(spark, warehouse,
     damaged = Warehouse(spark, str(tmp_path / "damaged"), [SALES, NOTES])
     with pytest.raises(MissingTables, match="lacks notes"):
         set_up(damaged).raise_if_refused()
-    assert damaged.release_numbers() == warehouse.release_numbers() == [1]
+    assert damaged.release_numbers() == warehouse.release_numbers() == range(1, 2)
 
 
 def test_compaction_keeps_the_rows(warehouse):
