@@ -22,8 +22,9 @@ def duplicate_current_versions(model: StarModel, tables: Frames) -> DataFrame:
     """Business ids with several current versions."""
     current = all_versions(model.dimensions, tables).where("is_current")
     keys = ("min(surrogate_key) AS lowest_key", "max(surrogate_key) AS highest_key")
+    code = dimension_code(model, codes.DUPLICATE_CURRENT)
     return duplicates(current, MEMBER, *keys, count_as="current_versions").selectExpr(
-        *MEMBER, dimension_code(model, codes.DUPLICATE_CURRENT), "current_versions", "lowest_key", "highest_key"
+        "dimension", "business_id", code, "current_versions", "lowest_key", "highest_key"
     )
 
 

@@ -55,7 +55,7 @@ def detect_changes(
     conflict = "raise_error(concat('different members of dimension ', dim_id, ' share the id ', business_key))"
     per_id = aggregate(
         stack(evidence),
-        ["dim_id", "business_key"],
+        ["business_key", "dim_id"],
         *(f"max({slot}) AS {slot}" for dimension in dimensions for slot in _slots(dimension).values()),
         f"IF(min(member_hash) <> max(member_hash), {conflict}, max(member_hash)) AS row_hash",
         "max(is_current) IS NOT NULL AS has_version",

@@ -55,7 +55,7 @@ def state_changes(
     """
     runs = join_touching(until_next_snapshot(members, times), [*member, *state])
     values = f"struct({', '.join(state)})"
-    ended = runs.where(f"valid_to <> {OPEN_END}").selectExpr(*member, "valid_to AS snapshot_at", f"{values} AS old")
-    begun = runs.where(f"valid_from > {timestamp(min(times, default=None))}")
-    begun = begun.selectExpr(*member, "valid_from AS snapshot_at", f"{values} AS new")
-    return ended.join(begun, [*member, "snapshot_at"], "full")
+    events = f"stack(2, valid_to, {values}, NULL, valid_from, NULL, {values}) AS (snapshot_at, old, new)"
+    after_first = f"snapshot_at > {timestamp(min(times, default=None))} AND snapshot_at <> {OPEN_END}"
+    changes = runs.selectExpr(*member, events).where(after_first)
+    return aggregate(changes, [*member, "snapshot_at"], "max(old) AS old", "max(new) AS new")

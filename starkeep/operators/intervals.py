@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starkeep.functions.dates import OPEN_END, first_midnight
 from starkeep.operators.joins import splittable
 from starkeep.operators.ordered import scan
-from starkeep.runtime.frames import aggregate
+from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.scratch import pin, pin_and_measure
 
 _RANKS_PER_BLOCK = 256
 
@@ -49,7 +50,8 @@ def _sweep(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:
         *member, key, "valid_from", "valid_to", "stack(2, valid_from, 1, valid_to, 0) AS (moment, is_start)"
     )
     counts = {"started": "is_start", "upright": "IF(valid_from <= valid_to, is_start, 0)"}
-    return scan(bounds, within=member, order_by=["moment", "is_start", "valid_to", key], sums=counts)
+    # At one moment ends come before starts, so versions that only touch never meet.
+    return scan(bounds, within=member, order_by=["moment", "is_start", "valid_to", "valid_from", key], sums=counts)
 
 
 def _meet(swept: DataFrame, starts: DataFrame, member: Sequence[str], key: str) -> DataFrame:
@@ -71,20 +73,40 @@ def _meet(swept: DataFrame, starts: DataFrame, member: Sequence[str], key: str)
 def daily_timeline(versions: DataFrame, member: Sequence[str], key: str, columns: Sequence[str] = ()) -> DataFrame:
     """Disjoint spans of days, `from_day` up to `until_day`, each with the version in force at their midnights.
 
-    Where versions overlap, the highest key wins. Versions are reduced to whole days first, so a
-    member has no more spans than there are days on which it changed.
+    Where versions overlap, the highest key wins. Versions are reduced to whole days first, so what
+    a member brings to the window is bounded by the calendar. Most spans overlap nothing and are then
+    final. The others form islands of overlapping spans, which are resolved one by one.
     """
     spans = aggregate(
         versions,
-        [*member, f"{first_midnight('valid_from')} AS first_day", f"{first_midnight('valid_to')} AS end_day"],
-        f"max({key}) AS {key}",
-    ).where("first_day < end_day")
-    cuts = spans.selectExpr(*member, "explode(array(first_day, end_day)) AS from_day").distinct()
-    following = f"lead(from_day) OVER (PARTITION BY {', '.join(member)} ORDER BY from_day)"
-    pieces = splittable(cuts.selectExpr("*", f"{following} AS until_day"), member)
-    covered = splittable(spans.join(pieces, list(member)).where("first_day <= from_day AND from_day < end_day"), member)
-    winners = aggregate(covered, [*member, "from_day", "until_day"], f"max({key}) AS {key}")
-    return winners.join(versions.selectExpr(*member, key, *columns), [*member, key]) if columns else winners
+        [*member, f"{first_midnight('valid_from')} AS from_day", f"{first_midnight('valid_to')} AS until_day"],
+        f"max(struct({', '.join([key, *columns])})) AS version",
+    ).where("from_day < until_day")
+    in_order = f"PARTITION BY {', '.join(member)} ORDER BY from_day, until_day"
+    covered_until = f"max(until_day) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    linked = spans.selectExpr(
+        "*",
+        f"(from_day < {covered_until}) IS TRUE AS meets_earlier",
+        f"(lead(from_day) OVER ({in_order}) < until_day) IS TRUE AS meets_later",
+    )
+    islands = linked.selectExpr(
+        *spans.columns,
+        "meets_earlier OR meets_later AS is_contested",
+        f"count_if(NOT meets_earlier) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS island",
+    )
+    islands, seen = pin_and_measure(islands, contested="count_if(is_contested)")
+    parts = [islands.where("NOT is_contested")]
+    if seen["contested"]:
+        parts.append(pin(_winners(islands.where("is_contested"), [*member, "island"])))
+    return stack(part.selectExpr(*member, "from_day", "until_day", "version.*") for part in parts)
+
+
+def _winners(spans: DataFrame, island: Sequence[str]) -> DataFrame:
+    """Cut each island wherever a span starts or ends, and give every piece the highest version that covers it."""
+    cuts = spans.selectExpr(*island, "explode(array(from_day, until_day)) AS cut").distinct()
+    pieces = cuts.selectExpr("*", f"lead(cut) OVER (PARTITION BY {', '.join(island)} ORDER BY cut) AS next_cut")
+    covering = spans.join(splittable(pieces, island), list(island)).where("from_day <= cut AND cut < until_day")
+    return aggregate(covering, [*island, "cut AS from_day", "next_cut AS until_day"], "max(version) AS version")
 
 
 def join_as_of(rows: DataFrame, day: str, timeline: DataFrame, member: Sequence[str]) -> DataFrame:

@@ -34,7 +34,7 @@ def entries_from_versions(dimension: Dimension, versions: DataFrame) -> DataFram
 def overwrite_hashes(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The ledger, with each row whose hash differs from its member's entry taking that hash and time."""
     fresh = entries.selectExpr("dim_id", "business_key", "row_hash AS new_hash", "logged_at AS new_time")
-    return lookup(ledger, fresh, ["dim_id", "business_key"], "left").selectExpr(
+    return lookup(ledger, fresh, ["business_key", "dim_id"], "left").selectExpr(
         "ledger_key",
         "dim_id",
         "business_key",

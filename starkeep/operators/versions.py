@@ -13,8 +13,9 @@ from starkeep.operators.joins import lookup
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.schema.star import Dimension, Frames
 
-# The columns that identify a member once several dimensions are stacked.
-MEMBER = ("dimension", "business_id")
+# The columns that identify a member once several dimensions are stacked. The id comes first
+# because Spark sorts fastest when the leading column already tells most rows apart.
+MEMBER = ("business_id", "dimension")
 
 VALIDITY_AS_TEXT = tuple(f"{timestamp_text(bound)} AS {bound}" for bound in ("valid_from", "valid_to"))
 

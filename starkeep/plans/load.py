@@ -34,7 +34,7 @@ class Changes:
 
     def __init__(self, dimensions: Sequence[Dimension], detected: DataFrame):
         self.dimensions = dimensions
-        member = ("dim_id", "business_key")
+        member = ("business_key", "dim_id")
         # Partitions, and so the written files, are sized for the changes and not for the whole snapshot.
         pending = detected.where("change_kind NOT IN ('unchanged', 'absent')").hint("rebalance", *member)
         self._rows = checkpoint(pending.sortWithinPartitions(*member))

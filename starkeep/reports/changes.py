@@ -66,7 +66,8 @@ def snapshot_change_feed(spark: SparkSession, location: str) -> DataFrame:
     changes = state_changes(members, MEMBER, ["member_name", "category_name", "category_id"], archive.snapshot_times())
     same_category = "old.category_name <=> new.category_name"
     return changes.where(f"NOT (old.member_name <=> new.member_name AND {same_category})").selectExpr(
-        *MEMBER,
+        "dimension",
+        "business_id",
         "snapshot_at",
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_kind",
         "old.member_name AS old_name",

@@ -13,7 +13,6 @@ from starkeep.operators.intervals import daily_timeline, join_as_of
 from starkeep.operators.ordered import scan
 from starkeep.operators.versions import MEMBER, VALIDITY_AS_TEXT, all_versions, current_key_map, current_members
 from starkeep.runtime.frames import aggregate, stack
-from starkeep.runtime.scratch import pin
 from starkeep.schema.star import Dimension, Frames
 
 
@@ -84,7 +83,7 @@ def members_in_force_by_month(spark: SparkSession, location: str) -> DataFrame:
     )
     steps = spans.where("enters < leaves").selectExpr(*MEMBER, "stack(2, enters, 1, leaves, -1) AS (month_start, step)")
     per_member = aggregate(steps, [*MEMBER, "month_start"], "sum(step) AS step").selectExpr(
-        "*", "sum(step) OVER (PARTITION BY dimension, business_id ORDER BY month_start) AS in_force"
+        "*", "sum(step) OVER (PARTITION BY business_id, dimension ORDER BY month_start) AS in_force"
     )
     names = ", ".join(f"'{one.name}'" for one in SALES.dimensions)
     months = tables["dim_date"].where("day(calendar_date) = 1")
@@ -138,7 +137,7 @@ def fact_binding_drift(spark: SparkSession, location: str) -> DataFrame:
 def _timelines(tables: Frames, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
     """Each dimension's daily timeline with its tracked attributes, all worked out in one job."""
     names = ["member_name", "category_name"]
-    spans = pin(daily_timeline(all_versions(dimensions, tables), MEMBER, "surrogate_key", names))
+    spans = daily_timeline(all_versions(dimensions, tables), MEMBER, "surrogate_key", names)
     return {
         one: spans.where(f"dimension = '{one.name}'").selectExpr(
             f"business_id AS {one.business_key}",

@@ -151,7 +151,7 @@ class StarModel:
             ),
             unique=("dim_id", "business_key"),
             checks=(Rule("dim_id", "domain", f"dim_id NOT IN ({dim_ids})"),),
-            sort_by=("dim_id", "business_key"),
+            sort_by=("business_key",),
         )
 
     @cached_property

@@ -9,7 +9,7 @@ from starkeep.functions.hashing import hex_text
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import FACTS, ORDER_SOURCES, SALES
 from starkeep.operators.facts import READY
-from starkeep.operators.versions import MEMBER, VALIDITY_AS_TEXT, all_versions
+from starkeep.operators.versions import VALIDITY_AS_TEXT, all_versions
 from starkeep.plans.backfill import backfill_history
 from starkeep.plans.facts import triage_unloaded_lines
 from starkeep.plans.repair import rebuild_ledger, repair_dimensions, repair_facts
@@ -25,7 +25,7 @@ def history_backfill(spark: SparkSession, location: str) -> DataFrame:
     archive = read_verified_extracts(spark, location, SALES.sources, SALES.member_sources)
     backfill_history(SALES, archive, warehouse).raise_on_failure()
     return all_versions(SALES.dimensions, warehouse.latest()).selectExpr(
-        *MEMBER, *VALIDITY_AS_TEXT, "is_current", "member_name", "category_name", "surrogate_key"
+        "dimension", "business_id", *VALIDITY_AS_TEXT, "is_current", "member_name", "category_name", "surrogate_key"
     )
 
 
