@@ -102,7 +102,7 @@ def ledger_disagreements(dimension: Dimension, versions: DataFrame, ledger: Data
 
 def dimension_code(model: StarModel, first_code: int) -> str:
     """A `code` column that counts up from the first code in the order of the dimensions."""
-    cases = " ".join(f"WHEN '{one.name}' THEN {code}" for code, one in enumerate(model.dimensions, first_code))
+    cases = " ".join(f"WHEN '{dim.name}' THEN {code}" for code, dim in enumerate(model.dimensions, first_code))
     return f"CASE dimension {cases} END AS code"
 
 
@@ -151,7 +151,7 @@ def warehouse_value_check(spark: SparkSession, location: str) -> DataFrame:
 def ledger_drift(spark: SparkSession, location: str) -> DataFrame:
     """Ids on which ledger and dimension disagree, which would make a refresh miss a change or invent one."""
     tables = sales_tables(spark, location)
-    return stack(ledger_disagreements(one, tables[one.table.name], tables[LEDGER]) for one in SALES.dimensions)
+    return stack(ledger_disagreements(dim, tables[dim.table.name], tables[LEDGER]) for dim in SALES.dimensions)
 
 
 def calendar_check(spark: SparkSession, location: str) -> DataFrame:

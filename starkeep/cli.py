@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.audits.rerun import rerun_latest
 from starkeep.audits.suite import validation_suite
@@ -52,13 +52,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, run, *positional: str, has_model: bool = True) -> argparse.ArgumentParser:
-        one = commands.add_parser(name, help=purpose, description=purpose)
+        added = commands.add_parser(name, help=purpose, description=purpose)
         for argument in positional:
-            one.add_argument(argument)
+            added.add_argument(argument)
         if has_model:
-            one.add_argument("--model", choices=MODELS, default="sales")
-        one.set_defaults(run=run)
-        return one
+            added.add_argument("--model", choices=MODELS, default="sales")
+        added.set_defaults(run=run)
+        return added
 
     loads = {name: command(name, purpose, _load, "source", "warehouse") for name, purpose in LOADS.items()}
     loads["refresh"].add_argument("--load-time", type=datetime.fromisoformat, help="default: the snapshot's time")
@@ -73,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "run a report, audit or trial", _query, "name", "location", has_model=False)
     query.epilog = "Example: starkeep query reports.sales.sales_star /data/warehouse"
     query.add_argument("--source", help="where the extracts are, for a job that compares them with the warehouse")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    sql = command("sql", "run a Spark SQL query on the published tables", _sql, "warehouse", "statement")
+    for reader in (query, sql):
+        reader.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     return parser
 
 
@@ -111,7 +113,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     results.show()
     codes = [row.code for row in results.where("NOT passed").collect()]
     if options.rerun and not codes:
-        codes = [one.code for one in rerun_latest(spark, options.warehouse, options.source, passes=1) if one.code]
+        codes = [run.code for run in rerun_latest(spark, options.warehouse, options.source, passes=1) if run.code]
     print(f"failed: {codes}" if codes else "all checks passed")
     return FAILURE if codes else SUCCESS
 
@@ -119,7 +121,16 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     module, _, name = options.name.rpartition(".")
     job = getattr(importlib.import_module(f"starkeep.{module}"), name)
-    result = job(spark, options.location, **({"source_location": options.source} if options.source else {}))
+    source = {"source_location": options.source} if options.source else {}
+    return _deliver(job(spark, options.location, **source), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    _warehouse(spark, options).latest().create_views()
+    return _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import OPEN_END, timestamp, timestamp_text
 from starkeep.operators.joins import lookup
+from starkeep.operators.ordered import scan
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.schema.star import Dimension, Frames
 
@@ -49,6 +50,13 @@ def current_members(dimension: Dimension, versions: DataFrame) -> DataFrame:
     return versions.where("is_current").selectExpr(dimension.business_key, *attributes)
 
 
+def member_history(dimension: Dimension, versions: DataFrame, business_id: int) -> DataFrame:
+    """Every version of one member, with a `version_number` that counts from the oldest."""
+    own = versions.where(f"{dimension.business_key} = {int(business_id)}")
+    oldest_first = ["valid_from", dimension.key]
+    return scan(own, within=[dimension.business_key], order_by=oldest_first, sums={"version_number": "1"})
+
+
 def current_key_map(dimension: Dimension, versions: DataFrame) -> DataFrame:
     """Each id's current surrogate key. Should damage have left several, the highest counts."""
     return aggregate(

@@ -163,7 +163,7 @@ class Load:
     def _member_jobs(self, draft: Draft, changes: Changes, opening: str, edit: bool, log: bool) -> dict[str, Callable]:
         """The writes that open versions and, on request, edit stored rows and log unseen members."""
         write = partial(self._write_versions, draft, changes)
-        jobs = {one.table.name: partial(write, one, opening, edit) for one in changes.dimensions}
+        jobs = {dim.table.name: partial(write, dim, opening, edit) for dim in changes.dimensions}
         return {**jobs, LEDGER: partial(self._write_ledger, draft, changes, edit, log)}
 
     def _write_versions(self, draft: Draft, changes: Changes, dimension: Dimension, opening: str, edit: bool) -> int:

@@ -99,5 +99,10 @@ def _faults(draft: Draft, name: str) -> list[str]:
 
 
 def _cause(error: Exception) -> str:
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.partition("\n")[0]
+    """One line. Spark wraps what went wrong in several layers of "job failed", so the innermost is taken."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error).partition("\n")[0]
+    innermost = error.java_exception
+    while innermost.getCause() is not None:
+        innermost = innermost.getCause()
+    return innermost.toString().partition("\n")[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,12 +21,16 @@ from starkeep.warehouse.releases import Warehouse
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """How a refresh went. `populate` is None if it was skipped, and `quarantine_run` if nothing was screened."""
+    """How a refresh went, and the release that it left as the latest.
+
+    `populate` is None if it was skipped, and `quarantine_run` if nothing was screened.
+    """
 
     load_time: datetime
     update: PhaseReport
     populate: PhaseReport | None
     quarantine_run: str | None
+    release_number: int
 
     @property
     def phases(self) -> list[PhaseReport]:
@@ -70,7 +74,7 @@ def refresh(
         return Load(model, source, warehouse, load_time, **options).update_then_populate()
 
     phases, quarantine_run = with_screening(warehouse, snapshot, run) if screen else (run(snapshot), None)
-    return RefreshReport(load_time, *phases, quarantine_run)
+    return RefreshReport(load_time, *phases, quarantine_run, warehouse.latest().number)
 
 
 def run_step(
@@ -85,16 +89,18 @@ def run_step(
     return with_screening(warehouse, source.snapshot(moment), run)[0]
 
 
-def catch_up(model: StarModel, archive: Extracts, warehouse: Warehouse, **options) -> Iterator[RefreshReport]:
+def catch_up(model: StarModel, archive: Extracts, warehouse: Warehouse, **options) -> list[RefreshReport]:
     """Refresh once per snapshot, oldest first, each time seeing only what had been entered by then.
 
     Snapshots that the warehouse has finished are passed over, so an interrupted series resumes at the
-    snapshot where it stopped. `options` are those of `refresh`.
+    snapshot where it stopped. A failed run does not end the series. `options` are those of `refresh`.
     """
     last = warehouse.latest()
-    for moment in archive.snapshot_times():
-        if moment >= (last.load_time or moment) and moment.isoformat() != last.notes.get(REFRESHED_AT):
-            yield refresh(model, archive.as_seen_at(moment), warehouse, moment, **options)
+    return [
+        refresh(model, archive.as_seen_at(moment), warehouse, moment, **options)
+        for moment in archive.snapshot_times()
+        if moment >= (last.load_time or moment) and moment.isoformat() != last.notes.get(REFRESHED_AT)
+    ]
 
 
 def fact_load_times(model: StarModel, warehouse: Warehouse) -> str:

@@ -30,8 +30,8 @@ def repair_dimensions(model: StarModel, warehouse: Warehouse) -> PhaseReport:
         return draft.overwrite(name, repair_timeline(draft[name], [dimension.business_key], dimension.key))
 
     def write(draft: Draft) -> dict[str, int]:
-        draft.find_highest_keys([one.table.name for one in model.dimensions])
-        run_together(warehouse.spark, {one.name: partial(rewrite, draft, one) for one in model.dimensions})
+        draft.find_highest_keys([dim.table.name for dim in model.dimensions])
+        run_together(warehouse.spark, {dim.name: partial(rewrite, draft, dim) for dim in model.dimensions})
         audits = (integrity.duplicate_current_versions, integrity.invalid_intervals, integrity.overlapping_versions)
         _require_no_findings(warehouse.spark, {audit.__name__: partial(audit, model, draft) for audit in audits})
         return {}
@@ -66,7 +66,7 @@ def rebuild_ledger(model: StarModel, warehouse: Warehouse) -> PhaseReport:
 
     def write(draft: Draft) -> dict[str, int]:
         draft.ensure(table.name)
-        entries = stack(entries_from_versions(one, draft[one.table.name]) for one in model.dimensions)
+        entries = stack(entries_from_versions(dim, draft[dim.table.name]) for dim in model.dimensions)
         return {table.name: draft.overwrite(table.name, with_new_keys(draft, table.name, entries))}
 
     return run_phase("ledger rebuild", warehouse.latest(), write)

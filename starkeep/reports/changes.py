@@ -36,15 +36,15 @@ def dimension_members(spark: SparkSession, location: str) -> DataFrame:
     """The members that the latest snapshot offers to the three dimensions, with their fingerprints."""
     snapshot = sales_source(spark, location, SALES.member_sources).latest().screened()
     return stack(
-        one.members(snapshot).selectExpr(*common_columns(one), f"{hex_digest(one.payload)} AS row_hash")
-        for one in SALES.dimensions
+        dim.members(snapshot).selectExpr(*common_columns(dim), f"{hex_digest(dim.payload)} AS row_hash")
+        for dim in SALES.dimensions
     ).distinct()
 
 
 def member_change_detection(spark: SparkSession, location: str, source_location: str | None = None) -> DataFrame:
     """Preview a refresh: what the latest snapshot means for every id that source or warehouse knows."""
     snapshot = sales_source(spark, source_location or location, SALES.member_sources).latest().screened()
-    names = ", ".join(f"{one.dim_id}, '{one.name}'" for one in SALES.dimensions)
+    names = ", ".join(f"{dim.dim_id}, '{dim.name}'" for dim in SALES.dimensions)
     changes = detect_changes(SALES.dimensions, snapshot, sales_tables(spark, location))
     return changes.selectExpr(f"map({names})[dim_id] AS dimension", "business_key AS business_id", "change_kind")
 
@@ -58,10 +58,10 @@ def snapshot_change_feed(spark: SparkSession, location: str) -> DataFrame:
     archive = sales_source(spark, location, SALES.member_sources)
     storable = archive.screened()
     members = stack(
-        one.members(storable).selectExpr(
-            *common_columns(one), "snapshot_at", *(["customer_category_id AS category_id"] if one is CUSTOMER else [])
+        dim.members(storable).selectExpr(
+            *common_columns(dim), "snapshot_at", *(["customer_category_id AS category_id"] if dim is CUSTOMER else [])
         )
-        for one in SALES.dimensions
+        for dim in SALES.dimensions
     )
     changes = state_changes(members, MEMBER, ["member_name", "category_name", "category_id"], archive.snapshot_times())
     same_category = "old.category_name <=> new.category_name"

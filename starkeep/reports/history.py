@@ -11,7 +11,14 @@ from starkeep.locations import sales_source, sales_tables, sales_versions, sales
 from starkeep.models.sales import CUSTOMER, SALES, SALESPERSON, order_headers
 from starkeep.operators.intervals import daily_timeline, join_as_of
 from starkeep.operators.ordered import scan
-from starkeep.operators.versions import MEMBER, VALIDITY_AS_TEXT, all_versions, current_key_map, current_members
+from starkeep.operators.versions import (
+    MEMBER,
+    VALIDITY_AS_TEXT,
+    all_versions,
+    current_key_map,
+    current_members,
+    member_history,
+)
 from starkeep.runtime.frames import aggregate, stack
 from starkeep.schema.star import Dimension, Frames
 
@@ -25,22 +32,20 @@ def current_key_maps(spark: SparkSession, location: str) -> DataFrame:
     """The surrogate key that a new fact would get for each business id, and how many versions compete for it."""
     tables = sales_tables(spark, location)
     return stack(
-        current_key_map(one, tables[one.table.name]).selectExpr(
-            f"'{one.name}' AS dimension",
-            f"{one.business_key} AS business_id",
-            f"{one.key} AS surrogate_key",
+        current_key_map(dim, tables[dim.table.name]).selectExpr(
+            f"'{dim.name}' AS dimension",
+            f"{dim.business_key} AS business_id",
+            f"{dim.key} AS surrogate_key",
             "current_versions",
         )
-        for one in SALES.dimensions
+        for dim in SALES.dimensions
     )
 
 
 def customer_history(spark: SparkSession, location: str, customer_id: int = 123) -> DataFrame:
     """Every version of one customer, numbered from the oldest."""
-    versions = sales_tables(spark, location)["dim_customer"].where(f"customer_id = {int(customer_id)}")
-    numbered = scan(versions, within=["customer_id"], order_by=["valid_from", "customer_key"], sums={"number": "1"})
-    return numbered.selectExpr(
-        "number AS version_number", "customer_key", "customer_id", *CUSTOMER.tracked, *VALIDITY_AS_TEXT, "is_current"
+    return member_history(CUSTOMER, sales_tables(spark, location)["dim_customer"], customer_id).selectExpr(
+        "version_number", "customer_key", "customer_id", *CUSTOMER.tracked, *VALIDITY_AS_TEXT, "is_current"
     ).orderBy("version_number")
 
 
@@ -85,7 +90,7 @@ def members_in_force_by_month(spark: SparkSession, location: str) -> DataFrame:
     per_member = aggregate(steps, [*MEMBER, "month_start"], "sum(step) AS step").selectExpr(
         "*", "sum(step) OVER (PARTITION BY business_id, dimension ORDER BY month_start) AS in_force"
     )
-    names = ", ".join(f"'{one.name}'" for one in SALES.dimensions)
+    names = ", ".join(f"'{dim.name}'" for dim in SALES.dimensions)
     months = tables["dim_date"].where("day(calendar_date) = 1")
     events = [
         per_member.selectExpr("dimension", "month_start", "step", "int(in_force > 0) - int(in_force > step) AS joined"),
@@ -106,28 +111,28 @@ def order_versions_as_of(spark: SparkSession, location: str, source_location: st
     tables = sales_tables(spark, location)
     orders = order_headers(sales_source(spark, source_location or location, ["sales_orders"])["sales_orders"])
     dimensions = (CUSTOMER, SALESPERSON)
-    for one, timeline in _timelines(tables, dimensions).items():
-        orders = join_as_of(orders, "order_date", timeline, [one.business_key])
-    return orders.drop(*(one.business_key for one in dimensions))
+    for dim, timeline in _timelines(tables, dimensions).items():
+        orders = join_as_of(orders, "order_date", timeline, [dim.business_key])
+    return orders.drop(*(dim.business_key for dim in dimensions))
 
 
 def fact_binding_drift(spark: SparkSession, location: str) -> DataFrame:
     """Facts whose stored version, bound at load time, is not the one that was in force on the order date."""
     tables = sales_tables(spark, location)
     drifted = []
-    for one, timeline in _timelines(tables, SALES.dimensions).items():
-        name = one.tracked[0]
-        stored = {one.table.name: [one.business_key, f"{name} AS stored_name"]}
-        bound = sales_with(tables, dim_date=["calendar_date"], **stored).withColumnRenamed(one.key, "stored_key")
-        compared = join_as_of(bound, "calendar_date", timeline, [one.business_key])
+    for dim, timeline in _timelines(tables, SALES.dimensions).items():
+        name = dim.tracked[0]
+        stored = {dim.table.name: [dim.business_key, f"{name} AS stored_name"]}
+        bound = sales_with(tables, dim_date=["calendar_date"], **stored).withColumnRenamed(dim.key, "stored_key")
+        compared = join_as_of(bound, "calendar_date", timeline, [dim.business_key])
         drifted.append(
-            compared.where(f"NOT {one.key} <=> stored_key").selectExpr(
+            compared.where(f"NOT {dim.key} <=> stored_key").selectExpr(
                 "fact_sales_key",
-                f"'{one.name}' AS dimension",
-                f"{one.business_key} AS business_id",
+                f"'{dim.name}' AS dimension",
+                f"{dim.business_key} AS business_id",
                 "calendar_date",
                 "stored_key",
-                f"{one.key} AS as_of_key",
+                f"{dim.key} AS as_of_key",
                 f"{name} <> stored_name AS name_differs",
             )
         )
@@ -139,12 +144,12 @@ def _timelines(tables: Frames, dimensions: Sequence[Dimension]) -> dict[Dimensio
     names = ["member_name", "category_name"]
     spans = daily_timeline(all_versions(dimensions, tables), MEMBER, "surrogate_key", names)
     return {
-        one: spans.where(f"dimension = '{one.name}'").selectExpr(
-            f"business_id AS {one.business_key}",
+        dim: spans.where(f"dimension = '{dim.name}'").selectExpr(
+            f"business_id AS {dim.business_key}",
             "from_day",
             "until_day",
-            f"surrogate_key AS {one.key}",
-            *(f"{common} AS {own}" for common, own in zip(names, one.tracked, strict=False)),
+            f"surrogate_key AS {dim.key}",
+            *(f"{common} AS {own}" for common, own in zip(names, dim.tracked, strict=False)),
         )
-        for one in dimensions
+        for dim in dimensions
     }

@@ -49,7 +49,7 @@ def order_line_grain(spark: SparkSession, location: str) -> DataFrame:
     return lines_with_headers(sales_source(spark, location, ORDER_SOURCES)).selectExpr(
         "order_line_id",
         "order_id",
-        *(one.business_key for one in SALES.dimensions),
+        *(dim.business_key for dim in SALES.dimensions),
         f"{date_key('order_date')} AS date_key",
         *(measure.expression for measure in SALES.fact.measures),
     )

@@ -146,7 +146,7 @@ def _file_problems(spark: SparkSession, folder: Folder, table: Table) -> list[st
         return [f"{table.name} is missing"]
     found = dict(spark.read.parquet(folder.path(name)).dtypes)
     # Snapshot times that are kept in folder names have no stored type, and Spark guesses one with a zone.
-    if found.get(SNAPSHOT_AT) == "timestamp" and any(one.startswith(f"{SNAPSHOT_AT}=") for one in folder.names(name)):
+    if found.get(SNAPSHOT_AT) == "timestamp" and any(dim.startswith(f"{SNAPSHOT_AT}=") for dim in folder.names(name)):
         found[SNAPSHOT_AT] = "timestamp_ntz"
     return _column_problems(table, found)
 

@@ -30,8 +30,12 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(warehouse.latest())
-        with temporary_pins():
-            apply(draft, batch)
+        try:
+            with temporary_pins():
+                apply(draft, batch)
+        except Exception:
+            draft.discard()
+            raise
         draft.publish(f"{name} batch {batch_id}")
 
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)

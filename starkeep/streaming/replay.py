@@ -48,9 +48,10 @@ def replay(
     queues = run_together(spark, {table: partial(cut, table) for table in tables})
     per_batch = {table: math.ceil(len(files) / batches) for table, files in queues.items()}
     for count in runs:
+        streams = []
         for table, files in queues.items():
             for name in files[: count * per_batch[table]]:
                 folder.move(f"queue/{table.name}/{name}", f"landing/{table.name}/{name}")
             del files[: count * per_batch[table]]
-        streams = (read_arrivals(spark, folder.path(f"landing/{one.name}"), one, per_batch[one]) for one in tables)
+            streams.append(read_arrivals(spark, folder.path(f"landing/{table.name}"), table, per_batch[table]))
         start(*streams).awaitTermination()

@@ -63,7 +63,7 @@ def refresh_rollback(spark: SparkSession, location: str) -> DataFrame:
     codes, contents = [], [_contents(warehouse.latest(), None)]
     for report in catch_up(SALES, read_verified_extracts(spark, location, SALES.sources), warehouse, screen=False):
         codes.append((report.load_time, report.update.code, report.populate and report.populate.code))
-        contents.append(_contents(warehouse.latest(), report.load_time))
+        contents.append(_contents(warehouse.release(report.release_number), report.load_time))
     return aggregate(
         stack([small_frame(spark, codes, "snapshot_at timestamp_ntz, update_code int, populate_code int"), *contents]),
         ["snapshot_at"],

@@ -18,7 +18,7 @@ from starkeep.schema.star import LEDGER
 from starkeep.sources.extracts import read_verified_extracts
 from starkeep.trials.workspace import copied_warehouse, empty_warehouse
 
-_VERSION_STARTS = {one.table.name: f"{timestamp_text('valid_from')} AS {one.name}_from" for one in SALES.dimensions}
+_VERSION_STARTS = {dim.table.name: f"{timestamp_text('valid_from')} AS {dim.name}_from" for dim in SALES.dimensions}
 
 
 def warehouse_first_load(spark: SparkSession, location: str) -> DataFrame:
@@ -42,9 +42,9 @@ def warehouse_refresh(spark: SparkSession, location: str) -> DataFrame:
     warehouse, before = copied_warehouse(spark, location)
     refresh_warehouse(spark, location, warehouse.location).raise_on_failure()
     after = warehouse.latest()
-    versions = {one.table.name: [one.tracked[0], _VERSION_STARTS[one.table.name]] for one in SALES.dimensions}
+    versions = {dim.table.name: [dim.tracked[0], _VERSION_STARTS[dim.table.name]] for dim in SALES.dimensions}
     facts = star_join(SALES, after.written_since(before, FACTS), after, dim_date=["calendar_date"], **versions)
-    described = (column for one in SALES.dimensions for column in (one.tracked[0], f"{one.name}_from"))
+    described = (column for dim in SALES.dimensions for column in (dim.tracked[0], f"{dim.name}_from"))
     return facts.selectExpr("order_line_id", "fact_sales_key", "calendar_date", "sales_amount", *described)
 
 
@@ -54,7 +54,7 @@ def refresh_load_metrics(spark: SparkSession, location: str) -> DataFrame:
     report = refresh_warehouse(spark, location, warehouse.location)
     report.raise_on_failure()
     counts = [
-        (one.phase, name, count) for one in report.phases for name, count in one.inserted.items() if name != LEDGER
+        (run.phase, name, count) for run in report.phases for name, count in run.inserted.items() if name != LEDGER
     ]
     return small_frame(spark, counts, "phase string, table_name string, row_count bigint")
 
@@ -67,7 +67,7 @@ def scheduled_refreshes(spark: SparkSession, location: str) -> DataFrame:
         report.raise_on_failure()
     loaded_at = timestamp_text(fact_load_times(SALES, warehouse))
     facts = sales_with(warehouse.latest(), **{name: [start] for name, start in _VERSION_STARTS.items()})
-    starts = (f"{one.name}_from" for one in SALES.dimensions)
+    starts = (f"{dim.name}_from" for dim in SALES.dimensions)
     return facts.selectExpr("order_line_id", f"{loaded_at} AS loaded_at", "date_key", "sales_amount", *starts)
 
 
@@ -76,7 +76,7 @@ def configured_star_load(spark: SparkSession, location: str, load_time: datetime
     warehouse = empty_warehouse(spark, SUPPLY.tables)
     refresh_warehouse(spark, location, warehouse.location, load_time, SUPPLY).raise_on_failure()
     tables = warehouse.latest()
-    names = {one.table.name: one.tracked for one in SUPPLY.dimensions}
+    names = {dim.table.name: dim.tracked for dim in SUPPLY.dimensions}
     facts = star_join(SUPPLY, tables[SUPPLY.fact.name], tables, dim_date=["calendar_date"], **names)
     described = (column for columns in names.values() for column in columns)
     return facts.selectExpr(*SUPPLY.fact.grain_columns, "calendar_date", *described, "line_count", "total_quantity")

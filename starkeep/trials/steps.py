@@ -34,8 +34,8 @@ def update_phase(spark: SparkSession, location: str) -> DataFrame:
     """Run the update alone; return every version of the three dimensions as closed, opened or kept."""
     before, after = _try_step(spark, location, SALES.member_sources, [*DIMENSION_TABLES, LEDGER], Load.update)
     return stack(
-        _versions(one, before, after).selectExpr(*common_columns(one), f"{one.key} AS surrogate_key", "*")
-        for one in SALES.dimensions
+        _versions(dim, before, after).selectExpr(*common_columns(dim), f"{dim.key} AS surrogate_key", "*")
+        for dim in SALES.dimensions
     ).selectExpr(
         "dimension",
         "surrogate_key",
@@ -52,7 +52,7 @@ def update_phase(spark: SparkSession, location: str) -> DataFrame:
 def populate_phase(spark: SparkSession, location: str) -> DataFrame:
     """Run populate with no update before it; return every added row by its natural id and one detail."""
     before, after = _try_step(spark, location, None, None, Load.populate)
-    shown = {one.table.name: ("0", one.business_key, one.tracked[0]) for one in SALES.dimensions} | {
+    shown = {dim.table.name: ("0", dim.business_key, dim.tracked[0]) for dim in SALES.dimensions} | {
         LEDGER: ("dim_id", "business_key", hex_text("row_hash")),
         CALENDAR.name: ("0", "date_key", "string(calendar_date)"),
         FACTS: ("0", "order_line_id", "string(sales_amount)"),

@@ -173,6 +173,11 @@ class Release(TableSet):
             if name not in self.stored or not all(map(exists, self.stored[name].folders))
         ]
 
+    def create_views(self) -> None:
+        """Make the tables available to `spark.sql` under their names, as of this release."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+
     def copy_to(self, location: str, names: Iterable[str] | None = None) -> Warehouse:
         """A writable copy of some or all tables. It shares the published files, so it costs nothing."""
         copy = Warehouse(self.warehouse.spark, location, self.warehouse.tables.values())

@@ -15,6 +15,8 @@ def test_refresh_validate_and_query(spark, tmp_path, capsys):
     assert main(["validate", january, warehouse, "--rerun"], spark) == 0
     assert main(["query", "reports.sales.sales_star", warehouse, "--output", output], spark) == 0
     assert rows_of(spark.read.parquet(output), "customer_name", "product_name") == [("Acme", "Rope")]
+    assert main(["sql", warehouse, "SELECT weekday_name FROM fact_sales JOIN dim_date USING (date_key)"], spark) == 0
+    assert "söndag" in capsys.readouterr().out
 
     assert main(["refresh", february, warehouse, "--no-screen"], spark) == 1
     assert "customer_name breaks not_null" in capsys.readouterr().out

@@ -125,6 +125,15 @@ def test_a_failed_update_saves_nothing_and_skips_populate(spark, warehouse, tmp_
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_an_unreadable_extract_fails_its_phase_with_the_reason(spark, warehouse, tmp_path):
+    location = write_tables(tmp_path / "source", shop_rows(FEBRUARY, FIRST_CUSTOMERS))
+    # Made-up damage: text in place of Parquet.
+    (tmp_path / "source" / "order_lines.parquet").write_text("this export was cut short")
+    report = refresh(SALES, sales_source(spark, location), warehouse, FEBRUARY, screen=False)
+    assert (report.update.code, report.populate.code) == (0, 1)
+    assert "order_lines.parquet is not a Parquet file" in report.populate.cause
+
+
 def test_screening_quarantines_what_would_have_failed(warehouse):
     report = load(warehouse, FEBRUARY, {1: None, 2: "Birch"}, [line(11, 2, None, None)] * 2 + [line(12, 2)])
     report.raise_on_failure()
@@ -156,12 +165,12 @@ def test_an_interrupted_series_resumes_where_it_stopped(spark, warehouse, step):
     february = shop_rows(FEBRUARY, {0: "Dune", 1: "A"}, [line(11, 0)])
     source = extracts(spark, archive(shop_rows(JANUARY, FIRST_CUSTOMERS), february))
     with pytest.raises(Interrupted):
-        list(catch_up(SALES, source, warehouse, on_step=stop_after(step)))
+        catch_up(SALES, source, warehouse, on_step=stop_after(step))
     assert warehouse.latest()["fact_sales"].count() == 1
 
     restarted = Warehouse(spark, warehouse.location, SALES.tables)
     assert [report.load_time for report in catch_up(SALES, source, restarted)] == [FEBRUARY]
-    assert list(catch_up(SALES, source, restarted)) == []
+    assert catch_up(SALES, source, restarted) == []
     tables = restarted.latest()
     opened = tables["dim_customer"].where("customer_key > 4")
     assert rows_of(opened, "customer_key", "customer_name") == [(5, "A"), (6, "Dune")]
