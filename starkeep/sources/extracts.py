@@ -145,10 +145,12 @@ def _file_problems(spark: SparkSession, folder: Folder, table: Table) -> list[st
     if not folder.exists(name):
         return [f"{table.name} is missing"]
     found = dict(spark.read.parquet(folder.path(name)).dtypes)
-    # Snapshot times that are kept in folder names have no stored type, and Spark guesses one with a zone.
-    if found.get(SNAPSHOT_AT) == "timestamp" and any(dim.startswith(f"{SNAPSHOT_AT}=") for dim in folder.names(name)):
-        found[SNAPSHOT_AT] = "timestamp_ntz"
-    return _column_problems(table, found)
+    if not _column_problems(table, found):
+        return []
+    # A column that is kept in folder names has no stored type, only one that Spark has guessed.
+    in_folder_names = {entry.partition("=")[0] for entry in folder.names(name)}
+    declared = {field.name: field.type for field in table.fields if field.name in in_folder_names}
+    return _column_problems(table, found | declared)
 
 
 def _column_problems(table: Table, found: Mapping[str, str]) -> list[str]:
