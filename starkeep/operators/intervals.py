@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import OPEN_END, first_midnight
-from starkeep.operators.joins import splittable
+from starkeep.operators.joins import lookup, splittable
 from starkeep.operators.ordered import scan
-from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.frames import aggregate, largest_group, stack
 from starkeep.runtime.scratch import pin, pin_and_measure
 
 _RANKS_PER_BLOCK = 256
+_DAYS_PER_PERIOD = 32
 
 
 def overlapping_pairs(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:
@@ -112,13 +113,32 @@ def _winners(spans: DataFrame, island: Sequence[str]) -> DataFrame:
 def join_as_of(rows: DataFrame, day: str, timeline: DataFrame, member: Sequence[str]) -> DataFrame:
     """Add the columns of the `daily_timeline` span that holds each row's member and `day`, or nulls.
 
-    Overlaps were resolved in the timeline, so every row meets at most one span: the large side is
-    joined once and never regrouped.
+    Overlaps were resolved in the timeline, so every row matches at most one span and is never regrouped.
+    If a member has many spans, its rows and spans also meet by period, which keeps the comparisons few.
     """
-    spans = splittable(timeline, member).withColumnsRenamed({column: f"_{column}" for column in member})
-    same_member = " AND ".join(f"{column} = _{column}" for column in member)
-    joined = rows.join(spans, F.expr(f"{same_member} AND from_day <= {day} AND {day} < until_day"), "left")
-    return joined.drop("from_day", "until_day", *(f"_{column}" for column in member))
+    on, columns = list(member), [*rows.columns, *timeline.drop(*member, "from_day", "until_day").columns]
+    if largest_group(timeline, member) > _DAYS_PER_PERIOD:
+        rows, timeline = _with_periods(rows, day, timeline, member)
+        on.append("period")
+    spans = splittable(timeline, on).withColumnsRenamed({column: f"_{column}" for column in on})
+    same_key = " AND ".join(f"{column} = _{column}" for column in on)
+    joined = rows.join(spans, F.expr(f"{same_key} AND from_day <= {day} AND {day} < until_day"), "left")
+    return joined.selectExpr(*columns)
+
+
+def _with_periods(rows: DataFrame, day: str, timeline: DataFrame, member: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a `period`: 0 for members with few spans, else a run of days. The last change starts the last period."""
+    histories = aggregate(timeline, member, "count(*) AS spans", "max(from_day) AS last_change")
+    restless = pin(histories.where(f"spans > {_DAYS_PER_PERIOD}").drop("spans"))
+
+    def period(date: str) -> str:
+        return f"IF(last_change IS NULL, 0, unix_date(least({date}, last_change)) div {_DAYS_PER_PERIOD})"
+
+    def marked(frame: DataFrame, periods: str) -> DataFrame:
+        return lookup(frame, restless, member, "left").selectExpr(*frame.columns, f"{periods} AS period")
+
+    every_period = f"explode(sequence({period('from_day')}, {period('date_sub(until_day, 1)')}))"
+    return marked(rows, period(day)), marked(timeline, every_period)
 
 
 def repair_timeline(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:

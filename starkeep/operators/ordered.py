@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.runtime.frames import aggregate
+from starkeep.runtime.frames import aggregate, largest_group
 from starkeep.runtime.scratch import pin
 
 MAX_ROWS_PER_WINDOW = 50_000
@@ -31,15 +31,11 @@ def scan(
     `within`, groups are cut into ranges that are scanned in parallel and then stitched together.
     """
     sums, previous = sums or {}, previous or {}
-    if within and _largest_group(rows, within) <= max_rows_per_window:
+    if within and largest_group(rows, within) <= max_rows_per_window:
         return _in_windows(rows, within, order_by, sums, previous)
     return _in_slices(rows, within, order_by, sums, previous)
 
 
-def _largest_group(rows: DataFrame, within: Sequence[str]) -> int:
-    return aggregate(rows, within, "count(*) AS size").selectExpr("coalesce(max(size), 0)").collect()[0][0]
-
-
 def _in_windows(rows: DataFrame, within, order_by, sums: Mapping[str, str], previous: Mapping[str, str]) -> DataFrame:
     ordered = Window.partitionBy(*within).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

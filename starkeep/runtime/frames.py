@@ -23,6 +23,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
 
 
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The most rows that share one value of the given columns."""
+    return aggregate(rows, by, "count(*) AS size").selectExpr("coalesce(max(size), 0)").collect()[0][0]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of Python rows as a relation whose size Spark knows and that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

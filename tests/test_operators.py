@@ -20,7 +20,7 @@ from starkeep.operators.idsets import duplicate_ids, unseen_ids
 from starkeep.operators.keys import consecutive_keys, interleaved_keys
 from starkeep.operators.ordered import scan
 from starkeep.reports.customers import alias_groups
-from starkeep.runtime.frames import small_frame
+from starkeep.runtime.frames import largest_group, small_frame
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -96,8 +96,9 @@ def test_repaired_timeline_is_sound_and_stays_so(spark):
 
 
 @pytest.mark.usefixtures("any_join")
-def test_as_of_join_picks_the_highest_key_in_force(spark):
-    versions = damaged_versions()
+@pytest.mark.parametrize("stored", [30, 900], ids=["short histories", "long history"])
+def test_as_of_join_picks_the_highest_key_in_force(spark, stored):
+    versions = damaged_versions()[:stored]
     midnights = [START + timedelta(offset) for offset in (*range(-1, 104), 400, 5000)]
     probes = [(member, at.date()) for member in (0, 0, 1, 7, 99, None) for at in midnights] + [(0, None)]
 
@@ -107,6 +108,7 @@ def test_as_of_join_picks_the_highest_key_in_force(spark):
         return max(keys, default=None)
 
     timeline = intervals.daily_timeline(small_frame(spark, versions, VERSIONS), ["id"], "key")
+    assert (largest_group(timeline, ["id"]) > 32) == (stored == 900)
     joined = intervals.join_as_of(small_frame(spark, probes, "id bigint, day date"), "day", timeline, ["id"])
     assert Counter(rows_of(joined)) == Counter((*probe, in_force(*probe)) for probe in probes)
 
