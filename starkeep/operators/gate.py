@@ -97,6 +97,7 @@ def _passes_in_words(claims: DataFrame, slots: Sequence[str]) -> bool:
         f"bit_or(IF(is_asking, 0, {bit_of(last)})) AS held",
     )
     passes = f"IF({_MUST_BE_ALONE}, asking = bit_count(asked) AND (asked & held) = 0, (asked & held) = asked)"
+    # Asked for in order, the first failure takes one job; a bare limit would probe the partitions in several.
     return not words.where(f"{passes} IS NOT TRUE").orderBy("test").limit(1).collect()
 
 

@@ -14,6 +14,8 @@ from starkeep.operators.joins import broadcast_if_few
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin_and_measure
 
+IDS_PER_WORD = 64
+
 
 def word_of(number: str) -> str:
     """The word that holds an id."""
@@ -25,17 +27,30 @@ def bit_of(number: str) -> str:
     return f"shiftleft(1L, int({number} & 63))"
 
 
+def id_set(rows: DataFrame, key: str) -> DataFrame:
+    """The ids in a column as rows of `_word` and `_bits`."""
+    return aggregate(rows, [f"{word_of(key)} AS _word"], f"bit_or({bit_of(key)}) AS _bits")
+
+
+def outside(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose key is not in an id set."""
+    return rows.join(ids, F.expr(f"{word_of(key)} = _word AND (_bits & {bit_of(key)}) <> 0"), "left_anti")
+
+
+def within_words(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
+    """The rows whose key falls into one of the distinct `_word` values."""
+    return rows.join(words, F.expr(f"{word_of(key)} = _word"), "left_semi")
+
+
 def unseen_ids(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows, copies included, whose integer key is not stored yet."""
-    words = aggregate(stored, [f"{word_of(key)} AS _word"], f"bit_or({bit_of(key)}) AS _bits")
-    return rows.join(_counted(words), F.expr(f"{word_of(key)} = _word AND (_bits & {bit_of(key)}) <> 0"), "left_anti")
+    return outside(rows, key, _counted(id_set(stored, key)))
 
 
 def duplicate_ids(rows: DataFrame, key: str, *details: str, count_as: str = "row_count") -> DataFrame:
     """`duplicates` for an integer key that is rarely repeated. Only words with more rows than bits are looked into."""
     words = aggregate(rows, [f"{word_of(key)} AS _word"], f"count(*) > bit_count(bit_or({bit_of(key)})) AS crowded")
-    suspects = rows.join(_counted(words.where("crowded")), F.expr(f"{word_of(key)} = _word"), "left_semi")
-    return duplicates(suspects, [key], *details, count_as=count_as)
+    return duplicates(within_words(rows, key, _counted(words.where("crowded"))), [key], *details, count_as=count_as)
 
 
 def _counted(words: DataFrame) -> DataFrame:

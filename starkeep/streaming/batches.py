@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.operators.joins import lookup, one_per_key, unseen
-from starkeep.runtime.scratch import temporary_pins
+from starkeep.operators.idsets import IDS_PER_WORD, id_set, outside, within_words, word_of
+from starkeep.operators.joins import broadcast_if_few, one_per_key, splittable
+from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Table
 from starkeep.warehouse.releases import Draft, Warehouse
 
@@ -42,29 +42,31 @@ def publish_batches(
     return writer.option("checkpointLocation", warehouse.folder.path(f"_streams/{name}")).start()
 
 
-@dataclass(frozen=True)
 class Batch:
-    """Rows that are few beside the tables they meet, with the ranges of their integer keys."""
+    """Rows that are few beside the tables they meet, with the id words that their integer keys fall into."""
 
-    rows: DataFrame
-    ranges: Mapping[str, list[int]]
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        words = ", ".join(f"'{key}', {word_of(key)}" for key in keys)
+        distinct = rows.selectExpr(f"stack({len(keys)}, {words}) AS (_key, _word)").dropna().distinct()
+        own = {key: f"IF(_key = '{key}', _word, NULL)" for key in keys}
+        extents = {key: f"array(count({word}), min({word}), max({word}))" for key, word in own.items()}
+        self._words, self._extents = pin_and_measure(distinct, **extents)
 
-    @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Batch:
-        """Measure a batch. A key without values gets a range that holds nothing."""
-        ranges = (f"array(coalesce(min({key}), 1), coalesce(max({key}), 0)) AS {key}" for key in keys)
-        return cls(rows, rows.selectExpr(*ranges).collect()[0].asDict())
+    def near(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows of a table that the batch can match on a key, and a few of their neighbours.
 
-    def matches_in(self, table: DataFrame, key: str) -> DataFrame:
-        """The rows of a table whose key occurs in the batch.
-
-        The range lets the scan skip files. Spark broadcasts the batch if it measures small, and the
-        table is then not shuffled at all.
+        The range lets the scan skip files. Unless the batch is huge, the table is not shuffled.
         """
-        lowest, highest = self.ranges[key]
-        nearby = table.where(f"{key} BETWEEN {lowest} AND {highest}")
-        return lookup(nearby, self.rows.select(key).distinct(), [key], "left_semi")
+        count, lowest, highest = self._extents[key]
+        if not count:
+            return table.where("false")
+        words = broadcast_if_few(self._words.where(f"_key = '{key}'").select("_word"), count)
+        in_range = f"{key} BETWEEN {lowest * IDS_PER_WORD} AND {(highest + 1) * IDS_PER_WORD - 1}"
+        return within_words(table.where(in_range), key, words)
 
     def unseen_in(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of the batch whose key the table lacks, each once."""
-        return unseen(one_per_key(self.rows, [key]), self.matches_in(table, key), [key])
+        stored = splittable(id_set(self.near(table, key), key), ["_word"])
+        # Only words of the batch can be among them, so their number is known beforehand.
+        return one_per_key(outside(self._rows, key, broadcast_if_few(stored, self._extents[key][0])), [key])

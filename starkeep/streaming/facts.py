@@ -47,10 +47,10 @@ def start_fact_stream(
 
     def apply(draft: Draft, arrived: DataFrame) -> None:
         draft.ensure(WAITING_LINES.name)
-        batch = Batch.of(arrived.selectExpr(*LINE_DETAILS), "order_line_id", "order_id")
+        batch = Batch(arrived.selectExpr(*LINE_DETAILS), "order_line_id", "order_id")
         known = stack(draft[name].select("order_line_id") for name in (FACTS, WAITING_LINES.name))
         fresh = batch.unseen_in(known, "order_line_id")
-        _load_or_keep(draft, triage_lines(fresh, batch.matches_in(orders, "order_id"), draft), draft.append)
+        _load_or_keep(draft, triage_lines(fresh, batch.near(orders, "order_id"), draft), draft.append)
 
     return publish_batches(lines, warehouse, "facts", apply, trigger)
 

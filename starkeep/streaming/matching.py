@@ -63,10 +63,10 @@ def _match(draft: Draft, arrived: DataFrame) -> None:
 
     def gather_lines() -> Batch:
         lines = arrived.where("NOT is_header AND order_id IS NOT NULL").selectExpr(*ORDER_LINES.columns)
-        return Batch.of(lines.union(draft[EARLY_LINES.name]), "order_line_id", "order_id")
+        return Batch(lines.union(draft[EARLY_LINES.name]), "order_line_id", "order_id")
 
     batch = run_together(spark, {"headers": remember_headers, "lines": gather_lines})["lines"]
-    headers = one_per_key(batch.matches_in(draft[KNOWN_HEADERS.name], "order_id"), ["order_id"])
+    headers = one_per_key(batch.near(draft[KNOWN_HEADERS.name], "order_id"), ["order_id"])
     unmatched = batch.unseen_in(draft[MATCHED_LINES.name], "order_line_id")
     joined = pin(lookup(unmatched, headers.withColumnRenamed("entered_at", "header_entered_at"), ["order_id"], "left"))
 

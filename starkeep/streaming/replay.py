@@ -16,7 +16,8 @@ from starkeep.schema.tables import Table
 from starkeep.sources.extracts import ENTERED_AT, SNAPSHOT_AT, read_extracts
 from starkeep.streaming.batches import read_arrivals
 
-_FILE_BYTES = 8 * 2**20
+# Small files let even a modest batch be read by many tasks; huge inputs get larger ones.
+_FILE_BYTES = 2 * 2**20
 _MAX_FILES_PER_BATCH = 10_000
 
 

@@ -54,9 +54,9 @@ def start_daily_totals(
 
     def apply(draft: Draft, arrived: DataFrame) -> None:
         draft.ensure(COUNTED_LINES.name)
-        batch = Batch.of(arrived, "order_line_id", "order_id")
+        batch = Batch(arrived, "order_line_id", "order_id")
         fresh = batch.unseen_in(draft[COUNTED_LINES.name], "order_line_id")
-        headers = one_per_key(batch.matches_in(dated, "order_id"), ["order_id"])
+        headers = one_per_key(batch.near(dated, "order_id"), ["order_id"])
         counted, months = pin_with_partitions(DAILY_PRODUCT_SALES, lookup(fresh, headers, ["order_id"]))
         additions = counted.selectExpr(
             "order_date",

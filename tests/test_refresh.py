@@ -76,6 +76,14 @@ def test_members_and_lines_through_three_months(warehouse):
     assert (report.update.inserted["dim_customer"], report.populate.inserted["fact_sales"]) == (2, 1)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_keys_of_versions_and_ledger_rows_have_no_gaps_across_partitions(warehouse):
+    for moment, size in ((FEBRUARY, 40), (MARCH, 60)):
+        load(warehouse, moment, {one: f"Shop of {moment:%B}" for one in range(size)}).raise_on_failure()
+    for name, rows in (("dim_customer", 104), ("hash_ledger", 62)):
+        assert [row[0] for row in rows_of(warehouse.latest()[name])] == list(range(1, rows + 1))
+
+
 def test_an_unchanged_source_writes_no_rows(warehouse):
     before = warehouse.latest().stored
     load(warehouse, FEBRUARY, FIRST_CUSTOMERS, [line(10, 2)]).raise_on_failure()

@@ -13,11 +13,13 @@ from starkeep.audits.integrity import table_counts
 from starkeep.functions.dates import END_OF_TIME
 from starkeep.locations import sales_source, sales_tables
 from starkeep.models.sales import ORDER_LINES, PRODUCT, SALES, SALES_ORDERS, STOCK_ITEMS
+from starkeep.operators import joins
 from starkeep.operators.versions import VALIDITY_AS_TEXT
 from starkeep.plans.refresh import refresh
+from starkeep.runtime.frames import small_frame
 from starkeep.schema.tables import Table
 from starkeep.streaming import facts, matching, totals
-from starkeep.streaming.batches import read_arrivals
+from starkeep.streaming.batches import Batch, read_arrivals
 from starkeep.streaming.snapshots import SnapshotHistory
 from starkeep.trials import sql
 from starkeep.warehouse.releases import Draft, Warehouse
@@ -72,6 +74,18 @@ def run_roughly(landing, monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_batch_finds_its_stored_keys_at_the_ends_of_the_id_range(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    lowest, highest = -(2**63), 2**63 - 1
+    arrived = [(one, None) for one in (lowest, lowest + 1, -1, -1, 64, highest)]
+    batch = Batch(small_frame(spark, arrived, "id bigint, parent bigint"), "id", "parent")
+    stored = small_frame(spark, [(one, 1) for one in (lowest, 64, 65, 999, highest)], "id bigint, parent bigint")
+    assert rows_of(batch.unseen_in(stored, "id"), "id") == [(lowest + 1,), (-1,)]
+    assert rows_of(batch.near(stored, "id"), "id") == [(lowest,), (64,), (65,), (highest,)]
+    assert rows_of(batch.near(stored, "parent")) == []
+
+
 def test_each_line_becomes_one_fact_or_waits(spark, odd_location, tmp_path, run_roughly):
     before = sales_tables(spark, odd_location).copy_to(str(tmp_path / "store")).latest()
     warehouse, source = Warehouse(spark, str(tmp_path / "store"), facts.TABLES), sales_source(spark, odd_location)
