@@ -48,7 +48,7 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of a table that has one row per key.
 
-    Nothing is broadcast by force: Spark broadcasts the table if it measures small, and otherwise
+    Spark broadcasts the table if it measures small or was marked by `broadcast_if_few`. Otherwise it
     shuffles both sides and splits the hot keys of `rows`.
     """
     return splittable(rows.join(splittable(table, on), list(on), how), on)
@@ -60,8 +60,6 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Copies are combined before the shuffle, so any number of them is harmless.
     """
     others = [column for column in rows.columns if column not in key]
-    if not others:
-        return rows.distinct()
     digest = f"hash({', '.join(others)})"
     values = [f"max({column}) AS {column}" for column in others]
     merged = aggregate(rows, key, *values, f"min({digest}) = max({digest}) AS _alike")

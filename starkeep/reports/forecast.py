@@ -19,6 +19,7 @@ _HISTORY_DAYS = 730
 _DAYS_FOR_SEASONS = 540
 _YEARLY_HARMONICS = 3
 _SHARE_HALF_LIFE_DAYS = 45
+_FREAK_DAY_FACTOR = 4
 
 
 def forecast_volume(daily: DataFrame, days: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -43,7 +44,7 @@ def forecast_volume(daily: DataFrame, days: DataFrame, holdout_days: int = HOLDO
     shares = aggregate(
         lookup(training, weighted, ["calendar_date"]),
         ["series"],
-        f"coalesce(try_divide(sum(weight * lines), {expected}D), 0) AS share",
+        f"coalesce(try_divide(sum(weight * credit * lines), {expected}D), 0) AS share",
     )
     # A series gets one row per coming day, so this grows with the calendar and not with the facts.
     future = lookup(shares.selectExpr("*", f"explode(sequence(1, {span['ahead']})) AS ahead"), curve, ["ahead"])
@@ -66,19 +67,24 @@ def daily_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _shared_curve(training: DataFrame, days: DataFrame, history: int) -> DataFrame:
-    """Add the relative volume, `curve`, to the days from `history` days before the cutoff on."""
+    """Add the relative volume, `curve`, from `history` days before the cutoff on.
+
+    `credit` is the part of a day's lines that counts towards the shares, so that one freak day cannot set them.
+    """
     if history < 14:
-        return days.selectExpr("*", f"double(ahead >= {-history}) AS curve")
+        return days.selectExpr("*", f"double(ahead >= {-history}) AS curve", "1D AS credit")
     # Growth is followed for a year and then held, so that a long calendar cannot blow it up.
     terms = ["least(ahead, 365) / 365", *(f"double(weekday(calendar_date) = {day})" for day in range(7))]
     if history >= _DAYS_FOR_SEASONS:
         turns = [f"2 * pi() * {harmonic} * ahead / 365.25" for harmonic in range(1, _YEARLY_HARMONICS + 1)]
         terms += [f"{wave}({turn})" for turn in turns for wave in ("sin", "cos")]
-    described = days.withColumn("features", feature_vector(terms))
-
-    totals = aggregate(training, ["calendar_date"], "sum(lines) AS lines")
-    observed = described.where(f"ahead BETWEEN {-history} AND 0").join(totals, "calendar_date", "left")
-    model = LinearRegression(solver="normal", regParam=0.001).fit(
-        observed.selectExpr("features", "log1p(coalesce(lines, 0)) AS label")
+    totals = aggregate(training, ["calendar_date"], "sum(lines) AS total")
+    described = days.join(totals, "calendar_date", "left").fillna(0).withColumn("features", feature_vector(terms))
+
+    learnt_from = described.where(f"ahead BETWEEN {-history} AND 0").selectExpr("features", "log1p(total) AS label")
+    model = LinearRegression(solver="normal", regParam=0.001).fit(learnt_from)
+    return model.transform(described).selectExpr(
+        *days.columns,
+        f"IF(ahead >= {-history}, exp(prediction), 0) AS curve",
+        f"least(1, try_divide({_FREAK_DAY_FACTOR} * exp(prediction), total)) AS credit",
     )
-    return model.transform(described).selectExpr(*days.columns, f"IF(ahead >= {-history}, exp(prediction), 0) AS curve")

@@ -60,6 +60,7 @@ def refresh_rollback(spark: SparkSession, location: str) -> DataFrame:
     """Refresh once per snapshot without screening; return each run's codes and what the warehouse then held."""
     warehouse = empty_warehouse(spark)
     set_up(warehouse)
+    # The empty warehouse adds no rows, but gives the result its columns when there is no snapshot.
     codes, contents = [], [_contents(warehouse.latest(), None)]
     for report in catch_up(SALES, read_verified_extracts(spark, location, SALES.sources), warehouse, screen=False):
         codes.append((report.load_time, report.update.code, report.populate and report.populate.code))

@@ -89,14 +89,15 @@ def test_forecast_follows_weekdays_and_never_sees_the_holdout(spark):
     days = [date(2023, 1, 2) + timedelta(offset) for offset in range(300)]
     calendar = small_frame(spark, [(day,) for day in days], "calendar_date date")
 
-    def predictions(boost: int) -> list[tuple]:
-        volumes = [(40 if day.weekday() < 5 else 4) * (boost if day >= days[144] else 1) for day in days[:200]]
+    def predictions(boosted: list[date]) -> list[tuple]:
+        volumes = [(40 if day.weekday() < 5 else 4) * (100 if day in boosted else 1) for day in days[:200]]
         lines = [("a", day, volume) for day, volume in zip(days, volumes, strict=False)]
         daily = small_frame(spark, lines, "series string, calendar_date date, lines bigint")
         return rows_of(forecast.forecast_volume(daily, calendar), "calendar_date", "predicted_lines")
 
-    predicted = predictions(boost=1)
-    assert predicted == predictions(boost=9)
+    predicted = predictions(boosted=[])
+    assert predicted == predictions(boosted=days[144:])
+    assert max(lines for _, lines in predictions(boosted=[days[100]])[:56]) < 60
     assert predicted == [(day, pytest.approx(40 if day.weekday() < 5 else 4, abs=1.5)) for day in days[144:]]
 
 
