@@ -14,7 +14,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._fs = path.getFileSystem(self._settings)
         self.location: str = self._fs.makeQualified(path).toString()
 
     def path(self, name: str) -> str:
@@ -24,7 +25,9 @@ class Folder:
         return f"{self.location}/{name}" if name else self.location
 
     def exists(self, name: str = "") -> bool:
-        return self._fs.exists(self._at(name))
+        """Whether something is there. A full location may lie on another file system."""
+        path = self._at(name)
+        return path.getFileSystem(self._settings).exists(path)
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of the folder or of a subfolder; none if it is missing."""

@@ -86,6 +86,14 @@ def test_a_copy_of_plain_files_can_change_without_touching_them(spark, tmp_path)
         original.latest().copy_to(copy.location)
 
 
+def test_a_copy_may_lie_on_another_file_system(spark, warehouse, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.other.link./mount", tmp_path.as_uri())
+    copy = draft_with(warehouse, (1, 1)).publish("first").copy_to("viewfs://other/mount/copy")
+    assert set_up(copy).outcome == "kept"
+    draft_with(copy, (2, 1)).publish("second")
+    assert rows_of(copy.latest()["sales"]) == [(1, 1), (2, 1)]
+
+
 def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
     draft_with(warehouse, (1, 1)).publish("first")
     moved = shutil.move(tmp_path / "warehouse", tmp_path / "elsewhere")
