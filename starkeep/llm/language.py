@@ -9,7 +9,7 @@ N-grams are taken from lower-cased words, with one boundary mark before and afte
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ MAX_LANGUAGES = 1024
 
 _PROBES = 3
 _SLOTS_PER_GRAM = 16
-_TRAINING_RUN_BYTES = 1 << 20
+_RUN_BYTES = 1 << 21
 _LETTERS = r"\p{L}"
 _WORD_CHARACTERS = r"[\p{L}\p{M}]"
 
@@ -86,7 +86,8 @@ def identify(model: LanguageFilter, text: Column) -> Column:
     and any text under a filter without languages are `und` with score 0.
     """
     tables = {"letters": character_table(_LETTERS), "word_characters": character_table(_WORD_CHARACTERS)}
-    return over_runs(partial(_decide, model=model, **tables), "lang_pred string, score double", text.cast("string"))
+    deciding = partial(_decide, model=model, **tables)
+    return over_runs(deciding, "lang_pred string, score double", text.cast("string"), limit=_RUN_BYTES)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageFilter, min_score: float = 0.3) -> DataFrame:
@@ -134,15 +135,29 @@ def _grams(codes: np.ndarray, word_characters: np.ndarray) -> Iterator[tuple[np.
         inner = inner[:-1] & in_word[length - 1 : -1]
 
 
+def _distinct_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' code points and bounds, which of them each word of the texts is, and the texts' bounds.
+
+    No n-gram crosses white space, so a word needs to be looked at only once per run.
+    """
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    words = split.flatten().dictionary_encode()
+    codes, bounds = code_points([word.lower() for word in words.dictionary.to_numpy(zero_copy_only=False)])
+    return codes, bounds, words.indices.to_numpy(), split.offsets.to_numpy()
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], word_characters: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for run in runs(pc.binary_length(texts), _TRAINING_RUN_BYTES):
-                codes, _ = code_points([text.lower() for text in strings(texts[run])])
+            for run in runs(pc.binary_length(texts), _RUN_BYTES):
+                codes, bounds, words, _ = _distinct_words(strings(texts[run]))
+                weights = np.append(np.repeat(np.bincount(words), np.diff(bounds)), 0)
                 for hashes, valid in _grams(codes, word_characters):
-                    grams, uses = np.unique(hashes[valid].view(np.int64), return_counts=True)
-                    yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "uses": uses})
+                    grams = pa.array(hashes[valid].view(np.int64)).dictionary_encode()
+                    uses = np.bincount(grams.indices.to_numpy(), weights[: len(valid)][valid]).astype(np.int64)
+                    counted = {"language": pa.repeat(language, len(uses)), "gram": grams.dictionary, "uses": uses}
+                    yield pa.record_batch(counted)
 
 
 def _language_masks(plane: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -154,21 +169,24 @@ def _language_masks(plane: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _decide(texts: Sequence[str], model: LanguageFilter, letters: np.ndarray, word_characters: np.ndarray) -> pa.Array:
-    codes, bounds = code_points([text.lower() for text in texts])
-    grams = np.zeros(len(texts), np.int64)
-    hits = np.zeros((len(model.languages), len(texts)), np.int64)
-    for hashes, valid in _grams(codes, word_characters):
-        within = np.minimum(bounds, len(hashes))
-        grams += sums_between(valid, within)
-        for first in range(0, len(hits), 8):
-            masks = _language_masks(model.planes[first // 8], hashes) * valid
-            for bit, counts in enumerate(hits[first : first + 8]):
-                counts += sums_between((masks >> bit) & 1, within)
+    codes, word_bounds, words, text_bounds = _distinct_words(texts)
+
+    def per_text(flags: Iterable[np.ndarray]) -> np.ndarray:
+        counts = np.zeros(len(codes), np.uint8)
+        for layer in flags:
+            counts[: len(layer)] += layer
+        return sums_between(sums_between(counts, word_bounds).take(words), text_bounds)
+
+    grams, hits = list(_grams(codes, word_characters)), np.zeros((len(model.languages), len(texts)))
+    for first in range(0, len(hits), 8):
+        masks = [_language_masks(model.planes[first // 8], hashes) * valid for hashes, valid in grams]
+        for bit, popcounts in enumerate(hits[first : first + 8]):
+            popcounts += per_text((layer >> bit) & 1 for layer in masks)
 
     # A share s of true hits is seen as s + (1 - s) * chance.
-    chance = model.false_positive_rates[:, None]
-    shares = (hits / np.maximum(grams, 1) - chance) / np.maximum(1 - chance, 1e-9)
-    undetermined = np.where(sums_between(letters.take(codes), bounds) == 0, np.inf, -np.inf)
+    chance, seen = model.false_positive_rates[:, None], hits / np.maximum(per_text(valid for _, valid in grams), 1)
+    shares = (seen - chance) / np.maximum(1 - chance, 1e-9)
+    undetermined = np.where(per_text([letters.take(codes)]) == 0, np.inf, -np.inf)
     winners = np.vstack([undetermined, shares]).argmax(axis=0)
     scores = np.where(winners > 0, np.minimum(shares.max(axis=0, initial=0), 1), 0)
     names = pa.array([UNDETERMINED, *model.languages]).take(winners)

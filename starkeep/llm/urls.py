@@ -69,10 +69,8 @@ def index_rules(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
     parsed = given.where("rule <> '' AND verdict IS NOT NULL").withColumns(
         {"host": _lower(F.substring_index("rule", "/", 1)), "path": F.regexp_extract("rule", "(?s)/.*", 0)}
     )
-    literal = F.expr("concat(host, IF(path = '', '/', path))")
-    options = parsed.select(
-        "rule", "verdict", _expression().alias("expression"), F.explode(_tokens(literal, _COMPLETE_TOKEN)).alias("token")
-    )
+    tokens = _tokens(F.expr("concat(host, IF(path = '', '/', path))"), _COMPLETE_TOKEN)
+    options = parsed.select("rule", "verdict", _expression().alias("expression"), F.explode(tokens).alias("token"))
     rarest = "min_by(token, struct(coalesce(urls, 0), -length(token), token)) AS token"
     return aggregate(lookup(options, frequencies, ["token"], "left"), ["rule", "verdict", "expression"], rarest)
 
