@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.llm.bpe import load_vocabulary
 from starkeep.llm.contamination import decontaminate
-from starkeep.llm.encoding import encode
 from starkeep.llm.exact import drop_copies
 from starkeep.llm.language import drop_unidentified, train_filter
-from starkeep.llm.queries import read_table, with_round_trip
+from starkeep.llm.queries import encode_and_verify, read_table
 from starkeep.llm.simhash import drop_near_duplicates
 from starkeep.runtime.scratch import pin
 from starkeep.runtime.session import build_session
@@ -46,8 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, their number, and digests of them and of their decoding. Null texts have no ids."""
-    vocabulary = load_vocabulary()
-    return with_round_trip(encode(docs, vocabulary), vocabulary)
+    return encode_and_verify(docs, load_vocabulary())
 
 
 STAGES = [

@@ -32,18 +32,29 @@ def runs(sizes: pa.Array, limit: int = RUN_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]) if end > start)
 
 
-def over_runs(compute: Callable[..., pa.Array], returns: str, *columns: Column, limit: int = RUN_BYTES) -> Column:
-    """A column that `compute` makes from each run of texts, given as strings, and from any further columns."""
+def in_runs(
+    compute: Callable[..., pa.Array],
+    returns: str,
+    columns: Sequence[Column],
+    size: Callable[[pa.Array], pa.Array],
+    limit: int = RUN_BYTES,
+) -> Column:
+    """A column that `compute` makes from others, in runs that are measured by the `size` of the first."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, *others = batch if isinstance(batch, tuple) else (batch,)
-            for run in runs(pc.binary_length(texts), limit):
-                yield compute(strings(texts[run]), *(other[run] for other in others))
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for run in runs(size(arrays[0]), limit):
+                yield compute(*(array[run] for array in arrays))
 
     return F.arrow_udf(evaluate, returns)(*columns)
 
 
+def over_runs(compute: Callable[..., pa.Array], returns: str, *columns: Column, limit: int = RUN_BYTES) -> Column:
+    """A column that `compute` makes from each run of texts, given as strings, and from any further columns."""
+    return in_runs(lambda texts, *others: compute(strings(texts), *others), returns, columns, pc.binary_length, limit)
+
+
 def strings(texts: pa.Array) -> list[str]:
     """Python strings. Null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]

@@ -11,8 +11,9 @@ A text that fits into one chunk has no seam, and is encoded where it is read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.llm.arrays import bounds_of, byte_strings, over_runs, raw_bytes, runs, strings
+from starkeep.llm.arrays import bounds_of, byte_strings, in_runs, over_runs, raw_bytes, strings
 from starkeep.llm.bpe import ENCODING_RUN_BYTES, Vocabulary, encode_pieces, piece_cuts
 from starkeep.llm.rows import texts_of
 from starkeep.runtime.frames import aggregate
@@ -28,35 +29,45 @@ from starkeep.runtime.frames import aggregate
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 512
 
+_PART = "ids array<int>, synced boolean"
+_RESULT = "ids array<int>, decoded binary"
+
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
+    *,
+    round_trip: bool = False,
 ) -> DataFrame:
     """`doc_id` and token `ids` for every row, repeats included. Null and empty texts have no ids.
 
     The ids are those of encoding the text in one go, without special tokens, whatever the chunk
     sizes. If a seam does not resynchronise, as when one word fills a whole overlap, that text is
     encoded again in one piece.
+
+    With `round_trip`, the column `decoded` holds what `decode` makes of the finished ids. It is
+    computed by the task that has them, which saves sending them to a second Python worker.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be positive and at most chunk_chars")
-
-    def encoded(core: Column, ahead: Column, number: Column) -> Column:
-        compute = partial(_encode_chunks, vocabulary=vocabulary, overlap=overlap_chars)
-        return over_runs(compute, "ids array<int>, synced boolean", core, ahead, number, limit=ENCODING_RUN_BYTES)
-
+    encoder = _Encoder(vocabulary, overlap_chars, round_trip)
     texts, is_long = texts_of(docs), F.octet_length("text") > chunk_chars
-    short = texts.where(~is_long).select("doc_id", encoded(F.col("text"), F.lit(""), F.lit(0))["ids"].alias("ids"))
-    chunks = _chunks(texts.where(is_long), chunk_chars, overlap_chars)
+
+    part = over_runs(encoder.chunks, _PART, F.col("core"), F.col("ahead"), F.col("number"), limit=ENCODING_RUN_BYTES)
     stitched = aggregate(
-        chunks.withColumn("part", encoded(F.col("core"), F.col("ahead"), F.col("number"))),
+        _chunks(texts.where(is_long), chunk_chars, overlap_chars).withColumn("part", part),
         ["doc_id", "digest", "repeats"],
         "flatten(sort_array(collect_list(struct(number, part.ids))).ids) AS ids",
         "bool_and(part.synced) AS synced",
     )
-    again = _over_id_lists(partial(_encode_again, vocabulary), "array<int>", F.expr("IF(synced, NULL, ids)"))
-    mended = stitched.select("doc_id", "repeats", F.when(F.col("synced"), F.col("ids")).otherwise(again).alias("ids"))
-    return short.union(mended.selectExpr("*", "explode(sequence(1, repeats))").select("doc_id", "ids"))
+    finished = stitched.withColumn("result", _over_id_lists(encoder.finish, _RESULT, F.col("ids"), F.col("synced")))
+    long = finished.selectExpr("doc_id", "result", "explode(sequence(1, repeats))")
+    whole = over_runs(encoder.single_chunks, _RESULT, F.col("text"), limit=ENCODING_RUN_BYTES)
+    short = texts.where(~is_long).withColumn("result", whole)
+    columns = ["doc_id", "result.ids", "result.decoded"] if round_trip else ["doc_id", "result.ids"]
+    return short.select(columns).union(long.select(columns))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -64,6 +75,45 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return _over_id_lists(partial(_decode, vocabulary), "binary", ids)
 
 
+class _Encoder(NamedTuple):
+    """What a task does with a run of chunks, or of stitched texts."""
+
+    vocabulary: Vocabulary
+    overlap: int
+    round_trip: bool
+
+    def chunks(self, cores: Sequence[str], aheads: pa.Array, numbers: pa.Array) -> pa.StructArray:
+        """The ids between each chunk's two seams, and whether the chunk confirms both as boundaries."""
+        owned, owned_cuts, synced = [], [], []
+        for core, ahead, number in zip(cores, strings(aheads), numbers.to_pylist(), strict=True):
+            chunk = core + ahead
+            cuts = piece_cuts(self.vocabulary, chunk)
+            start = self._seam(core[: self.overlap]) if number else 0
+            end = len(core) + (self._seam(ahead) if ahead else 0)
+            synced.append((not number or start in cuts) and (not ahead or end in cuts[:-2]))
+            owned.append(chunk[start:end])
+            owned_cuts.append(np.unique(cuts.clip(start, end)) - start if number or ahead else cuts)
+        ids = encode_pieces(self.vocabulary, owned, owned_cuts)
+        return pa.StructArray.from_arrays([ids, synced], ["ids", "synced"])
+
+    def finish(self, ids: pa.Array, synced: pa.Array) -> pa.StructArray:
+        """Mend the texts with a failed seam. Their chunks still tile them, so their ids spell them."""
+        if synced.false_count:
+            texts = strings(_decode(self.vocabulary, pc.if_else(synced, None, ids)))
+            again = encode_pieces(self.vocabulary, texts, [piece_cuts(self.vocabulary, text) for text in texts])
+            ids = pc.if_else(synced, ids, again.cast(ids.type))
+        decoded = _decode(self.vocabulary, ids) if self.round_trip else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    def single_chunks(self, texts: Sequence[str]) -> pa.StructArray:
+        return self.finish(*self.chunks(texts, pa.repeat("", len(texts)), pa.repeat(0, len(texts))).flatten())
+
+    def _seam(self, overlap: str) -> int:
+        """The middle one of an overlap's boundaries. The last two may be artefacts of where it ends."""
+        cuts = piece_cuts(self.vocabulary, overlap)[:-2]
+        return cuts[len(cuts) // 2] if len(cuts) else 0
+
+
 def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     """Each chunk's `core` and the text `ahead` of it. The shuffle that deals chunks out also merges repeated rows."""
     cores = f"regexp_extract_all(text, '(?s).{{1,{size}}}+', 0) AS cores"
@@ -74,33 +124,6 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     return aggregate(cut, cut.columns, "count(*) AS repeats")
 
 
-def _seam(vocabulary: Vocabulary, overlap: str) -> int:
-    """The middle one of an overlap's boundaries. The last two may be artefacts of where it ends."""
-    cuts = piece_cuts(vocabulary, overlap)[:-2]
-    return cuts[len(cuts) // 2] if len(cuts) else 0
-
-
-def _encode_chunks(
-    cores: Sequence[str], aheads: pa.Array, numbers: pa.Array, vocabulary: Vocabulary, overlap: int
-) -> pa.Array:
-    owned, owned_cuts, synced = [], [], []
-    for core, ahead, number in zip(cores, strings(aheads), numbers.to_pylist(), strict=True):
-        chunk = core + ahead
-        cuts = piece_cuts(vocabulary, chunk)
-        start = _seam(vocabulary, core[:overlap]) if number else 0
-        end = len(core) + (_seam(vocabulary, ahead) if ahead else 0)
-        synced.append((not number or start in cuts) and (not ahead or end in cuts[:-2]))
-        owned.append(chunk[start:end])
-        owned_cuts.append(np.unique(cuts.clip(start, end)) - start if number or ahead else cuts)
-    return pa.StructArray.from_arrays([encode_pieces(vocabulary, owned, owned_cuts), synced], ["ids", "synced"])
-
-
-def _encode_again(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
-    """Chunks tile their text even where a seam failed, so their ids still spell it."""
-    texts = strings(_decode(vocabulary, ids))
-    return encode_pieces(vocabulary, texts, [piece_cuts(vocabulary, text) for text in texts])
-
-
 def _decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     tokens = vocabulary.tokens.take(ids.flatten())
     if tokens.null_count:
@@ -109,8 +132,5 @@ def _decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     return byte_strings(data, bounds[bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
 
 
-def _over_id_lists(compute: Callable[[pa.Array], pa.Array], returns: str, ids: Column) -> Column:
-    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(batch[run]) for batch in batches for run in runs(pc.list_value_length(batch)))
-
-    return F.arrow_udf(evaluate, returns)(ids)
+def _over_id_lists(compute: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
+    return in_runs(compute, returns, columns, pc.list_value_length)

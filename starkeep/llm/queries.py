@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from starkeep.llm.articles import extract_articles
 from starkeep.llm.bpe import Vocabulary, load_vocabulary
 from starkeep.llm.contamination import find_items
-from starkeep.llm.encoding import decode, encode
+from starkeep.llm.encoding import encode
 from starkeep.llm.exact import find_copies
 from starkeep.llm.language import identify, train_filter
 from starkeep.llm.quality import fit_log_ratios, resample
 from starkeep.llm.simhash import near_duplicate_classes
 from starkeep.llm.substrings import remove_repeated_passages
-from starkeep.llm.token_counts import count_by_section, matched_sections
+from starkeep.llm.token_counts import count_by_section
 from starkeep.llm.urls import judge_urls
 from starkeep.operators.joins import broadcast_if_few
 from starkeep.runtime.frames import small_frame
@@ -62,17 +62,16 @@ def near_copies(spark: SparkSession, location: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = load_vocabulary()
-    return with_round_trip(encode(read_table(spark, location, "documents"), vocabulary), vocabulary).drop("ids")
+    return encode_and_verify(read_table(spark, location, "documents"), load_vocabulary()).drop("ids")
 
 
-def with_round_trip(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add to encoded documents what it takes to verify them: `n_tokens`, `ids_sha256` and `decoded_sha256`."""
-    return encoded.select(
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's `ids`, with what it takes to verify them: `n_tokens`, `ids_sha256` and `decoded_sha256`."""
+    return encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
@@ -108,8 +107,7 @@ def section_token_counts(spark: SparkSession, location: str) -> DataFrame:
     A token across a boundary goes to the side with most of its characters. A document without text
     has one row with no section and no tokens.
     """
-    docs = read_table(spark, location, "documents")
-    counted = count_by_section(docs, load_vocabulary(), matched_sections(docs["text"], SECTIONS), "majority")
+    counted = count_by_section(read_table(spark, location, "documents"), load_vocabulary(), SECTIONS, "majority")
     rows = counted.selectExpr("doc_id", "n_tokens AS doc_tokens", "posexplode_outer(sections) AS (section_number, s)")
     return rows.selectExpr(
         "doc_id",

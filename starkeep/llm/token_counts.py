@@ -24,14 +24,19 @@ from starkeep.llm.rows import text_of
 
 RULES = ("majority", "first", "last")
 
+_SECTION = "name: string, start: bigint, end: bigint"
 
-def count_by_section(docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule: str = "majority") -> DataFrame:
+
+def count_by_section(
+    docs: DataFrame, vocabulary: Vocabulary, sections: Column | str, rule: str = "majority"
+) -> DataFrame:
     """For every row, repeats included: `doc_id`, `n_tokens`, `n_outside` and the counted `sections`.
 
     `sections` is an array of structs with `name`, `start` and `end`: offsets in code points from 0,
     the end excluded. They may have gaps, overlap and come in any order. One with a null bound is
-    empty, and a null array has none. Each comes back with `n_tokens`, and with `n_crossing`, how
-    many of those reach beyond it.
+    empty, and a null array has none. Given as a string, it is a regular expression whose matches
+    are the sections, each named after the group that matched. A section comes back with `n_tokens`,
+    and with `n_crossing`, how many of those reach beyond it.
 
     A token goes to exactly one of the sections that it meets. Under the `rule` "first" that is the
     one that starts first, under "last" the one that starts last, and under "majority" the one with
@@ -41,27 +46,20 @@ def count_by_section(docs: DataFrame, vocabulary: Vocabulary, sections: Column,
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    given = docs.select(docs["doc_id"], text_of(docs).alias("text"), F.coalesce(sections, F.array()).alias("sections"))
+    if isinstance(sections, str):
+        compute, given = partial(_attribute_to_matches, pattern=regex.compile(sections)), []
+    else:
+        named = F.transform(sections, lambda section: F.struct(section["name"], section["start"], section["end"]))
+        compute, given = _attribute, [F.coalesce(named.cast(f"array<struct<{_SECTION}>>"), F.array())]
+    counted = f"sections array<struct<{_SECTION}, n_tokens: bigint, n_crossing: bigint>>"
     counts = over_runs(
-        partial(_attribute, vocabulary=vocabulary, rule=rule),
-        "total bigint, outside bigint, tokens array<bigint>, crossing array<bigint>",
-        F.col("text"),
-        *(F.col(f"sections.{bound}").cast("array<bigint>") for bound in ("start", "end")),
+        partial(compute, vocabulary=vocabulary, rule=rule),
+        f"n_tokens bigint, n_outside bigint, {counted}",
+        text_of(docs),
+        *given,
         limit=ENCODING_RUN_BYTES,
     )
-    counted = "struct(s.name, s.start, s.end, counts.tokens[i] AS n_tokens, counts.crossing[i] AS n_crossing)"
-    return given.withColumn("counts", counts).selectExpr(
-        "doc_id",
-        "counts.total AS n_tokens",
-        "counts.outside AS n_outside",
-        f"transform(sections, (s, i) -> {counted}) AS sections",
-    )
-
-
-def matched_sections(text: Column, pattern: str) -> Column:
-    """One section for each match of a regular expression, named after the group that matched."""
-    returns = "array<struct<name: string, start: bigint, end: bigint>>"
-    return over_runs(partial(_matches, pattern=regex.compile(pattern)), returns, text.cast("string"))
+    return docs.select(docs["doc_id"], counts.alias("counts")).select("doc_id", "counts.*")
 
 
 def joined_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
@@ -75,9 +73,10 @@ def joined_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[
     return F.concat_ws(separator, *values), F.array(*sections)
 
 
-def _matches(texts: Sequence[str], pattern: regex.Pattern) -> pa.Array:
+def _attribute_to_matches(texts: Sequence[str], pattern: regex.Pattern, vocabulary: Vocabulary, rule: str) -> pa.Array:
     found = [[(match.lastgroup, *match.span()) for match in pattern.finditer(text, concurrent=False)] for text in texts]
-    return pa.array(found, pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+    sections = pa.array(found, pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+    return _attribute(texts, sections, vocabulary, rule)
 
 
 def _token_spans(vocabulary: Vocabulary, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,19 +88,19 @@ def _token_spans(vocabulary: Vocabulary, ids: np.ndarray) -> tuple[np.ndarray, n
     return ends - (opened + continues[bounds[:-1]]).take(ids), ends
 
 
-def _section_spans(texts: Sequence[str], starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _section_spans(texts: Sequence[str], sections: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sections clipped to their texts, as offsets into all the texts laid end to end."""
     lengths = np.array([len(text) for text in texts])
-    owners = np.repeat(np.arange(len(texts)), pc.list_value_length(starts).to_numpy())
-    origins = bounds_of(lengths)[owners]
-    low = starts.flatten().fill_null(np.iinfo(np.int64).max).to_numpy().clip(0, lengths[owners])
-    return origins + low, origins + ends.flatten().fill_null(0).to_numpy().clip(low, lengths[owners])
+    owners = np.repeat(np.arange(len(texts)), pc.list_value_length(sections).to_numpy())
+    origins, (_, starts, ends) = bounds_of(lengths)[owners], sections.flatten().flatten()
+    low = starts.fill_null(np.iinfo(np.int64).max).to_numpy().clip(0, lengths[owners])
+    return origins + low, origins + ends.fill_null(0).to_numpy().clip(low, lengths[owners])
 
 
-def _attribute(texts: Sequence[str], starts: pa.Array, ends: pa.Array, vocabulary: Vocabulary, rule: str) -> pa.Array:
+def _attribute(texts: Sequence[str], sections: pa.Array, vocabulary: Vocabulary, rule: str) -> pa.Array:
     ids = encode_pieces(vocabulary, texts, [piece_cuts(vocabulary, text) for text in texts])
     token_start, token_end = _token_spans(vocabulary, ids.flatten().to_numpy())
-    low, high = _section_spans(texts, starts, ends)
+    low, high = _section_spans(texts, sections)
 
     # Token spans are sorted, so the tokens that meet a section are one range of them.
     beyond = np.where(high > low, np.searchsorted(token_start, high), 0)
@@ -117,8 +116,9 @@ def _attribute(texts: Sequence[str], starts: pa.Array, ends: pa.Array, vocabular
     section, token = section[wins], token[wins]
     crosses = (token_start[token] < low[section]) | (token_end[token] > high[section])
     tokens, crossing = (np.bincount(counted, minlength=len(low)) for counted in (section, section[crosses]))
-    bounds = bounds_of(pc.list_value_length(starts).to_numpy())
+    bounds = bounds_of(pc.list_value_length(sections).to_numpy())
     totals = pc.list_value_length(ids).to_numpy().astype(np.int64)
-    lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), counts) for counts in (tokens, crossing)]
-    outside = totals - sums_between(tokens, bounds)
-    return pa.StructArray.from_arrays([totals, outside, *lists], ["total", "outside", "tokens", "crossing"])
+    fields = [*sections.flatten().flatten(), tokens, crossing]
+    counted = pa.StructArray.from_arrays(fields, ["name", "start", "end", "n_tokens", "n_crossing"])
+    results = [totals, totals - sums_between(tokens, bounds), pa.ListArray.from_arrays(bounds, counted)]
+    return pa.StructArray.from_arrays(results, ["n_tokens", "n_outside", "sections"])

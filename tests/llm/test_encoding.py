@@ -4,6 +4,7 @@ import hashlib
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,15 +12,16 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from starkeep.llm import encoding
 from starkeep.llm.bpe import encode_pieces, make_vocabulary, piece_cuts
-from starkeep.llm.encoding import decode, encode
+from starkeep.llm.encoding import _Encoder, decode, encode
 from starkeep.llm.queries import encoded_documents
 from starkeep.runtime.frames import small_frame
 from tests.llm.corpus import collected, documents, odd_documents, ordered, prose, stored
 
 # Fragments that make the split pattern's alternatives meet in every way.
-FRAGMENTS = ["'", "s", "re", "ll", "l", " ", "  ", "\n", "\t", "the", "é", "7", "123", "!", "😀", "\x1c", "<|endoftext|>"]
+FRAGMENTS = ["'", "s", "re", "ll", "l", " ", "  ", "\n", "\t", "the", "é", "7", "123", "!", "😀", "\x1c"]
+FRAGMENTS.append("<|endoftext|>")
+LONG_PIECES = st.text("aeinrst", min_size=20, max_size=150) | st.text(" -=\n.", max_size=150)
 
 
 def awkward_texts(count: int) -> list[tuple[int, str]]:
@@ -32,7 +34,7 @@ def ids_of(vocabulary, texts) -> list[list[int]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aeinrst", min_size=20, max_size=150) | st.text(" -=\n.", max_size=150), min_size=1))
+@given(st.lists(st.text() | LONG_PIECES, min_size=1))
 def test_pieces_merge_as_in_tiktoken(vocabulary, tokenizer, texts):
     assert ids_of(vocabulary, texts) == [tokenizer.encode_ordinary(text) for text in texts]
 
@@ -50,7 +52,7 @@ def test_a_pattern_that_skips_characters_is_refused(ranks):
 
 def test_odd_rows_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, vocabulary, tokenizer):
     rows = [*odd_documents(), *[(11, "a😀 " * 30_000)] * 2, (12, f"{'long' * 20_000} {' ' * 40_000}end")]
-    encoded = encode(documents(spark, rows), vocabulary).withColumn("decoded", decode(F.col("ids"), vocabulary))
+    encoded = encode(documents(spark, rows), vocabulary, round_trip=True)
     expected = [(doc_id, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert collected(encoded, "doc_id", "ids", "decoded") == ordered(expected)
 
@@ -59,13 +61,16 @@ def test_odd_rows_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, vocabul
 def test_chunk_sizes_do_not_change_the_ids(spark, vocabulary, tokenizer, chunk, overlap):
     rows = awkward_texts(300)
     encoded = encode(documents(spark, rows), vocabulary, chunk, overlap)
-    assert collected(encoded, "doc_id", "ids") == ordered((doc_id, tokenizer.encode_ordinary(text)) for doc_id, text in rows)
+    expected = [(doc_id, tokenizer.encode_ordinary(text)) for doc_id, text in rows]
+    assert collected(encoded, "doc_id", "ids") == ordered(expected)
 
 
-def test_prose_is_stitched_without_encoding_it_again(spark, vocabulary, tokenizer, monkeypatch):
-    monkeypatch.setattr(encoding, "_over_id_lists", lambda *unused: F.lit(None))
+def test_prose_is_stitched_without_encoding_it_again(vocabulary, tokenizer):
     text = prose(3, 2000)[:9950]
-    assert encode(documents(spark, [(1, text)]), vocabulary, 200, 60).first().ids == tokenizer.encode_ordinary(text)
+    cores = [text[start : start + 200] for start in range(0, len(text), 200)]
+    aheads = pa.array([core[:60] for core in [*cores[1:], ""]])
+    ids, synced = _Encoder(vocabulary, 60, False).chunks(cores, aheads, pa.array(range(len(cores)))).flatten()
+    assert not synced.false_count and ids.flatten().to_pylist() == tokenizer.encode_ordinary(text)
 
 
 def test_seams_that_never_resynchronise_are_mended(spark, ranks):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep.llm.queries import section_token_counts
-from starkeep.llm.token_counts import RULES, count_by_section, joined_fields, matched_sections
+from starkeep.llm.token_counts import RULES, count_by_section, joined_fields
 from tests.llm.corpus import collected, documents, odd_documents, ordered, stored
 
 WITH_PARTS = "doc_id bigint, text string, parts array<struct<name: string, start: int, end: int>>"
@@ -27,8 +27,8 @@ def brute_force(tokenizer, text: str, parts: list[tuple], rule: str) -> tuple:
         winner = min(keys)[-1] if keys else None
         tokens[winner] += 1
         crossing[winner] += bool(keys) and not own <= spans[winner]
-    numbers = range(len(parts))
-    return tokens.total(), tokens[None], [tokens[number] for number in numbers], [crossing[number] for number in numbers]
+    by_section = ([counts[number] for number in range(len(parts))] for counts in (tokens, crossing))
+    return tokens.total(), tokens[None], *by_section
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -53,7 +53,7 @@ def test_a_token_across_fields_goes_where_the_rule_says(spark, vocabulary):
 
 
 def test_counts_of_odd_rows_add_up(spark, vocabulary, tokenizer):
-    words = matched_sections(F.col("text"), r"(?P<word>\S+)")
+    words = r"(?P<word>\S+)"
     counted = count_by_section(documents(spark, odd_documents()), vocabulary, words)
     totals = [(doc_id, *[len(tokenizer.encode_ordinary(text or ""))] * 2) for doc_id, text in odd_documents()]
     summed = "aggregate(sections.n_tokens, n_outside, (total, count) -> total + count)"
@@ -69,4 +69,5 @@ def test_an_unknown_rule_is_refused(spark, vocabulary):
 def test_the_query_attributes_every_token(spark, sample_location, tokenizer):
     rows = section_token_counts(spark, sample_location).groupBy("doc_id", "doc_tokens").sum("n_tokens")
     texts = stored(sample_location, "documents", "doc_id", "text")
-    assert collected(rows, "*") == ordered((doc_id, *[len(tokenizer.encode_ordinary(text))] * 2) for doc_id, text in texts)
+    totals = [(doc_id, *[len(tokenizer.encode_ordinary(text))] * 2) for doc_id, text in texts]
+    assert collected(rows, "*") == ordered(totals)
