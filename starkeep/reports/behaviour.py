@@ -12,9 +12,11 @@ from starkeep.functions.money import total
 from starkeep.locations import sales_tables
 from starkeep.reports.customers import dated_purchases
 from starkeep.runtime.frames import aggregate, feature_vector
-from starkeep.runtime.scratch import pin_and_measure
+from starkeep.runtime.scratch import pin, pin_and_measure
 
 _SEED = 7
+# Before anything is learnt, a customer's rate is its purchase days over the days observed plus this many.
+_PRIOR_DAYS = 90
 
 
 def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
@@ -48,38 +50,45 @@ def segment_customers(purchases: DataFrame, segments: int = 5) -> DataFrame:
 def score_repeat_purchases(purchases: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Score each customer's chance of buying within the horizon, as it could have been known that long ago.
 
-    A logistic regression learns from the horizon before that cutoff, so `bought_again` is a fair test
-    of the `score`. Without both outcomes to learn from, everybody gets the smoothed rate of that period.
+    The odds start as the number of purchases that the customer's rate would bring in the horizon. A
+    logistic regression corrects them from the period before the cutoff, so `bought_again` is a fair
+    test of the `score`. That period is as long as the horizon, or half of the history if that is
+    less. Odds grow in proportion to the horizon, so what is learnt on a short one carries over.
     """
     per_day = aggregate(purchases, ["customer_id", "calendar_date"], "sum(fact_count) AS facts")
-    per_day, seen = pin_and_measure(per_day, today="max(calendar_date)")
+    per_day, seen = pin_and_measure(per_day, first="min(calendar_date)", today="max(calendar_date)")
     cutoff = (seen["today"] or date.max) - timedelta(horizon_days)
-    training_cutoff = cutoff - timedelta(horizon_days)
-    origins = f"stack(2, true, DATE '{training_cutoff}', false, DATE '{cutoff}') AS (for_training, origin)"
-    aged = per_day.selectExpr("*", origins).selectExpr("*", "datediff(origin, calendar_date) AS age")
+    history = max((cutoff - (seen["first"] or cutoff)).days + 1, 2)
+    trial = min(horizon_days, history // 2)
+    periods = f"true, {trial}, {trial}, false, 0, {horizon_days}"
+    aged = per_day.selectExpr("*", f"stack(2, {periods}) AS (for_training, earlier, horizon)").selectExpr(
+        "*", f"datediff(DATE '{cutoff}', calendar_date) - earlier AS age", f"{history} - earlier AS observed"
+    )
     profiles = aggregate(
         aged,
-        ["customer_id", "for_training"],
+        ["customer_id", "for_training", "observed", "horizon"],
         "sum(IF(age >= 0, facts, 0)) AS prior_facts",
         "count_if(age >= 0) AS prior_days",
         f"count_if(age >= 0 AND age < {2 * horizon_days}) AS recent_days",
         "min(IF(age >= 0, age, NULL)) AS recency",
         "max(age) AS tenure",
-        f"any(age < 0 AND age >= {-horizon_days}) AS bought_again",
+        "any(age < 0 AND age >= -horizon) AS bought_again",
     ).where("prior_facts > 0")
-    profiles, seen = pin_and_measure(
-        profiles, examples="count_if(for_training)", buyers="count_if(for_training AND bought_again)"
-    )
 
-    shown = ["customer_id", "prior_facts", "bought_again"]
-    if not 0 < seen["buyers"] < seen["examples"]:
-        rate = (seen["buyers"] + 1) / (seen["examples"] + 2)
-        return profiles.where("NOT for_training").selectExpr(*shown, f"{rate}D AS score")
-    signals = ("prior_facts", "prior_days", "recent_days", "recency", "tenure")
-    described = profiles.withColumn("features", feature_vector([f"log1p({signal})" for signal in signals]))
-    examples = described.where("for_training").selectExpr("features", "double(bought_again) AS label")
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="score")
-    return regression.fit(examples).transform(described.where("NOT for_training")).selectExpr(*shown, "score")
+    signals = ["ln(prior_days)", "ln(prior_facts / prior_days)", "1 - recent_days / prior_days"]
+    signals += ["recency / observed", "tenure / observed"]
+    log_odds = f"ln(prior_days * horizon / (observed + {_PRIOR_DAYS})) AS log_odds"
+    described = pin(profiles).selectExpr("*", log_odds).withColumn("features", feature_vector(signals))
+    examples = described.where("for_training").selectExpr("features", "log_odds", "double(bought_again) AS label")
+    # One undecided example per coefficient keeps the fit defined when there is little or nothing to learn from.
+    units = feature_vector([f"double(id = {number})" for number in range(len(signals))]).alias("features")
+    neutral = purchases.sparkSession.range(len(signals) + 1, numPartitions=1).select(units)
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=0.01, tol=1e-3, offsetCol="log_odds", predictionCol="score"
+    )
+    model = regression.fit(examples.union(neutral.selectExpr("features", "0D", "0.5D")))
+    scored = model.transform(described.where("NOT for_training"))
+    return scored.select("customer_id", "prior_facts", "bought_again", "score")
 
 
 def customer_segments(spark: SparkSession, location: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression
@@ -14,44 +15,63 @@ from starkeep.runtime.scratch import pin_and_measure
 
 HOLDOUT_DAYS = 56
 
-_HISTORY_DAYS = 730
-# A yearly rhythm can be told from growth only once part of a year has been seen twice.
-_DAYS_FOR_SEASONS = 540
 _YEARLY_HARMONICS = 3
-_SHARE_HALF_LIFE_DAYS = 45
-_FREAK_DAY_FACTOR = 4
+# Standard deviations on the log scale: of a day's noise, and of the prior for each kind of term.
+_NOISE, _LEVEL, _GROWTH, _WEEKDAY, _SEASON = 0.3, 100.0, 0.3, 2.0, 0.15
 
 
-def forecast_volume(daily: DataFrame, days: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How the forecast weighs the past. Every training day enters the fit, whatever the length of the history.
+
+    - `curve_half_life`, `share_half_life`: the age in days at which a day counts half.
+    - `growth_days`: growth is followed this far ahead and then held, so a long calendar cannot blow it up.
+    - `freak_day_factor`: towards the shares, a day counts at most this many times its expected volume.
+    - `break_evidence`, `min_days_after_break`: a series has broken if its latest days, at least that
+      many, differ from the earlier ones by this squared t statistic.
+    - `breaks`: how many successive breaks are looked for.
+    """
+
+    curve_half_life: float = 730
+    share_half_life: float = 45
+    growth_days: int = 365
+    freak_day_factor: float = 4
+    break_evidence: float = 16
+    min_days_after_break: int = 3
+    breaks: int = 2
+
+
+def forecast_volume(
+    daily: DataFrame, days: DataFrame, holdout_days: int = HOLDOUT_DAYS, settings: ForecastSettings | None = None
+) -> DataFrame:
     """Predict each `series` on the `days` that follow the training period, beside the `lines` that are known.
 
     `daily` has the `lines` per `series` and `calendar_date`. Its last `holdout_days` are not learnt from.
 
     All series share one curve of growth, weekday and season, fitted to their daily total. Each takes
-    its recent share of that curve, which also follows a series that was renamed or has died out.
+    its recent share of that curve or, if it was renamed, started or died out, its share since that break.
     """
+    settings = settings or ForecastSettings()
     daily, seen = pin_and_measure(daily, first="min(calendar_date)", last="max(calendar_date)")
     last_known = seen["last"] or date.max
     cutoff = last_known - timedelta(holdout_days)
-    history = min(_HISTORY_DAYS, (cutoff - (seen["first"] or date.max)).days)
-
     training = daily.where(f"calendar_date <= DATE '{cutoff}'")
-    days = days.selectExpr("calendar_date", f"datediff(calendar_date, DATE '{cutoff}') AS ahead").distinct()
-    curve, span = pin_and_measure(_shared_curve(training, days, history), ahead="coalesce(max(ahead), 1)")
-
-    weighted = curve.where("ahead <= 0").selectExpr("*", f"pow(2, ahead / {_SHARE_HALF_LIFE_DAYS}) AS weight")
-    expected = weighted.selectExpr("coalesce(sum(weight * curve), 0)").collect()[0][0]
-    shares = aggregate(
-        lookup(training, weighted, ["calendar_date"]),
-        ["series"],
-        f"coalesce(try_divide(sum(weight * credit * lines), {expected}D), 0) AS share",
+    trading = days.where(f"calendar_date >= DATE '{seen['first'] or date.max}'")
+    days = trading.selectExpr("calendar_date", f"datediff(calendar_date, DATE '{cutoff}') AS ahead").distinct()
+    curve, span = pin_and_measure(
+        _shared_curve(training, days, settings), back="least(min(ahead), 0)", ahead="greatest(max(ahead), 1)"
     )
-    # A series gets one row per coming day, so this grows with the calendar and not with the facts.
-    future = lookup(shares.selectExpr("*", f"explode(sequence(1, {span['ahead']})) AS ahead"), curve, ["ahead"])
-    return future.join(daily, ["series", "calendar_date"], "left").selectExpr(
+
+    def on_days(series: DataFrame, first: int, last: int) -> DataFrame:
+        # A series gets one row per day, so this grows with the calendar and not with the facts.
+        spread = lookup(series.selectExpr("*", f"explode(sequence({first}, {last})) AS ahead"), curve, ["ahead"])
+        return spread.join(daily, ["series", "calendar_date"], "left").fillna(0, ["lines"])
+
+    shares = _shares(on_days(training.select("series").distinct(), span["back"], 0), settings)
+    return on_days(shares, 1, span["ahead"]).selectExpr(
         "series",
         "calendar_date",
-        f"IF(calendar_date <= DATE '{last_known}', coalesce(lines, 0), NULL) AS actual_lines",
+        f"IF(calendar_date <= DATE '{last_known}', lines, NULL) AS actual_lines",
         "round(share * curve, 6) AS predicted_lines",
     )
 
@@ -66,25 +86,56 @@ def daily_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
     return forecast_volume(series, tables["dim_date"]).selectExpr("series.*", "* EXCEPT (series)")
 
 
-def _shared_curve(training: DataFrame, days: DataFrame, history: int) -> DataFrame:
-    """Add the relative volume, `curve`, from `history` days before the cutoff on.
+def _shared_curve(training: DataFrame, days: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Add the relative volume, `curve`, from a ridge regression. Its priors hold back what a short history cannot show.
 
     `credit` is the part of a day's lines that counts towards the shares, so that one freak day cannot set them.
     """
-    if history < 14:
-        return days.selectExpr("*", f"double(ahead >= {-history}) AS curve", "1D AS credit")
-    # Growth is followed for a year and then held, so that a long calendar cannot blow it up.
-    terms = ["least(ahead, 365) / 365", *(f"double(weekday(calendar_date) = {day})" for day in range(7))]
-    if history >= _DAYS_FOR_SEASONS:
-        turns = [f"2 * pi() * {harmonic} * ahead / 365.25" for harmonic in range(1, _YEARLY_HARMONICS + 1)]
-        terms += [f"{wave}({turn})" for turn in turns for wave in ("sin", "cos")]
+    terms = [f"{_LEVEL}D", f"{_GROWTH}D * least(ahead, {settings.growth_days}) / 365"]
+    terms += [f"{_WEEKDAY}D * int(weekday(calendar_date) = {day})" for day in range(7)]
+    for harmonic in range(1, _YEARLY_HARMONICS + 1):
+        terms += [f"{_SEASON / harmonic}D * {wave}(2 * pi() * {harmonic} * ahead / 365.25)" for wave in ("sin", "cos")]
     totals = aggregate(training, ["calendar_date"], "sum(lines) AS total")
     described = days.join(totals, "calendar_date", "left").fillna(0).withColumn("features", feature_vector(terms))
 
-    learnt_from = described.where(f"ahead BETWEEN {-history} AND 0").selectExpr("features", "log1p(total) AS label")
-    model = LinearRegression(solver="normal", regParam=0.001).fit(learnt_from)
+    # The logarithm of an empty day says little, so long quiet spells must not bend the curve.
+    weight = f"pow(2, ahead / {settings.curve_half_life}) * (total + 0.02D) / (total + 1) / {_NOISE**2}D AS weight"
+    observed = described.where("ahead <= 0").selectExpr("features", "log1p(total) AS label", weight)
+    units = feature_vector([f"double(id = {number})" for number in range(len(terms))]).alias("features")
+    priors = days.sparkSession.range(len(terms), numPartitions=1).select(units).selectExpr("features", "0D", "1D")
+    model = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight").fit(observed.union(priors))
     return model.transform(described).selectExpr(
         *days.columns,
-        f"IF(ahead >= {-history}, exp(prediction), 0) AS curve",
-        f"least(1, try_divide({_FREAK_DAY_FACTOR} * exp(prediction), total)) AS credit",
+        "exp(prediction) AS curve",
+        f"least(1, try_divide({settings.freak_day_factor} * exp(prediction), total)) AS credit",
+    )
+
+
+def _shares(history: DataFrame, settings: ForecastSettings) -> DataFrame:
+    weight = f"pow(2, ahead / {settings.share_half_life}) AS weight"
+    days = history.selectExpr("series", "ahead", "curve", "credit * lines AS lines", weight)
+    for _ in range(settings.breaks):
+        days = _since_break(days, settings)
+    return aggregate(days, ["series"], "coalesce(try_divide(sum(weight * lines), sum(weight * curve)), 0) AS share")
+
+
+def _since_break(days: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Each series' days after the split that best divides its daily shares, or all if that is no real break."""
+    whole, latest = "OVER (PARTITION BY series)", "OVER (PARTITION BY series ORDER BY ahead DESC)"
+    # Held to twice the usual share, a single huge order cannot pass for a break.
+    usual = f"try_divide(sum(weight * lines) {whole}, sum(weight * curve) {whole})"
+    levels = days.selectExpr("*", f"least(lines / curve, 2 * {usual}) AS level", f"sum(weight) {whole} AS mass")
+    centred = levels.selectExpr("*", f"level - try_divide(sum(weight * level) {whole}, mass) AS excess")
+    split = centred.selectExpr(
+        "*",
+        f"count(*) {latest} AS later_days",
+        f"sum(weight) {latest} AS later_mass",
+        f"sum(weight * excess) {latest} AS later_excess",
+        f"sum(weight * excess * excess) {whole} AS variation",
     )
+    explained = "try_divide(later_excess * later_excess * mass, later_mass * (mass - later_mass))"
+    is_split = f"later_days >= {settings.min_days_after_break} AND mass - later_mass > 1e-6"
+    scored = split.selectExpr("*", f"IF({is_split}, {explained}, 0) AS gain")
+    best = scored.selectExpr("*", f"max(struct(gain, ahead)) {whole} AS best")
+    is_break = f"best.gain * mass > {settings.break_evidence} * (variation - best.gain)"
+    return best.where(f"ahead >= best.ahead OR NOT {is_break}").select(days.columns)

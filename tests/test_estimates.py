@@ -21,6 +21,23 @@ def location(request, data_root, odd_location) -> str:
     return odd_location if request.param == "odd" else str(data_root / request.param)
 
 
+@pytest.fixture
+def sliced(data_root, tmp_path):
+    """The largest sample with only the facts that satisfy a condition."""
+
+    def write(condition: str) -> str:
+        whole = database(str(data_root / "sf0.1"))
+        for table, kept in {"fact_sales": condition, "dim_date": "true", "dim_customer": "true"}.items():
+            whole.sql(f"FROM {table} WHERE {kept}").write_parquet(str(tmp_path / f"{table}.parquet"))
+        return str(tmp_path)
+
+    return write
+
+
+def last_days(count: int) -> str:
+    return f"date_key > (SELECT strftime(max(calendar_date) - {count}, '%Y%m%d')::BIGINT FROM {SALES})"
+
+
 def one_fact_each(spark, purchases: list[tuple]):
     frame = small_frame(spark, purchases, "customer_id bigint, calendar_date date, sales_amount decimal(18,2)")
     return frame.selectExpr("*", "1L AS fact_count")
@@ -85,6 +102,11 @@ def test_forecast_beats_the_mean(spark, location):
     assert error / error_of_mean <= (0.5 if facts >= 100_000 else 1.25)
 
 
+@pytest.mark.parametrize("facts", ["date_key <= 20230131", "date_key <= 20230615", last_days(65), last_days(365)])
+def test_forecast_beats_the_mean_after_a_rename_and_on_short_histories(spark, sliced, facts):
+    test_forecast_beats_the_mean(spark, sliced(facts))
+
+
 def test_forecast_follows_weekdays_and_never_sees_the_holdout(spark):
     days = [date(2023, 1, 2) + timedelta(offset) for offset in range(300)]
     calendar = small_frame(spark, [(day,) for day in days], "calendar_date date")
@@ -141,6 +163,19 @@ def test_repeat_scores_rank_and_are_calibrated(spark, location):
         assert scored.score.mean() == pytest.approx(scored.bought.mean(), abs=0.1)
 
 
+@pytest.mark.parametrize("days", [120, 175, 200, 365])
+def test_repeat_scores_hold_on_short_histories(spark, sliced, days):
+    test_repeat_scores_rank_and_are_calibrated(spark, sliced(last_days(days)))
+
+
+def test_repeat_scores_follow_the_purchase_rate_when_all_examples_agree(spark):
+    today = date(2024, 12, 31)
+    ages = [(1, 0), (1, 90), (1, 91), (1, 99), (2, 90), (2, 99)]
+    purchases = one_fact_each(spark, [(one, today - timedelta(age), Decimal(1)) for one, age in ages])
+    (_, often), (_, seldom) = rows_of(behaviour.score_repeat_purchases(purchases), "customer_id", "score")
+    assert 0 < seldom < often < 1
+
+
 def test_repeat_scores_never_see_their_outcome(spark):
     today = date(2024, 12, 31)
     earlier = [(one, today - timedelta(90 + one * step % 300), Decimal(1)) for one in range(60) for step in (7, 11)]
