@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.audits import codes
@@ -13,9 +15,13 @@ from starkeep.operators.calendar import calendar_bounds, generate_calendar
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
 from starkeep.operators.idsets import duplicate_ids
 from starkeep.operators.intervals import overlap_counts, overlapping_pairs
+from starkeep.operators.joins import lookup
 from starkeep.operators.versions import MEMBER, all_versions
 from starkeep.runtime.frames import aggregate, row_counts, stack
+from starkeep.runtime.parallel import run_together
+from starkeep.runtime.scratch import pin
 from starkeep.schema.star import CALENDAR, LEDGER, Dimension, Frames, StarModel
+from starkeep.schema.tables import Table
 
 
 def duplicate_current_versions(model: StarModel, tables: Frames) -> DataFrame:
@@ -65,18 +71,45 @@ def members_with_overlaps(model: StarModel, tables: Frames) -> DataFrame:
 
 
 def orphaned_facts(model: StarModel, tables: Frames) -> DataFrame:
-    """One row per fact and foreign key that its table does not know. Closed versions are known."""
-    fact = model.fact
-    return stack(
-        orphans(tables[fact.name], tables[parent.name], parent.key).selectExpr(
-            fact.key,
-            f"'{parent.key}' AS key_column",
-            f"{code} AS code",
-            f"{parent.key} AS key_value",
-            *fact.grain_columns,
-        )
-        for code, parent in enumerate(model.fact_table.parents, codes.ORPHAN)
+    """One row per fact and foreign key that its table does not know. Closed versions are known.
+
+    All foreign keys are unpivoted and tested together, so the facts are not read once for each.
+    """
+    fact, parents = model.fact, dict(enumerate(model.fact_table.parents, codes.ORPHAN))
+    keys = ", ".join(f"{code}, {parent.key}" for code, parent in parents.items())
+    references = tables[fact.name].selectExpr(
+        fact.key, *fact.grain_columns, f"stack({len(parents)}, {keys}) AS (code, key_value)"
     )
+    known = stack(tables[p.name].selectExpr(f"{code} AS code", f"{p.key} AS key_value") for code, p in parents.items())
+    names = " ".join(f"WHEN {code} THEN '{parent.key}'" for code, parent in parents.items())
+    return orphans(references, known, ["key_value", "code"]).selectExpr(
+        fact.key, f"CASE code {names} END AS key_column", "code", "key_value", *fact.grain_columns
+    )
+
+
+def repeated_keys(model: StarModel, tables: Frames) -> DataFrame:
+    """Primary keys that several rows of a table share, which would multiply rows in star queries.
+
+    Each comes with its `row_count`, the `distinct_rows` among them and, for a dimension or the
+    calendar, the number of `referring_facts`. Only the rows of repeated keys are compared in full.
+    """
+
+    def repeats(table: Table) -> DataFrame:
+        rows = tables[table.name]
+        shared = lookup(rows, pin(duplicate_ids(rows, table.key).select(table.key)), [table.key], "left_semi")
+        variants = aggregate(shared, table.columns, "count(*) AS copies")
+        counts = "sum(copies) AS row_count", "count(*) AS distinct_rows"
+        return aggregate(variants, [f"'{table.name}' AS table_name", f"{table.key} AS key_value"], *counts)
+
+    facts, parents, key = tables[model.fact.name], model.fact_table.parents, ["key_value", "table_name"]
+    jobs = {table.name: partial(repeats, table) for table in model.tables}
+    found = pin(stack(run_together(facts.sparkSession, jobs).values()))
+    keys = ", ".join(f"{parent.key}, '{parent.name}'" for parent in parents)
+    references = facts.selectExpr(f"stack({len(parents)}, {keys}) AS (key_value, table_name)")
+    uses = aggregate(lookup(references, found.select(key), key, "left_semi"), key, "count(*) AS facts")
+    is_parent = " OR ".join(f"table_name = '{parent.name}'" for parent in parents)
+    referring = f"IF({is_parent}, coalesce(facts, 0), NULL) AS referring_facts"
+    return found.join(uses, key, "left").selectExpr(*found.columns, referring)
 
 
 def ledger_disagreements(dimension: Dimension, versions: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -126,6 +159,11 @@ def audit_orphans(spark: SparkSession, location: str) -> DataFrame:
     return orphaned_facts(SALES, sales_tables(spark, location))
 
 
+def repeated_primary_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Keys that occur more than once in any of the six sales tables, as another tool may have left them."""
+    return repeated_keys(SALES, sales_tables(spark, location))
+
+
 def audit_duplicate_facts(spark: SparkSession, location: str) -> DataFrame:
     """Order lines that were loaded more than once, and the sales that the later facts overstate."""
     excess = as_total("sum(sales_amount) - min_by(sales_amount, fact_sales_key)")

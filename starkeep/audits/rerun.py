@@ -58,7 +58,7 @@ def rerun(
 
 def rerun_latest(spark: SparkSession, location: str, source_location: str, passes: int) -> Iterator[RerunPass]:
     """`rerun` for a sales warehouse and the latest snapshot of its source."""
-    source, tables = read_verified_extracts(spark, source_location, SALES.sources), sales_tables(spark, location)
-    moment = source.latest_snapshot()
+    source = read_verified_extracts(spark, source_location, SALES.sources, taken_at=now())
+    tables, moment = sales_tables(spark, location), source.latest_snapshot()
     load_time = max(filter(None, (moment, tables.load_time)), default=now())
     return rerun(SALES, source.snapshot(moment), tables, load_time, passes)

@@ -10,23 +10,34 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.audits.integrity import repeated_primary_keys
+from starkeep.audits.parity import compare_warehouses
 from starkeep.audits.rerun import rerun_latest
 from starkeep.audits.suite import validation_suite
-from starkeep.models.sales import SALES
+from starkeep.models.sales import ORDER_LINES, SALES
 from starkeep.models.supply import SUPPLY
 from starkeep.plans.backfill import backfill_history
+from starkeep.plans.consolidation import consolidate_history
 from starkeep.plans.load import Load
-from starkeep.plans.phases import FAILURE, SUCCESS, PhaseReport
-from starkeep.plans.refresh import catch_up, refresh_warehouse, run_step
+from starkeep.plans.phases import FAILURE, SUCCESS, PhaseFailed, PhaseReport
+from starkeep.plans.recovery import recover_warehouse
+from starkeep.plans.refresh import catch_up, now, refresh_warehouse, run_step
 from starkeep.plans.repair import compact, rebuild_ledger, repair_dimensions, repair_facts
+from starkeep.plans.restatement import restate_facts
 from starkeep.plans.setup import set_up
+from starkeep.reports.sales import sales_star_between
 from starkeep.runtime.session import build_session
 from starkeep.sources.extracts import SourceError, read_verified_extracts
 from starkeep.sources.staging import stage_source
 from starkeep.warehouse.releases import MissingTables, Warehouse
 
 MODELS = {"sales": SALES, "supply": SUPPLY}
-REPAIRS = {"dimensions": repair_dimensions, "ledger": rebuild_ledger, "facts": repair_facts}
+REPAIRS = {
+    "dimensions": repair_dimensions,
+    "ledger": rebuild_ledger,
+    "facts": repair_facts,
+    "history": consolidate_history,
+}
 LOADS = {
     "refresh": "create the warehouse if need be, then update and populate it from the latest snapshot",
     "catch-up": "refresh once for every snapshot that the warehouse has not finished",
@@ -42,7 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return options.run(spark or build_session(), options)
-    except (MissingTables, SourceError) as refusal:
+    except (MissingTables, PhaseFailed, SourceError) as refusal:
         print(f"refused: {refusal}")
         return FAILURE
 
@@ -61,20 +72,26 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     loads = {name: command(name, purpose, _load, "source", "warehouse") for name, purpose in LOADS.items()}
-    loads["refresh"].add_argument("--load-time", type=datetime.fromisoformat, help="default: the snapshot's time")
+    recover = command("recover", "repair dimensions, ledger and facts, then refresh", _recover, "source", "warehouse")
+    for load in (loads["refresh"], recover):
+        load.add_argument("--load-time", type=datetime.fromisoformat, help="default: the snapshot's, else the clock's")
     for name in ("refresh", "catch-up"):
         loads[name].add_argument("--no-screen", action="store_true", help="fail on bad rows instead of quarantining")
     command("stage", "write the extracts without repeats and unstorable rows", _stage, "source", "target")
     repair = command("repair", "mend one part of a damaged warehouse", _repair, "warehouse")
     repair.add_argument("part", choices=REPAIRS)
     command("compact", "rewrite a table into few, clustered files", _compact, "warehouse", "table")
+    command("restate", "carry edited and deleted lines into facts", _restate, "source", "warehouse", has_model=False)
     validate = command("validate", "audit the sales warehouse", _validate, "source", "warehouse", has_model=False)
     validate.add_argument("--rerun", action="store_true", help="also check, on a copy, that a refresh adds no rows")
     query = command("query", "run a report, audit or trial", _query, "name", "location", has_model=False)
     query.epilog = "Example: starkeep query reports.sales.sales_star /data/warehouse"
     query.add_argument("--source", help="where the extracts are, for a job that compares them with the warehouse")
     sql = command("sql", "run a Spark SQL query on the published tables", _sql, "warehouse", "statement")
-    for reader in (query, sql):
+    compare = command("compare", "list how two warehouses differ", _compare, "stored", "rebuilt", has_model=False)
+    sales = command("sales", "list the sales of a range of days", _sales, "warehouse", has_model=False)
+    sales.add_argument("days", type=int, nargs=2, metavar="YYYYMMDD")
+    for reader in (query, sql, compare, sales):
         reader.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     return parser
 
@@ -84,7 +101,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.command == "refresh":
         arguments = (options.source, options.warehouse, options.load_time, model)
         return _exit_code(refresh_warehouse(spark, *arguments, screen=not options.no_screen).phases)
-    source, warehouse = read_verified_extracts(spark, options.source, model.sources), _warehouse(spark, options)
+    source = read_verified_extracts(spark, options.source, model.sources, taken_at=now())
+    warehouse = _warehouse(spark, options)
     set_up(warehouse).raise_if_refused()
     if options.command == "catch-up":
         runs = catch_up(model, source, warehouse, screen=not options.no_screen)
@@ -104,6 +122,25 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
     return _exit_code([REPAIRS[options.part](MODELS[options.model], _warehouse(spark, options))])
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> int:
+    stages = recover_warehouse(spark, options.source, options.warehouse, options.load_time, MODELS[options.model])
+    print(", ".join(f"{stage}: release {release.number}" for stage, release in stages.items()))
+    return SUCCESS
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> int:
+    lines = read_verified_extracts(spark, options.source, [ORDER_LINES], taken_at=now())[ORDER_LINES.name]
+    return _exit_code([restate_facts(lines, Warehouse(spark, options.warehouse, SALES.tables))])
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(compare_warehouses(spark, options.stored, options.rebuilt), options)
+
+
+def _sales(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(sales_star_between(spark, options.warehouse, *options.days), options)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     return _exit_code([compact(_warehouse(spark, options), options.table)])
 
@@ -112,6 +149,8 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     results = validation_suite(spark, options.warehouse, options.source)
     results.show()
     codes = [row.code for row in results.where("NOT passed").collect()]
+    if not codes and not repeated_primary_keys(spark, options.warehouse).isEmpty():
+        codes = ["repeated primary keys"]
     if options.rerun and not codes:
         codes = [run.code for run in rerun_latest(spark, options.warehouse, options.source, passes=1) if run.code]
     print(f"failed: {codes}" if codes else "all checks passed")

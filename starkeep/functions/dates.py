@@ -44,6 +44,13 @@ def month_key(day: str) -> str:
     return f"(year({day}) * 100 + month({day}))"
 
 
+def month_of_date_key(key: str) -> str:
+    """The yyyymm code of a yyyymmdd code, or 0 if that spells no real date in the years 1 to 9999."""
+    has_month = f"{key} >= 10101 AND {key} <= 99991231 AND {key} % 10000 > 100 AND {key} % 10000 < 1300"
+    days = f"day(last_day(make_date(int({key} div 10000), int({key} div 100 % 100), 1)))"
+    return f"IF({has_month}, IF({key} % 100 >= 1 AND {key} % 100 <= {days}, int({key} div 100), 0), 0)"
+
+
 def month_index(day: str) -> str:
     """A month count whose differences are calendar months."""
     return f"(year({day}) * 12 + month({day}))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,13 @@ def sales_versions(spark: SparkSession, location: str) -> DataFrame:
     return all_versions(SALES.dimensions, sales_tables(spark, location))
 
 
+def sales_between(tables: Release, first_date_key: int, last_date_key: int) -> Frames:
+    """The tables for star queries on a range of date keys, both included. Only its months' fact folders are read."""
+    in_range = f"date_key BETWEEN {first_date_key:d} AND {last_date_key:d}"
+    months = tables["dim_date"].where(in_range).selectExpr(f"string({SALES.fact_table.partition_by})").distinct()
+    return ChainMap({FACTS: tables.partitions(FACTS, {row[0] for row in months.collect()}).where(in_range)}, tables)
+
+
 def sales_with(tables: Frames, **columns: list[str]) -> DataFrame:
     """The stored facts that the named dimension tables know, with the given columns of those tables."""
     return star_join(SALES, tables[FACTS], tables, **columns)

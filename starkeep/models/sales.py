@@ -112,6 +112,11 @@ def lines_with_headers(source: Frames) -> DataFrame:
     return lookup(order_details(source["order_lines"]), order_headers(source["sales_orders"]), ["order_id"])
 
 
+def line_copies_with_headers(source: Frames) -> DataFrame:
+    """`lines_with_headers` with one shuffle less, for a load: copies of a line collapse when they get their key."""
+    return lookup(source["order_lines"].selectExpr(*LINE_DETAILS), order_headers(source["sales_orders"]), ["order_id"])
+
+
 CUSTOMER = Dimension(
     name="customer",
     dim_id=1,
@@ -154,7 +159,7 @@ SALES = StarModel(
         grain=(Field("order_line_id", "bigint"),),
         measures=(Field("quantity", "int"), Field("unit_price", MONEY), Field("sales_amount", MONEY, formula=AMOUNT)),
         day="order_date",
-        rows=lines_with_headers,
+        rows=line_copies_with_headers,
         days=lambda source: source["sales_orders"],
         checks=(Rule("sales_amount", "amount", "sales_amount <> quantity * unit_price"),),
         grain_source=ORDER_LINES.name,

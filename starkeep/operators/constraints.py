@@ -38,12 +38,12 @@ def duplicates(rows: DataFrame, key: Sequence[str], *details: str, count_as: str
     return aggregate(rows, key, f"count(*) AS {count_as}", *details).where(f"{count_as} > 1")
 
 
-def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose foreign key, which must not be null, is no key of the parent table.
 
     Against a large parent only the distinct key values are shuffled. The few unknown ones then pick out their rows.
     """
     if not is_large(parent):
-        return lookup(rows, parent.selectExpr(key), [key], "left_anti")
-    unknown = rows.selectExpr(key).distinct().join(parent.selectExpr(key), key, "left_anti")
-    return lookup(rows, pin(unknown), [key], "left_semi")
+        return lookup(rows, parent.selectExpr(*key), key, "left_anti")
+    unknown = rows.selectExpr(*key).distinct().join(parent.selectExpr(*key), list(key), "left_anti")
+    return lookup(rows, pin(unknown), key, "left_semi")

@@ -103,10 +103,28 @@ def daily_timeline(versions: DataFrame, member: Sequence[str], key: str, columns
 
 
 def _winners(spans: DataFrame, island: Sequence[str]) -> DataFrame:
-    """Cut each island wherever a span starts or ends, and give every piece the highest version that covers it."""
+    """Cut each island wherever a span starts or ends, and give every piece the highest version that covers it.
+
+    Spans are not compared with pieces. Each is broken into aligned blocks of 1, 2, 4, ... days, at most
+    two of a size, and a piece asks only the one block of each size that holds its first day.
+    """
+
+    def sizes_up_to(days: str) -> str:
+        return f"explode(sequence(0, length(bin({days})) - 1)) AS size"
+
+    sized = spans.selectExpr("*", sizes_up_to("datediff(until_day, from_day)")).selectExpr(
+        "*", "-shiftright(-unix_date(from_day), size) AS first", "shiftright(unix_date(until_day), size) AS beyond"
+    )
+    edges = "stack(2, first & 1, first, beyond & 1, beyond - 1) AS (is_unpaired, block)"
+    blocks = sized.where("first < beyond").selectExpr(*island, "size", "version", edges).where("is_unpaired = 1")
+    best = aggregate(blocks, [*island, "size", "block"], "max(version) AS version")
+
     cuts = spans.selectExpr(*island, "explode(array(from_day, until_day)) AS cut").distinct()
-    pieces = cuts.selectExpr("*", f"lead(cut) OVER (PARTITION BY {', '.join(island)} ORDER BY cut) AS next_cut")
-    covering = spans.join(splittable(pieces, island), list(island)).where("from_day <= cut AND cut < until_day")
+    own = f"PARTITION BY {', '.join(island)}"
+    extent = f"datediff(max(cut) OVER ({own}), min(cut) OVER ({own})) AS extent"
+    pieces = cuts.selectExpr("*", f"lead(cut) OVER ({own} ORDER BY cut) AS next_cut", extent)
+    asking = pieces.selectExpr("*", sizes_up_to("extent")).selectExpr("*", "shiftright(unix_date(cut), size) AS block")
+    covering = asking.join(best, [*island, "size", "block"])
     return aggregate(covering, [*island, "cut AS from_day", "next_cut AS until_day"], "max(version) AS version")
 
 

@@ -49,9 +49,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Add the columns of a table that has one row per key.
 
     Spark broadcasts the table if it measures small or was marked by `broadcast_if_few`. Otherwise it
-    shuffles both sides and splits the hot keys of `rows`.
+    shuffles both sides and splits the hot keys of `rows`; ahead of an aggregate on the same key, that
+    takes the forced skew join that `build_session` sets. A later filter still reaches the scan of `rows`.
     """
-    return splittable(rows.join(splittable(table, on), list(on), how), on)
+    return rows.join(splittable(table, on), list(on), how)
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,11 +61,16 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Copies are combined before the shuffle, so any number of them is harmless.
     """
     others = [column for column in rows.columns if column not in key]
-    digest = f"hash({', '.join(others)})"
     values = [f"max({column}) AS {column}" for column in others]
-    merged = aggregate(rows, key, *values, f"min({digest}) = max({digest}) AS _alike")
-    message = f"concat_ws(' ', 'different rows share {', '.join(key)}', {', '.join(f'string({k})' for k in key)})"
-    return merged.where(f"IF(_alike, true, raise_error({message}))").drop("_alike")
+    alike = [f"min({column}) <=> max({column}) AND count({column}) IN (0, count(*))" for column in others]
+    merged = aggregate(rows, key, *values, f"{' AND '.join(['count(*) > 0', *alike])} AS _alike")
+    return merged.where(f"IF(_alike, true, {key_conflict(key)})").drop("_alike")
+
+
+def key_conflict(key: Sequence[str]) -> str:
+    """An expression that fails the job, and names the key that different rows share."""
+    shown = ", ".join(f"string({column})" for column in key)
+    return f"raise_error(concat_ws(' ', 'different rows share {', '.join(key)}', {shown}))"
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

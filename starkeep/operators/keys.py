@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from starkeep.operators.idsets import word_of
+from starkeep.operators.joins import key_conflict, one_per_key
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import checkpoint
 
+# An assigner also collapses the exact copies of a row, which meet in its shuffle anyway.
 KeyAssigner = Callable[[DataFrame, str, int, Sequence[str]], DataFrame]
 
 # Many lanes per shuffle partition even out the chance of several meeting in one.
 _LANES_PER_PARTITION = 32
 _KEYS_PER_TURN = 64
+# A cluster of rows is spread over one in so many shuffle partitions.
+_PARTITIONS_PER_STRAND = 8
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
 
 
-def interleaved_keys(rows: DataFrame, key: str, after: int, identity: Sequence[str]) -> DataFrame:
+def interleaved_keys(rows: DataFrame, key: str, after: int, identity: Sequence[str], cluster: str = "") -> DataFrame:
     """Add a unique `key` above `after`, in a single pass.
 
     Rows are hashed on their `identity` columns into lanes, and the lanes take turns at blocks of keys.
@@ -28,15 +33,30 @@ def interleaved_keys(rows: DataFrame, key: str, after: int, identity: Sequence[s
     set of rows and the number of shuffle partitions, so a retried task gives the same ones.
 
     Neighbouring integer ids share a lane and so a file, which keeps their id sets small for later loads.
+    Rows with one value of the expression `cluster` share few lanes, and so fill few files.
     """
-    lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _LANES_PER_PARTITION * partitions
     *leading, last = identity
     spread = ", ".join([*leading, word_of(last) if dict(rows.dtypes)[last] == "bigint" else last])
-    order = ", ".join(dict.fromkeys([*identity, *rows.columns]))
-    in_lanes = rows.selectExpr("*", f"pmod(xxhash64({spread}), {lanes}) AS _lane")
-    placed = in_lanes.selectExpr("*", f"row_number() OVER (PARTITION BY _lane ORDER BY {order}) - 1L AS _place")
+    if cluster:
+        spread = f"{cluster}, pmod(xxhash64({spread}), {math.ceil(partitions / _PARTITIONS_PER_STRAND)})"
+    in_order = f"OVER (PARTITION BY _lane ORDER BY {', '.join(dict.fromkeys([*identity, *rows.columns]))})"
+    follows_its_id = " AND ".join(f"lag({column}) {in_order} = {column}" for column in identity)
+    placed = rows.selectExpr("*", f"pmod(xxhash64({spread}), {lanes}) AS _lane").selectExpr(
+        "*",
+        f"dense_rank() {in_order} - 1L AS _place",
+        f"row_number() {in_order} > rank() {in_order} AS _is_copy",
+        f"{follows_its_id} AS _repeats_id",
+    )
+    firsts = placed.where(f"CASE WHEN _is_copy THEN false WHEN _repeats_id THEN {key_conflict(identity)} ELSE true END")
     number = f"(_place div {_KEYS_PER_TURN} * {lanes} + _lane) * {_KEYS_PER_TURN} + _place % {_KEYS_PER_TURN}"
-    return placed.selectExpr(f"{after + 1} + {number} AS {key}", "* EXCEPT (_lane, _place)")
+    return firsts.selectExpr(f"{after + 1} + {number} AS {key}", *rows.columns)
+
+
+def monthly_keys(rows: DataFrame, key: str, after: int, identity: Sequence[str]) -> DataFrame:
+    """`interleaved_keys` for facts. The same shuffle gathers them by month, as they are stored."""
+    return interleaved_keys(rows, key, after, identity, cluster="date_key div 100")
 
 
 def consecutive_keys(rows: DataFrame, key: str, after: int, identity: Sequence[str]) -> DataFrame:
@@ -46,7 +66,7 @@ def consecutive_keys(rows: DataFrame, key: str, after: int, identity: Sequence[s
     ranges come from a sample, so they are checkpointed before they are counted: one pass more than
     `interleaved_keys` takes.
     """
-    ordered = checkpoint(rows.repartitionByRange(*identity).sortWithinPartitions(*identity))
+    ordered = checkpoint(one_per_key(rows.repartitionByRange(*identity), identity).sortWithinPartitions(*identity))
     sizes = dict(aggregate(ordered, ["spark_partition_id()"], "count(*)").collect())
     return keys_by_position(ordered, key, after, sizes)
 

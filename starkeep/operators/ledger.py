@@ -20,7 +20,7 @@ def ledger_entries(changes: DataFrame, moment: datetime) -> DataFrame:
 
 def entries_from_versions(dimension: Dimension, versions: DataFrame) -> DataFrame:
     """A ledger row, without a key, for each id's highest current version, or its last if none is current."""
-    rank = f"struct(is_current, IF(is_current, NULL, valid_from), {dimension.key})"
+    rank = f"struct(is_current, IF(is_current, NULL, struct(valid_from, valid_to)), {dimension.key})"
     state = f"struct({', '.join(dimension.tracked)}, valid_from)"
     newest = aggregate(versions, [dimension.business_key], f"max_by({state}, {rank}) AS state")
     return newest.selectExpr(dimension.business_key, "state.*").selectExpr(

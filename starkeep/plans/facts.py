@@ -10,6 +10,7 @@ from starkeep.models.sales import FACTS, SALES, order_details, order_headers
 from starkeep.operators.facts import READY, resolve_keys, triage
 from starkeep.operators.idsets import unseen_ids
 from starkeep.operators.joins import lookup
+from starkeep.operators.keys import monthly_keys
 from starkeep.plans.load import append_missing_days, with_new_keys
 from starkeep.plans.phases import PhaseReport, run_phase
 from starkeep.plans.quarantine import quarantine
@@ -32,23 +33,27 @@ OBSTACLES = {
 }
 
 
-def triage_lines(lines: DataFrame, orders: DataFrame, tables: Frames) -> DataFrame:
-    """Resolve distinct lines as far as possible, and give each the `reason` why it can or cannot load."""
-    headers = order_headers(orders).selectExpr("*", "true AS has_order")
-    return triage(resolve_keys(SALES, lookup(lines, headers, ["order_id"], "left"), tables, "left"), OBSTACLES)
+def with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with their order's columns and `has_order`, all null if the order is unknown."""
+    return lookup(lines, order_headers(orders).selectExpr("*", "true AS has_order"), ["order_id"], "left")
+
+
+def triage_lines(lines: DataFrame, tables: Frames) -> DataFrame:
+    """Resolve distinct lines `with_headers` as far as possible, and give each the `reason` why it loads or not."""
+    return triage(resolve_keys(SALES, lines, tables, "left"), OBSTACLES)
 
 
 def triage_unloaded_lines(source: Frames, tables: Frames) -> DataFrame:
     """`triage_lines` for every source line that has no fact."""
     unloaded = order_details(unseen_ids(source["order_lines"], tables[FACTS], "order_line_id"))
-    return triage_lines(unloaded, source["sales_orders"], tables)
+    return triage_lines(with_headers(unloaded, source["sales_orders"]), tables)
 
 
 def append_ready_lines(draft: Draft, triaged: DataFrame) -> dict[str, int]:
     """Add a fact for each triaged line that is ready and, if there is a calendar, the days they need."""
     ready = triaged.where(f"reason = '{READY}'")
     facts = ready.selectExpr(*SALES.fact_table.columns[1:])
-    jobs = {FACTS: lambda: draft.append(FACTS, with_new_keys(draft, FACTS, facts))}
+    jobs = {FACTS: lambda: draft.append(FACTS, with_new_keys(draft, FACTS, facts, monthly_keys))}
     if CALENDAR.name in draft:
         jobs[CALENDAR.name] = partial(append_missing_days, draft, SALES, ready)
     return run_together(draft.warehouse.spark, jobs)

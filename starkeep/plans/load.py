@@ -15,7 +15,7 @@ from starkeep.operators.calendar import missing_days
 from starkeep.operators.changes import ACTIONS, changed_members, detect_changes
 from starkeep.operators.facts import as_facts, unloaded_rows
 from starkeep.operators.joins import broadcast_if_few
-from starkeep.operators.keys import KeyAssigner, interleaved_keys, keys_by_position
+from starkeep.operators.keys import KeyAssigner, interleaved_keys, keys_by_position, monthly_keys
 from starkeep.operators.ledger import ledger_entries, overwrite_hashes
 from starkeep.operators.versions import close_versions, open_versions
 from starkeep.plans.phases import SUCCESS, PhaseReport, StepListener, ignore_step, run_phase
@@ -64,15 +64,16 @@ class Load:
 
     The snapshot is compared with the warehouse once. Every write follows from that comparison, and
     a table that needs no change is not written. Versions and ledger rows get gap-free keys; facts
-    get theirs from `fact_keys`.
+    get theirs from `fact_keys`. Where a stream loads the facts, `with_facts=False` leaves them to it.
     """
 
     model: StarModel
     source: Frames
     warehouse: Warehouse
     load_time: datetime
-    fact_keys: KeyAssigner = interleaved_keys
+    fact_keys: KeyAssigner = monthly_keys
     on_step: StepListener = ignore_step
+    with_facts: bool = True
 
     def update(self) -> PhaseReport:
         """Version changed and restored members, expire vanished ones and overwrite differing hashes."""
@@ -147,6 +148,8 @@ class Load:
         What is left is usually a sliver of the source and worth writing down. In a first load it is everything.
         """
         tables = self.warehouse.latest()
+        if not self.with_facts:
+            return self.model.fact.rows(self.source).where("false")
         if tables.is_empty(self.model.fact.name):
             return self.model.fact.rows(self.source)
         return pin(unloaded_rows(self.model, self.source, tables))

@@ -10,16 +10,19 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from starkeep.operators.gate import insert_faults
 from starkeep.runtime.parallel import run_together
 from starkeep.runtime.scratch import temporary_pins
+from starkeep.schema.tables import Table
 from starkeep.warehouse.releases import Draft, Release
 
 SUCCESS, FAILURE = 0, 1
 
 # Told of each step, such as "update written" or "update published". An exception stops the run there.
 StepListener = Callable[[str], None]
+FaultFinder = Callable[[Table, DataFrame, DataFrame, Draft], list[str]]
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +71,7 @@ def run_phase(
             raise ConstraintViolation(f"the load time {load_time} precedes the last one, {release.load_time}")
         with temporary_pins():
             inserted = write(draft)
-        check_inserted_rows(draft, [name for name, count in inserted.items() if count])
+        check_inserted_rows(draft, inserted)
     except (ConstraintViolation, PySparkException, Py4JJavaError) as error:
         draft.discard()
         cause = _cause(error)
@@ -81,21 +84,26 @@ def run_phase(
     return PhaseReport(phase, SUCCESS, inserted)
 
 
-def check_inserted_rows(draft: Draft, names: list[str]) -> None:
-    """Read the rows inserted into some tables back, and test row rules, unique keys and foreign keys."""
-    found = run_together(draft.warehouse.spark, {name: partial(_faults, draft, name) for name in names})
-    if faults := [fault for faults in found.values() for fault in faults]:
+def check_inserted_rows(draft: Draft, inserted: Mapping[str, int], find_faults: FaultFinder = insert_faults) -> None:
+    """Read the given numbers of inserted rows back, and test row rules, unique keys and foreign keys.
+
+    Each must have a surrogate key above all earlier ones, so no stored key has to be read to rule out a clash.
+    """
+    jobs = {name: partial(_faults, draft, name, count, find_faults) for name, count in inserted.items() if count}
+    if faults := [fault for faults in run_together(draft.warehouse.spark, jobs).values() for fault in faults]:
         raise ConstraintViolation("; ".join(faults))
 
 
-def _faults(draft: Draft, name: str) -> list[str]:
+def _faults(draft: Draft, name: str, count: int, find_faults: FaultFinder) -> list[str]:
     table = draft.warehouse.tables[name]
+    if table.has_surrogate_key and draft.new_keys[name] != count:
+        return [f"{name}: {count} rows are new, but {draft.new_keys[name]} have a key above all earlier ones"]
     added, kept = draft.written_since(draft.base, name), draft.shared_with(draft.base, name)
     if name in draft.rewritten and name in draft.base:
         # Stored rows were written again along with the new ones, which have the higher keys.
         is_new = f"{table.key} > {draft.base.highest_key(name)}"
         added, kept = added.where(is_new), draft[name].where(f"NOT {is_new}")
-    return insert_faults(table, added, kept, draft)
+    return find_faults(table, added, kept, draft)
 
 
 def _cause(error: Exception) -> str:

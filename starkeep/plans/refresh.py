@@ -51,10 +51,11 @@ def refresh_warehouse(
 ) -> RefreshReport:
     """Load the source's latest snapshot and all its facts into a warehouse, creating it if need be.
 
-    The load time is by default that of the snapshot. A run that was cut short is restarted by calling
-    this again. `options` are those of `refresh`.
+    The load time is by default that of the snapshot. The source may also be a plain export of the
+    current state, without snapshot and entry times; the default is then the clock. A run that was cut
+    short is restarted by calling this again. `options` are those of `refresh`.
     """
-    source = read_verified_extracts(spark, source_location, model.sources)
+    source = read_verified_extracts(spark, source_location, model.sources, taken_at=load_time or now())
     snapshot_at = source.latest_snapshot()
     warehouse = Warehouse(spark, warehouse_location, model.tables)
     return refresh(model, source.snapshot(snapshot_at), warehouse, load_time or snapshot_at or now(), **options)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkeep.audits import integrity
 from starkeep.operators.intervals import repair_timeline
@@ -19,7 +20,7 @@ from starkeep.runtime.parallel import run_together
 from starkeep.runtime.scratch import pin
 from starkeep.schema.star import Dimension, Frames, StarModel
 from starkeep.sources.extracts import quarantine_rows
-from starkeep.warehouse.releases import Draft, Warehouse
+from starkeep.warehouse.releases import Draft, Warehouse, by_partition
 
 
 def repair_dimensions(model: StarModel, warehouse: Warehouse) -> PhaseReport:
@@ -46,7 +47,7 @@ def repair_facts(model: StarModel, warehouse: Warehouse) -> PhaseReport:
     def write(draft: Draft) -> dict[str, int]:
         run = quarantine(warehouse, quarantine_rows(faulty_facts(model, draft), table.name, table.columns, "fault"))
         removed = read_quarantine(warehouse).where(f"run = '{run}'").selectExpr(f"row_id AS {table.key}")
-        draft.overwrite(table.name, draft[table.name].join(removed, table.key, "left_anti"))
+        draft.overwrite(table.name, by_partition(table, draft[table.name].join(removed, table.key, "left_anti")))
         audits = {
             "repeated facts": lambda: integrity.repeated_facts(model, draft[table.name]),
             "orphaned facts": lambda: integrity.orphaned_facts(model, draft),
@@ -73,13 +74,16 @@ def rebuild_ledger(model: StarModel, warehouse: Warehouse) -> PhaseReport:
 
 
 def compact(warehouse: Warehouse, name: str) -> PhaseReport:
-    """Rewrite a table that many small loads have scattered over folders, clustered by its natural key.
+    """Rewrite a table into its partitions, with few files in each, clustered by its natural key.
 
+    This tidies up after many small loads, and gives facts that another tool wrote their monthly layout.
     The old folders stay on disk for readers and copies of earlier releases.
     """
 
     def write(draft: Draft) -> dict[str, int]:
-        draft.overwrite(name, draft[name].repartitionByRange(*warehouse.tables[name].identity))
+        table = warehouse.tables[name]
+        order = [F.expr(table.partition_by), *table.identity] if table.partition_by else table.identity
+        draft.merge_folders(name, draft.stored[name].folders, lambda rows: rows.repartitionByRange(*order))
         return {}
 
     return run_phase(f"{name} compaction", warehouse.latest(), write)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,9 @@ from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
 from starkeep.locations import sales_sums_with
 from starkeep.models.sales import FACTS, SALES
-from starkeep.runtime.frames import aggregate
+from starkeep.operators.constraints import orphans
+from starkeep.operators.joins import lookup
+from starkeep.runtime.frames import aggregate, stack
 from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Field, Table
 from starkeep.warehouse.releases import Draft, Release, Warehouse
@@ -33,7 +36,11 @@ MONTHLY_PRODUCT_SALES = Table(
     sort_by=("month_key", "sku_number"),
 )
 
+# Facts whose day or product is unknown wait here, as either may become known later.
+UNPLACED_FACTS = replace(SALES.fact_table, name="unplaced_facts", partition_by=None)
+
 _LAST_LOAD = "last_summarised_load"
+_REVISION = "summarised_revision"
 
 
 def totals_of(table: Table, rows: DataFrame) -> DataFrame:
@@ -70,31 +77,57 @@ def merge_load(store: Warehouse, sales: DataFrame, load_number: int) -> bool:
     release = store.latest()
     if _LAST_LOAD in release.notes and load_number <= release.notes[_LAST_LOAD]:
         return False
-    rows = sales.selectExpr(
-        "month_key",
-        "sku_number",
-        "fact_count",
-        "quantity AS total_quantity",
-        "sales_amount AS total_sales",
-        f"{load_number} AS first_load",
-        f"{load_number} AS last_load",
-    )
-    draft, table = Draft(release), MONTHLY_PRODUCT_SALES
+    draft = Draft(release)
     with temporary_pins():
-        add_totals(draft, table, *pin_with_partitions(table, totals_of(table, rows)))
+        add_totals(draft, MONTHLY_PRODUCT_SALES, *_load_totals(sales, load_number))
     draft.notes[_LAST_LOAD] = load_number
     draft.publish("summary")
     return True
 
 
 def summarise_new_facts(store: Warehouse, tables: Release) -> int:
-    """Merge the facts that the summary has not seen, and return the load number they were given.
+    """Bring the summary up to date with a release, and return the load number that new facts were given.
 
     Fact keys only ever rise, so the highest serves as load number and older files are skipped unread.
+    Facts that could not be placed are tried again each time. If stored facts have been changed or
+    removed since the last call, as by a repair, the summary starts over.
     """
-    name, last = FACTS, store.latest().notes.get(_LAST_LOAD)
-    facts = tables[name] if last is None else tables[name].where(f"{SALES.fact.key} > {last}")
+    draft = Draft(Warehouse(store.spark, store.location, [MONTHLY_PRODUCT_SALES, UNPLACED_FACTS]).latest())
+    highest, revision = tables.highest_key(FACTS), tables.stored[FACTS].revision
+    if draft.notes.get(_REVISION) == revision:
+        facts = tables[FACTS].where(f"{SALES.fact.key} > {draft.notes[_LAST_LOAD]}").union(draft[UNPLACED_FACTS.name])
+        highest = max(highest, draft.notes[_LAST_LOAD])
+    else:
+        facts = tables[FACTS]
+        draft.stored = {name: entry for name, entry in draft.stored.items() if name not in draft.warehouse.tables}
+    draft.notes |= {_LAST_LOAD: highest, _REVISION: revision}
+
     month = f"{month_key('calendar_date')} AS month_key"
-    sales = sales_sums_with(ChainMap({name: facts}, tables), dim_date=[month], dim_product=["sku_number"])
-    merge_load(store, sales, tables.highest_key(name))
-    return tables.highest_key(name)
+    sales = sales_sums_with(ChainMap({FACTS: facts}, tables), dim_date=[month], dim_product=["sku_number"])
+    with temporary_pins():
+        totals, months = _load_totals(sales, highest)
+        if months or draft.notes != draft.base.notes:
+            draft.ensure(UNPLACED_FACTS.name)
+            add_totals(draft, MONTHLY_PRODUCT_SALES, totals, months)
+            draft.overwrite(UNPLACED_FACTS.name, _unplaced(facts, tables))
+            draft.publish("summary")
+    return highest
+
+
+def _load_totals(sales: DataFrame, load_number: int) -> tuple[DataFrame, list[str]]:
+    rows = sales.selectExpr(
+        "month_key",
+        "sku_number",
+        "fact_count",
+        "quantity AS total_quantity",
+        "sales_amount AS total_sales",
+        f"{load_number} AS first_load",
+        f"{load_number} AS last_load",
+    )
+    return pin_with_partitions(MONTHLY_PRODUCT_SALES, totals_of(MONTHLY_PRODUCT_SALES, rows))
+
+
+def _unplaced(facts: DataFrame, tables: Release) -> DataFrame:
+    days = tables["dim_date"].select("date_key")
+    dated = lookup(facts, days, ["date_key"], "left_semi")
+    return stack([orphans(facts, days, ["date_key"]), orphans(dated, tables["dim_product"], ["product_key"])])

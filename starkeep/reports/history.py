@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.functions.dates import first_midnight, whole_seconds
+from starkeep.functions.money import as_total
 from starkeep.locations import sales_source, sales_tables, sales_versions, sales_with
 from starkeep.models.sales import CUSTOMER, SALES, SALESPERSON, order_headers
 from starkeep.operators.intervals import daily_timeline, join_as_of
+from starkeep.operators.joins import lookup
 from starkeep.operators.ordered import scan
 from starkeep.operators.versions import (
     MEMBER,
@@ -117,26 +119,36 @@ def order_versions_as_of(spark: SparkSession, location: str, source_location: st
 
 
 def fact_binding_drift(spark: SparkSession, location: str) -> DataFrame:
-    """Facts whose stored version, bound at load time, is not the one that was in force on the order date."""
+    """Facts whose stored version, bound at load time, is not the one that was in force on the order date.
+
+    Each distinct pair of version and day is judged once, and the facts then pick up the verdicts.
+    """
     tables = sales_tables(spark, location)
-    drifted = []
-    for dim, timeline in _timelines(tables, SALES.dimensions).items():
-        name = dim.tracked[0]
-        stored = {dim.table.name: [dim.business_key, f"{name} AS stored_name"]}
-        bound = sales_with(tables, dim_date=["calendar_date"], **stored).withColumnRenamed(dim.key, "stored_key")
-        compared = join_as_of(bound, "calendar_date", timeline, [dim.business_key])
-        drifted.append(
-            compared.where(f"NOT {dim.key} <=> stored_key").selectExpr(
-                "fact_sales_key",
-                f"'{dim.name}' AS dimension",
-                f"{dim.business_key} AS business_id",
-                "calendar_date",
-                "stored_key",
-                f"{dim.key} AS as_of_key",
-                f"{name} <> stored_name AS name_differs",
-            )
-        )
-    return stack(drifted)
+    keys = ", ".join(f"'{dim.name}', {dim.key}" for dim in SALES.dimensions)
+    bindings = sales_with(tables, dim_date=["calendar_date"]).selectExpr(
+        "fact_sales_key", "calendar_date", f"stack({len(SALES.dimensions)}, {keys}) AS (dimension, stored_key)"
+    )
+    pair, versions = ["stored_key", "calendar_date", "dimension"], all_versions(SALES.dimensions, tables)
+    stored = versions.selectExpr("surrogate_key AS stored_key", *MEMBER, "member_name AS stored_name")
+    bound = lookup(bindings.select(pair).distinct(), stored, ["stored_key", "dimension"])
+    timeline = daily_timeline(versions, MEMBER, "surrogate_key", ["member_name"])
+    drifted = join_as_of(bound, "calendar_date", timeline, MEMBER).where("NOT surrogate_key <=> stored_key")
+    verdict = ["business_id", "surrogate_key AS as_of_key", "member_name <> stored_name AS name_differs"]
+    return lookup(bindings, drifted.selectExpr(*pair, *verdict), pair).select(
+        "fact_sales_key", "dimension", "business_id", "calendar_date", "stored_key", "as_of_key", "name_differs"
+    )
+
+
+def versions_with_sales(tables: Frames) -> DataFrame:
+    """Every version of the three dimensions, with the `fact_count` and `total_sales` of the facts bound to it."""
+    keys, version = ", ".join(f"{dim.key}, '{dim.name}'" for dim in SALES.dimensions), ["surrogate_key", "dimension"]
+    unpivoted = f"stack({len(SALES.dimensions)}, {keys}) AS (surrogate_key, dimension)"
+    bindings = tables[SALES.fact.name].selectExpr("sales_amount", unpivoted)
+    sums = aggregate(bindings, version, "count(*) AS facts", "sum(sales_amount) AS sales")
+    versions = all_versions(SALES.dimensions, tables)
+    return versions.join(sums, version, "left").selectExpr(
+        *versions.columns, "coalesce(facts, 0) AS fact_count", f"{as_total('coalesce(sales, 0)')} AS total_sales"
+    )
 
 
 def _timelines(tables: Frames, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:

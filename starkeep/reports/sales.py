@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key
 from starkeep.functions.money import as_total, ratio, total
-from starkeep.locations import sales_source, sales_sums_with, sales_tables, sales_with
+from starkeep.locations import sales_between, sales_source, sales_sums_with, sales_tables, sales_with
 from starkeep.models.sales import ORDER_SOURCES, SALES, lines_with_headers
 from starkeep.operators.facts import star_join
 from starkeep.operators.joins import lookup
 from starkeep.operators.ordered import scan
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin
-from starkeep.warehouse.releases import Release
+from starkeep.schema.star import Frames
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
-def named_sales(tables: Release) -> DataFrame:
+def named_sales(tables: Frames) -> DataFrame:
     """Every fact with its date and the names of the versions that it was loaded with."""
     return sales_with(
         tables,
@@ -44,6 +44,11 @@ def sales_star(spark: SparkSession, location: str) -> DataFrame:
     return named_sales(sales_tables(spark, location))
 
 
+def sales_star_between(spark: SparkSession, location: str, first_date_key: int, last_date_key: int) -> DataFrame:
+    """`sales_star` for a range of yyyymmdd keys, both included. It opens no fact file of another month."""
+    return named_sales(sales_between(sales_tables(spark, location), first_date_key, last_date_key))
+
+
 def order_line_grain(spark: SparkSession, location: str) -> DataFrame:
     """The source as a load sees it: each line once, with its order's customer, salesperson and date key."""
     return lines_with_headers(sales_source(spark, location, ORDER_SOURCES)).selectExpr(

@@ -36,6 +36,10 @@ class Folder:
         entries = self._fs.listStatus(self._at(name))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def count(self, name: str = "") -> int:
+        """The number of entries, without fetching their names; 0 if the folder is missing."""
+        return len(self._fs.listStatus(self._at(name))) if self.exists(name) else 0
+
     def size(self, name: str = "") -> int:
         """Bytes stored under a file or folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()

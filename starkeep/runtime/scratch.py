@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,7 +22,10 @@ _temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temp
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may go without one. It gets a new temporary folder, which is removed at exit.
+    """
     context = spark.sparkContext
     with _choosing:
         in_use = context.getCheckpointDir()
@@ -29,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="starkeep-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

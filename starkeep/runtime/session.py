@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few years of monthly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Above 2,000 shuffle partitions Spark reports average block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

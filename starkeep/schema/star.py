@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from starkeep.functions.dates import month_of_date_key
 from starkeep.functions.hashing import hash_payload, row_hash
 from starkeep.schema.tables import Field, Rule, Table
 
@@ -104,10 +105,11 @@ class Dimension:
 class Fact:
     """An insert-only fact table.
 
-    `rows` turns the source into one row per `grain`, with every dimension's business key, the `day`
-    column and whatever the `measures` need. `days` gives the `day` values that the calendar must
-    cover, which may include days that have no fact yet. If the grain is the integer key of one source
-    table, naming it as `grain_source` lets a load drop the loaded rows before any other work.
+    `rows` turns the source into one row per `grain`, or exact copies of it, with every dimension's
+    business key, the `day` column and whatever the `measures` need. `days` gives the `day` values that
+    the calendar must cover, which may include days that have no fact yet. If the grain is the integer
+    key of one source table, naming it as `grain_source` lets a load drop the loaded rows before any
+    other work. Facts are stored by the month of their day.
     """
 
     name: str
@@ -164,6 +166,7 @@ class StarModel:
             unique=tuple(self.fact.grain_columns),
             parents=parents,
             checks=self.fact.checks,
+            partition_by=month_of_date_key(CALENDAR.key),
             sort_by=(CALENDAR.key,),
         )
 

@@ -73,6 +73,11 @@ class Table:
         """The columns by which the source knows a row."""
         return self.unique or (self.key,)
 
+    @property
+    def has_surrogate_key(self) -> bool:
+        """Whether the key is handed out by loads, so that a new row's must be above all earlier ones."""
+        return self.key not in self.identity
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

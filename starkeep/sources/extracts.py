@@ -115,24 +115,32 @@ def read_extracts(
 
 
 def read_verified_extracts(
-    spark: SparkSession, location: str, tables: Iterable[Table], names: Iterable[str] | None = None
+    spark: SparkSession,
+    location: str,
+    tables: Iterable[Table],
+    names: Iterable[str] | None = None,
+    taken_at: datetime | None = None,
 ) -> Extracts:
     """Like `read_extracts`, after comparing the files' own schemas with the declared ones.
 
     Jobs that write use this. A column that the files lack would be read as null, and a load would
     take that to mean that every member has gone.
+
+    With `taken_at`, the source may be a plain export of the current state: `snapshot_at` and
+    `entered_at` take that time if no table has them. One that only some tables lack is still refused.
     """
     tables, folder = _chosen(tables, names), Folder(spark, location)
-    checks = {table.name: partial(_file_problems, spark, folder, table) for table in tables}
-    _refuse(problem for problems in run_together(spark, checks).values() for problem in problems)
-    return read_extracts(spark, location, tables)
+    found = run_together(spark, {table: partial(_file_columns, spark, folder, table) for table in tables})
+    return _verified(found, read_extracts(spark, location, [table for table in tables if found[table]]), taken_at)
 
 
-def read_catalog_extracts(spark: SparkSession, database: str, tables: Iterable[Table]) -> Extracts:
-    """Read and verify tables or views of the session's catalog."""
-    found = {table: spark.table(f"{database}.{table.name}") for table in tables}
-    _refuse(problem for table, rows in found.items() for problem in _column_problems(table, dict(rows.dtypes)))
-    return Extracts(found, {table.name: rows.selectExpr(*table.columns) for table, rows in found.items()})
+def read_catalog_extracts(
+    spark: SparkSession, database: str, tables: Iterable[Table], taken_at: datetime | None = None
+) -> Extracts:
+    """Read and verify tables or views of the session's catalog. `taken_at` is as in `read_verified_extracts`."""
+    frames = {table: spark.table(f"{database}.{table.name}") for table in tables}
+    found = {table: dict(rows.dtypes) for table, rows in frames.items()}
+    return _verified(found, {table.name: rows for table, rows in frames.items()}, taken_at)
 
 
 def _chosen(tables: Iterable[Table], names: Iterable[str] | None) -> list[Table]:
@@ -140,27 +148,37 @@ def _chosen(tables: Iterable[Table], names: Iterable[str] | None) -> list[Table]
     return [declared[name] for name in (declared if names is None else names)]
 
 
-def _file_problems(spark: SparkSession, folder: Folder, table: Table) -> list[str]:
+def _file_columns(spark: SparkSession, folder: Folder, table: Table) -> dict[str, str]:
+    """The type of each column in a table's files; none if the table is missing."""
     name = f"{table.name}.parquet"
     if not folder.exists(name):
-        return [f"{table.name} is missing"]
+        return {}
     found = dict(spark.read.parquet(folder.path(name)).dtypes)
-    if not _column_problems(table, found):
-        return []
+    if all(found.get(field.name, field.type) == field.type for field in table.fields):
+        return found
     # A column that is kept in folder names has no stored type, only one that Spark has guessed.
     in_folder_names = {entry.partition("=")[0] for entry in folder.names(name)}
-    declared = {field.name: field.type for field in table.fields if field.name in in_folder_names}
-    return _column_problems(table, found | declared)
+    return found | {field.name: field.type for field in table.fields if field.name in in_folder_names}
+
+
+def _verified(
+    found: Mapping[Table, Mapping[str, str]], frames: Mapping[str, DataFrame], taken_at: datetime | None
+) -> Extracts:
+    stamped = {SNAPSHOT_AT, ENTERED_AT}.difference(*found.values()) if taken_at else set()
+    if message := "; ".join(problem for table in found for problem in _problems(table, found[table], stamped)):
+        raise SourceError(message)
+
+    def column(name: str) -> str:
+        return f"{timestamp(taken_at)} AS {name}" if name in stamped else name
 
+    return Extracts(found, {table.name: frames[table.name].selectExpr(*map(column, table.columns)) for table in found})
 
-def _column_problems(table: Table, found: Mapping[str, str]) -> list[str]:
+
+def _problems(table: Table, found: Mapping[str, str], stamped: set[str]) -> list[str]:
+    if not found:
+        return [f"{table.name} is missing"]
     return [
         f"{table.name}.{field.name} is {found.get(field.name, 'missing')}, expected {field.type}"
         for field in table.fields
-        if found.get(field.name) != field.type
+        if field.name not in stamped and found.get(field.name) != field.type
     ]
-
-
-def _refuse(problems: Iterable[str]) -> None:
-    if message := "; ".join(problems):
-        raise SourceError(message)

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starkeep.operators.gate import insert_faults
 from starkeep.operators.idsets import IDS_PER_WORD, id_set, outside, within_words, word_of
 from starkeep.operators.joins import broadcast_if_few, one_per_key, splittable
+from starkeep.plans.phases import check_inserted_rows
 from starkeep.runtime.scratch import pin_and_measure, temporary_pins
 from starkeep.schema.tables import Table
-from starkeep.warehouse.releases import Draft, Warehouse
+from starkeep.warehouse.releases import Draft, TableSet, Warehouse, by_partition
 
 Trigger = Mapping[str, object]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+MAX_FOLDERS_PER_PARTITION = 8
+
+
+def id_range(number: str) -> str:
+    """The partition of an id in a state table. Runs of 65,536 ids take turns at 256 partitions."""
+    return f"(shiftright({number}, 16) & 255)"
 
 
 def read_arrivals(spark: SparkSession, location: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
@@ -24,15 +34,26 @@ def read_arrivals(spark: SparkSession, location: str, table: Table, files_per_ba
 
 
 def publish_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], None], trigger: Trigger
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Draft, DataFrame], Mapping[str, int] | None],
+    trigger: Trigger,
 ) -> StreamingQuery:
-    """Let `apply` write each micro-batch to a draft, and publish it. Started again, the query resumes."""
+    """Let `apply` write each micro-batch to a draft, and publish it. Started again, the query resumes.
+
+    `apply` returns how many rows it inserted into tables of the star, which must then pass the same
+    checks as those of a batch load. A violation stops the query and publishes nothing.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(warehouse.latest())
         try:
             with temporary_pins():
-                apply(draft, batch)
+                check_inserted_rows(draft, apply(draft, batch) or {}, _faults_nearby)
+            for table in draft:
+                if draft.stored[table] != draft.base.stored.get(table):
+                    fold_folders(draft, table)
         except Exception:
             draft.discard()
             raise
@@ -42,6 +63,35 @@ def publish_batches(
     return writer.option("checkpointLocation", warehouse.folder.path(f"_streams/{name}")).start()
 
 
+def fold_folders(draft: Draft, name: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Merge the smallest folders of each partition that has more than `MAX_FOLDERS_PER_PARTITION`.
+
+    Beyond the two smallest, a folder joins in only if it is no larger than those before it together.
+    So old and large folders are seldom written again. Folders shared with another warehouse stay.
+    """
+    own, merged = defaultdict(list), []
+    for folder, part in draft.stored[name].folders.items():
+        if folder.startswith(f"{name}/"):
+            own[part].append(folder)
+    for folders in (folders for folders in own.values() if len(folders) > MAX_FOLDERS_PER_PARTITION):
+        gathered = 0
+        for taken, (size, folder) in enumerate(sorted((draft.warehouse.folder.size(one), one) for one in folders)):
+            if size > gathered and len(folders) - taken < MAX_FOLDERS_PER_PARTITION:
+                break
+            merged.append(folder)
+            gathered += size
+    if merged:
+        draft.merge_folders(name, merged, arrange or partial(by_partition, draft.warehouse.tables[name]))
+
+
+def _faults_nearby(table: Table, added: DataFrame, kept: DataFrame, tables: Draft) -> list[str]:
+    """`insert_faults` against only those stored rows that share an id word with the new ones."""
+    parents = [parent for parent in table.parents if parent.name in tables]
+    batch = Batch(added, table.identity[-1], *(parent.key for parent in parents))
+    nearby = {parent.name: batch.near(tables[parent.name], parent.key) for parent in parents}
+    return insert_faults(table, added, batch.near(kept, table.identity[-1]), nearby)
+
+
 class Batch:
     """Rows that are few beside the tables they meet, with the id words that their integer keys fall into."""
 
@@ -51,7 +101,13 @@ class Batch:
         distinct = rows.selectExpr(f"stack({len(keys)}, {words}) AS (_key, _word)").dropna().distinct()
         own = {key: f"IF(_key = '{key}', _word, NULL)" for key in keys}
         extents = {key: f"array(count({word}), min({word}), max({word}))" for key, word in own.items()}
-        self._words, self._extents = pin_and_measure(distinct, **extents)
+        first_ids = {key: f"{word} * {IDS_PER_WORD}" for key, word in own.items()}
+        ranges = {f"{key}_ranges": f"collect_set(string({id_range(first)}))" for key, first in first_ids.items()}
+        self._words, self._extents = pin_and_measure(distinct, **extents, **ranges)
+
+    def stored_in(self, tables: TableSet, name: str, key: str) -> DataFrame:
+        """The folders that the batch can match, of a table that is partitioned by the `id_range` of a key."""
+        return tables.partitions(name, self._extents[f"{key}_ranges"])
 
     def near(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of a table that the batch can match on a key, and a few of their neighbours.

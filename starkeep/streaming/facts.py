@@ -12,11 +12,12 @@ from starkeep.functions.money import MONEY
 from starkeep.models.sales import FACTS, LINE_DETAILS, SALES
 from starkeep.operators.facts import READY
 from starkeep.operators.joins import unseen
-from starkeep.plans.facts import LINE_COLUMNS, append_ready_lines, triage_lines
+from starkeep.plans.facts import LINE_COLUMNS, append_ready_lines, triage_lines, with_headers
 from starkeep.plans.phases import PhaseReport, run_phase
 from starkeep.runtime.frames import stack
 from starkeep.runtime.parallel import run_together
 from starkeep.runtime.scratch import pin
+from starkeep.schema.star import CURRENT_PARTITION
 from starkeep.schema.tables import Field, Table
 from starkeep.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, publish_batches
 from starkeep.warehouse.releases import Draft, Warehouse
@@ -45,12 +46,18 @@ def start_fact_stream(
     Lines that cannot load yet are kept in `waiting_lines` with the reason, for `retry_waiting_lines`.
     """
 
-    def apply(draft: Draft, arrived: DataFrame) -> None:
+    def apply(draft: Draft, arrived: DataFrame) -> dict[str, int]:
         draft.ensure(WAITING_LINES.name)
         batch = Batch(arrived.selectExpr(*LINE_DETAILS), "order_line_id", "order_id")
         known = stack(draft[name].select("order_line_id") for name in (FACTS, WAITING_LINES.name))
-        fresh = batch.unseen_in(known, "order_line_id")
-        _load_or_keep(draft, triage_lines(fresh, batch.near(orders, "order_id"), draft), draft.append)
+        fresh = pin(with_headers(batch.unseen_in(known, "order_line_id"), batch.near(orders, "order_id")))
+        # Key maps are built for the batch's own members only.
+        members = Batch(fresh, *(dim.business_key for dim in SALES.dimensions))
+        versions = {
+            dim.table.name: members.near(draft.partitions(dim.table.name, [CURRENT_PARTITION]), dim.business_key)
+            for dim in SALES.dimensions
+        }
+        return _load_or_keep(draft, triage_lines(fresh, versions), draft.append)
 
     return publish_batches(lines, warehouse, "facts", apply, trigger)
 
@@ -61,7 +68,7 @@ def retry_waiting_lines(orders: DataFrame, warehouse: Warehouse) -> PhaseReport:
     def write(draft: Draft) -> dict[str, int]:
         draft.ensure(WAITING_LINES.name)
         waiting = unseen(draft[WAITING_LINES.name].selectExpr(*LINE_COLUMNS), draft[FACTS], ["order_line_id"])
-        return _load_or_keep(draft, triage_lines(waiting, orders, draft), draft.overwrite)
+        return _load_or_keep(draft, triage_lines(with_headers(waiting, orders), draft), draft.overwrite)
 
     return run_phase("retry", warehouse.latest(), write)
 

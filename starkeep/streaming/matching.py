@@ -10,16 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.money import MONEY
 from starkeep.models.sales import ORDER_LINES, SALES_ORDERS
-from starkeep.operators.joins import lookup, one_per_key
+from starkeep.operators.joins import lookup, one_per_key, unseen
 from starkeep.runtime.frames import stack
 from starkeep.runtime.parallel import run_together
-from starkeep.runtime.scratch import pin
+from starkeep.runtime.scratch import pin, pin_and_measure
 from starkeep.schema.tables import Field, Table
-from starkeep.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, publish_batches
+from starkeep.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, id_range, publish_batches
 from starkeep.warehouse.releases import Draft, Warehouse
 
-KNOWN_HEADERS = replace(SALES_ORDERS, name="known_headers", sort_by=("order_id",))
-EARLY_LINES = replace(ORDER_LINES, name="early_lines")
+KNOWN_HEADERS = replace(SALES_ORDERS, name="known_headers", partition_by=id_range("order_id"), sort_by=("order_id",))
+EARLY_LINES = replace(ORDER_LINES, name="early_lines", partition_by=id_range("order_id"), sort_by=("order_id",))
 MATCHED_LINES = Table(
     "matched_lines",
     (
@@ -34,6 +34,7 @@ MATCHED_LINES = Table(
         Field("complete_at", "timestamp_ntz", formula="greatest(entered_at, header_entered_at)"),
         Field("line_first", "boolean", formula="entered_at < header_entered_at"),
     ),
+    partition_by=id_range("order_line_id"),
     sort_by=("order_line_id",),
 )
 
@@ -47,32 +48,40 @@ def start_matching(
 
     A stream-stream join without a watermark would hold every line for ever, and all lines of a huge
     order in one task. Here a line waits only until it is matched, and the joins can split hot orders.
+
+    A batch reads only the id ranges that it touches. Waiting lines are probed with its new headers
+    alone, and a range of them is written again only when one of its lines is matched.
     """
     both = stack([orders.selectExpr("*", "true AS is_header"), lines.selectExpr("*", "false AS is_header")])
     return publish_batches(both, store, "matching", _match, trigger)
 
 
 def _match(draft: Draft, arrived: DataFrame) -> None:
-    spark = draft.warehouse.spark
+    spark, early = draft.warehouse.spark, EARLY_LINES.name
     draft.ensure(*(table.name for table in TABLES))
+    new_headers = arrived.where("is_header").selectExpr(*SALES_ORDERS.columns)
 
     def remember_headers() -> None:
-        headers = one_per_key(arrived.where("is_header").selectExpr(*SALES_ORDERS.columns), ["order_id"])
         # A header that arrives again in a later batch is stored again; copies collapse when they are read.
-        draft.append(KNOWN_HEADERS.name, headers)
+        draft.append(KNOWN_HEADERS.name, one_per_key(new_headers, ["order_id"]))
 
-    def gather_lines() -> Batch:
-        lines = arrived.where("NOT is_header AND order_id IS NOT NULL").selectExpr(*ORDER_LINES.columns)
-        return Batch(lines.union(draft[EARLY_LINES.name]), "order_line_id", "order_id")
+    def release_lines() -> tuple[DataFrame, dict]:
+        probe = Batch(new_headers, "order_id")
+        waiting = probe.near(probe.stored_in(draft, early, "order_id"), "order_id")
+        found = lookup(waiting, new_headers.select("order_id").distinct(), ["order_id"], "left_semi")
+        return pin_and_measure(found, ranges=f"collect_set(string({EARLY_LINES.partition_by}))")
 
-    batch = run_together(spark, {"headers": remember_headers, "lines": gather_lines})["lines"]
-    headers = one_per_key(batch.near(draft[KNOWN_HEADERS.name], "order_id"), ["order_id"])
-    unmatched = batch.unseen_in(draft[MATCHED_LINES.name], "order_line_id")
+    released, seen = run_together(spark, {"headers": remember_headers, "lines": release_lines})["lines"]
+    lines = arrived.where("NOT is_header AND order_id IS NOT NULL").selectExpr(*ORDER_LINES.columns)
+    batch = Batch(lines.unionByName(released), "order_line_id", "order_id")
+    headers = one_per_key(batch.near(batch.stored_in(draft, KNOWN_HEADERS.name, "order_id"), "order_id"), ["order_id"])
+    unmatched = batch.unseen_in(batch.stored_in(draft, MATCHED_LINES.name, "order_line_id"), "order_line_id")
     joined = pin(lookup(unmatched, headers.withColumnRenamed("entered_at", "header_entered_at"), ["order_id"], "left"))
 
+    def update_waiting() -> None:
+        if seen["ranges"]:
+            draft.rewrite(early, seen["ranges"], lambda rows: unseen(rows, released, ["order_line_id"]))
+        draft.append(early, joined.where("header_entered_at IS NULL"))
+
     matched = joined.where("header_entered_at IS NOT NULL").selectExpr(*(f.expression for f in MATCHED_LINES.fields))
-    jobs = {
-        "matched": partial(draft.append, MATCHED_LINES.name, matched),
-        "early": partial(draft.overwrite, EARLY_LINES.name, joined.where("header_entered_at IS NULL")),
-    }
-    run_together(spark, jobs)
+    run_together(spark, {"matched": partial(draft.append, MATCHED_LINES.name, matched), "early": update_waiting})

@@ -11,15 +11,21 @@ from starkeep.functions.dates import month_key
 from starkeep.functions.money import MONEY_TOTAL
 from starkeep.models.sales import AMOUNT
 from starkeep.operators.joins import lookup, one_per_key
-from starkeep.plans.summary import add_totals, pin_with_partitions, totals_of
+from starkeep.plans.summary import totals_of
 from starkeep.runtime.parallel import run_together
+from starkeep.runtime.scratch import pin
 from starkeep.schema.tables import Field, Table
-from starkeep.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, publish_batches
-from starkeep.warehouse.releases import Draft, Warehouse
+from starkeep.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, fold_folders, id_range, publish_batches
+from starkeep.warehouse.releases import Draft, Release, Warehouse, by_partition
 
-COUNTED_LINES = Table("counted_lines", (Field("order_line_id", "bigint"),), sort_by=("order_line_id",))
+COUNTED_LINES = Table(
+    "counted_lines",
+    (Field("order_line_id", "bigint"),),
+    partition_by=id_range("order_line_id"),
+    sort_by=("order_line_id",),
+)
 
-# A formula says how the rows of one key combine.
+# A formula says how the rows of one key combine. Read the table through `daily_totals`.
 DAILY_PRODUCT_SALES = Table(
     "daily_product_sales",
     (
@@ -41,7 +47,11 @@ TABLES = (COUNTED_LINES, DAILY_PRODUCT_SALES)
 def start_daily_totals(
     lines: DataFrame, orders: DataFrame, store: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add each sound line to `daily_product_sales` once. A late line corrects the day of its order."""
+    """Add each sound line to `daily_product_sales` once. A late line corrects the day of its order.
+
+    The upsert merges on read: a batch appends its changes to the totals, and those of a month are
+    folded together as they pile up. So one late line does not rewrite its month.
+    """
     usable = lines.selectExpr(
         "order_line_id",
         "order_id",
@@ -53,11 +63,11 @@ def start_daily_totals(
     dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date")
 
     def apply(draft: Draft, arrived: DataFrame) -> None:
-        draft.ensure(COUNTED_LINES.name)
+        draft.ensure(*(table.name for table in TABLES))
         batch = Batch(arrived, "order_line_id", "order_id")
-        fresh = batch.unseen_in(draft[COUNTED_LINES.name], "order_line_id")
+        fresh = batch.unseen_in(batch.stored_in(draft, COUNTED_LINES.name, "order_line_id"), "order_line_id")
         headers = one_per_key(batch.near(dated, "order_id"), ["order_id"])
-        counted, months = pin_with_partitions(DAILY_PRODUCT_SALES, lookup(fresh, headers, ["order_id"]))
+        counted = pin(lookup(fresh, headers, ["order_id"]))
         additions = counted.selectExpr(
             "order_date",
             "stock_item_id",
@@ -68,8 +78,18 @@ def start_daily_totals(
         )
         jobs = {
             "remember": partial(draft.append, COUNTED_LINES.name, counted),
-            "add": partial(add_totals, draft, DAILY_PRODUCT_SALES, totals_of(DAILY_PRODUCT_SALES, additions), months),
+            "add": partial(draft.append, DAILY_PRODUCT_SALES.name, _combined(additions)),
         }
         run_together(store.spark, jobs)
+        fold_folders(draft, DAILY_PRODUCT_SALES.name, _combined)
 
     return publish_batches(usable, store, "totals", apply, trigger)
+
+
+def daily_totals(tables: Release) -> DataFrame:
+    """One row per order day and product, with all its changes applied."""
+    return totals_of(DAILY_PRODUCT_SALES, tables[DAILY_PRODUCT_SALES.name])
+
+
+def _combined(rows: DataFrame) -> DataFrame:
+    return by_partition(DAILY_PRODUCT_SALES, totals_of(DAILY_PRODUCT_SALES, rows))

@@ -1,22 +1,35 @@
-"""Trial runs of backfills, repairs and summary upkeep."""
+"""Trial runs of backfills, repairs, restatements and summary upkeep."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.audits.parity import compare_warehouses
+from starkeep.audits.suite import validate
 from starkeep.functions.dates import month_key
 from starkeep.functions.hashing import hex_text
-from starkeep.locations import sales_source, sales_tables
-from starkeep.models.sales import FACTS, ORDER_SOURCES, SALES
+from starkeep.functions.money import total
+from starkeep.locations import sales_between, sales_source, sales_tables, sales_with
+from starkeep.models.sales import DIMENSION_TABLES, FACTS, ORDER_LINES, ORDER_SOURCES, SALES
 from starkeep.operators.facts import READY
 from starkeep.operators.versions import VALIDITY_AS_TEXT, all_versions
 from starkeep.plans.backfill import backfill_history
+from starkeep.plans.consolidation import consolidate_history, unchanged_chains
 from starkeep.plans.facts import triage_unloaded_lines
-from starkeep.plans.repair import rebuild_ledger, repair_dimensions, repair_facts
+from starkeep.plans.recovery import recover_warehouse
+from starkeep.plans.refresh import refresh_warehouse
+from starkeep.plans.repair import compact, rebuild_ledger, repair_dimensions, repair_facts
+from starkeep.plans.restatement import restate_facts, restatements
 from starkeep.plans.summary import MONTHLY_PRODUCT_SALES, merge_load, summarise_new_facts
+from starkeep.reports.history import versions_with_sales
+from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.parallel import run_together
 from starkeep.schema.star import LEDGER
 from starkeep.sources.extracts import read_verified_extracts
 from starkeep.trials.workspace import copied_warehouse, empty_warehouse
+from starkeep.warehouse.releases import Release
 
 
 def history_backfill(spark: SparkSession, location: str) -> DataFrame:
@@ -68,3 +81,70 @@ def sales_summary_upsert(spark: SparkSession, location: str) -> DataFrame:
         f"""CASE WHEN last_load = {stored_load} THEN 'kept' WHEN first_load > {stored_load} THEN 'inserted'
                  ELSE 'updated' END AS row_state""",
     )
+
+
+def warehouse_recovery(spark: SparkSession, location: str) -> DataFrame:
+    """Repair and refresh the stored warehouse; return the validation suite and the totals at each stage."""
+    warehouse, _ = copied_warehouse(spark, location)
+    stages, snapshot = recover_warehouse(spark, location, warehouse.location), sales_source(spark, location).latest()
+    results = run_together(spark, {stage: partial(validate, snapshot, tables) for stage, tables in stages.items()})
+    checks = stack(found.selectExpr(f"'{stage}' AS stage", "*") for stage, found in results.items())
+    sizes = stack(_sizes(tables).selectExpr(f"'{stage}' AS stage", "*") for stage, tables in stages.items())
+    return checks.drop("first_failure").join(sizes, "stage")
+
+
+def warehouse_parity_check(spark: SparkSession, location: str) -> DataFrame:
+    """Build a second warehouse from the source; return where the stored one differs from it in business content."""
+    rebuilt = empty_warehouse(spark)
+    refresh_warehouse(spark, location, rebuilt.location).raise_on_failure()
+    return compare_warehouses(spark, location, rebuilt.location)
+
+
+def fact_month_layout(
+    spark: SparkSession, location: str, first_date_key: int = 20221115, last_date_key: int = 20230214
+) -> DataFrame:
+    """Store the facts by month; return each month's totals, and its part in a star query over a range of days."""
+    warehouse, _ = copied_warehouse(spark, location, [*DIMENSION_TABLES, "dim_date", FACTS])
+    compact(warehouse, FACTS).raise_on_failure()
+    tables, parents = warehouse.latest(), {parent.name: [] for parent in SALES.fact_table.parents}
+    in_range = sales_with(sales_between(tables, first_date_key, last_date_key), **parents)
+    return aggregate(
+        stack([tables[FACTS], in_range.selectExpr("date_key", "sales_amount AS range_amount")]),
+        [f"{SALES.fact_table.partition_by} AS month_key"],
+        f"count({SALES.fact.key}) AS fact_count",
+        f"{total('sales_amount')} AS total_sales",
+        "min(date_key) AS first_date_key",
+        "max(date_key) AS last_date_key",
+        "count(range_amount) AS range_facts",
+        f"{total('range_amount')} AS range_sales",
+    )
+
+
+def fact_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """Restate the facts from today's order lines; return those that remain, each kept, corrected or held."""
+    warehouse, before = copied_warehouse(spark, location, [FACTS])
+    lines = read_verified_extracts(spark, location, [ORDER_LINES])[ORDER_LINES.name]
+    restate_facts(lines, warehouse).raise_on_failure()
+    states = restatements(before[FACTS], lines).select(SALES.fact.key, "row_state")
+    restated = warehouse.latest()[FACTS].join(states, SALES.fact.key, "left")
+    return restated.selectExpr(*SALES.fact_table.columns, "coalesce(row_state, 'kept') AS row_state")
+
+
+def dimension_history_compaction(spark: SparkSession, location: str) -> DataFrame:
+    """Merge versions that record no change; return those that remain, with the facts that are now on them."""
+    warehouse, before = copied_warehouse(spark, location)
+    consolidate_history(SALES, warehouse).raise_on_failure()
+    version = ["dimension", "surrogate_key"]
+    remaining = versions_with_sales(warehouse.latest()).join(unchanged_chains(SALES, before), version, "left")
+    counts = ("coalesce(merged_versions, 1) AS merged_versions", "fact_count", "total_sales")
+    return remaining.selectExpr(*version, "business_id", *VALIDITY_AS_TEXT, "is_current", *counts)
+
+
+def _sizes(tables: Release) -> DataFrame:
+    versions = all_versions(SALES.dimensions, tables).select("is_current")
+    return stack([versions, tables[LEDGER].select("dim_id"), tables[FACTS].select("sales_amount")]).selectExpr(
+        "count(is_current) AS versions",
+        "count(dim_id) AS ledger_rows",
+        "count(sales_amount) AS facts",
+        f"{total('sales_amount')} AS total_sales",
+    )

@@ -3,6 +3,7 @@
 New surrogate keys have no fixed values, so the statements leave those columns out.
 """
 
+from starkeep.audits.sql import VALIDATION_SUITE
 from starkeep.models.sales_sql import (
     CALENDAR_COLUMNS,
     END,
@@ -236,15 +237,17 @@ SELECT order_line_id, c.surrogate_key AS customer_key, s.surrogate_key AS salesp
 FROM sound_lines l {all_three('current_keys')} WHERE {UNLOADED}
 """
 
-DIMENSION_TIMELINE_REPAIR = f"""
-WITH {VERSIONS}, upright AS (
+_MENDED = f"""{VERSIONS}, upright AS (
     SELECT *, least(valid_from, valid_to) AS new_from, greatest(valid_from, valid_to) AS own_end FROM versions
 ), mended AS (
     SELECT *, lead(new_from) OVER (PARTITION BY dim_id, business_id ORDER BY new_from, own_end, surrogate_key) AS next,
            CASE WHEN next < own_end THEN next WHEN next IS NULL AND is_current THEN {END} ELSE own_end END AS new_to,
            next IS NULL AND is_current AS new_flag
     FROM upright
-)
+)"""
+
+DIMENSION_TIMELINE_REPAIR = f"""
+WITH {_MENDED}
 SELECT dimension, surrogate_key, business_id, {text('new_from')} AS valid_from, {text('new_to')} AS valid_to,
        new_flag AS is_current, new_from <> m.valid_from OR new_to <> m.valid_to OR new_flag <> m.is_current AS repaired
 FROM mended m
@@ -260,7 +263,8 @@ LEDGER_REBUILD = f"""
 WITH {VERSIONS}
 SELECT dim_id::TINYINT AS dim_id, business_id AS business_key, {HASH} AS row_hash, valid_from AS logged_at
 FROM versions LEFT JOIN (SELECT dim_id, surrogate_key, true AS is_bound FROM current_keys) USING (dim_id, surrogate_key)
-QUALIFY row_number() OVER (PARTITION BY dim_id, business_id ORDER BY is_bound, valid_from DESC, surrogate_key DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY dim_id, business_id ORDER BY is_bound, valid_from DESC, valid_to DESC, surrogate_key DESC) = 1
 """
 
 SALES_SUMMARY_UPSERT = f"""
@@ -305,3 +309,192 @@ SELECT order_date, stock_item_id, count(*) AS line_count, sum(quantity)::BIGINT
        {total('amount')} AS total_sales, count(*) FILTER (entered_at::DATE > order_date) AS late_lines
 FROM sound_lines WHERE stock_item_id IS NOT NULL GROUP BY ALL
 """
+
+FACT_RESTATEMENT = """
+WITH today AS (
+    SELECT DISTINCT order_line_id, quantity AS count, unit_price AS price,
+           try_cast(quantity * unit_price::DECIMAL(28,2) AS DECIMAL(18,2)) AS amount
+    FROM order_lines
+)
+SELECT f.* REPLACE (if(amount IS NULL, f.quantity, count) AS quantity,
+                    if(amount IS NULL, f.unit_price, price) AS unit_price,
+                    coalesce(amount, f.sales_amount) AS sales_amount),
+       CASE WHEN amount IS NULL THEN 'held'
+            WHEN count = f.quantity AND price = f.unit_price AND amount = f.sales_amount THEN 'kept'
+            ELSE 'corrected' END AS row_state
+FROM fact_sales f JOIN today USING (order_line_id)
+"""
+
+FACT_MONTH_LAYOUT = f"""
+WITH placed AS (
+    SELECT *, date_key BETWEEN 10101 AND 99991231
+              AND try_strptime(lpad(date_key::VARCHAR, 8, '0'), '%Y%m%d') IS NOT NULL AS is_real,
+           date_key BETWEEN 20221115 AND 20230214 AND date_key IN (SELECT date_key FROM dim_date)
+           AND customer_key IN (SELECT customer_key FROM dim_customer)
+           AND salesperson_key IN (SELECT salesperson_key FROM dim_salesperson)
+           AND product_key IN (SELECT product_key FROM dim_product) AS in_range
+    FROM fact_sales
+)
+SELECT if(is_real, date_key // 100, 0)::INT AS month_key, count(*) AS fact_count,
+       {total('sales_amount')} AS total_sales, min(date_key) AS first_date_key, max(date_key) AS last_date_key,
+       count(*) FILTER (in_range) AS range_facts, {total('sales_amount', 'in_range')} AS range_sales
+FROM placed GROUP BY 1
+"""
+
+DIMENSION_HISTORY_COMPACTION = f"""
+WITH {VERSIONS}, described AS (
+    SELECT v.*, [name, category, employee_last_name] AS texts
+    FROM versions v LEFT JOIN dim_salesperson ON dim_id = 2 AND salesperson_key = surrogate_key
+), linked AS (
+    SELECT *, NOT lag(is_current) OVER w AND lag(valid_to) OVER w = valid_from AND valid_from <= valid_to
+              AND lag(valid_from <= valid_to) OVER w AND lag(texts) OVER w IS NOT DISTINCT FROM texts AS continues,
+           row_number() OVER w AS place
+    FROM described WINDOW w AS (PARTITION BY dim_id, business_id ORDER BY valid_from, valid_to, surrogate_key)
+), chained AS (
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY dim_id, business_id ORDER BY place) AS chain
+    FROM linked
+), bindings AS (
+    SELECT unnest([1, 2, 3]) AS dim_id, unnest([customer_key, salesperson_key, product_key]) AS surrogate_key,
+           sales_amount
+    FROM fact_sales
+)
+SELECT dimension, arg_max(surrogate_key, place) AS surrogate_key, business_id, {text('min(valid_from)')} AS valid_from,
+       {text('arg_max(valid_to, place)')} AS valid_to, arg_max(is_current, place) AS is_current,
+       count(DISTINCT place) AS merged_versions, count(sales_amount) AS fact_count,
+       {total('sales_amount')} AS total_sales
+FROM chained LEFT JOIN bindings USING (dim_id, surrogate_key) GROUP BY dimension, business_id, chain
+"""
+
+
+def _triaged(versions: str, *columns: str) -> str:
+    """Each unloaded line with its first obstacle under the given current versions."""
+    return f"""SELECT {', '.join(['order_line_id', *columns])},
+           CASE WHEN NOT has_order THEN 'no_order' WHEN c.dim_id IS NULL THEN 'no_customer'
+                WHEN s.dim_id IS NULL THEN 'no_salesperson' WHEN p.dim_id IS NULL THEN 'no_product'
+                WHEN order_date IS NULL THEN 'no_date' WHEN amount IS NULL THEN 'bad_amount' END AS reason
+    FROM lines l {all_three(versions).replace('JOIN', 'LEFT JOIN')} WHERE {UNLOADED}"""
+
+
+WAITING_LINE_RETRY = f"""
+WITH {_merged(_BOTH_PHASES)}, {LINES}, bound AS (
+    SELECT * FROM merged WHERE is_current
+    QUALIFY row_number() OVER (PARTITION BY dim_id, business_id ORDER BY surrogate_key DESC) = 1
+), streamed AS (
+    {_triaged('current_keys')}
+), retried AS (
+    {_triaged('bound', 'date_key', 'amount', '[c.valid_from, s.valid_from, p.valid_from] AS starts')}
+)
+SELECT order_line_id, streamed.reason AS reason_before, retried.reason AS reason_after, f.date_key,
+       f.amount AS sales_amount, {text('f.starts[1]')} AS customer_from, {text('f.starts[2]')} AS salesperson_from,
+       {text('f.starts[3]')} AS product_from
+FROM streamed JOIN retried USING (order_line_id) LEFT JOIN (FROM retried WHERE reason IS NULL) f USING (order_line_id)
+WHERE streamed.reason IS NOT NULL
+"""
+
+
+def _parity(table: str, stored: str, rebuilt: str, columns: str) -> str:
+    """The differences between two relations, each of a natural id followed by the named columns."""
+    names = columns.split()
+
+    def side(rows: str) -> str:
+        named = f"({rows}) t(natural_id, {', '.join(names)})"
+        return f"(SELECT DISTINCT ON (natural_id) *, count(*) OVER (PARTITION BY natural_id) AS n FROM {named})"
+
+    differing = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(names))
+    return f"""SELECT '{table}' AS table_name, natural_id,
+       CASE WHEN b.n IS NULL THEN 'only_stored' WHEN a.n IS NULL THEN 'only_rebuilt' WHEN a.n > 1 THEN 'repeated'
+            WHEN concat_ws(',', {differing}) <> '' THEN 'changed' END AS difference,
+       coalesce(a.n, 0) AS stored_rows, coalesce(b.n, 0) AS rebuilt_rows,
+       if(difference = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns
+FROM {side(stored)} a FULL JOIN {side(rebuilt)} b USING (natural_id) WHERE difference IS NOT NULL"""
+
+
+def _member_parity(dim_id: int, name: str, rebuilt: str, columns: str) -> str:
+    stored = f"SELECT * EXCLUDE ({name}_key, valid_from, valid_to, is_current) FROM dim_{name} WHERE is_current"
+    return _parity(f"dim_{name}", stored, f"SELECT {rebuilt} FROM latest_members WHERE dim_id = {dim_id}", columns)
+
+
+WAREHOUSE_PARITY_CHECK = f"WITH {members()}, {LINES}\n" + "\nUNION ALL\n".join(
+    [
+        _member_parity(1, "customer", "business_id, name, category", "customer_name customer_category_name"),
+        _member_parity(
+            2, "salesperson", f"business_id, {last_name('name')}, name", "employee_last_name employee_full_name"
+        ),
+        _member_parity(3, "product", "business_id, name", "product_name"),
+        _parity(
+            "dim_date",
+            "FROM dim_date",
+            f"""SELECT {CALENDAR_COLUMNS} FROM (
+                SELECT unnest(generate_series(min(order_date), max(order_date) + INTERVAL 1 YEAR, INTERVAL 1 DAY))::DATE
+                FROM sales_orders) days(day)""",
+            "calendar_date year_number month_number month_name weekday_number weekday_name week_number day_number "
+            "quarter_number quarter_name",
+        ),
+        _parity(
+            "fact_sales",
+            """SELECT order_line_id, date_key, quantity, unit_price, sales_amount,
+                      customer_id, salesperson_id, sku_number
+               FROM fact_sales LEFT JOIN dim_customer USING (customer_key)
+               LEFT JOIN dim_salesperson USING (salesperson_key) LEFT JOIN dim_product USING (product_key)""",
+            f"""SELECT order_line_id, date_key, quantity, unit_price, amount,
+                       customer_id, salesperson_person_id, stock_item_id
+                FROM sound_lines l {all_three('latest_members')}""",
+            "date_key quantity unit_price sales_amount customer_id salesperson_id sku_number",
+        ),
+    ]
+)
+
+
+def _in_state(state: str, query: str, versions: str, **tables: str) -> str:
+    """A query evaluated as if the warehouse held the given versions and tables."""
+    columns = {
+        "customer": "business_id AS customer_id, name AS customer_name, category AS customer_category_name",
+        "salesperson": "business_id AS salesperson_id, name AS employee_full_name",
+        "product": "business_id AS sku_number, name AS product_name",
+    }
+    made = [f"{state}_{name} AS MATERIALIZED ({rows})" for name, rows in {"versions": versions, **tables}.items()]
+    shown = [f"{name} AS (FROM {state}_{name})" for name in tables] + [
+        f"""dim_{name} AS (SELECT surrogate_key AS {name}_key, {own}, valid_from, valid_to, is_current
+                           FROM {state}_versions WHERE dimension = '{name}')"""
+        for name, own in columns.items()
+    ]
+    return f"WITH {', '.join(made)} FROM (WITH {', '.join(shown)} FROM ({query}))"
+
+
+def _stage(name: str) -> str:
+    return f"""SELECT '{name}' AS stage, code, violations, passed,
+       (WITH {VERSIONS} SELECT count(*) FROM versions) AS versions, (SELECT count(*) FROM hash_ledger) AS ledger_rows,
+       (SELECT count(*) FROM fact_sales) AS facts, (SELECT {total('sales_amount')} FROM fact_sales) AS total_sales
+FROM ({VALIDATION_SUITE})"""
+
+
+_KEYED = f"""{_merged(_BOTH_PHASES)}, keyed AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(surrogate_key, coalesce(max(surrogate_key) OVER (), 0)::HUGEINT
+                                              + rank() OVER (ORDER BY business_id)) AS surrogate_key)
+    FROM merged
+)"""
+
+_REFRESHED = _in_state(
+    "refreshed",
+    _stage("refreshed"),
+    versions=f"WITH {_KEYED} FROM keyed",
+    hash_ledger=LEDGER_UPSERT,
+    dim_date=f"FROM dim_date UNION ALL FROM ({CALENDAR_EXTEND})",
+    fact_sales=f"""WITH {_KEYED}, {LINES} FROM fact_sales UNION ALL
+        SELECT 0, max(c.surrogate_key), max(s.surrogate_key), max(p.surrogate_key), date_key, order_line_id,
+               quantity, unit_price, amount
+        FROM sound_lines l {all_three('keyed', '{d}.is_current')} WHERE {UNLOADED} GROUP BY ALL""",
+)
+
+_REPAIRED = _in_state(
+    "repaired",
+    f"{_stage('repaired')} UNION ALL FROM ({_REFRESHED})",
+    versions=f"""WITH {_MENDED}
+        SELECT * REPLACE (new_from AS valid_from, new_to AS valid_to, new_flag AS is_current) FROM mended""",
+    hash_ledger=f"""WITH {_MENDED}
+        SELECT dim_id, business_id AS business_key, unhex({HASH}) AS row_hash, new_from AS logged_at
+        FROM mended WHERE next IS NULL""",
+    fact_sales=FACT_TABLE_REPAIR,
+)
+
+WAREHOUSE_RECOVERY = f"{_stage('before')} UNION ALL FROM ({_REPAIRED})"

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.functions.dates import timestamp_text
 from starkeep.locations import sales_source
-from starkeep.models.sales import DIMENSION_TABLES, FACTS, ORDER_LINES, PRODUCT, SALES_ORDERS, STOCK_ITEMS
+from starkeep.models.sales import DIMENSION_TABLES, FACTS, ORDER_LINES, PRODUCT, SALES, SALES_ORDERS, STOCK_ITEMS
+from starkeep.operators.facts import star_join
 from starkeep.operators.versions import VALIDITY_AS_TEXT
+from starkeep.plans.refresh import refresh_warehouse
 from starkeep.streaming import facts, matching, totals
 from starkeep.streaming.replay import replay
 from starkeep.streaming.snapshots import SnapshotHistory
@@ -22,6 +25,25 @@ def stream_fact_load(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.latest().written_since(before, FACTS).selectExpr("order_line_id", "* EXCEPT (order_line_id)")
 
 
+def waiting_line_retry(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the lines, refresh all but the facts, and retry; return what became of every line that had to wait."""
+    copy, _ = copied_warehouse(spark, location)
+    warehouse, orders = Warehouse(spark, copy.location, facts.TABLES), _orders(spark, location)
+    replay(spark, location, [ORDER_LINES], lambda lines: facts.start_fact_stream(lines, orders, warehouse))
+    streamed = warehouse.latest()
+    refresh_warehouse(spark, location, warehouse.location, with_facts=False).raise_on_failure()
+    facts.retry_waiting_lines(orders, warehouse).raise_on_failure()
+
+    after, waiting = warehouse.latest(), facts.WAITING_LINES.name
+    starts = {dim.table.name: [f"{timestamp_text('valid_from')} AS {dim.name}_from"] for dim in SALES.dimensions}
+    loaded = star_join(SALES, after.written_since(streamed, FACTS), after, **starts).select(
+        "order_line_id", "fact_sales_key", "date_key", "sales_amount", *(f"{dim.name}_from" for dim in SALES.dimensions)
+    )
+    waited = streamed[waiting].selectExpr("order_line_id", "reason AS reason_before")
+    still_waiting = after[waiting].selectExpr("order_line_id", "reason AS reason_after")
+    return waited.join(still_waiting, "order_line_id", "left").join(loaded, "order_line_id", "left")
+
+
 def stream_order_line_match(spark: SparkSession, location: str) -> DataFrame:
     """Stream order headers and lines side by side; return the lines that met their header."""
     store, tables = empty_warehouse(spark, matching.TABLES), [SALES_ORDERS, ORDER_LINES]
@@ -43,7 +65,7 @@ def stream_daily_product_sales(spark: SparkSession, location: str) -> DataFrame:
     """Stream the order lines into totals per order day and product; return those totals."""
     store, orders = empty_warehouse(spark, totals.TABLES), _orders(spark, location)
     replay(spark, location, [ORDER_LINES], lambda lines: totals.start_daily_totals(lines, orders, store))
-    return store.latest()[totals.DAILY_PRODUCT_SALES.name]
+    return totals.daily_totals(store.latest())
 
 
 def _orders(spark: SparkSession, location: str) -> DataFrame:

@@ -10,8 +10,10 @@ One writer at a time is assumed, on a file system where a renamed file appears w
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -33,12 +35,20 @@ class MissingTables(Exception):
     """The warehouse lacks a table that the job needs."""
 
 
+class LostRelease(MissingTables):
+    """A marker is gone, so it is not certain which state is the latest."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's folders, each with the partition that it holds, or None if it may hold any."""
+    """A table's folders, each with the partition that it holds, or None if it may hold any.
+
+    `revision` changes whenever stored rows may have been changed or removed, but not when rows are added.
+    """
 
     folders: Mapping[str, str | None]
     highest_key: int | None = None
+    revision: str = ""
 
 
 class Warehouse:
@@ -53,15 +63,21 @@ class Warehouse:
         self.read = lru_cache(maxsize=64)(self._read)
 
     def release_numbers(self) -> range:
-        """The numbers of all publications. They run from 1 without gaps, so a few probes find the last."""
+        """The numbers of all publications. They run from 1, so a few probes find the last; a gap is an error."""
 
         def is_unused(number: int) -> bool:
             return not self.folder.exists(_marker_name(number))
 
-        beyond = 1
+        listed, beyond = self.folder.count(_MARKERS), 1
         while not is_unused(beyond):
             beyond *= 2
-        return range(1, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused))
+        unused = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused)
+        if listed != unused - 1:
+            # Stray files and a publication since the listing are harmless, so look at the names.
+            found = {int(name[:-5]) for name in self.folder.names(_MARKERS) if re.fullmatch(r"\d+\.json", name)}
+            if lost := [one for one in range(1, max(found, default=0)) if one not in found and is_unused(one)]:
+                raise LostRelease(f"{self.location} has lost the marker of release {lost[0]}; restore it")
+        return range(1, unused)
 
     def latest(self) -> Release:
         """The published state. It stays as it is, whatever is published afterwards."""
@@ -201,6 +217,8 @@ class Draft(TableSet):
         self.base = base
         self.notes = dict(base.notes)
         self.rewritten: set[str] = set()
+        # Per table, how many written rows had a key above all that it had used before.
+        self.new_keys: Counter[str] = Counter()
         self._own_folders: list[str] = []
 
     def find_highest_keys(self, names: Collection[str]) -> None:
@@ -223,6 +241,8 @@ class Draft(TableSet):
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, and return their number."""
+        if self.warehouse.tables[name].has_surrogate_key:
+            self.find_highest_keys([name])
         return self._write(name, rows, self._entry(name).folders)
 
     def overwrite(self, name: str, rows: DataFrame) -> int:
@@ -240,6 +260,11 @@ class Draft(TableSet):
         kept = {folder: part for folder, part in self.stored[name].folders.items() if folder not in replaced}
         return self._write(name, change(self.partitions(name, partitions)), kept)
 
+    def merge_folders(self, name: str, folders: Collection[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Write some of a table's folders again as one per partition. `arrange` must not change what they mean."""
+        kept = {folder: part for folder, part in self.stored[name].folders.items() if folder not in folders}
+        self._write(name, arrange(self._read(name, folders)), kept)
+
     def publish(self, label: str, load_time: datetime | None = None) -> Release:
         """Make all changes visible. Raises FileExistsError if another writer has published meanwhile."""
         base = self.base
@@ -265,6 +290,7 @@ class Draft(TableSet):
         # The highest key must be on record before its row can disappear, or it would be used again.
         self.find_highest_keys([name])
         self.rewritten.add(name)
+        self.stored[name] = replace(self.stored[name], revision=uuid.uuid4().hex[:12])
 
     def _new_folder(self, name: str) -> str:
         folder = f"{name}/{self.base.number + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -276,15 +302,18 @@ class Draft(TableSet):
         parts = [_PART] if table.partition_by else []
         typed = rows.selectExpr(*table.typed_columns, *(f"string({table.partition_by}) AS {part}" for part in parts))
         key = table.key if table.fields[0].type == "bigint" else "0"
-        counted, seen = observed(typed, count="count(*)", highest=f"coalesce(max({key}), 0)")
+        highest = self._entry(name).highest_key
+        keys = {"highest": f"coalesce(max({key}), 0)", "fresh": f"count_if({key} > {highest or 0})"}
+        counted, seen = observed(typed, count="count(*)", **keys)
         ordered = counted.sortWithinPartitions(*parts, *table.sort_by) if table.sort_by else counted
         ordered.write.partitionBy(*parts).parquet(self.warehouse.folder.path(folder))
 
-        measured, highest = seen.get, self._entry(name).highest_key
-        folders = dict(kept)
+        measured, folders = seen.get, dict(kept)
         if measured["count"]:
             folders |= self._partition_folders(folder) if parts else {folder: None}
-        self.stored[name] = StoredTable(folders, None if highest is None else max(highest, measured["highest"]))
+        highest = None if highest is None else max(highest, measured["highest"])
+        self.stored[name] = replace(self.stored[name], folders=folders, highest_key=highest)
+        self.new_keys[name] += measured["fresh"]
         return measured["count"]
 
     def _partition_folders(self, folder: str) -> dict[str, str | None]:
@@ -292,5 +321,12 @@ class Draft(TableSet):
         return {f"{folder}/{child}": child.partition("=")[2] for child in children}
 
 
+def by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows gathered so that each of the table's partitions is written as few files. Spark splits the large ones."""
+    if not table.partition_by:
+        return rows.hint("rebalance")
+    return rows.selectExpr("*", f"{table.partition_by} AS _{_PART}").hint("rebalance", f"_{_PART}").drop(f"_{_PART}")
+
+
 def _marker_name(number: int) -> str:
     return f"{_MARKERS}/{number:06d}.json"

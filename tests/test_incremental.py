@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starkeep.locations import sales_source, sales_tables
@@ -11,8 +13,10 @@ from starkeep.models.supply import SUPPLY
 from starkeep.plans.facts import load_facts
 from starkeep.plans.quarantine import read_quarantine
 from starkeep.plans.refresh import refresh_warehouse
-from starkeep.plans.repair import repair_facts
+from starkeep.plans.repair import compact, repair_facts
+from starkeep.plans.restatement import restate_facts
 from starkeep.plans.summary import MONTHLY_PRODUCT_SALES, summarise_new_facts
+from starkeep.reports.sales import sales_star, sales_star_between
 from starkeep.warehouse.releases import Warehouse
 from tests.support import database, rows_of
 
@@ -48,6 +52,38 @@ def test_a_summary_that_follows_loads_equals_one_made_at_once(spark, odd_locatio
     assert following.latest().number == 2
 
 
+@pytest.mark.parametrize("is_repaired", [False, True])
+def test_a_summary_follows_repairs_and_filled_calendar_holes(spark, odd_location, warehouse, tmp_path, is_repaired):
+    stores = [Warehouse(spark, str(tmp_path / name), [MONTHLY_PRODUCT_SALES]) for name in ("following", "fresh")]
+    summarise_new_facts(stores[0], warehouse.latest())
+    if is_repaired:
+        repair_facts(SALES, warehouse).raise_on_failure()
+    load_facts(sales_source(spark, odd_location), warehouse).raise_on_failure()
+    for store in stores:
+        summarise_new_facts(store, warehouse.latest())
+    following, fresh = (store.latest()[MONTHLY_PRODUCT_SALES.name].drop("first_load", "last_load") for store in stores)
+    assert rows_of(following) == rows_of(fresh)
+
+
+def test_a_range_query_opens_only_its_months_also_after_a_later_load(spark, sample_location, tmp_path):
+    warehouse = sales_tables(spark, sample_location).copy_to(str(tmp_path / "warehouse"))
+    compact(warehouse, "fact_sales").raise_on_failure()
+    load_facts(sales_source(spark, sample_location), warehouse).raise_on_failure()
+    ranged = sales_star_between(spark, warehouse.location, 20230815, 20231010)
+    months = {re.search(r"part=(\d+)", path)[1] for path in ranged.inputFiles() if "/fact_sales" in path}
+    assert months == {"202308", "202309", "202310"}
+    everything = sales_star(spark, warehouse.location)
+    assert rows_of(ranged) == rows_of(everything.where("calendar_date BETWEEN '2023-08-15' AND '2023-10-10'"))
+
+
+def test_restating_twice_changes_nothing_more(spark, odd_location, warehouse):
+    states = [warehouse.latest().stored]
+    for _ in range(2):
+        restate_facts(sales_source(spark, odd_location)["order_lines"], warehouse).raise_on_failure()
+        states.append(warehouse.latest().stored)
+    assert states[0] != states[1] == states[2]
+
+
 def test_another_star_loads_once_through_the_same_entry_point(spark, odd_location, tmp_path):
     first, second = (refresh_warehouse(spark, odd_location, str(tmp_path), model=SUPPLY) for _ in range(2))
     assert set(first.populate.inserted) == {table.name for table in SUPPLY.tables}

@@ -122,6 +122,34 @@ def test_keys_are_unique_and_independent_of_the_input_layout(spark, assign):
     assert keyed[0][0] > 41
 
 
+@pytest.mark.parametrize("assign", [interleaved_keys, consecutive_keys])
+def test_copies_get_one_key_and_conflicts_fail(spark, assign):
+    copies = [(1, None), (1, None), (2, 5), (2, 5), (2, 5)]
+    keyed = assign(small_frame(spark, copies, "id bigint, v int"), "key", 0, ["id"])
+    assert rows_of(keyed, "id", "v") == [(1, None), (2, 5)]
+    with pytest.raises(PySparkException, match="different rows share id 1"):
+        assign(small_frame(spark, [*copies, (1, 6)], "id bigint, v int"), "key", 0, ["id"]).collect()
+
+
+def test_rows_with_swapped_nulls_are_no_copies(spark):
+    with pytest.raises(PySparkException, match="different rows share id 1"):
+        joins.one_per_key(small_frame(spark, [(1, 5, None), (1, None, 5)], "id int, a int, b int"), ["id"]).collect()
+
+
+def test_a_huge_island_of_overlaps_is_resolved(spark):
+    def midnight(offset: str) -> str:
+        return f"timestamp_ntz '1969-01-01 00:00:00' + make_dt_interval(int({offset}))"
+
+    bounds = f"{midnight('id % 3001')} AS valid_from", f"{midnight('id % 3001 + id % 997')} AS valid_to"
+    timeline = intervals.daily_timeline(spark.range(100_000).selectExpr("1 AS member", "id", *bounds), ["member"], "id")
+    expected = [None] * 4000
+    for key in range(100_000):
+        expected[key % 3001 : key % 3001 + key % 997] = [key] * (key % 997)
+    days = "datediff(from_day, '1969-01-01')", "datediff(until_day, '1969-01-01')"
+    found = [(day, key) for start, end, key in rows_of(timeline, *days, "id") for day in range(start, end)]
+    assert found == [(day, key) for day, key in enumerate(expected) if key is not None]
+
+
 def test_consecutive_keys_follow_the_identity(spark):
     rows = small_frame(spark, [(one,) for one in reversed(EXTREME_IDS)], "id bigint")
     assert rows_of(consecutive_keys(rows, "key", 10, ["id"])) == list(enumerate(EXTREME_IDS, 11))

@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from starkeep.audits.integrity import audit_orphans
+from starkeep.locations import sales_tables, sales_with
 from starkeep.operators import joins
 from starkeep.reports import history, products, sales
 from starkeep.runtime.frames import aggregate
@@ -67,5 +69,15 @@ def test_filters_and_columns_reach_the_scan(spark, plan_of, sample_location):
     assert "date_key:bigint,quantity:int,sales_amount:decimal(18,2)" in schemas
 
 
+def test_a_key_filter_after_a_lookup_reaches_the_fact_scan(spark, plan_of, sample_location):
+    star = sales_with(sales_tables(spark, sample_location), dim_date=["calendar_date"], dim_product=["product_name"])
+    plan = plan_of(star.where("date_key = 20230301"))
+    assert re.search(r"fact_sales.parquet\]\nPushedFilters: .*EqualTo\(date_key,20230301\)", plan)
+
+
+def test_orphans_are_found_in_one_scan_of_the_facts(spark, plan_of, sample_location):
+    assert plan_of(audit_orphans(spark, sample_location)).count("fact_sales.parquet") == 1
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, plan_of, sample_location):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(products.top_products_by_category(spark, sample_location)))

@@ -19,9 +19,9 @@ from starkeep.models.sales_sql import CANDIDATES, LINES, SNAPSHOT_TABLES, times,
 from starkeep.operators.keys import consecutive_keys
 from starkeep.plans.backfill import backfill_history
 from starkeep.plans.load import Load
-from starkeep.plans.phases import PhaseFailed
+from starkeep.plans.phases import PhaseFailed, run_phase
 from starkeep.plans.quarantine import read_quarantine
-from starkeep.plans.refresh import catch_up, refresh
+from starkeep.plans.refresh import catch_up, refresh, refresh_warehouse
 from starkeep.plans.repair import rebuild_ledger, repair_dimensions, repair_facts
 from starkeep.trials.drills import Interrupted, read_during_refresh, refresh_rollback, stop_after
 from starkeep.warehouse.releases import Draft, MissingTables, Warehouse
@@ -117,6 +117,36 @@ def test_a_failed_populate_leaves_the_update_published(warehouse, lines, cause):
     assert tables["fact_sales"].count() == 1
 
 
+def test_facts_that_reuse_a_stored_key_fail_their_phase(warehouse):
+    def from_one(rows, key, after, identity):
+        return consecutive_keys(rows, key, 0, identity)
+
+    report = load(warehouse, FEBRUARY, FIRST_CUSTOMERS, [line(11, 1)], fact_keys=from_one)
+    assert "fact_sales: 1 rows are new, but 0 have a key above" in report.populate.cause
+    assert warehouse.latest()["fact_sales"].count() == 1
+
+
+def test_a_stored_key_that_is_reused_in_a_rewrite_fails_its_phase(warehouse):
+    def write(draft: Draft) -> dict[str, int]:
+        stored = draft["dim_product"]
+        draft.overwrite("dim_product", stored.union(stored.withColumn("sku_number", stored.sku_number + 1)))
+        return {"dim_product": 1}
+
+    assert "0 have a key above" in run_phase("rewrite", warehouse.latest(), write).cause
+
+
+def test_a_plain_export_is_stamped_with_the_load_time_and_loads_once(spark, tmp_path):
+    source, target = str(tmp_path / "export"), Warehouse(spark, str(tmp_path / "plain"), SALES.tables)
+    for name, rows in extracts(spark, shop_rows(JANUARY, {1: "Acme"}, [line(10, 1)])).items():
+        rows.drop("snapshot_at", "entered_at").write.parquet(f"{source}/{name}.parquet")
+    refresh_warehouse(spark, source, target.location, MARCH).raise_on_failure()
+    loaded = contents(target)
+    assert (len(loaded["fact_sales"]), rows_of(target.latest()["dim_customer"], "valid_from")) == (1, [(MARCH,)])
+    again = refresh_warehouse(spark, source, target.location)
+    again.raise_on_failure()
+    assert again.load_time > MARCH and contents(target) == loaded
+
+
 @pytest.mark.parametrize(
     ("row", "cause"),
     [((2, "x" * 101, 1, FEBRUARY), "customer_name breaks max_length"), ((1, "Other", 1, FEBRUARY), "share the id 1")],

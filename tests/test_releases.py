@@ -9,10 +9,10 @@ from starkeep.plans.repair import compact
 from starkeep.plans.setup import set_up
 from starkeep.runtime.files import Folder
 from starkeep.runtime.frames import small_frame
-from starkeep.runtime.parallel import run_together
+from starkeep.runtime.parallel import JobPool, run_together
 from starkeep.runtime.scratch import new_location, pin, shared_folder, temporary_pins
 from starkeep.schema.tables import Field, Table
-from starkeep.warehouse.releases import Draft, MissingTables, Warehouse
+from starkeep.warehouse.releases import Draft, LostRelease, MissingTables, Warehouse
 from tests.support import rows_of, write_file
 
 SALES = Table("sales", (Field("key", "bigint"), Field("month", "int")), partition_by="month")
@@ -46,6 +46,35 @@ def test_the_latest_of_any_number_of_releases_is_found(warehouse):
         assert warehouse.latest().number == number
 
 
+def test_a_lost_marker_is_reported(spark, warehouse, tmp_path):
+    for _ in range(2):
+        Draft(warehouse.latest()).publish("unchanged")
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "damaged", ignore=shutil.ignore_patterns("000002.json"))
+    with pytest.raises(LostRelease, match="release 2"):
+        Warehouse(spark, str(tmp_path / "damaged"), [SALES]).latest()
+
+
+def test_a_reader_that_races_the_writer_never_sees_half_a_release(spark, warehouse):
+    def write() -> None:
+        for key in range(6):
+            draft = draft_with(warehouse, (key, key))
+            draft.append("notes", small_frame(spark, [(key,)], NOTES.ddl))
+            draft.publish("both")
+
+    reader, seen = Warehouse(spark, warehouse.location, [SALES, NOTES]), {}
+    with JobPool(spark) as pool:
+        writing = pool.start(write)
+        while not writing.done():
+            release = reader.latest()
+            assert not release.missing_tables()
+            if release.number not in seen:
+                seen[release.number] = [pool.start(rows_of, release[name], "key") for name in ("sales", "notes")]
+        writing.result()
+    assert len(seen) > 2
+    for number, answers in seen.items():
+        assert [answer.result() for answer in answers] == [[(key,) for key in range(number - 1)]] * 2
+
+
 def test_a_second_writer_cannot_overwrite_the_first(warehouse):
     first, second = draft_with(warehouse, (1, 1)), draft_with(warehouse, (2, 1))
     first.publish("first")

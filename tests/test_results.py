@@ -8,6 +8,7 @@ import pytest
 
 from starkeep.audits import extracts, integrity, reconciliation, suite
 from starkeep.audits import sql as audit_sql
+from starkeep.models.sales_sql import VERSIONS
 from starkeep.reports import changes, customers, history, products, sales
 from starkeep.reports import sql as report_sql
 from starkeep.trials import drills, maintenance, refreshes, steps, streams
@@ -62,6 +63,11 @@ EXACT = [
     (drills.refresh_rerun_check, trial_sql.REFRESH_RERUN_CHECK),
     (drills.refresh_restart, trial_sql.REFRESH_RESTART),
     (drills.warehouse_setup, trial_sql.WAREHOUSE_SETUP),
+    (maintenance.dimension_history_compaction, trial_sql.DIMENSION_HISTORY_COMPACTION),
+    (maintenance.fact_month_layout, trial_sql.FACT_MONTH_LAYOUT),
+    (maintenance.fact_restatement, trial_sql.FACT_RESTATEMENT),
+    (maintenance.warehouse_parity_check, trial_sql.WAREHOUSE_PARITY_CHECK),
+    (maintenance.warehouse_recovery, trial_sql.WAREHOUSE_RECOVERY),
     (maintenance.dimension_timeline_repair, trial_sql.DIMENSION_TIMELINE_REPAIR),
     (maintenance.fact_table_repair, trial_sql.FACT_TABLE_REPAIR),
     (maintenance.ledger_rebuild, trial_sql.LEDGER_REBUILD),
@@ -143,6 +149,19 @@ def test_update_phase(spark, location):
     assert_matches_sql(result.drop("surrogate_key"), trial_sql.UPDATE_PHASE, location)
     keys = rows_of(result, "surrogate_key", "dimension")
     assert len(keys) == len(set(keys))
+    columns = "dimension, surrogate_key, business_id"
+    stored = database(location).sql(f"WITH {VERSIONS} SELECT {columns} FROM versions ORDER BY ALL").fetchall()
+    assert rows_of(result.where("row_state <> 'opened'"), *columns.split(", ")) == stored
+    highest = {dimension: key for dimension, key, _ in stored}
+    opened = rows_of(result.where("row_state = 'opened'"), "dimension", "surrogate_key")
+    assert all(key > highest.get(dimension, 0) for dimension, key in opened)
+
+
+def test_waiting_line_retry(spark, location):
+    result = streams.waiting_line_retry(spark, location)
+    assert_matches_sql(result.drop("fact_sales_key"), trial_sql.WAITING_LINE_RETRY, location)
+    [(highest,)] = database(location).sql("SELECT coalesce(max(fact_sales_key), 0) FROM fact_sales").fetchall()
+    assert_unique_above(rows_of(result.where("reason_after IS NULL"), "fact_sales_key"), highest)
 
 
 def test_first_load(spark, location):

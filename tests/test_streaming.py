@@ -19,7 +19,7 @@ from starkeep.plans.refresh import refresh
 from starkeep.runtime.frames import small_frame
 from starkeep.schema.tables import Table
 from starkeep.streaming import facts, matching, totals
-from starkeep.streaming.batches import Batch, read_arrivals
+from starkeep.streaming.batches import MAX_FOLDERS_PER_PARTITION, UNTIL_CAUGHT_UP, Batch, publish_batches, read_arrivals
 from starkeep.streaming.snapshots import SnapshotHistory
 from starkeep.trials import sql
 from starkeep.warehouse.releases import Draft, Warehouse
@@ -123,11 +123,54 @@ def test_lines_meet_their_headers_once(spark, odd_location, tmp_path, run_roughl
     assert rows_of(store.latest()["early_lines"].select("order_id").distinct()) == [(99,)]
 
 
+def test_a_small_batch_leaves_waiting_lines_and_distant_ids_alone(spark, landing, tmp_path, monkeypatch):
+    store, far = Warehouse(spark, str(tmp_path / "store"), matching.TABLES), 5 << 16
+
+    def arrive(order_ids: Sequence[int], *lines: tuple):
+        orders = landing.deliver(SALES_ORDERS, [(one, 1, 1, None, JANUARY) for one in order_ids])
+        matching.start_matching(orders, landing.deliver(ORDER_LINES, lines), store).awaitTermination()
+        return store.latest()
+
+    before, opened, read = arrive([1, far], line(1, 1), line(2, 2), line(far, far)), set(), store.read
+    monkeypatch.setattr(store, "read", lambda name, folders: opened.update(folders) or read(name, folders))
+    after = arrive([], line(far + 1, far))
+    assert after.stored["early_lines"] == before.stored["early_lines"]
+    assert opened and all(folder.endswith("part=5") for folder in opened)
+    assert rows_of(arrive([2])["matched_lines"], "order_line_id") == [(1,), (2,), (far,), (far + 1,)]
+    assert rows_of(store.latest()["early_lines"]) == []
+
+
+def test_folders_stay_few_over_many_batches(spark, landing, tmp_path):
+    store, lines = Warehouse(spark, str(tmp_path / "store"), [ORDER_LINES]), [line(number, 1) for number in range(50)]
+    for one in lines:
+        landing.deliver(ORDER_LINES, [one])
+
+    def keep(draft: Draft, arrived) -> None:
+        draft.ensure(ORDER_LINES.name)
+        draft.append(ORDER_LINES.name, arrived)
+
+    stream = read_arrivals(spark, str(landing.folder / ORDER_LINES.name), ORDER_LINES, files_per_batch=1)
+    publish_batches(stream, store, "lines", keep, UNTIL_CAUGHT_UP).awaitTermination()
+    folders = [len(store.release(number).stored[ORDER_LINES.name].folders) for number in store.release_numbers()]
+    assert (len(folders), max(folders)) == (50, MAX_FOLDERS_PER_PARTITION)
+    assert rows_of(store.latest()[ORDER_LINES.name]) == lines
+
+
+def test_a_batch_that_reuses_a_stored_key_publishes_nothing(spark, odd_location, landing, tmp_path, monkeypatch):
+    before = sales_tables(spark, odd_location).copy_to(str(tmp_path / "store")).latest()
+    warehouse, source = Warehouse(spark, str(tmp_path / "store"), facts.TABLES), sales_source(spark, odd_location)
+    monkeypatch.setattr("starkeep.plans.facts.monthly_keys", lambda rows, key, *_: rows.selectExpr(f"1 AS {key}", "*"))
+    lines = landing.deliver(ORDER_LINES, odd_tables(seed=1)["order_lines"])
+    with pytest.raises(StreamingQueryException, match="0 have a key above"):
+        facts.start_fact_stream(lines, source["sales_orders"], warehouse).awaitTermination()
+    assert warehouse.latest().number == before.number
+
+
 def test_daily_totals_count_each_line_once(spark, odd_location, tmp_path, run_roughly):
     store = Warehouse(spark, str(tmp_path / "store"), totals.TABLES)
     orders = sales_source(spark, odd_location)["sales_orders"]
     run_roughly(lambda lines: totals.start_daily_totals(lines, orders, store), ORDER_LINES)
-    assert_matches_sql(store.latest()["daily_product_sales"], sql.STREAM_DAILY_PRODUCT_SALES, odd_location)
+    assert_matches_sql(totals.daily_totals(store.latest()), sql.STREAM_DAILY_PRODUCT_SALES, odd_location)
 
 
 def test_history_does_not_depend_on_the_order_of_arrival(spark, odd_location, tmp_path, run_roughly):
