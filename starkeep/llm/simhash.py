@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starkeep.llm.arrays import bounds_of, expand, over_runs, spaced_words, sums_between
-from starkeep.llm.rows import ID_ORDER, SaltedGroups, keep_once, shuffle_partitions, texts_of
+from starkeep.llm.rows import ID_ORDER, SaltedGroups, keep_once, texts_of
 from starkeep.operators.components import lowest_connected
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin, pin_and_measure
@@ -38,8 +38,8 @@ BLOCK_SIZE = 1024
 
 # Shuffling one probe costs about as much as this many comparisons.
 _PROBE_COST = 200
-# Blocks with at most this many pairs between them are screened in the join, before any further shuffle.
-_SCREENED_PAIRS = 256
+# Blocks with at most this many members are screened in the join, before any further shuffle.
+_SCREENED_MEMBERS = 16
 
 
 class Segment(NamedTuple):
@@ -131,21 +131,23 @@ def hamming_links(
 ) -> DataFrame:
     """Pairs `high` and `low` that connect the distinct values of `fingerprint` just as all close pairs would."""
     blocks = pin(_blocks(nodes, segments, block_size))
+    # A hot bucket meets its probes as outlines only. The members are fetched afterwards, block by block.
+    few = f"IF(size(members) <= {_SCREENED_MEMBERS}, members, NULL) AS few"
+    outlines = blocks.selectExpr("segment", "key", f"struct(lowest, in_all, in_any, {few}) AS block")
     balls = F.array(*(F.lit(_signed(segment.ball())) for segment in segments))
-    around = blocks.select("*", F.explode(balls[F.col("segment")]).alias("flips"))
+    around = outlines.select("*", F.explode(balls[F.col("segment")]).alias("flips"))
     # Each pair of buckets needs to meet only once.
     probes = around.where("key ^ flips >= key").selectExpr("segment", "key ^ flips AS key", "flips", "block AS asker")
 
-    found = probes.join(blocks, ["segment", "key"]).where("flips <> 0 OR asker.number <= block.number")
+    found = probes.join(outlines, ["segment", "key"]).where("flips <> 0 OR asker.lowest <= block.lowest")
     sure_differences = "bit_count((asker.in_all & ~block.in_any) | (block.in_all & ~asker.in_any))"
-    has_link = f"exists(asker.members, a -> exists(block.members, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}))"
-    tiles = found.where(
-        f"CASE WHEN {sure_differences} > {max_distance} THEN false "
-        f"WHEN size(asker.members) * size(block.members) > {_SCREENED_PAIRS} THEN true ELSE {has_link} END"
-    )
-    pairs = tiles.selectExpr("asker.members AS askers", "block.members AS members")
-    spread = pairs.repartition(shuffle_partitions(nodes.sparkSession), F.expr("askers[0]"), F.expr("members[0]"))
-    return spread.mapInArrow(partial(_verify, max_distance=max_distance), "high bigint, low bigint").distinct()
+    has_link = f"exists(asker.few, a -> exists(block.few, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}))"
+    tiles = found.where(f"IF({sure_differences} > {max_distance}, false, coalesce({has_link}, true))")
+    pairs = tiles.selectExpr("segment", "asker.lowest AS asker", "block.lowest AS lowest")
+    pairs = pairs.join(blocks.selectExpr("segment", "lowest AS asker", "members AS askers"), ["asker", "segment"])
+    pairs = pairs.join(blocks.select("segment", "lowest", "members").hint("merge"), ["lowest", "segment"])
+    verifying = partial(_verify, max_distance=max_distance)
+    return pairs.select("askers", "members").mapInArrow(verifying, "high bigint, low bigint").distinct()
 
 
 def _blocks(nodes: DataFrame, segments: Sequence[Segment], block_size: int) -> DataFrame:
@@ -153,14 +155,14 @@ def _blocks(nodes: DataFrame, segments: Sequence[Segment], block_size: int) -> D
     keys = F.array(*(F.col("fingerprint").bitwiseAND(int(mask)) for mask in _signed([s.mask() for s in segments])))
     entries = nodes.select(F.posexplode(keys).alias("segment", "key"), "fingerprint")
     in_order = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
-    blocks = aggregate(
+    return aggregate(
         in_order.selectExpr("*", f"monotonically_increasing_id() div {block_size} AS number"),
         ["segment", "key", "number"],
         "collect_list(fingerprint) AS members",
+        "min(fingerprint) AS lowest",
         "bit_and(fingerprint) AS in_all",
         "bit_or(fingerprint) AS in_any",
-    )
-    return blocks.selectExpr("segment", "key", "struct(number, members, in_all, in_any) AS block")
+    ).drop("number")
 
 
 def _signed(masks: Sequence[int]) -> np.ndarray:

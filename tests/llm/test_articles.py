@@ -19,7 +19,8 @@ CHATTER = "".join(f"<div><p>{prose(number, 60)}, well, yes, no</p></div>" for nu
 
 CASES = {
     "named by tag": (
-        f"<head><title>T</title><style>p{{}}</style><script>a='</p>'</script></head><header>Site</header><nav>{LINKS}</nav>"
+        f"<head><title>T</title><style>p{{}}</style><script>a='</p>'</script></head>"
+        f"<header>Site</header><nav>{LINKS}</nav>"
         f"<article><h1>Title</h1>{BODY}</article><aside><p>{THREE}</p></aside><footer>{THREE}</footer>",
         f"Title {TEXT}",
     ),
@@ -33,7 +34,7 @@ CASES = {
         f"Title {TEXT} Ok.",
     ),
     "link-heavy rival": (
-        "<div><div>" + f"<p><a href=x>{ONE}</a> and {prose(5, 30)}</p>" * 3 + f"</div></div><div><div>{BODY * 4}</div></div>",
+        "<div><div>" + f"<p><a href=x>{ONE}</a> and {prose(5, 30)}</p>" * 3 + f"</div></div><div><div>{BODY * 4}",
         " ".join([TEXT] * 4),
     ),
     "siblings that continue": (
@@ -41,11 +42,13 @@ CASES = {
         f"Title Lead. {TEXT} End.",
     ),
     "sections of an article": (
-        f"<article><h1>Title</h1><section><div>{BODY * 3}</div></section><section><h2>Last</h2>Bye.</section></article>",
+        f"<article><h1>Title</h1><section><div>{BODY * 3}</div></section>"
+        "<section><h2>Last</h2>Bye.</section></article>",
         f"Title {TEXT} {TEXT} {TEXT} Last Bye.",
     ),
     "furniture inside the article": (
-        f"<article><p>{ONE}<span class=share> Tell <span>a</span> friend</span></p><form><label>Mail</label><p>Join</p></form>"
+        f"<article><p>{ONE}<span class=share> Tell <span>a</span> friend</span></p>"
+        "<form><label>Mail</label><p>Join</p></form>"
         f"<ul>{LINKS}</ul><p hidden>x</p><p style='display: none'>y</p><p>{TWO}</p><section class=comments>{CHATTER}",
         TEXT,
     ),
@@ -53,15 +56,20 @@ CASES = {
         f"<main><div>{BODY}</div><div class=comment-list><article>{CHATTER}</article></div></main>",
         TEXT,
     ),
-    "wrapped in a form": (f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>", f"Title {TEXT}"),
+    "wrapped in a form": (
+        f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>",
+        f"Title {TEXT}",
+    ),
     "layout names": (f"<div class='has-sidebar'><div class='sidebar-layout'><main>{BODY}</main></div></div>", TEXT),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>", TEXT),
     "lists, tables and code": (
-        f"<article><p>{ONE}<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre><span class=comment># e</span>\n f</pre>",
+        f"<article><p>{ONE}<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>"
+        "<pre><span class=comment># e</span>\n f</pre>",
         f"{ONE} a b c d # e f",
     ),
     "inline markup and references": (
-        "<article><p> Fi<b>sh</b> &amp;\n\t<a href=x>chips</a>&#33; &lt;p&gt; &amp;lt; caf&eacute;<!-- no --><br>now </p>",
+        "<article><p> Fi<b>sh</b> &amp;\n\t<a href=x>chips</a>&#33; "
+        "&lt;p&gt; &amp;lt; caf&eacute;<!-- no --><br>now </p>",
         "Fish & chips! <p> &lt; café now",
     ),
     "broken markup": (f"<div></span><p><b>{ONE}<br><p>{TWO}</b></i></p></p><![if x]></div></div><a href='", TEXT),

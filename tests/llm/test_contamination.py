@@ -62,8 +62,10 @@ def test_matches_are_those_of_comparing_everything(spark, rate, block_chars):
 def test_case_form_punctuation_and_spacing_hide_nothing(spark):
     # The questions are made up for the test.
     items = documents(spark, [(1, "Wie groß ist das Café am Eck?"), (2, "天下第一关在哪里")], ITEMS)
-    rows = [(1, "so: WIE  GROSS\nIST das cafe\u0301 -- am ECK!!"), (2, "请问天下第一关在哪里呢"), (3, "wie groß ist"), (4, "das Café am Eck")]
-    assert matches(find_items(documents(spark, rows).coalesce(1), items)) == [(1, [(0, 1, 8)]), (2, [(0, 2, 10)]), (3, []), (4, [])]
+    rows = [(1, "so: WIE  GROSS\nIST das cafe\u0301 -- am ECK!!"), (2, "请问天下第一关在哪里呢")]
+    halves = [(3, "wie groß ist"), (4, "das Café am Eck")]
+    found = find_items(documents(spark, rows + halves).coalesce(1).sortWithinPartitions("doc_id"), items)
+    assert matches(found) == [(1, [(0, 1, 8)]), (2, [(0, 2, 10)]), (3, []), (4, [])]
 
 
 def test_odd_rows_go_only_if_they_hold_an_item(spark):

@@ -23,7 +23,8 @@ ROWS = [*CLEAN, *(row for rows in REMOVED.values() for row in rows)]
 @pytest.fixture
 def corpus(spark, tmp_path):
     def write(rows) -> str:
-        small_frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+        items = small_frame(spark, [(1, ITEM)], "item_id bigint, text string")
+        items.write.parquet(str(tmp_path / "benchmark.parquet"))
         documents(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
         return str(tmp_path)
 

@@ -91,7 +91,9 @@ def test_a_single_shingle_is_its_own_hash(spark):
     assert spark.range(1).select(same).first()[0]
 
 
-@pytest.mark.parametrize(("distance", "segments", "block_size"), [(4, 2, 3), (4, 3, 1024), (4, 5, 2), (7, 3, 4), (0, 1, 8)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "block_size"), [(4, 2, 3), (4, 3, 1024), (4, 5, 2), (7, 3, 4), (0, 1, 8)]
+)
 def test_every_way_to_search_finds_the_same_classes(spark, many_partitions, distance, segments, block_size):
     chance, nodes = random.Random(distance), set()
     for start in [0, ALL_BITS, *(chance.getrandbits(64) for _ in range(120))]:
@@ -109,6 +111,12 @@ def test_a_dense_class_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < 5 * len(nodes) < len(close_pairs(nodes, 4)) / 50
 
 
+def test_a_lone_fingerprint_finds_its_neighbour_in_a_crowded_bucket(spark):
+    lone = [7 | 1 << 20 | 1 << 30 | 1 << 31 | 1 << 50, 9 | 1 << 19 | 1 << 20 | 1 << 32 | 1 << 51]
+    nodes = [*(value << 44 | 7 for value in range(40)), *range(40), *lone]
+    assert classes(nodes, links_of(spark, nodes, 4, 3, 1024)) == classes(nodes, close_pairs(nodes, 4))
+
+
 def test_segments_widen_as_the_corpus_grows():
     assert [len(plan_segments(count, 4)) for count in (0, 10**7, 10**11)] == [3, 3, 2]
     with pytest.raises(ValueError):

@@ -35,7 +35,8 @@ def cleaned(spark, rows, size: int, **tuning) -> list[tuple]:
 
 def test_odd_rows_match_brute_force(spark):
     shared = prose(6, 60_000).split()[40_000:]
-    rows = [*odd_documents(), (20, " ".join(shared[:35])), (21, " ".join(shared[100:134])), (22, "la " * 36), (23, "do " * 35)]
+    rows = [*odd_documents(), (20, " ".join(shared[:35])), (21, " ".join(shared[100:134]))]
+    rows += [(22, "la " * 36), (23, "do " * 35)]
     assert cleaned(spark, rows, 35) == brute_force(rows, 35)
 
 
