@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from starkeep.operators.history import last_hashes, versions_from_snapshots
+from starkeep.operators.keys import interleaved_keys
 from starkeep.plans.load import with_new_keys
 from starkeep.plans.phases import ConstraintViolation, PhaseReport, run_phase
 from starkeep.plans.setup import set_up
@@ -28,7 +29,7 @@ def backfill_history(model: StarModel, archive: Extracts, warehouse: Warehouse)
         if draft.highest_key(name) or draft.highest_key(LEDGER):
             raise ConstraintViolation(f"{name} or its ledger already has rows")
         versions = versions_from_snapshots(dimension, dimension.members(storable), times)
-        return draft.append(name, with_new_keys(draft, name, versions))
+        return draft.append(name, interleaved_keys(versions, dimension.key, 0, ["valid_from", dimension.business_key]))
 
     def write(draft: Draft) -> dict[str, int]:
         jobs = {dimension.table.name: partial(write_versions, draft, dimension) for dimension in model.dimensions}
