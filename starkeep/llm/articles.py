@@ -37,10 +37,10 @@ _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS | {"p"}, _HEADINGS
 
 # Words in a class, id or role that mark furniture, and words that mark content.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo rail related replies reply
+    responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A name that starts with one of these describes a page's layout or topic, as `has-sidebar` does.

@@ -147,7 +147,8 @@ def hamming_links(
     pairs = pairs.join(blocks.selectExpr("segment", "lowest AS asker", "members AS askers"), ["asker", "segment"])
     pairs = pairs.join(blocks.select("segment", "lowest", "members").hint("merge"), ["lowest", "segment"])
     verifying = partial(_verify, max_distance=max_distance)
-    return pairs.select("askers", "members").mapInArrow(verifying, "high bigint, low bigint").distinct()
+    # A retried task may choose another forest, so forests are written whole before a shuffle can mix two attempts.
+    return pin(pairs.select("askers", "members").mapInArrow(verifying, "high bigint, low bigint")).distinct()
 
 
 def _blocks(nodes: DataFrame, segments: Sequence[Segment], block_size: int) -> DataFrame:
