@@ -6,36 +6,64 @@ bit-parallel algorithm of Myers (1999) gives the true edit distance.
 
 Edits insert, delete or replace one word. Words are runs of letters and digits, or single
 ideographs, compared without regard to case, Unicode form, punctuation or spacing.
+
+The benchmark is measured first. A small one travels to the tasks as an index. A large one stays a
+table, whose pieces are joined with those places in the corpus that pass a Bloom filter of bounded size.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.llm.arrays import character_table, expand, over_runs, span_hashes, token_hashes
+from starkeep.llm.arrays import bounds_of, character_table, expand, in_runs, over_runs, span_hashes, token_hashes
 from starkeep.llm.rows import text_of, texts_of, without
-from starkeep.runtime.frames import aggregate, stack
+from starkeep.operators.joins import broadcast_if_few, lookup
+from starkeep.runtime.frames import aggregate
+from starkeep.runtime.scratch import pin, pin_and_measure
 
 ERROR_RATE = 0.2
 MIN_WORDS = 5
-BLOCK_CHARS = 1 << 23
+MAX_INDEX_CHARS = 1 << 23
 
 # A piece is looked up by at most this many of its first words, which limits the lengths to try.
 _ANCHOR_WORDS = 6
 _MATCH = pa.struct({"distance": pa.int64(), "item_id": pa.int64(), "end_word": pa.int64()})
+_MATCHES = "array<struct<distance: bigint, item_id: bigint, end_word: bigint>>"
+_DOCUMENT = ["doc_id", "text_key"]
+# What an item counts for in the size of a benchmark besides its text, so that many tiny ones are not small.
+_ITEM_CHARS = 32
+# The Bloom filter has one 64-bit cell per piece, up to 32 MB. A piece sets the three bits named at these shifts.
+_MAX_FILTER_CELLS = 1 << 22
+_BIT_SHIFTS = (0, 6, 12)
+
+
+class _Pieces(NamedTuple):
+    """Some items' words and error budgets, and for each piece its item, offset, anchor length and anchor hash."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+    budgets: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+    hashes: np.ndarray
+
+
+_Cutter = Callable[[Sequence[str]], _Pieces]
 
 
 class _Index(NamedTuple):
-    """A block of items. Its pieces are sorted by hash, and `present` marks the leading bits of those hashes."""
+    """A small benchmark. Its pieces are sorted by hash, and `present` marks the leading bits of those hashes."""
 
     item_ids: list[int | None]
     words: np.ndarray
@@ -54,7 +82,7 @@ def find_items(
     *,
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
-    block_chars: int = BLOCK_CHARS,
+    max_index_chars: int = MAX_INDEX_CHARS,
 ) -> DataFrame:
     """For every document: `doc_id`, `text_key` and its `matches`, closest first, then by item id.
 
@@ -66,21 +94,24 @@ def find_items(
     Null and empty documents have no matches, and neither has any if there are no items. Repeated
     items and repeated documents count once.
 
-    Items are indexed in blocks of `block_chars` characters plus at most one item, which bounds what
-    a task receives. Each block takes one pass over the documents, and no text is shuffled.
+    `max_index_chars` chooses the plan and never changes the result. Up to that size of benchmark the
+    documents are read once and none is shuffled. Beyond it they are read twice, however many items
+    there are, and no item is collected.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_words at least 1")
     tables = character_table(r"[\p{L}\p{M}\p{N}]"), character_table(r"\p{Ideographic}")
-    texts, returns = texts_of(docs), "array<struct<distance: bigint, item_id: bigint, end_word: bigint>>"
-
-    def one_pass(block: Sequence[Row]) -> DataFrame:
-        search = partial(_search, index=_index(block, error_rate, min_words, tables), tables=tables)
-        return texts.select("doc_id", "text_key", over_runs(search, returns, F.col("text")).alias("matches"))
-
-    found = stack(map(one_pass, _item_blocks(items, block_chars)))
+    distinct = items.select(items["item_id"].cast("bigint").alias("item_id"), text_of(items).alias("text")).distinct()
+    benchmark, seen = pin_and_measure(distinct, chars=f"coalesce(sum(length(text) + {_ITEM_CHARS}L), 0)")
+    texts, cut = texts_of(docs), partial(_cut, error_rate=error_rate, min_words=min_words, tables=tables)
+    if seen["chars"] > max_index_chars:
+        return _find_by_joins(texts, benchmark, cut, tables)
+
+    rows = benchmark.collect()
+    index = _index([row.item_id for row in rows], cut([row.text for row in rows]))
+    matches = over_runs(partial(_search, index=index, tables=tables), _MATCHES, F.col("text"))
     united = "sort_array(array_distinct(flatten(collect_set(matches)))) AS matches"
-    return aggregate(found, ["doc_id", "text_key"], united)
+    return aggregate(texts.withColumn("matches", matches), _DOCUMENT, united)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, **matching) -> DataFrame:
@@ -110,16 +141,87 @@ def closest_stretch(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    distinct = items.select(items["item_id"].cast("bigint").alias("item_id"), text_of(items).alias("text")).distinct()
-    for item in distinct.toLocalIterator():
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block
+def _find_by_joins(texts: DataFrame, benchmark: DataFrame, cut: _Cutter, tables: Sequence[np.ndarray]) -> DataFrame:
+    """`find_items` with the pieces as a table. Items that share a text are searched for once."""
+    keyed = benchmark.withColumn("item", F.unhex(F.sha2("text", 256)))
+    layout = "pattern array<bigint>, budget bigint, pieces array<struct<anchor: bigint, skip: bigint, length: bigint>>"
+    parts = over_runs(partial(_describe_items, cut=cut), layout, F.col("text")).alias("parts")
+    patterns = pin(keyed.select("item", "text").distinct().select("item", parts).select("item", "parts.*"))
+    pieces = patterns.selectExpr("item", "size(pattern) AS n_words", "budget", "inline(pieces)")
+
+    count, lengths = pieces.selectExpr("count(*)", "collect_set(length)").first()
+    screen = partial(_screen, cells=_bloom_filter(pieces, count), lengths=sorted(lengths), tables=tables)
+    likely = over_runs(screen, "array<struct<anchor: bigint, place: bigint>>", F.col("text"))
+    screened = pin(texts.select(*_DOCUMENT, likely.alias("likely")))
+    hits = screened.selectExpr(*_DOCUMENT, "inline(likely)").join(pieces, "anchor")
+    around = ("greatest(place - skip - budget, 0) AS start", "place - skip + n_words + budget AS reach")
+    spans, seen = pin_and_measure(hits.selectExpr(*_DOCUMENT, "item", *around).distinct(), count="count(*)")
+
+    suspects = texts.join(*_by_document(broadcast_if_few(spans.select(_DOCUMENT), seen["count"])), "left_semi")
+    words = over_runs(partial(_word_lists, tables=tables), "array<bigint>", F.col("text"))
+    met = suspects.distinct().select(*_DOCUMENT, words.alias("words")).join(*_by_document(spans))
+    stretches = met.selectExpr(*_DOCUMENT, "item", "start", "slice(words, start + 1, reach - start) AS stretch")
+    measured = lookup(stretches, patterns.drop("pieces"), ["item"]).withColumn(
+        "closest",
+        in_runs(_verify, "distance bigint, until bigint", [F.col("stretch"), F.col("pattern")], pc.list_value_length),
+    )
+    first_closest = "min(struct(closest.distance, start + closest.until AS end_word)) AS best"
+    found = aggregate(measured, [*_DOCUMENT, "item", "budget"], first_closest).where("best.distance <= budget")
+    listed = "sort_array(collect_set(struct(best.distance, item_id, best.end_word))) AS matches"
+    matched = aggregate(found.join(keyed.select("item", "item_id"), "item"), _DOCUMENT, listed)
+    every = screened.select(_DOCUMENT).distinct().join(*_by_document(matched), "left")
+    return every.select(*_DOCUMENT, F.coalesce("matches", F.array()).cast(_MATCHES).alias("matches"))
+
+
+def _by_document(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The right side and the condition of a join on the document, in which null ids are equal."""
+    renamed = rows.withColumnsRenamed({"doc_id": "their_id", "text_key": "their_key"})
+    return renamed, F.expr("doc_id <=> their_id AND text_key = their_key")
+
+
+def _bloom_filter(pieces: DataFrame, count: int) -> np.ndarray:
+    cells = np.zeros(min(count + 1, _MAX_FILTER_CELLS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(anchor, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    cell = f"shiftrightunsigned(anchor, 32) * {len(cells)} div {1 << 32} AS cell"
+    filled = aggregate(pieces, [cell], f"bit_or({bits}) AS bits").toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells.view(np.uint64)
+
+
+def _lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def _word_lists(texts: Sequence[str], tables: Sequence[np.ndarray]) -> pa.Array:
+    words, bounds = _words(texts, tables)
+    return _lists(bounds, words.view(np.int64))
+
+
+def _describe_items(texts: Sequence[str], cut: _Cutter) -> pa.Array:
+    words, bounds, budgets, items, offsets, lengths, hashes = cut(texts)
+    pieces = pa.StructArray.from_arrays([hashes.view(np.int64), offsets, lengths], ["anchor", "skip", "length"])
+    by_item = _lists(bounds_of(np.bincount(items, minlength=len(texts))), pieces)
+    patterns = _lists(bounds, words.view(np.int64))
+    return pa.StructArray.from_arrays([patterns, budgets, by_item], ["pattern", "budget", "pieces"])
+
+
+def _screen(texts: Sequence[str], cells: np.ndarray, lengths: Sequence[int], tables: Sequence[np.ndarray]) -> pa.Array:
+    """For each text, the hash and place of every run of words that the Bloom filter may hold."""
+    words, bounds = _words(texts, tables)
+    passed = [np.zeros((3, 0), np.int64)]
+    for owners, places, hashes in _anchors(words, bounds, lengths):
+        own_cells = cells.take(_slots(hashes, len(cells)))
+        held = np.all([own_cells >> (hashes >> shift & 63) & 1 for shift in _BIT_SHIFTS], axis=0)
+        passed.append([owners[held], hashes[held].view(np.int64), places[held]])
+    owners, anchors, places = np.hstack(passed)
+    order = np.argsort(owners, kind="stable")
+    likely = pa.StructArray.from_arrays([anchors[order], (places - bounds[owners])[order]], ["anchor", "place"])
+    return _lists(bounds_of(np.bincount(owners, minlength=len(texts))), likely)
+
+
+def _verify(stretches: pa.Array, patterns: pa.Array) -> pa.Array:
+    sides = ((words.values.to_numpy().tolist() for words in side) for side in (patterns, stretches))
+    return pa.array(list(map(closest_stretch, *sides)), pa.struct({"distance": pa.int64(), "until": pa.int64()}))
 
 
 def _words(texts: Sequence[str], tables: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,27 +232,38 @@ def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
     return (((hashes >> 32) * np.uint64(size)) >> 32).view(np.int64)
 
 
-def _index(block: Sequence[Row], error_rate: float, min_words: int, tables: Sequence[np.ndarray]) -> _Index:
-    words, bounds = _words([item.text for item in block], tables)
+def _cut(texts: Sequence[str], error_rate: float, min_words: int, tables: Sequence[np.ndarray]) -> _Pieces:
+    """Cut each item into one piece more than it may have edits."""
+    words, bounds = _words(texts, tables)
     lengths = np.diff(bounds)
     budgets = np.floor(lengths * error_rate + 1e-9).astype(np.int64)
     item, piece = expand(np.zeros_like(budgets), np.where(lengths >= min_words, budgets + 1, 0))
     offsets, ends = ((piece + step) * lengths[item] // (budgets[item] + 1) for step in (0, 1))
     anchors = np.minimum(ends - offsets, _ANCHOR_WORDS)
     hashes = span_hashes(words, bounds[item] + offsets, bounds[item] + offsets + anchors)
+    return _Pieces(words, bounds, budgets, item, offsets, anchors, hashes)
+
+
+def _anchors(words: np.ndarray, bounds: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length in turn, the text, place and hash of every run of that many words."""
+    for length in lengths:
+        texts, places = expand(bounds[:-1], bounds[1:] - length + 1)
+        yield texts, places, span_hashes(words, places, places + length)
+
+
+def _index(item_ids: list[int | None], pieces: _Pieces) -> _Index:
+    words, bounds, budgets, items, offsets, lengths, hashes = pieces
     present = np.zeros(32 * len(hashes) + 1, bool)
     present[_slots(hashes, len(present))] = True
-    order, ids = np.argsort(hashes), [row.item_id for row in block]
-    pieces = np.unique(anchors).tolist(), hashes[order], item[order], offsets[order]
-    return _Index(ids, words, bounds, budgets, *pieces, present)
+    order = np.argsort(hashes)
+    by_hash = np.unique(lengths).tolist(), hashes[order], items[order], offsets[order]
+    return _Index(item_ids, words, bounds, budgets, *by_hash, present)
 
 
 def _candidates(words: np.ndarray, bounds: np.ndarray, index: _Index) -> list[list[int]]:
     """Rows of text, item, start and end: the stretches around piece hits, with those that overlap united."""
     hits = [np.zeros((4, 0), np.int64)]
-    for length in index.piece_lengths:
-        texts, places = expand(bounds[:-1], bounds[1:] - length + 1)
-        hashes = span_hashes(words, places, places + length)
+    for texts, places, hashes in _anchors(words, bounds, index.piece_lengths):
         likely = np.flatnonzero(index.present.take(_slots(hashes, len(index.present))))
         hit, piece = expand(*(np.searchsorted(index.piece_hashes, hashes[likely], side) for side in ("left", "right")))
         text, item = texts[likely[hit]], index.piece_items[piece]

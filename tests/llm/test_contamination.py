@@ -6,11 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starkeep.llm.contamination import closest_stretch, decontaminate, find_items
-from starkeep.llm.queries import benchmark_leaks
+from starkeep.llm import contamination
+from starkeep.llm.contamination import MAX_INDEX_CHARS, closest_stretch, decontaminate, find_items
+from starkeep.llm.queries import benchmark_leaks, read_table
+from starkeep.operators import joins
 from tests.llm.corpus import collected, documents, odd_documents, ordered, prose, stored
 
 ITEMS = "item_id bigint, text string"
+both_plans = pytest.mark.parametrize("limit", [MAX_INDEX_CHARS, -1], ids=["index", "joins"])
 
 
 def by_table(pattern, text) -> tuple[int, int]:
@@ -43,8 +46,9 @@ def test_the_bit_parallel_distance_is_that_of_the_table(pattern, text):
     assert closest_stretch(pattern, text) == by_table(pattern, text)
 
 
-@pytest.mark.parametrize(("rate", "block_chars"), [(0.2, 10**6), (0.0, 10**6), (0.4, 150)])
-def test_matches_are_those_of_comparing_everything(spark, rate, block_chars):
+@both_plans
+@pytest.mark.parametrize("rate", [0.0, 0.2, 0.4])
+def test_matches_are_those_of_comparing_everything(spark, rate, limit):
     chance = random.Random(4)
     items = {number: chance.choices("abcdef", k=size) for number, size in enumerate([5, 9, 10, 14, 21, 33, 70])}
     texts = {}
@@ -57,7 +61,7 @@ def test_matches_are_those_of_comparing_everything(spark, rate, block_chars):
         expected.append((doc_id, sorted((gap, item_id, end) for (gap, end), item_id, most in closest if gap <= most)))
     docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
     tests = documents(spark, [(item_id, " ".join(words)) for item_id, words in items.items()], ITEMS)
-    assert matches(find_items(docs, tests, error_rate=rate, block_chars=block_chars)) == ordered(expected)
+    assert matches(find_items(docs, tests, error_rate=rate, max_index_chars=limit)) == ordered(expected)
 
 
 def test_case_form_punctuation_and_spacing_hide_nothing(spark):
@@ -69,19 +73,32 @@ def test_case_form_punctuation_and_spacing_hide_nothing(spark):
     assert matches(found) == [(1, [(0, 1, 8)]), (2, [(0, 2, 10)]), (3, []), (4, [])]
 
 
-def test_odd_rows_go_only_if_they_hold_an_item(spark):
+@both_plans
+def test_odd_rows_go_only_if_they_hold_an_item(spark, limit):
     opening, ending = " ".join(prose(4, 50).split()[:20]), " ".join(prose(6, 60_000).split()[-30:])
     items = [(1, ending), (1, ending), (None, opening), (2, None), (3, ""), (4, "One"), (5, prose(2, 50))]
     docs = documents(spark, odd_documents())
-    clean = decontaminate(docs, documents(spark, items, ITEMS))
+    clean = decontaminate(docs, documents(spark, items, ITEMS), max_index_chars=limit)
     expected = [row for row in odd_documents() if row[1] not in (prose(4, 50), prose(6, 60_000), prose(2, 50))]
     assert (clean.columns, collected(clean, "doc_id", "text")) == (docs.columns, ordered(expected))
 
 
-def test_empty_tables(spark):
+@both_plans
+def test_empty_tables(spark, limit):
     docs, items = documents(spark, [(1, "a b c d e")]), documents(spark, [(1, "a b c d e")], ITEMS)
-    assert matches(find_items(docs, documents(spark, [], ITEMS))) == [(1, [])]
-    assert decontaminate(documents(spark, []), items).collect() == []
+    assert matches(find_items(docs, documents(spark, [], ITEMS), max_index_chars=limit)) == [(1, [])]
+    assert decontaminate(documents(spark, []), items, max_index_chars=limit).collect() == []
+
+
+def test_a_saturated_filter_and_shuffled_joins_find_the_same(spark, sample_location, configure, monkeypatch):
+    docs, items = (read_table(spark, sample_location, name) for name in ("documents", "benchmark"))
+    twice = items.union(items.selectExpr("-item_id - 1", "text"))
+    expected = matches(find_items(docs, twice))
+    assert any(found for _, found in expected)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(contamination, "_MAX_FILTER_CELLS", 2)
+    assert matches(find_items(docs, twice, max_index_chars=0)) == expected
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, data_root):
