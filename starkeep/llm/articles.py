@@ -3,13 +3,13 @@
 Every paragraph earns points for its length and commas and passes them to its ancestors, less with
 each level. A container's score is discounted by the share of its text that lies in links. The best
 container is kept, with those siblings that continue it. Page furniture that names itself, by tag,
-class, id or role, is set aside before scoring.
+class, id or role, is set aside before scoring, and so are threads of signed reader comments.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -47,6 +47,15 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _MODIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The lines that open or close a reader's comment, in English, German, Spanish and French.
+_SIGNATURE = re.compile(
+    r"\b(?:says|wrote|sagt|schrieb|dice|escribió|dit|a écrit) ?:$"
+    r"|^(?:reply|antworten|responder|répondre)\b[^.!?]*$"
+    r"|\b\d+ \w+ ago\b[^.!?]*$|\b(?:vor|hace|il y a) \d+ \w+$",
+    re.IGNORECASE,
+)
+_SIGNATURE_CHARS = 80
+_POSTS = frozenset("article div li section".split())
 
 _COMMAS = ",，、،"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -56,6 +65,7 @@ _CONTENT_BONUS = 10
 _MENU_LINK_DENSITY = 0.7
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 5
+_SHARE_AFTER_ARTICLE = 0.1
 
 
 def main_text(html: Column) -> Column:
@@ -184,11 +194,14 @@ def _extract_all(pages: Sequence[str]) -> pa.Array:
 
 def _extract(html: str) -> str:
     page = _Page(html)
+    _mark_threads(page.paragraphs)
     _drop_furniture(page)
     paragraphs = [paragraph for paragraph in page.paragraphs if not paragraph.element.dropped]
-    for element, text, _ in paragraphs:
+    end = _article_end(paragraphs)
+    for number, (element, text, _) in enumerate(paragraphs):
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + len(text) / _CHARS_PER_POINT
         points += sum(map(text.count, _COMMAS))
+        points *= 1 if number < end else _SHARE_AFTER_ARTICLE
         ancestor = element.parent if element.tag in _PARAGRAPHS else element
         for share in _ANCESTOR_SHARES:
             if ancestor:
@@ -198,6 +211,48 @@ def _extract(html: str) -> str:
     return " ".join(text for element, text, _ in paragraphs if element.kept)
 
 
+def _article_end(paragraphs: Sequence[_Paragraph]) -> int:
+    """How many paragraphs there are up to the end of the article element with the page's title and some prose.
+
+    What follows such an article is rarely the main text, however long it is. Without one, all count.
+    """
+    titled = {element.article for element, _, _ in paragraphs if element.tag == "h1"}
+    article = titled.pop() if len(titled) == 1 else None
+    if not article or article.body_chars < _FULL_PARAGRAPH_CHARS:
+        return len(paragraphs)
+    return max(number for number, (element, _, _) in enumerate(paragraphs, 1) if element.article is article)
+
+
+def _mark_threads(paragraphs: Sequence[_Paragraph]) -> None:
+    """Mark two or more like siblings as furniture if a signature opens or closes each, and the heading above them."""
+    numbered = list(enumerate(paragraphs))
+    signed = {number for number, (_, text, _) in numbered if len(text) <= _SIGNATURE_CHARS and _SIGNATURE.search(text)}
+    if len(signed) < 2:
+        return
+    first, last = _first_within(numbered), _first_within(numbered[::-1])
+    titled = _first_within([entry for entry in numbered if entry[1].element.tag == "h1"])
+    threads = defaultdict(list)
+    for element, start in first.items():
+        ends = {start, last[element]}
+        if element.tag in _POSTS and element not in titled and len(ends) > 1 and ends & signed:
+            threads[element.parent, element.tag].append(element)
+    for posts in threads.values():
+        if len(posts) > 1 and first[posts[0]]:
+            above = paragraphs[first[posts[0]] - 1].element
+            above.dropped |= above.tag in _HEADINGS and above.tag != "h1"
+            for post in posts:
+                post.dropped = True
+
+
+def _first_within(numbered: Sequence[tuple[int, _Paragraph]]) -> dict[_Element, int]:
+    """For each element that holds any of the paragraphs, the number of the one that is listed first."""
+    found: dict[_Element, int] = {}
+    for number, (element, _, _) in numbered:
+        while element and element not in found:
+            found[element], element = number, element.parent
+    return found
+
+
 def _drop_furniture(page: _Page) -> None:
     """Mark furniture and lists of links as dropped, and total the remaining text of every element.
 

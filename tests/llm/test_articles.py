@@ -16,6 +16,8 @@ ONE, TWO, THREE = (f"{prose(seed, 25)}, {prose(seed + 10, 20)}, {prose(seed + 20
 BODY, TEXT = f"<p>{ONE}</p><p>{TWO}</p>", f"{ONE} {TWO}"
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 4)}</a></li>' for number in range(12))
 CHATTER = "".join(f"<div><p>{prose(number, 60)}, well, yes, no</p></div>" for number in range(8))
+SIGNED = "".join(f"<li><p>Reader {number} says:</p><p>{prose(number, 90)}, yes, no</p></li>" for number in range(4))
+ANSWERABLE = "".join(f"<div><p>{prose(number, 90)}, no</p><a href=#r>Antworten</a></div>" for number in range(4))
 
 CASES = {
     "named by tag": (
@@ -56,6 +58,27 @@ CASES = {
         f"<main><div>{BODY}</div><div class=comment-list><article>{CHATTER}</article></div></main>",
         TEXT,
     ),
+    "unnamed comments after the article": (
+        f"<main><article><h1>Title</h1><p>{ONE}</p></article><div>{CHATTER * 3}</div></main>",
+        f"Title {ONE}",
+    ),
+    "signed comments inside the article": (
+        f"<article><h1>Title</h1>{BODY}<h3>Four thoughts</h3><ol>{SIGNED}</ol></article>",
+        f"Title {TEXT}",
+    ),
+    "comments with reply links and no names": (f"<div><div>{BODY}</div><div>{ANSWERABLE}</div></div>", TEXT),
+    "quotations that are no comments": (
+        f"<div>{BODY}" + f"<blockquote><p>She wrote:</p><p>{THREE}</p></blockquote>" * 2,
+        f"{TEXT} She wrote: {THREE} She wrote: {THREE}",
+    ),
+    "a dated article beside its comments": (
+        f"<nav>Site</nav><div><div><p>2 days ago</p><h1>Title</h1>{BODY}</div>{ANSWERABLE}</div>",
+        f"2 days ago Title {TEXT}",
+    ),
+    "a long text after a teaser": (
+        f"<div><article><h1>Title</h1><p>{prose(7, 8)}</p></article></div><div><div>{BODY * 20}</div></div>",
+        " ".join(["Title", prose(7, 8), *[TEXT] * 20]),
+    ),
     "wrapped in a form": (
         f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>",
         f"Title {TEXT}",
