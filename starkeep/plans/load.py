@@ -191,7 +191,8 @@ class Load:
             added.append(keys_by_position(entries, "ledger_key", draft.highest_key(LEDGER), changes.sizes("log")))
         if edit and (differing := changes.count("rehash")):
             fresh = broadcast_if_few(ledger_entries(changes.needing("rehash"), self.load_time), differing)
-            draft.overwrite(LEDGER, stack([overwrite_hashes(draft[LEDGER], fresh), *added]))
+            touched = [str(dim.dim_id) for dim in changes.dimensions if changes.count("rehash", dim)]
+            draft.rewrite(LEDGER, touched, lambda stored: stack([overwrite_hashes(stored, fresh), *added]))
         elif added:
             draft.append(LEDGER, *added)
         return changes.count("log") if added else 0

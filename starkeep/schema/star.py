@@ -141,6 +141,7 @@ class StarModel:
 
     @cached_property
     def ledger_table(self) -> Table:
+        """Each dimension's hashes lie apart, so that a change in one never rewrites those of the others."""
         dim_ids = ", ".join(str(dimension.dim_id) for dimension in self.dimensions)
         return Table(
             LEDGER,
@@ -153,6 +154,7 @@ class StarModel:
             ),
             unique=("dim_id", "business_key"),
             checks=(Rule("dim_id", "domain", f"dim_id NOT IN ({dim_ids})"),),
+            partition_by="dim_id",
             sort_by=("business_key",),
         )
 
