@@ -20,6 +20,7 @@ from starkeep.plans.backfill import backfill_history
 from starkeep.plans.consolidation import consolidate_history
 from starkeep.plans.load import Load
 from starkeep.plans.phases import FAILURE, SUCCESS, PhaseFailed, PhaseReport
+from starkeep.plans.rebinding import rebind_facts
 from starkeep.plans.recovery import recover_warehouse
 from starkeep.plans.refresh import catch_up, now, refresh_warehouse, run_step
 from starkeep.plans.repair import compact, rebuild_ledger, repair_dimensions, repair_facts
@@ -37,6 +38,7 @@ REPAIRS = {
     "ledger": rebuild_ledger,
     "facts": repair_facts,
     "history": consolidate_history,
+    "bindings": rebind_facts,
 }
 LOADS = {
     "refresh": "create the warehouse if need be, then update and populate it from the latest snapshot",

@@ -18,6 +18,7 @@ from starkeep.operators.versions import VALIDITY_AS_TEXT, all_versions
 from starkeep.plans.backfill import backfill_history
 from starkeep.plans.consolidation import consolidate_history, unchanged_chains
 from starkeep.plans.facts import triage_unloaded_lines
+from starkeep.plans.rebinding import rebind_facts
 from starkeep.plans.recovery import recover_warehouse
 from starkeep.plans.refresh import refresh_warehouse
 from starkeep.plans.repair import compact, rebuild_ledger, repair_dimensions, repair_facts
@@ -140,6 +141,16 @@ def dimension_history_compaction(spark: SparkSession, location: str) -> DataFram
     return remaining.selectExpr(*version, "business_id", *VALIDITY_AS_TEXT, "is_current", *counts)
 
 
+def fact_rebinding(spark: SparkSession, location: str) -> DataFrame:
+    """Move facts to the versions that were in force on their order dates; return every fact and whether it moved."""
+    warehouse, before = copied_warehouse(spark, location, [*DIMENSION_TABLES, "dim_date", FACTS])
+    rebind_facts(SALES, warehouse).raise_on_failure()
+    keys = f"struct({', '.join(dim.key for dim in SALES.dimensions)})"
+    stored = before[FACTS].selectExpr(SALES.fact.key, f"{keys} AS stored")
+    compared = warehouse.latest()[FACTS].join(stored, SALES.fact.key)
+    return compared.selectExpr(*SALES.fact_table.columns, f"{keys} <> stored AS moved")
+
+
 def _sizes(tables: Release) -> DataFrame:
     versions = all_versions(SALES.dimensions, tables).select("is_current")
     return stack([versions, tables[LEDGER].select("dim_id"), tables[FACTS].select("sales_amount")]).selectExpr(

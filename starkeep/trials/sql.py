@@ -498,3 +498,23 @@ _REPAIRED = _in_state(
 )
 
 WAREHOUSE_RECOVERY = f"{_stage('before')} UNION ALL FROM ({_REPAIRED})"
+
+FACT_REBINDING = f"""
+WITH {VERSIONS}, bindings AS (
+    SELECT fact_sales_key, calendar_date, unnest([1, 2, 3]) AS dim_id,
+           unnest([customer_key, salesperson_key, product_key]) AS surrogate_key
+    FROM fact_sales JOIN dim_date USING (date_key)
+), in_force AS (
+    SELECT fact_sales_key, max(v.surrogate_key) FILTER (v.dim_id = 1) AS customer,
+           max(v.surrogate_key) FILTER (v.dim_id = 2) AS salesperson,
+           max(v.surrogate_key) FILTER (v.dim_id = 3) AS product
+    FROM bindings JOIN versions s USING (dim_id, surrogate_key)
+    JOIN versions v ON v.dim_id = s.dim_id AND v.business_id = s.business_id
+    WHERE v.valid_from <= calendar_date AND calendar_date < v.valid_to GROUP BY ALL
+)
+SELECT f.* REPLACE (coalesce(customer, f.customer_key) AS customer_key,
+                    coalesce(salesperson, f.salesperson_key) AS salesperson_key,
+                    coalesce(product, f.product_key) AS product_key),
+       (customer <> f.customer_key OR salesperson <> f.salesperson_key OR product <> f.product_key) IS TRUE AS moved
+FROM fact_sales f LEFT JOIN in_force USING (fact_sales_key)
+"""

@@ -12,13 +12,15 @@ from starkeep.models.sales_sql import LINES, UNLOADED
 from starkeep.models.supply import SUPPLY
 from starkeep.plans.facts import load_facts
 from starkeep.plans.quarantine import read_quarantine
+from starkeep.plans.rebinding import rebind_facts
 from starkeep.plans.refresh import refresh_warehouse
 from starkeep.plans.repair import compact, repair_facts
 from starkeep.plans.restatement import restate_facts
 from starkeep.plans.summary import MONTHLY_PRODUCT_SALES, summarise_new_facts
 from starkeep.reports.sales import sales_star, sales_star_between
 from starkeep.warehouse.releases import Warehouse
-from tests.support import database, rows_of
+from tests.shop import FEBRUARY, JANUARY, shop_rows
+from tests.support import database, rows_of, write_tables
 
 
 @pytest.fixture
@@ -89,3 +91,21 @@ def test_another_star_loads_once_through_the_same_entry_point(spark, odd_locatio
     assert set(first.populate.inserted) == {table.name for table in SUPPLY.tables}
     assert all(first.populate.inserted.values())
     assert [(phase.code, sum(phase.inserted.values())) for phase in second.phases] == [(0, 0), (0, 0)]
+
+
+def test_a_second_rebinding_rewrites_nothing(warehouse):
+    states = [warehouse.latest().stored]
+    for _ in range(2):
+        rebind_facts(SALES, warehouse).raise_on_failure()
+        states.append(warehouse.latest().stored)
+    assert states[0] != states[1] == states[2]
+
+
+def test_a_renamed_customer_leaves_the_hashes_of_other_dimensions_in_place(spark, tmp_path):
+    store, folders = Warehouse(spark, str(tmp_path / "warehouse"), SALES.tables), []
+    for moment, name in ((JANUARY, "Acme"), (FEBRUARY, "Apex")):
+        source = write_tables(tmp_path / name, shop_rows(moment, {1: name}))
+        refresh_warehouse(spark, source, store.location).raise_on_failure()
+        folders.append(store.latest().stored["hash_ledger"].folders.items())
+    assert {part for _, part in folders[0] ^ folders[1]} == {"1"}
+    assert rows_of(store.latest()["hash_ledger"], "dim_id", "logged_at") == [(1, FEBRUARY), (2, JANUARY), (3, JANUARY)]

@@ -65,6 +65,7 @@ EXACT = [
     (drills.warehouse_setup, trial_sql.WAREHOUSE_SETUP),
     (maintenance.dimension_history_compaction, trial_sql.DIMENSION_HISTORY_COMPACTION),
     (maintenance.fact_month_layout, trial_sql.FACT_MONTH_LAYOUT),
+    (maintenance.fact_rebinding, trial_sql.FACT_REBINDING),
     (maintenance.fact_restatement, trial_sql.FACT_RESTATEMENT),
     (maintenance.warehouse_parity_check, trial_sql.WAREHOUSE_PARITY_CHECK),
     (maintenance.warehouse_recovery, trial_sql.WAREHOUSE_RECOVERY),
