@@ -5,6 +5,8 @@ a corpus folder with `documents.parquet` and `benchmark.parquet`. All stages but
 the columns that they were given, whatever else those include, and no rows for an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+
+With `--work FOLDER`, the same command goes on after the last stage that an earlier attempt finished.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from starkeep.llm.exact import drop_copies
 from starkeep.llm.language import drop_unidentified, train_filter
 from starkeep.llm.queries import encode_and_verify, read_table
 from starkeep.llm.simhash import drop_near_duplicates
-from starkeep.runtime.scratch import pin
+from starkeep.llm.stages import progress, run_stages
+from starkeep.runtime.scratch import new_location
 from starkeep.runtime.session import build_session
 
 
@@ -57,17 +60,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back.
+
+    The results go to `work`, by default a new place in the shared folder. Stages finished there are not repeated.
+    """
+    return run_stages(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, work or new_location(spark, "pipeline"))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and encode it.")
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume")
+    arguments, session = parser.parse_args(), build_session()
+    work_folder = arguments.work or new_location(session, "pipeline")
+    run(session, arguments.corpus, work_folder).write.parquet(arguments.output)
+    progress(session, work_folder).show(truncate=False)
