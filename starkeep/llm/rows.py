@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.operators.joins import broadcast_if_few
+from starkeep.operators.joins import broadcast_if_few, is_large
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin_and_measure
 
 # Orders documents by id, null ids last. `text_key` separates different texts that share an id.
 ID_ORDER = "doc_id IS NULL AS unnamed, doc_id, text_key"
 
+# A hot join key is cut into shares of which this many make an average partition.
+_SHARES_PER_PARTITION = 4
+
 
 def text_of(docs: DataFrame) -> Column:
     """The text of each document, empty where it is null."""
@@ -51,6 +54,34 @@ class SaltedGroups:
         return self._rows.join(copies, [self._key, "salt"]).drop("salt")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, same_keys: DataFrame | None = None) -> DataFrame:
+    """The inner join with a written table, on a key of which a few values may hold most of `rows`.
+
+    Spark broadcasts a table whose files are small. Otherwise the key's values are counted, and one
+    with more than a share of a partition gets a salt for each share. Its rows are dealt over those
+    by their content, and its rows of `table` are copied to each. There are fewer such values than
+    shares, whatever the size of the data, so their hashes can be broadcast.
+
+    `same_keys` is counted in place of `rows` where it holds the same values and is cheaper to read.
+    """
+    if not is_large(table):
+        return rows.join(table, key)
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counted = aggregate(same_keys or rows, [f"xxhash64({key}) AS hot_key"], "count(*) AS uses")
+    counts, seen = pin_and_measure(counted, total="coalesce(sum(uses), 0)")
+    share = seen["total"] // shares + 1
+    hot = counts.where(f"uses > {share}").selectExpr("hot_key", f"ceil(uses / {share}) AS salts")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(broadcast_if_few(hot, shares), F.expr(f"xxhash64({key}) = hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "salt"]).drop("salt")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` and `text_key` are not listed.
 

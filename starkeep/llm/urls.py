@@ -18,6 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.llm.rows import salted_join
 from starkeep.operators.joins import lookup
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin
@@ -45,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     hold a null are ignored, and repeated ones count once.
 
     The index is written out first, so Spark broadcasts it only if it measures small. Otherwise it
-    is joined by token, and adaptive execution splits the common ones.
+    is joined by token, and common ones such as `com` or a hot host's name are salted.
     """
     host, path = split_url(pages["url"])
     urls = pages.select(pages["page_id"], host.alias("host"), path.alias("path"))
@@ -60,11 +61,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def candidate_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of `urls`, which has `host` and `path`, with each rule that one of its tokens fetches."""
     tokens = urls.withColumn("token", F.explode(_tokens(F.concat("host", "path"), _TOKEN)))
-    return tokens.join(pin(index_rules(rules, aggregate(tokens, ["token"], "count(*) AS urls"))), "token")
+    index = pin(index_rules(rules, aggregate(tokens, ["token"], "count(*) AS urls")))
+    return salted_join(tokens, index, "token")
 
 
 def index_rules(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each `rule` with its `verdict`, its `expression` and its rarest `token`, by the `urls` that have each."""
+    """Each `rule` with its `verdict`, its `expression` and its rarest `token`, by the `urls` that have each.
+
+    A rule with a token that no URL has cannot fit any and is left out, as most of a public block list is.
+    """
     given = rules.select(*(rules[name].cast("string").alias(name) for name in ("rule", "verdict")))
     parsed = given.where("rule <> '' AND verdict IS NOT NULL").withColumns(
         {"host": _lower(F.substring_index("rule", "/", 1)), "path": F.regexp_extract("rule", "(?s)/.*", 0)}
@@ -72,7 +77,9 @@ def index_rules(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
     tokens = _tokens(F.expr("concat(host, IF(path = '', '/', path))"), _COMPLETE_TOKEN)
     options = parsed.select("rule", "verdict", _expression().alias("expression"), F.explode(tokens).alias("token"))
     rarest = "min_by(token, struct(coalesce(urls, 0), -length(token), token)) AS token"
-    return aggregate(lookup(options, frequencies, ["token"], "left"), ["rule", "verdict", "expression"], rarest)
+    counted = lookup(options, frequencies, ["token"], "left")
+    filed = aggregate(counted, ["rule", "verdict", "expression"], rarest, "every(urls IS NOT NULL) AS can_fit")
+    return filed.where("can_fit").drop("can_fit")
 
 
 def _lower(text: Column) -> Column:

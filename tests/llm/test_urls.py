@@ -10,7 +10,7 @@ import pytest
 
 from starkeep.llm.queries import URL_RULES, url_verdicts
 from starkeep.llm.sql import URL_VERDICTS
-from starkeep.llm.urls import candidate_rules, judge_urls
+from starkeep.llm.urls import candidate_rules, index_rules, judge_urls
 from starkeep.runtime.frames import small_frame
 from tests.llm.corpus import collected, documents, ordered, physical_plan
 from tests.support import assert_matches_sql
@@ -80,7 +80,16 @@ def test_a_url_fetches_only_the_rules_of_its_rare_tokens(spark):
     assert candidate_rules(urls, rules).count() == 500
 
 
-def test_empty_tables(spark):
+def test_rules_with_a_token_that_no_url_has_are_not_indexed(spark):
+    frequencies = small_frame(spark, [("", 9), ("com", 8), ("seen", 2)], "token string, urls bigint")
+    rules = small_frame(spark, [(rule, "block") for rule in ("seen.com/", "unseen.com/", "un*.com/", "*x*")], RULES)
+    filed = collected(index_rules(rules, frequencies), "rule", "token")
+    assert filed == [("*x*", ""), ("seen.com/", "seen"), ("un*.com/", "com")]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_empty_tables(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     assert judged(spark, [], URL_RULES) == []
     assert judged(spark, [(1, "http://a.com/")], []) == [(1, "a.com", "/", None, "allow")]
 
