@@ -9,6 +9,7 @@ ideographs, compared without regard to case, Unicode form, punctuation or spacin
 
 The benchmark is measured first. A small one travels to the tasks as an index. A large one stays a
 table, whose pieces are joined with those places in the corpus that pass a Bloom filter of bounded size.
+Those joins are salted, so an item that much of the corpus quotes is verified by many tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.arrays import bounds_of, character_table, expand, in_runs, over_runs, span_hashes, token_hashes
-from starkeep.llm.rows import text_of, texts_of, without
-from starkeep.operators.joins import broadcast_if_few, lookup
+from starkeep.llm.rows import salted_join, text_of, texts_of, without
+from starkeep.operators.joins import broadcast_if_few
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin, pin_and_measure
 
@@ -62,6 +63,15 @@ class _Pieces(NamedTuple):
 _Cutter = Callable[[Sequence[str]], _Pieces]
 
 
+class _Benchmark(NamedTuple):
+    """The distinct items as a written table, their size, how to cut them, and the character tables that make words."""
+
+    items: DataFrame
+    chars: int
+    cut: _Cutter
+    tables: Sequence[np.ndarray]
+
+
 class _Index(NamedTuple):
     """A small benchmark. Its pieces are sorted by hash, and `present` marks the leading bits of those hashes."""
 
@@ -98,25 +108,29 @@ def find_items(
     documents are read once and none is shuffled. Beyond it they are read twice, however many items
     there are, and no item is collected.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("error_rate must be at least 0 and below 1, and min_words at least 1")
-    tables = character_table(r"[\p{L}\p{M}\p{N}]"), character_table(r"\p{Ideographic}")
-    distinct = items.select(items["item_id"].cast("bigint").alias("item_id"), text_of(items).alias("text")).distinct()
-    benchmark, seen = pin_and_measure(distinct, chars=f"coalesce(sum(length(text) + {_ITEM_CHARS}L), 0)")
-    texts, cut = texts_of(docs), partial(_cut, error_rate=error_rate, min_words=min_words, tables=tables)
-    if seen["chars"] > max_index_chars:
-        return _find_by_joins(texts, benchmark, cut, tables)
-
-    rows = benchmark.collect()
-    index = _index([row.item_id for row in rows], cut([row.text for row in rows]))
-    matches = over_runs(partial(_search, index=index, tables=tables), _MATCHES, F.col("text"))
+    benchmark = _prepare(items, error_rate, min_words)
+    if benchmark.chars > max_index_chars:
+        return _find_by_joins(texts_of(docs), benchmark)
     united = "sort_array(array_distinct(flatten(collect_set(matches)))) AS matches"
-    return aggregate(texts.withColumn("matches", matches), _DOCUMENT, united)
+    return aggregate(texts_of(docs).withColumn("matches", _find_by_index(F.col("text"), benchmark)), _DOCUMENT, united)
+
 
+def decontaminate(
+    docs: DataFrame,
+    items: DataFrame,
+    *,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_WORDS,
+    max_index_chars: int = MAX_INDEX_CHARS,
+) -> DataFrame:
+    """The rows, repeats and all columns included, in which `find_items` finds nothing.
 
-def decontaminate(docs: DataFrame, items: DataFrame, **matching) -> DataFrame:
-    """The rows, repeats and all columns included, in which `find_items` finds nothing."""
-    return without(docs, find_items(docs, items, **matching).where("size(matches) > 0"))
+    With a benchmark of up to `max_index_chars` this is one pass and no shuffle, however many rows go.
+    """
+    benchmark = _prepare(items, error_rate, min_words)
+    if benchmark.chars > max_index_chars:
+        return without(docs, _find_by_joins(texts_of(docs), benchmark).where("size(matches) > 0"))
+    return docs.where(F.size(_find_by_index(text_of(docs), benchmark)) == 0)
 
 
 def closest_stretch(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -141,9 +155,27 @@ def closest_stretch(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
-def _find_by_joins(texts: DataFrame, benchmark: DataFrame, cut: _Cutter, tables: Sequence[np.ndarray]) -> DataFrame:
+def _prepare(items: DataFrame, error_rate: float, min_words: int) -> _Benchmark:
+    if not 0 <= error_rate < 1 or min_words < 1:
+        raise ValueError("error_rate must be at least 0 and below 1, and min_words at least 1")
+    tables = character_table(r"[\p{L}\p{M}\p{N}]"), character_table(r"\p{Ideographic}")
+    distinct = items.select(items["item_id"].cast("bigint").alias("item_id"), text_of(items).alias("text")).distinct()
+    written, seen = pin_and_measure(distinct, chars=f"coalesce(sum(length(text) + {_ITEM_CHARS}L), 0)")
+    cut = partial(_cut, error_rate=error_rate, min_words=min_words, tables=tables)
+    return _Benchmark(written, seen["chars"], cut, tables)
+
+
+def _find_by_index(text: Column, benchmark: _Benchmark) -> Column:
+    """Each text's matches, in any order, in a benchmark that has been measured as small."""
+    rows = benchmark.items.collect()
+    index = _index([row.item_id for row in rows], benchmark.cut([row.text for row in rows]))
+    return over_runs(partial(_search, index=index, tables=benchmark.tables), _MATCHES, text)
+
+
+def _find_by_joins(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """`find_items` with the pieces as a table. Items that share a text are searched for once."""
-    keyed = benchmark.withColumn("item", F.unhex(F.sha2("text", 256)))
+    items, _, cut, tables = benchmark
+    keyed = items.withColumn("item", F.unhex(F.sha2("text", 256)))
     layout = "pattern array<bigint>, budget bigint, pieces array<struct<anchor: bigint, skip: bigint, length: bigint>>"
     parts = over_runs(partial(_describe_items, cut=cut), layout, F.col("text")).alias("parts")
     patterns = pin(keyed.select("item", "text").distinct().select("item", parts).select("item", "parts.*"))
@@ -153,7 +185,7 @@ def _find_by_joins(texts: DataFrame, benchmark: DataFrame, cut: _Cutter, tables:
     screen = partial(_screen, cells=_bloom_filter(pieces, count), lengths=sorted(lengths), tables=tables)
     likely = over_runs(screen, "array<struct<anchor: bigint, place: bigint>>", F.col("text"))
     screened = pin(texts.select(*_DOCUMENT, likely.alias("likely")))
-    hits = screened.selectExpr(*_DOCUMENT, "inline(likely)").join(pieces, "anchor")
+    hits = salted_join(screened.selectExpr(*_DOCUMENT, "inline(likely)"), pieces, "anchor")
     around = ("greatest(place - skip - budget, 0) AS start", "place - skip + n_words + budget AS reach")
     spans, seen = pin_and_measure(hits.selectExpr(*_DOCUMENT, "item", *around).distinct(), count="count(*)")
 
@@ -161,7 +193,7 @@ def _find_by_joins(texts: DataFrame, benchmark: DataFrame, cut: _Cutter, tables:
     words = over_runs(partial(_word_lists, tables=tables), "array<bigint>", F.col("text"))
     met = suspects.distinct().select(*_DOCUMENT, words.alias("words")).join(*_by_document(spans))
     stretches = met.selectExpr(*_DOCUMENT, "item", "start", "slice(words, start + 1, reach - start) AS stretch")
-    measured = lookup(stretches, patterns.drop("pieces"), ["item"]).withColumn(
+    measured = salted_join(stretches, patterns.drop("pieces"), "item", same_keys=spans).withColumn(
         "closest",
         in_runs(_verify, "distance bigint, until bigint", [F.col("stretch"), F.col("pattern")], pc.list_value_length),
     )

@@ -10,7 +10,7 @@ from starkeep.llm import contamination
 from starkeep.llm.contamination import MAX_INDEX_CHARS, closest_stretch, decontaminate, find_items
 from starkeep.llm.queries import benchmark_leaks, read_table
 from starkeep.operators import joins
-from tests.llm.corpus import collected, documents, odd_documents, ordered, prose, stored
+from tests.llm.corpus import collected, documents, odd_documents, ordered, physical_plan, prose, stored
 
 ITEMS = "item_id bigint, text string"
 both_plans = pytest.mark.parametrize("limit", [MAX_INDEX_CHARS, -1], ids=["index", "joins"])
@@ -90,6 +90,14 @@ def test_empty_tables(spark, limit):
     assert decontaminate(documents(spark, []), items, max_index_chars=limit).collect() == []
 
 
+def test_a_small_benchmark_is_removed_in_one_pass_however_many_rows_go(spark, sample_location, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    docs, items = (read_table(spark, sample_location, name) for name in ("documents", "benchmark"))
+    clean = decontaminate(docs, items)
+    assert "Exchange" not in physical_plan(clean) and physical_plan(clean).count("FileScan") == 1
+    assert collected(clean, "doc_id") == collected(find_items(docs, items).where("size(matches) = 0"), "doc_id")
+
+
 def test_a_saturated_filter_and_shuffled_joins_find_the_same(spark, sample_location, configure, monkeypatch):
     docs, items = (read_table(spark, sample_location, name) for name in ("documents", "benchmark"))
     twice = items.union(items.selectExpr("-item_id - 1", "text"))
