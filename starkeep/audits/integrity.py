@@ -15,11 +15,11 @@ from starkeep.operators.calendar import calendar_bounds, generate_calendar
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
 from starkeep.operators.idsets import duplicate_ids
 from starkeep.operators.intervals import overlap_counts, overlapping_pairs
-from starkeep.operators.joins import lookup
+from starkeep.operators.joins import hashed, lookup
 from starkeep.operators.versions import MEMBER, all_versions
 from starkeep.runtime.frames import aggregate, row_counts, stack
 from starkeep.runtime.parallel import run_together
-from starkeep.runtime.scratch import pin
+from starkeep.runtime.scratch import pin, pin_and_measure
 from starkeep.schema.star import CALENDAR, LEDGER, Dimension, Frames, StarModel
 from starkeep.schema.tables import Table
 
@@ -92,21 +92,25 @@ def repeated_keys(model: StarModel, tables: Frames) -> DataFrame:
 
     Each comes with its `row_count`, the `distinct_rows` among them and, for a dimension or the
     calendar, the number of `referring_facts`. Only the rows of repeated keys are compared in full.
+    References are counted before they are shuffled, so a task never holds the facts of a hot member.
     """
 
     def repeats(table: Table) -> DataFrame:
         rows = tables[table.name]
-        shared = lookup(rows, pin(duplicate_ids(rows, table.key).select(table.key)), [table.key], "left_semi")
+        repeated, seen = pin_and_measure(duplicate_ids(rows, table.key).select(table.key), keys="count(*)")
+        shared = lookup(rows, hashed(repeated, seen["keys"]), [table.key], "left_semi")
         variants = aggregate(shared, table.columns, "count(*) AS copies")
         counts = "sum(copies) AS row_count", "count(*) AS distinct_rows"
         return aggregate(variants, [f"'{table.name}' AS table_name", f"{table.key} AS key_value"], *counts)
 
+    def references(parent: Table) -> DataFrame:
+        counted = aggregate(facts, [f"{parent.key} AS key_value"], "count(*) AS facts")
+        return counted.selectExpr("*", f"'{parent.name}' AS table_name")
+
     facts, parents, key = tables[model.fact.name], model.fact_table.parents, ["key_value", "table_name"]
     jobs = {table.name: partial(repeats, table) for table in model.tables}
     found = pin(stack(run_together(facts.sparkSession, jobs).values()))
-    keys = ", ".join(f"{parent.key}, '{parent.name}'" for parent in parents)
-    references = facts.selectExpr(f"stack({len(parents)}, {keys}) AS (key_value, table_name)")
-    uses = aggregate(lookup(references, found.select(key), key, "left_semi"), key, "count(*) AS facts")
+    uses = stack(map(references, parents))
     is_parent = " OR ".join(f"table_name = '{parent.name}'" for parent in parents)
     referring = f"IF({is_parent}, coalesce(facts, 0), NULL) AS referring_facts"
     return found.join(uses, key, "left").selectExpr(*found.columns, referring)

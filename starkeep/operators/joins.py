@@ -22,6 +22,14 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def hashed(rows: DataFrame, count: int) -> DataFrame:
+    """Mark counted, narrow rows with distinct keys as the hash table of a join, so that the other side is not sorted.
+
+    Few are broadcast. Of many, each task holds only those of its own partitions.
+    """
+    return rows.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def is_large(table: DataFrame) -> bool:
     """Whether a table's files exceed the session's broadcast limit, so that joining it means a shuffle."""
     spark = table.sparkSession
