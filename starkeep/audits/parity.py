@@ -8,7 +8,7 @@ from starkeep.locations import sales_tables
 from starkeep.models.sales import SALES
 from starkeep.operators.joins import lookup
 from starkeep.operators.versions import current_members
-from starkeep.runtime.frames import aggregate, stack
+from starkeep.runtime.frames import aggregate, row_counts, spread, stack
 from starkeep.schema.star import CALENDAR, Frames, StarModel
 
 
@@ -19,8 +19,14 @@ def compare_warehouses(spark: SparkSession, stored_location: str, rebuilt_locati
     `difference` is the first that applies of only_stored, only_rebuilt, repeated and changed, the last
     with its `changed_columns`. Surrogate keys, validity times and ledgers are not compared.
     """
-    stored, rebuilt = (business_content(SALES, sales_tables(spark, at)) for at in (stored_location, rebuilt_location))
-    return stack(differences(stored[name], rebuilt[name]).selectExpr(f"'{name}' AS table_name", "*") for name in stored)
+    releases = [sales_tables(spark, at) for at in (stored_location, rebuilt_location)]
+    stored, rebuilt = (business_content(SALES, tables) for tables in releases)
+    counts = stack(row_counts({name: tables[name] for name in stored}) for tables in releases)
+    sizes = dict(aggregate(counts, ["table_name"], "sum(row_count)").collect())
+    return stack(
+        differences(stored[name], rebuilt[name], sizes[name]).selectExpr(f"'{name}' AS table_name", "*")
+        for name in stored
+    )
 
 
 def business_content(model: StarModel, tables: Frames) -> dict[str, DataFrame]:
@@ -33,13 +39,19 @@ def business_content(model: StarModel, tables: Frames) -> dict[str, DataFrame]:
     return members | {CALENDAR.name: tables[CALENDAR.name], fact.name: facts.select(*fact.grain_columns, *values)}
 
 
-def differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Compare two tables on their first column in one aggregation, so that a much repeated id forms no pairs."""
+def differences(stored: DataFrame, rebuilt: DataFrame, row_count: int = 0) -> DataFrame:
+    """Compare two tables on their first column in one aggregation, so that a much repeated id forms no pairs.
+
+    Given the `row_count` of both together, roughly, a task holds no more ids when the tables grow.
+    """
     natural_id, *values = stored.columns
     both = stored.selectExpr("*", "true AS is_stored").union(rebuilt.selectExpr("*", "false"))
-    names = ", ".join(f"IF(min({name}) < max({name}) OR count({name}) = 1, '{name}', NULL)" for name in sorted(values))
+    names = ", ".join(
+        f"IF(max(IF(is_stored, {name}, NULL)) <=> max(IF(is_stored, NULL, {name})), NULL, '{name}')"
+        for name in sorted(values)
+    )
     paired = aggregate(
-        both,
+        spread(both, [natural_id], row_count),
         [f"{natural_id} AS natural_id"],
         "count_if(is_stored) AS stored_rows",
         "count_if(NOT is_stored) AS rebuilt_rows",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# So many groups with a few dozen fixed-width aggregates each take some tens of megabytes.
+ROWS_PER_TASK = 250_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name; a column that a frame lacks is null in its rows."""
@@ -23,6 +27,17 @@ def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
 
 
+def spread(rows: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Partition about `count` rows for an aggregate on nearly unique columns, with more tasks for more rows.
+
+    Spark would otherwise hold a group for every row of an input split, although hardly any of them combine there.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / ROWS_PER_TASK)), *by)
+
+
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     """The most rows that share one value of the given columns."""
     return aggregate(rows, by, "count(*) AS size").selectExpr("coalesce(max(size), 0)").collect()[0][0]

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 from starkeep.audits import integrity
+from starkeep.audits.parity import compare_warehouses
 from starkeep.locations import sales_tables
 from starkeep.models.sales import FACTS, SALES
 from starkeep.operators import joins
+from starkeep.runtime import frames
 from tests.support import rows_of, write_tables
 
 SHUFFLES_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,3 +38,26 @@ def test_references_to_a_hot_repeated_key_are_counted_before_a_shuffle(spark, co
     steps = re.findall(r"Exchange|partial_count|FileScan parquet \[(?!table_name)", "".join(plan_lines(found, capsys)))
     assert {above for above, step in zip(steps, steps[1:]) if step.startswith("FileScan")} == {"partial_count"}
     assert rows_of(found) == [("dim_customer", 1, 2, 2, 501), ("dim_customer", 2, 2, 1, 0), (FACTS, 7, 2, 1, None)]
+
+
+def test_a_comparison_takes_as_many_tasks_as_its_rows_need(spark, capsys, monkeypatch, tmp_path):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    alike = [(line, 1, 1, 1, 1, line, 3) for line in range(5, 5 * tasks)]
+    sides = {
+        "stored": [(0, 3), (1, None), (2, 3), (2, 3), (4, 3)],
+        "rebuilt": [(0, 4), (1, 3), (2, 3), (3, 3), (4, None)],
+    }
+    locations = (
+        keys_only(tmp_path / side, fact_sales=[*alike, *((key, 1, 1, 1, 1, *line) for key, line in enumerate(lines))])
+        for side, lines in sides.items()
+    )
+    found = compare_warehouses(spark, *locations)
+    assert any(re.search(rf"hashpartitioning\(order_line_id#\w+, {tasks}\)", one) for one in plan_lines(found, capsys))
+    assert rows_of(found) == [
+        (FACTS, 0, "changed", 1, 1, "quantity"),
+        (FACTS, 1, "changed", 1, 1, "quantity"),
+        (FACTS, 2, "repeated", 2, 1, None),
+        (FACTS, 3, "only_rebuilt", 0, 1, None),
+        (FACTS, 4, "changed", 1, 1, "quantity"),
+    ]
