@@ -80,12 +80,18 @@ def _claims(table: Table, added: DataFrame, kept: DataFrame, tables: Frames) ->
         padded = ["NULL"] * (len(identity) - len(claim.key)) + list(claim.key)
         return [claim.test, str(is_asking), *(f"cast({column} AS {slot_type})" for column in padded)]
 
-    questions = ", ".join(value for claim in asked for value in values(claim, True))
-    stated = [added.selectExpr(f"stack({len(asked)}, {questions})")]
+    stated = [_unpivoted(added, [values(claim, True) for claim in asked])]
     stated += [rows.selectExpr(*values(claim, False)) for rows, claim in held]
     return tests, stack(rows.toDF(*names) for rows in stated).where("test IS NOT NULL")
 
 
+def _unpivoted(rows: DataFrame, variants: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per select list. Unlike SQL's `stack`, this builds no objects for the values."""
+    numbered = rows.selectExpr("*", f"explode(sequence(0, {len(variants) - 1})) AS _variant")
+    cases = (" ".join(f"WHEN {number} THEN {sql}" for number, sql in enumerate(column)) for column in zip(*variants))
+    return numbered.selectExpr(*(f"CASE _variant {choices} END" for choices in cases))
+
+
 def _passes_in_words(claims: DataFrame, slots: Sequence[str]) -> bool:
     """The same tests on words of 64 keys. That is far cheaper, but cannot say which key is at fault."""
     *leading, last = slots

@@ -14,6 +14,7 @@ from starkeep.plans.load import REFRESHED_AT, Load
 from starkeep.plans.phases import PhaseReport
 from starkeep.plans.quarantine import with_screening
 from starkeep.plans.setup import set_up
+from starkeep.runtime.scratch import temporary_pins
 from starkeep.schema.star import StarModel
 from starkeep.sources.extracts import Extracts, read_verified_extracts
 from starkeep.warehouse.releases import Warehouse
@@ -95,13 +96,19 @@ def catch_up(model: StarModel, archive: Extracts, warehouse: Warehouse, **option
 
     Snapshots that the warehouse has finished are passed over, so an interrupted series resumes at the
     snapshot where it stopped. A failed run does not end the series. `options` are those of `refresh`.
+
+    The archive is searched for unstorable rows once, and each run quarantines those that it sees.
     """
     last = warehouse.latest()
-    return [
-        refresh(model, archive.as_seen_at(moment), warehouse, moment, **options)
+    due = [
+        moment
         for moment in archive.snapshot_times()
         if moment >= (last.load_time or moment) and moment.isoformat() != last.notes.get(REFRESHED_AT)
     ]
+    with temporary_pins():
+        if len(due) > 1 and options.get("screen", True):
+            archive = archive.with_rejects_found()
+        return [refresh(model, archive.as_seen_at(moment), warehouse, moment, **options) for moment in due]
 
 
 def fact_load_times(model: StarModel, warehouse: Warehouse) -> str:

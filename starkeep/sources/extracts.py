@@ -13,6 +13,7 @@ from starkeep.operators.constraints import breaks_a_rule, broken_rules
 from starkeep.runtime.files import Folder
 from starkeep.runtime.frames import stack
 from starkeep.runtime.parallel import run_together
+from starkeep.runtime.scratch import pin
 from starkeep.schema.tables import Field, Table
 
 SNAPSHOT_AT = "snapshot_at"
@@ -34,11 +35,20 @@ class SourceError(Exception):
 
 
 class Extracts(Mapping[str, DataFrame]):
-    """Source tables by name. Any DataFrames with the declared columns will do."""
+    """Source tables by name. Any DataFrames with the declared columns will do.
 
-    def __init__(self, tables: Iterable[Table], frames: Mapping[str, DataFrame]):
+    `unstorable` holds the rows that break a rule, for those tables in which they have been found already.
+    """
+
+    def __init__(
+        self,
+        tables: Iterable[Table],
+        frames: Mapping[str, DataFrame],
+        unstorable: Mapping[str, DataFrame] | None = None,
+    ):
         self.tables = {table.name: table for table in tables if table.name in frames}
         self._frames = frames
+        self._unstorable = unstorable or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._frames[name]
@@ -81,13 +91,27 @@ class Extracts(Mapping[str, DataFrame]):
         found = []
         for name, table in self.tables.items():
             reasons = f"array_join(transform({broken_rules(table)}, r -> r.column_name || ' ' || r.rule_name), ', ')"
-            found.append(quarantine_rows(self[name].where(breaks_a_rule(table)), name, table.columns, reasons))
+            found.append(quarantine_rows(self._unstorable_rows(name), name, table.columns, reasons))
         return stack(found).distinct()
 
+    def with_rejects_found(self) -> Extracts:
+        """The same extracts, searched once for unstorable rows. Any view of them takes its rejects from those."""
+        jobs = {name: partial(pin, self._unstorable_rows(name)) for name in self}
+        found = run_together(next(iter(self.values())).sparkSession, jobs)
+        return Extracts(self.tables.values(), self._frames, found)
+
+    def _unstorable_rows(self, name: str) -> DataFrame:
+        if name in self._unstorable:
+            return self._unstorable[name]
+        return self[name].where(breaks_a_rule(self.tables[name])).select(self.tables[name].columns)
+
     def _where(self, condition: Callable[[Table], str | bool]) -> Extracts:
         conditions = {name: condition(table) for name, table in self.tables.items()}
-        frames = {name: self[name].where(sql) if sql else self[name] for name, sql in conditions.items()}
-        return Extracts(self.tables.values(), frames)
+
+        def narrowed(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            return {name: rows.where(conditions[name]) if conditions[name] else rows for name, rows in frames.items()}
+
+        return Extracts(self.tables.values(), narrowed(self), narrowed(self._unstorable))
 
     def _stacked_times(self) -> DataFrame | None:
         frames = [self[name].select(SNAPSHOT_AT) for name, table in self.tables.items() if SNAPSHOT_AT in table.columns]
