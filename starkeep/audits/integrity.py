@@ -13,9 +13,9 @@ from starkeep.locations import sales_tables
 from starkeep.models.sales import FACTS, SALES
 from starkeep.operators.calendar import calendar_bounds, generate_calendar
 from starkeep.operators.constraints import duplicates, orphans, rule_violations
-from starkeep.operators.idsets import duplicate_ids
+from starkeep.operators.idsets import duplicate_ids, orphan_ids
 from starkeep.operators.intervals import overlap_counts, overlapping_pairs
-from starkeep.operators.joins import hashed, lookup
+from starkeep.operators.joins import hashed, is_large, lookup
 from starkeep.operators.versions import MEMBER, all_versions
 from starkeep.runtime.frames import aggregate, row_counts, stack
 from starkeep.runtime.parallel import run_together
@@ -73,14 +73,24 @@ def members_with_overlaps(model: StarModel, tables: Frames) -> DataFrame:
 def orphaned_facts(model: StarModel, tables: Frames) -> DataFrame:
     """One row per fact and foreign key that its table does not know. Closed versions are known.
 
-    All foreign keys are unpivoted and tested together, so the facts are not read once for each.
+    Against small parents, all foreign keys are unpivoted and tested together in one scan of the facts.
+    Against large ones, each key column is read by itself and tested against its parent's id set.
     """
     fact, parents = model.fact, dict(enumerate(model.fact_table.parents, codes.ORPHAN))
+
+    def unknown_to(code: int, parent: Table) -> DataFrame:
+        found = orphan_ids(tables[fact.name], tables[parent.name], parent.key)
+        reference = f"'{parent.key}' AS key_column", f"{code} AS code", f"{parent.key} AS key_value"
+        return found.selectExpr(fact.key, *reference, *fact.grain_columns)
+
+    known = stack(tables[p.name].selectExpr(f"{code} AS code", f"{p.key} AS key_value") for code, p in parents.items())
+    if is_large(known):
+        jobs = {code: partial(unknown_to, code, parent) for code, parent in parents.items()}
+        return stack(run_together(known.sparkSession, jobs).values())
     keys = ", ".join(f"{code}, {parent.key}" for code, parent in parents.items())
     references = tables[fact.name].selectExpr(
         fact.key, *fact.grain_columns, f"stack({len(parents)}, {keys}) AS (code, key_value)"
     )
-    known = stack(tables[p.name].selectExpr(f"{code} AS code", f"{p.key} AS key_value") for code, p in parents.items())
     names = " ".join(f"WHEN {code} THEN '{parent.key}'" for code, parent in parents.items())
     return orphans(references, known, ["key_value", "code"]).selectExpr(
         fact.key, f"CASE code {names} END AS key_column", "code", "key_value", *fact.grain_columns

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.operators.constraints import duplicates
-from starkeep.operators.joins import broadcast_if_few
+from starkeep.operators.constraints import duplicates, orphans
+from starkeep.operators.joins import broadcast_if_few, is_few
 from starkeep.runtime.frames import aggregate
 from starkeep.runtime.scratch import pin_and_measure
 
@@ -47,6 +47,12 @@ def unseen_ids(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return outside(rows, key, _counted(id_set(stored, key)))
 
 
+def orphan_ids(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """`orphans` for an integer key. If the parent's keys fill few words, the rows are read once and not shuffled."""
+    known, seen = pin_and_measure(id_set(parent, key), words="count(*)")
+    return outside(rows, key, F.broadcast(known)) if is_few(seen["words"]) else orphans(rows, parent, [key])
+
+
 def duplicate_ids(rows: DataFrame, key: str, *details: str, count_as: str = "row_count") -> DataFrame:
     """`duplicates` for an integer key that is rarely repeated. Only words with more rows than bits are looked into."""
     words = aggregate(rows, [f"{word_of(key)} AS _word"], f"count(*) > bit_count(bit_or({bit_of(key)})) AS crowded")

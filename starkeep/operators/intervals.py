@@ -45,9 +45,24 @@ def overlap_counts(versions: DataFrame, member: Sequence[str], key: str) -> Data
     return aggregate(upright.union(others), member, "sum(pairs) AS pairs").where("pairs > 0")
 
 
+def _entangled(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:
+    """All versions of the members that may have an overlap or that lack a bound.
+
+    A version that overlaps any later one also ends after the very next one starts, so neighbours tell.
+    """
+    narrow = versions.select(*member, key, "valid_from", "valid_to")
+    linked = scan(narrow, within=member, order_by=["valid_from", "valid_to", key], previous={"last_end": "valid_to"})
+    doubtful = linked.where("valid_from < last_end OR valid_from IS NULL OR valid_to IS NULL")
+    suspects = pin(doubtful.select(*member).distinct().toDF(*(f"_{column}" for column in member)))
+    return narrow.join(suspects, F.expr(" AND ".join(f"{column} <=> _{column}" for column in member)), "left_semi")
+
+
 def _sweep(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:
-    """A row per start and per end, with how many versions have `started` by then and how many are `upright`."""
-    bounds = versions.selectExpr(
+    """A row per start and per end, with how many versions have `started` by then and how many are `upright`.
+
+    Members whose versions simply follow each other are left out.
+    """
+    bounds = pin(_entangled(versions, member, key)).selectExpr(
         *member, key, "valid_from", "valid_to", "stack(2, valid_from, 1, valid_to, 0) AS (moment, is_start)"
     )
     counts = {"started": "is_start", "upright": "IF(valid_from <= valid_to, is_start, 0)"}

@@ -17,9 +17,14 @@ from starkeep.runtime.frames import aggregate
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_few(count: int) -> bool:
+    """Whether so many narrow, fixed-width rows may be broadcast."""
+    return count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow, fixed-width rows for broadcast if they have been counted and are few."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_few(count) else rows
 
 
 def hashed(rows: DataFrame, count: int) -> DataFrame:
@@ -27,7 +32,7 @@ def hashed(rows: DataFrame, count: int) -> DataFrame:
 
     Few are broadcast. Of many, each task holds only those of its own partitions.
     """
-    return rows.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "shuffle_hash")
+    return rows.hint("broadcast" if is_few(count) else "shuffle_hash")
 
 
 def is_large(table: DataFrame) -> bool:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starkeep.audits import integrity
 from starkeep.audits.parity import compare_warehouses
 from starkeep.locations import sales_tables
 from starkeep.models.sales import FACTS, SALES
-from starkeep.operators import joins
+from starkeep.operators import intervals, joins
 from starkeep.runtime import frames
 from tests.support import rows_of, write_tables
 
@@ -61,3 +63,28 @@ def test_a_comparison_takes_as_many_tasks_as_its_rows_need(spark, capsys, monkey
         (FACTS, 3, "only_rebuilt", 0, 1, None),
         (FACTS, 4, "changed", 1, 1, "quantity"),
     ]
+
+
+@pytest.mark.parametrize("words_fit", [True, False])
+def test_orphans_need_no_shuffle_if_the_id_sets_fit(spark, configure, capsys, monkeypatch, tmp_path, words_fit):
+    configure(SHUFFLES_ONLY)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2 if words_fit else 0)
+    facts = [(1, 99, 1, 1, 1, 11), (2, 100, 1, -1, 1, 12), (3, 1, 65, 1, 2, 13)]
+    location = keys_only(tmp_path, fact_sales=facts, dim_customer=[(key,) for key in range(100)])
+    found = integrity.audit_orphans(spark, location)
+    assert any("hashpartitioning" in one for one in plan_lines(found, capsys)) != words_fit
+    assert rows_of(found, "fact_sales_key", "key_column", "key_value", "order_line_id") == [
+        (2, "customer_key", 100, 12),
+        (2, "product_key", -1, 12),
+        (3, "date_key", 2, 13),
+        (3, "salesperson_key", 65, 13),
+    ]
+
+
+def test_only_members_that_may_overlap_are_swept(spark):
+    sound = [(key, key // 3, key % 3, key % 3 + 1) for key in range(30)]
+    tangled = [(30, 10, 0, 9), (31, 10, 1, 2), (32, 10, 5, 6), (33, None, 0, 2), (34, None, 1, 3)]
+    versions = frames.small_frame(spark, sound + tangled, "key int, id int, valid_from int, valid_to int")
+    counts = intervals.overlap_counts(versions, ["id"], "key")
+    assert rows_of(counts) == [(None, 1), (10, 2)]
+    assert rows_of(spark.read.parquet(*counts.inputFiles()), *versions.columns) == tangled
