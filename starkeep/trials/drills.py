@@ -18,7 +18,7 @@ from starkeep.plans.setup import set_up
 from starkeep.reports.sales import named_sales
 from starkeep.runtime.frames import aggregate, row_counts, small_frame, stack
 from starkeep.runtime.parallel import JobPool
-from starkeep.runtime.scratch import checkpoint
+from starkeep.runtime.scratch import checkpoint, temporary_pins
 from starkeep.schema.star import CALENDAR, LEDGER
 from starkeep.sources.extracts import read_verified_extracts
 from starkeep.trials.workspace import copied_warehouse, empty_warehouse
@@ -80,15 +80,20 @@ def refresh_restart(spark: SparkSession, location: str) -> DataFrame:
     """Refresh once per snapshot, stopping and restarting the last run twice; return what each run added.
 
     The first stop falls between the phases, the second after populate has written but not published.
+    First attempts share one search for unstorable rows. A restart has only the source and the warehouse.
     """
     source, warehouse = read_verified_extracts(spark, location, SALES.sources), empty_warehouse(spark)
     set_up(warehouse)
     times = source.snapshot_times()
-    for moment in times:
-        for step in ("update published", "populate written") if moment == times[-1] else ():
-            with suppress(Interrupted):
-                refresh(SALES, source.as_seen_at(moment), warehouse, moment, on_step=stop_after(step))
-        refresh(SALES, source.as_seen_at(moment), warehouse, moment).raise_on_failure()
+    with temporary_pins():
+        searched = source.with_rejects_found()
+        for moment in times:
+            view = searched.as_seen_at(moment)
+            for step in ("update published", "populate written") if moment == times[-1] else ():
+                with suppress(Interrupted):
+                    refresh(SALES, view, warehouse, moment, on_step=stop_after(step))
+                view = source.as_seen_at(moment)
+            refresh(SALES, view, warehouse, moment).raise_on_failure()
 
     tables = warehouse.latest()
     versions = all_versions(SALES.dimensions, tables)

@@ -9,6 +9,7 @@ from starkeep.models.sales import SALES
 from starkeep.plans.quarantine import read_quarantine
 from starkeep.plans.refresh import catch_up
 from starkeep.sources.extracts import Extracts
+from starkeep.trials.drills import refresh_restart
 from starkeep.warehouse.releases import Warehouse
 from tests.shop import FEBRUARY, JANUARY, line, shop_rows
 from tests.support import rows_of, write_tables
@@ -44,3 +45,9 @@ def test_each_run_quarantines_what_it_sees_without_a_search_of_its_own(spark, ar
         kept = rows_of(read_quarantine(warehouse).where(f"run = '{report.quarantine_run}'").drop("run"))
         assert [row[1] for row in kept] == ids
         assert kept == rows_of(source.as_seen_at(report.load_time).rejected())
+
+
+def test_only_restarts_search_the_source_again(spark, archive, searches):
+    added = rows_of(refresh_restart(spark, archive), "snapshot_at", "opened", "closed", "facts_added")
+    assert added == [(JANUARY, 3, 0, 1), (FEBRUARY, 1, 1, 0)]
+    assert searches == [False, False, True, True]
